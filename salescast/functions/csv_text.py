@@ -14,6 +14,8 @@ from salescast.functions.dates import ISO_DATE
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+# In a well-formed record, captures what is between a field's quotes, or else all up to the next comma.
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 # The spellings that a load accepts for each type.
 _TEXT_FORMATS = {
@@ -30,15 +32,18 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, still quoted; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(_matches(record, f"{_FIELD}(?:,{_FIELD})*+"), fields)
+    """The fields of a record without their enclosing quotes; null if its quoting is broken.
+
+    Quotes inside a field are still doubled, until ``unescape`` is applied to it.
+    """
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(is_plain, F.split(record, ",")).when(_matches(record, f"{_FIELD}(?:,{_FIELD})*+"), fields)
 
 
-def unquote(field: Column) -> Column:
+def unescape(field: Column) -> Column:
     """The text of one field of ``split_record``."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def parse_value(text: Column, kind: str, plain_ints: bool = False) -> Column:
@@ -56,6 +61,10 @@ def parse_value(text: Column, kind: str, plain_ints: bool = False) -> Column:
     return F.when(accepted, value)
 
 
+def has_unpaired_quote(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line reads as the start of a record whose last field goes on in the next line."""
     return _matches(line, f'(?:{_FIELD},)*+"{_QUOTED_TEXT}')
@@ -63,4 +72,4 @@ def ends_inside_quotes(line: Column) -> Column:
 
 def starts_inside_quotes(line: Column) -> Column:
     """Whether a line reads as the rest of a quoted field, followed by the rest of its record."""
-    return _matches(line, f'{_QUOTED_TEXT}"(?:,{_FIELD})*+')
+    return _matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')

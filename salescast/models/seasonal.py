@@ -140,7 +140,7 @@ def _most_probable_weights(design: np.ndarray, y: np.ndarray, bend_count: int, s
     for _ in range(_MAX_STEPS):
         previous = weights
         weights = np.linalg.solve(gram + np.diag(max(noise, _MIN_NOISE) / variances), moments)
-        if np.allclose(weights, previous, atol=1e-6):
+        if np.abs(weights - previous).max() < 1e-5:
             break
         noise = np.mean((y - design @ weights) ** 2)
         variances[bends] = settings.changepoint_prior * np.maximum(np.abs(weights[bends]), 1e-9)

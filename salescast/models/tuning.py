@@ -20,7 +20,7 @@ SEARCH_METRICS = ("rmse", "mae", "r2")
 class SearchSpace:
     """The values to draw from. A search costs one fit per fold, depth and learning rate."""
 
-    trees: Sequence[int] = range(4, 25, 2)
+    trees: Sequence[int] = range(4, 17)
     depths: Sequence[int] = (2, 3, 4)
     learning_rates: Sequence[float] = (0.1, 0.3)
 

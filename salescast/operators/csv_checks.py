@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.functions.csv_text import parse_value, split_record, unquote
+from salescast.functions.csv_text import parse_value, split_record, unescape
 from salescast.operators.conform import broken_rule
 from salescast.runtime import materialize
 from salescast.schemas import Field
@@ -36,24 +36,27 @@ def inspect_headers(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     expected = F.lit([field.name for field in fields])
     names = F.col("names")
-    files = records.groupBy("file_name").agg(
-        F.min("record_no").alias("header_no"),
-        F.min_by("record_text", "record_no").alias("header"),
-        (F.count("*") - 1).alias("record_count"),
-    )
-    named = files.withColumn("names", F.coalesce(F.transform(split_record(F.col("header")), unquote), F.array()))
     missing = F.array_except(expected, names)
-    return named.select(
-        "file_name",
-        "header_no",
-        "record_count",
-        "names",
-        F.size(names).alias("column_count"),
-        F.sort_array(missing).alias("missing_columns"),
-        F.sort_array(F.array_except(names, expected)).alias("extra_columns"),
-        ((F.size(missing) == 0) & (F.array_distinct(names) == names)).alias("is_valid"),
-        (names == expected).alias("in_order"),
-        F.transform(expected, lambda name: _position(names, name)).alias("positions"),
+    return (
+        records.groupBy("file_name")
+        .agg(
+            F.min("record_no").alias("header_no"),
+            F.min_by("record_text", "record_no").alias("header"),
+            (F.count("*") - 1).alias("record_count"),
+        )
+        .withColumn("names", F.coalesce(F.transform(split_record(F.col("header")), unescape), F.array()))
+        .select(
+            "file_name",
+            "header_no",
+            "record_count",
+            "names",
+            F.size(names).alias("column_count"),
+            F.sort_array(missing).alias("missing_columns"),
+            F.sort_array(F.array_except(names, expected)).alias("extra_columns"),
+            ((F.size(missing) == 0) & (F.array_distinct(names) == names)).alias("is_valid"),
+            (names == expected).alias("in_order"),
+            F.transform(expected, _position).alias("positions"),
+        )
     )
 
 
@@ -65,36 +68,22 @@ def check_files(records: DataFrame, fields: Sequence[Field], by_position: bool =
     """
     headers = inspect_headers(records, fields)
     headers = materialize(_assume_table_order(headers, fields) if by_position else headers)
-    verdicts = materialize(_verdicts(headers, _bind(records, headers, fields), fields, by_position))
-
-    accepted = verdicts.where(F.col("outcome") == "loaded").select(headers.columns)
-    values = [parse_value(F.col(field.name), field.type).alias(field.name) for field in fields]
-    rows = _bind(records, accepted, fields).select("file_name", *values, "extra_fields")
-    return CheckedFiles(verdicts.select("file_name", "outcome", "record_count", "bad_records", "reason"), rows)
+    parsed = materialize(_parse(records, headers, fields, by_position).drop("record_no", "record_text"))
+    verdicts = materialize(_verdicts(headers, parsed))
+    rejected = verdicts.where(F.col("outcome") != "loaded")
+    return CheckedFiles(verdicts, parsed.join(rejected, "file_name", "left_anti").drop("faults"))
 
 
 def broken_rules(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row for each rule that a record breaks, in the files whose header is usable."""
-    headers = materialize(inspect_headers(records, fields))
-    nothing = F.lit(None).cast("string")
+    parsed = _parse(records, materialize(inspect_headers(records, fields)), fields, plain_ints=False)
+    # A plain ``inline`` would make Spark work the faults out a second time, for a filter of its own.
+    findings = parsed.select("file_name", "record_no", F.inline_outer("faults"), "record_text")
+    return findings.where(F.isnotnull("broken_rule"))
 
-    def finding(column_name: Column, rule: Column, text: Column) -> Column:
-        return F.struct(column_name.alias("column_name"), rule.alias("broken_rule"), text.alias("field_text"))
 
-    rules = _rules(fields, plain_ints=False)
-    findings = F.when(F.col("is_malformed"), F.array(finding(nothing, F.lit("malformed"), nothing))).when(
-        F.coalesce(*rules.values()).isNotNull(),
-        F.array(*(finding(F.lit(name), rule, F.col(name)) for name, rule in rules.items())),
-    )
-    return (
-        _bind(records, headers, fields)
-        .select("file_name", "record_no", F.inline_outer(findings), "record_text")
-        .where(F.isnotnull("broken_rule"))
-    )
-
-
-def _position(names: Column, name: Column) -> Column:
-    return (F.array_position(names, name) - 1).cast("int")
+def _position(name: Column) -> Column:
+    return (F.array_position("names", name) - 1).cast("int")
 
 
 def _assume_table_order(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -110,60 +99,72 @@ def _assume_table_order(headers: DataFrame, fields: Sequence[Field]) -> DataFram
 
 def _bind(records: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The records after each valid header, with one text column per field. Empty fields are null."""
+    empty = F.lit("")
 
     def text_at(position: Column) -> Column:
-        field = F.get("split", position)
-        return F.when(~field.isin("", '""'), unquote(field))
+        return unescape(F.nullif(F.get("split", position), empty))
+
+    def extra_field(name: Column) -> Column:
+        return F.struct(name.alias("name"), unescape(F.get("split", _position(name))).alias("text"))
 
-    extra_fields = F.transform(
-        "extra_columns",
-        lambda name: F.struct(name.alias("name"), text_at(_position(F.col("names"), name)).alias("text")),
-    )
     return (
         records.join(headers.where("is_valid"), "file_name")
-        .where(F.col("record_no") > F.col("header_no"))
+        .where("record_no > header_no")
         .withColumn("split", split_record(F.col("record_text")))
         .select(
             "file_name",
             "record_no",
             "record_text",
-            (~F.array_size("split").eqNullSafe(F.col("column_count"))).alias("is_malformed"),
+            (~F.equal_null(F.array_size("split"), "column_count")).alias("is_malformed"),
             *(text_at(F.get("positions", index)).alias(field.name) for index, field in enumerate(fields)),
-            F.filter(extra_fields, lambda extra: extra["text"].isNotNull()).alias("extra_fields"),
+            F.filter(F.transform("extra_columns", extra_field), lambda extra: extra["text"] != empty).alias("extra_fields"),
         )
     )
 
 
-def _rules(fields: Sequence[Field], plain_ints: bool) -> dict[str, Column]:
-    """For each field of a bound record, the rule that its text breaks."""
-    texts = {field: F.col(field.name) for field in fields}
-    return {
-        field.name: broken_rule(field, text, parse_value(text, field.type, plain_ints))
-        for field, text in texts.items()
-    }
+def _parse(records: DataFrame, headers: DataFrame, fields: Sequence[Field], plain_ints: bool) -> DataFrame:
+    """The bound records with typed values, and the list of their ``faults``, which is null for a good one."""
+    values, rules, findings = [], [], []
+    for field in fields:
+        text = F.col(field.name)
+        value = parse_value(text, field.type, plain_ints)
+        values.append(value.alias(field.name))
+        rules.append(broken_rule(field, text, value))
+        findings.append(_fault(F.lit(field.name), rules[-1], text))
+
+    nothing = F.lit(None).cast("string")
+    faults = F.when(F.col("is_malformed"), F.array(_fault(nothing, F.lit("malformed"), nothing))).when(
+        F.coalesce(*rules).isNotNull(),
+        F.filter(F.array(*findings), lambda finding: finding["broken_rule"].isNotNull()),
+    )
+    bound = _bind(records, headers, fields)
+    return bound.select("file_name", "record_no", "record_text", *values, "extra_fields", faults.alias("faults"))
 
 
-def _verdicts(headers: DataFrame, bound: DataFrame, fields: Sequence[Field], plain_ints: bool) -> DataFrame:
-    """``headers`` with each file's outcome, its number of bad records and the reason for a rejection."""
-    labels = [F.concat(F.lit(f"{name}:"), rule) for name, rule in _rules(fields, plain_ints).items()]
-    faults = F.when(F.col("is_malformed"), "malformed").otherwise(F.concat_ws(",", *labels))
+def _fault(column_name: Column, rule: Column, text: Column) -> Column:
+    return F.struct(column_name.alias("column_name"), rule.alias("broken_rule"), text.alias("field_text"))
+
+
+def _verdicts(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each file's outcome, its number of bad records and the reason for a rejection."""
+    kinds_of_fault = F.collect_set(F.concat_ws(":", "fault.column_name", "fault.broken_rule"))
     faulty_files = (
-        bound.select("file_name", F.posexplode(F.split(faults, ",")).alias("fault_no", "fault"))
-        .where(F.col("fault") != "")
+        parsed.select("file_name", F.posexplode("faults").alias("fault_no", "fault"))
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("fault_no") == 0).alias("bad_records"),
-            F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("reason"),
+            F.array_join(F.sort_array(kinds_of_fault), ", ").alias("record_faults"),
         )
     )
     header_fault = F.when(
         F.size("missing_columns") > 0, F.concat(F.lit("header lacks "), F.array_join("missing_columns", ", "))
     ).otherwise("header repeats a name")
     is_valid = F.col("is_valid")
-    return headers.join(faulty_files, "file_name", "left").withColumns(
-        {
-            "outcome": F.when(~is_valid, "bad_header").when(F.isnull("reason"), "loaded").otherwise("bad_records"),
-            "bad_records": F.when(is_valid, F.coalesce("bad_records", F.lit(0))),
-            "reason": F.when(is_valid, F.col("reason")).otherwise(header_fault),
-        }
+    outcome = F.when(~is_valid, "bad_header").when(F.isnull("bad_records"), "loaded").otherwise("bad_records")
+    return headers.join(faulty_files, "file_name", "left").select(
+        "file_name",
+        outcome.alias("outcome"),
+        "record_count",
+        F.when(is_valid, F.coalesce("bad_records", F.lit(0))).alias("bad_records"),
+        F.when(is_valid, F.col("record_faults")).otherwise(header_fault).alias("reason"),
     )

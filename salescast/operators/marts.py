@@ -97,13 +97,13 @@ def top_products(sales: DataFrame, top: int) -> DataFrame:
 def add_totals(stored: DataFrame, additions: DataFrame, key: list[str]) -> DataFrame:
     """Add the ``total_sales`` of new lines to stored mart rows.
 
-    Existing groups keep their ``id``, and those without an addition also their ``created_at``.
+    Groups without an addition keep their ``id`` and ``created_at``. The others are stored as new rows.
     """
     both = stored.unionByName(additions.select(*key, "total_sales"), allowMissingColumns=True)
     return both.groupBy(key).agg(
         F.sum("total_sales").alias("total_sales"),
-        F.max("id").alias("id"),
-        F.when(F.count("id") == F.count("*"), F.max("created_at")).alias("created_at"),
+        F.when(F.count("id") == F.count("*"), F.max("id")).alias("id"),
+        F.max("created_at").alias("created_at"),
     )
 
 

@@ -34,7 +34,7 @@ def find_changes(polls: DataFrame, recent_seconds: float = RECENT_SECONDS) -> Da
         "file_name", "hour", F.lag("closing").over(Window.partitionBy("file_name").orderBy("hour")).alias("opening")
     )
     in_hour = Window.partitionBy("file_name", "hour").orderBy("polled_at")
-    age = F.timestamp_diff("MICROSECOND", "modified_at", "polled_at") / 1e6
+    age = (F.col("polled_at") - F.col("modified_at")).cast("decimal(20, 6)").cast("double")
     return (
         present.join(openings, ["file_name", "hour"])
         .withColumn("before", F.coalesce(F.lag("state").over(in_hour), "opening"))

@@ -23,6 +23,7 @@ from salescast.tables import POPULATION, SALES
 log = logging.getLogger(__name__)
 
 QUARANTINED_RECORDS = Table("quarantined_records")
+_LOGGED_REJECTIONS = 50
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ Load = Callable[[Transaction, CsvSource, str], LoadReport]
 
 
 def bulk_load(changes: Transaction, source: CsvSource, folder: str) -> LoadReport:
-    """Fill a table for the first time. Fields are taken by position, and repeated records stay."""
+    """Give a table its first content. Fields are taken by position, and repeated records stay."""
     files = check_files(read_records(changes.spark, folder), source.fields, by_position=True)
     written = changes.replace(source.table, files.rows.select(source.columns))
     return _report(changes, source, files, written.rows, written.count)
@@ -173,5 +174,7 @@ def _report(changes: Transaction, source: CsvSource, files: CheckedFiles, rows:
         report.repeats_removed,
     )
     if rejected:
-        log.warning("%s: rejected %d files; the table %s says why", source.table.name, rejected, source.verdicts.name)
+        log.warning("%s: rejected %d files, all listed in %s", source.table.name, rejected, source.verdicts.name)
+        for verdict in verdicts.where(~is_loaded).orderBy("file_name").take(_LOGGED_REJECTIONS):
+            log.warning("Rejected %s: %s", verdict.file_name, verdict.reason)
     return report

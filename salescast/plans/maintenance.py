@@ -24,9 +24,6 @@ log = logging.getLogger(__name__)
 SALES_ARCHIVE = replace(SALES, name="sales_archive")
 REFUSED_LINES = Table("refused_lines")
 
-# The mark that says up to which load time, exclusive, the store mart covers the sales table.
-STORE_MART_COVERS = "store_sales:loaded_before"
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -56,7 +53,7 @@ def archive_old_months(changes: Transaction, months: int) -> int:
     if months < 1:
         raise ValueError("The retention period must be at least one month")
     changes.create(SALES_ARCHIVE)
-    present = SALES.periods_of(changes.read(SALES))
+    present = changes.periods(SALES)
     expired = [month for month in present if _months_between(month, present[-1]) >= months]
     if not expired:
         return 0
@@ -66,10 +63,13 @@ def archive_old_months(changes: Transaction, months: int) -> int:
 
 
 def build_store_mart(changes: Transaction, sales: DataFrame, loaded_before: datetime) -> None:
-    """Build the store mart from the lines that were loaded before a given time, or at an unknown one."""
+    """Build the store mart from the lines that were loaded before a given time, or at an unknown one.
+
+    That time is noted with the mart, and ``apply_new_lines`` goes on from there.
+    """
     covered = sales.where(F.isnull("created_at") | ~_loaded_since(loaded_before.isoformat()))
     changes.replace(STORE_SALES, marts.store_sales(covered))
-    changes.marks[STORE_MART_COVERS] = loaded_before.isoformat()
+    changes.leave_note(STORE_SALES, loaded_before.isoformat())
 
 
 def apply_new_lines(changes: Transaction, sales: DataFrame) -> DataFrame:
@@ -77,14 +77,14 @@ def apply_new_lines(changes: Transaction, sales: DataFrame) -> DataFrame:
 
     Only the new lines are read, and only the months that they fall in are rewritten, however old those are.
     """
-    new_lines = sales.where(_loaded_since(changes.marks[STORE_MART_COVERS]))
+    new_lines = sales.where(_loaded_since(changes.note(STORE_SALES)))
     additions = materialize(marts.store_months(new_lines))
     months = STORE_SALES.periods_of(additions)
     stored = changes.read(STORE_SALES, months)
     if months:
         changes.replace_periods(STORE_SALES, months, marts.add_totals(stored, additions, marts.STORE_SALES_KEY))
         last_load = new_lines.agg(F.max("created_at")).first()[0]
-        changes.marks[STORE_MART_COVERS] = (last_load + timedelta(microseconds=1)).isoformat()
+        changes.leave_note(STORE_SALES, (last_load + timedelta(microseconds=1)).isoformat())
     return marts.store_month_changes(stored, additions)
 
 
@@ -116,11 +116,11 @@ def late_rows_mart_update(
 ) -> DataFrame:
     """Bring the store mart up to date with newly loaded lines, and return the groups that changed.
 
-    If the store has no such mart yet, it is first built as it stood at ``last_refresh``.
+    If the mart is absent, or another job has written it since, it is first built as of ``last_refresh``.
     """
     sales = read_invoice_lines(spark, data_dir)
     with TableStore(spark, store_dir).transaction() as changes:
-        if STORE_MART_COVERS not in changes.marks:
+        if changes.note(STORE_SALES) is None:
             build_store_mart(changes, sales, last_refresh)
         return apply_new_lines(changes, sales)
 

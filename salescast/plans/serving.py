@@ -129,11 +129,12 @@ def forecast_assistant_replies(
 ) -> DataFrame:
     """Answer each request, free text or form, with a short summary of its outlook or with what it lacks.
 
-    People do not tell spellings of a county apart, so here its sales are pooled whatever their case.
+    People do not tell spellings of a county apart, so here its sales are pooled whatever their case. The
+    reply adds up calendar days, so the models also learn from the days on which nothing was sold.
     """
     store = TableStore(spark, store_dir)
     sales = read_warehouse_lines(spark, data_dir).withColumn("county_name", intents.spoken_name("county_name"))
-    models = latest_county_models(store, ASSISTANT, series.daily_dollars(sales))
+    models = latest_county_models(store, ASSISTANT, series.fill_gaps(series.daily_dollars(sales)))
     requests = request_intent_parse(spark, data_dir).withColumn("county", intents.spoken_name("county"))
     histories = models.select("county", "first_ds", "last_ds", "daily_mean")
     answered = with_outlook(requests, models, days).join(histories, "county", "left")

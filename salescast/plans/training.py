@@ -29,6 +29,8 @@ FORECAST = "county_forecast"
 SAME_DAY = "county_same_day"
 SEASONAL = "county_seasonal"
 
+Method = Regressor | Seasonal
+
 
 @dataclass(frozen=True)
 class Task:
@@ -67,7 +69,7 @@ class Fit:
     predictions: DataFrame
 
 
-def fit_and_measure(data: TrainingSet, method: Regressor | Seasonal) -> Fit:
+def fit_and_measure(data: TrainingSet, method: Method) -> Fit:
     """Fit on the training rows, and score both splits against the value that the model predicts."""
     settings = {**asdict(method), **asdict(data.task), "cutoff": data.cutoff}
     if isinstance(method, Seasonal):
@@ -86,7 +88,7 @@ def fit_and_measure(data: TrainingSet, method: Regressor | Seasonal) -> Fit:
     return Fit(run, model, predictions)
 
 
-def train(store: TableStore, sales: DataFrame, method: Regressor | Seasonal = Boosted(), task: Task = Task()) -> Fit:
+def train(store: TableStore, sales: DataFrame, method: Method = Boosted(), task: Task = Task()) -> Fit:
     """The training job: build the features, export the validation rows, fit, evaluate and publish."""
     data = TrainingSet.of(sales, task)
     export_validation_rows(store, data.rows, data.cutoff)
@@ -95,7 +97,9 @@ def train(store: TableStore, sales: DataFrame, method: Regressor | Seasonal = Bo
     return fit
 
 
-def retrain_weeks(store: TableStore, sales: DataFrame, run_dates: Sequence[date], method: Regressor = Boosted()) -> None:
+def retrain_weeks(
+    store: TableStore, sales: DataFrame, run_dates: Sequence[date], method: Method = Boosted(), task: Task = Task()
+) -> None:
     """Train one model per run date, on the lines dated before it. Weeks already on record are skipped.
 
     When several weeks are due they are fitted side by side, and published in date order.
@@ -106,7 +110,7 @@ def retrain_weeks(store: TableStore, sales: DataFrame, run_dates: Sequence[date]
     recorded = {row.run_id for row in on_record.collect()}
 
     def fit_week(run_date: date) -> Fit:
-        data = TrainingSet.of(sales, Task(period=TRAINING_PERIOD.before(run_date)))
+        data = TrainingSet.of(sales, replace(task, period=task.period.before(run_date)))
         fit = fit_and_measure(data, method)
         metrics = dict(fit.run.metrics)
         for split, row_count, baseline_rmse in mean_baseline(data.rows).collect():

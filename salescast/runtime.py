@@ -1,7 +1,6 @@
 """What every job needs from its Spark session: a shared folder, lineage cuts and parallel actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -18,37 +17,41 @@ from salescast.sources.filesystem import SharedPath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so very wide stages run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site costs milliseconds for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def build_session(app_name: str = "salescast") -> SparkSession:
-    """A session for the command line. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. They run in any other session too."""
+    return SparkSession.builder.appName("salescast").config(map=SESSION_SETTINGS)
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
     Only a session on one machine may do without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salescast-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="salescast-"))
+        folder = context.getCheckpointDir()
+    return SharedPath(spark, folder)
 
 
-def new_folder(spark: SparkSession, label: str) -> SharedPath:
-    """An unused path inside the shared folder."""
-    return SharedPath(spark, shared_folder(spark)) / f"salescast-{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for data that is needed only until this application ends."""
+    return str(shared_folder(spark).new_scratch_folder("salescast-scratch") / "data")
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -59,10 +62,9 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     session's threshold, and beyond that it is shuffled in a way that lets Spark split hot keys.
     """
     spark = spark or frame.sparkSession
-    folder = new_folder(spark, "step")
-    frame.write.parquet(str(folder))
-    folder.remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(str(folder))
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.csv_text import ends_inside_quotes, starts_inside_quotes
-from salescast.runtime import materialize, new_folder
+from salescast.functions.csv_text import ends_inside_quotes, has_unpaired_quote, starts_inside_quotes
+from salescast.runtime import materialize, scratch_path
 from salescast.sources.filesystem import SharedPath
 
-_BLOCK = ["file_name", "block"]
+_BLOCK = ["part", "block"]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,22 +33,21 @@ def read_records(spark: SparkSession, folder: str, entries: Sequence[str] | None
     """
     _require_folder(spark, folder)
     paths = [folder] if entries is None else [f"{folder}/{_literal_glob(entry)}" for entry in entries]
-    part = F.col("_metadata.file_path")
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        _folder_entry(spark, folder, part).alias("file_name"),
-        F.struct(F.length(part), part, "_metadata.file_block_start").alias("block"),
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    part, line = F.col("_metadata.file_path"), F.col("value")
+    lines = text.select(
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    records = _join_continued_lines(_number_lines(lines))
-    without_line_end = F.regexp_replace("record_text", r"\r\z", "")
-    return materialize(
-        records.select(
-            _delivery_name(_percent_decoded(F.col("file_name"))).alias("file_name"),
-            "record_no",
-            without_line_end.alias("record_text"),
-        )
+        line.alias("line"),
+        (has_unpaired_quote(line) & (ends_inside_quotes(line) | starts_inside_quotes(line))).alias("is_edge"),
     )
+    file_name = _delivery_name(_percent_decoded(_folder_entry(spark, folder, F.col("part"))))
+    records = _join_continued_lines(materialize(_number_lines(lines, file_name)))
+
+    record = F.col("record_text")
+    without_line_end = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.withColumn("record_text", without_line_end)
 
 
 def stream_arrivals(spark: SparkSession, folder: str, batch_files: int) -> DataFrame:
@@ -71,7 +70,7 @@ def restore_files(records: DataFrame) -> str:
 
     Tasks take equal ranges of records, so a very large file comes out in several parts.
     """
-    folder = str(new_folder(records.sparkSession, "landing"))
+    folder = scratch_path(records.sparkSession)
     in_order = records.orderBy("file_name", "record_no").select("file_name", "record_text")
     in_order.write.partitionBy("file_name").text(folder, lineSep="\n")
     return folder
@@ -102,33 +101,30 @@ def _require_folder(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"The CSV source {folder} does not exist")
 
 
-def _is_edge() -> Column:
-    """Whether a line is the first or the last of a record that runs over several lines."""
-    line = F.col("line")
-    return line.contains('"') & (ends_inside_quotes(line) | starts_inside_quotes(line))
+def _number_lines(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Add ``file_name``, ``line_no`` and ``edges_before``, both counted over the whole delivery.
 
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``edges_before``, both counted over the whole file.
-
-    Lines are counted within their block, and only the totals of the blocks meet in a per-file window.
+    An edge is the first or the last line of a record that has several. Lines are counted within their
+    block, and only the totals of the blocks meet in a per-file window.
     """
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file_name").orderBy(F.length("part"), *_BLOCK).rowsBetween(*before)
     block_starts = (
         lines.groupBy(_BLOCK)
-        .agg(F.count("*").alias("lines"), F.count_if(_is_edge()).alias("edges"))
+        .agg(file_name.alias("file_name"), F.count("*").alias("lines"), F.count_if("is_edge").alias("edges"))
         .select(
             *_BLOCK,
+            "file_name",
             F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)).alias("first_line"),
             F.coalesce(F.sum("edges").over(earlier_blocks), F.lit(0)).alias("first_edge"),
         )
     )
-    earlier_lines = Window.partitionBy(_BLOCK).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    return lines.join(block_starts, _BLOCK).select(
-        "file_name",
-        "line",
-        (F.col("first_line") + F.count("*").over(earlier_lines)).alias("line_no"),
-        (F.col("first_edge") + F.count_if(_is_edge()).over(earlier_lines)).alias("edges_before"),
+    earlier_lines = Window.partitionBy(_BLOCK).orderBy("position").rowsBetween(*before)
+    counted = lines.withColumns(
+        {"lines": F.count("*").over(earlier_lines), "edges": F.count_if("is_edge").over(earlier_lines)}
+    )
+    return counted.join(block_starts, _BLOCK).selectExpr(
+        "file_name", "line", "is_edge", "first_line + lines AS line_no", "first_edge + edges AS edges_before"
     )
 
 
@@ -141,7 +137,7 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     is_inside = F.col("edges_before") % 2 == 1
-    in_span = is_inside | _is_edge()
+    in_span = is_inside | F.col("is_edge")
 
     pieces = lines.where(in_span).withColumn("span", F.expr("edges_before div 2"))
     sound_spans = (
@@ -159,4 +155,4 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
     )
     single = lines.where(~in_span).selectExpr("file_name", "line_no AS record_no", "line AS record_text")
-    return single.unionByName(joined)
+    return single.unionByName(materialize(joined))

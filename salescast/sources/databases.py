@@ -9,15 +9,13 @@ from salescast.operators.conform import as_sales_columns, require_columns
 from salescast.schemas import SALES_COLUMNS
 
 
-def jdbc_options(url: str, table: str, period: DateRange, connections: int = 24) -> dict[str, str]:
+def jdbc_slices(period: DateRange) -> dict[str, str]:
     """Options that read a database's sales table in parallel, one slice of ``period`` per connection."""
     return {
-        "url": url,
-        "dbtable": table,
         "partitionColumn": "ordered_on",
         "lowerBound": period.start.isoformat(),
         "upperBound": period.end.isoformat(),
-        "numPartitions": str(connections),
+        "numPartitions": "24",
         "fetchsize": "10000",
     }
 
@@ -28,9 +26,10 @@ def read_external_lines(
     """The lines of ``period`` from any Spark data source, under the column names of the sales table.
 
     The source may use those names or the ones of the public warehouse table. The date filter and the
-    choice of columns are pushed down to it.
+    choice of columns are pushed down to it. For ``jdbc``, ``options`` extend and override ``jdbc_slices``.
     """
-    lines = spark.read.format(source_format).options(**options).load()
+    defaults = jdbc_slices(period) if source_format == "jdbc" else {}
+    lines = spark.read.format(source_format).options(**{**defaults, **options}).load()
     if "ordered_on" not in lines.columns:
         lines = as_sales_columns(lines)
     require_columns(lines, SALES_COLUMNS)

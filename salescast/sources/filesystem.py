@@ -58,6 +58,9 @@ class SharedPath:
         if self.exists() or not self._filesystem.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
-        self._filesystem.deleteOnExit(self._path)
+    def new_scratch_folder(self, label: str) -> "SharedPath":
+        """Make a subfolder with a random name, which is removed when this application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._filesystem.mkdirs(folder._path)
+        self._filesystem.deleteOnExit(folder._path)
+        return folder

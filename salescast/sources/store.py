@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salescast.runtime import literal_frame, new_folder, utc_now
+from salescast.runtime import literal_frame, shared_folder, utc_now
 from salescast.sources.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
@@ -32,10 +32,10 @@ log = logging.getLogger(__name__)
 class Table:
     """A stored table.
 
-    ``schema`` fixes the columns; without it the table takes those of the rows written. Declared ``id``
-    and ``created_at`` columns are filled in for rows that lack them. ``period`` is an integer SQL
-    expression, such as the month of a sale, by which the table is partitioned. ``sorted_by`` orders the
-    rows inside each file, so that Parquet statistics can skip most of it.
+    ``schema`` fixes the columns; without it the table takes those of the rows written. If it declares
+    ``id`` and ``created_at``, rows that have no id yet get an unused one and the load time. ``period`` is
+    an integer SQL expression, such as the month of a sale, by which the table is partitioned.
+    ``sorted_by`` orders the rows inside each file, so that Parquet statistics can skip most of it.
     """
 
     name: str
@@ -87,6 +87,17 @@ class Snapshot:
         wanted = [path for path, period in folders.items() if period is None or period in periods]
         return self._scan(table, wanted).where(F.expr(table.period).isin(*periods))
 
+    def periods(self, table: Table) -> list[int]:
+        """The periods that ``table`` has rows in. Only attached data has to be read to tell."""
+        folders = self._tables[table.name]["folders"]
+        attached = [path for path, period in folders.items() if period is None]
+        found = table.periods_of(self._scan(table, attached)) if attached else []
+        return sorted({*folders.values(), *found} - {None})
+
+    def note(self, table: Table) -> str | None:
+        """What the last job to write ``table`` noted about its content, if anything."""
+        return self._tables.get(table.name, {}).get("note")
+
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         schema = self._tables[table.name]["schema"]
         if not folders:
@@ -141,6 +152,7 @@ class Transaction(Snapshot):
         self.create(table)
         entry = self._tables[table.name]
         entry["schema"] = entry["schema"] or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        entry.pop("note", None)
         folder = f"{table.name}/{uuid.uuid4().hex}"
 
         totals = _write(table, rows, str(self._root / folder), entry["next_id"])
@@ -150,6 +162,10 @@ class Transaction(Snapshot):
         log.info("Wrote %d rows to %s", totals["rows"], table.name)
         return Written(self._scan(table, [folder]), totals["rows"])
 
+    def leave_note(self, table: Table, note: str) -> None:
+        """Note something about the present content of ``table``. The next write to it removes the note."""
+        self._tables[table.name]["note"] = note
+
     def publish(self) -> None:
         """Make the changes visible. Fails if another job has published since this one began."""
         manifest = {"version": self.version + 1, "tables": self._tables, "marks": self.marks}
@@ -165,7 +181,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = SharedPath(spark, root) if root else new_folder(spark, "store")
+        self.root = SharedPath(spark, root) if root else shared_folder(spark) / f"salescast-store-{uuid.uuid4().hex}"
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.root)
@@ -224,7 +240,7 @@ def _declared_columns(table: Table, given: list[str], next_id: int) -> Iterator[
     for field in StructType.fromDDL(table.schema):
         if field.name not in defaults:
             yield F.col(field.name).cast(field.dataType)
-        elif field.name in given:
-            yield F.coalesce(field.name, defaults[field.name]).alias(field.name)
+        elif "id" in given:
+            yield F.when(F.isnull("id"), defaults[field.name]).otherwise(F.col(field.name)).alias(field.name)
         else:
             yield defaults[field.name].alias(field.name)

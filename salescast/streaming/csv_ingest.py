@@ -1,5 +1,7 @@
 """Loading sales CSV files as they land in a folder. Each must be moved there whole, under a new name."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,13 @@ def ingest_folder(store: TableStore, folder: str, interval: str | None = None, b
             ingest_records(changes, read_records(store.spark, folder, entries))
 
     store.create(SALES, QUARANTINED_FILES, FILE_LEDGER)
-    run_into_store(stream_arrivals(store.spark, folder, batch_files), store, "csv_ingest", ingest, interval)
+    # Each folder is a stream of its own, with its own record of the files seen.
+    name = f"csv_ingest_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+    run_into_store(stream_arrivals(store.spark, folder, batch_files), store, name, ingest, interval)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the archived sales files to a landing folder, stream them into a new store and return its ledger."""
-    store = TableStore(spark)
+def stream_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Deliver the archived sales files to a new landing folder, stream them in and return the ledger."""
+    store = TableStore(spark, store_dir)
     ingest_folder(store, SALES_CSV.restore(spark, data_dir))
     return store.read(FILE_LEDGER)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from salescast.sources.store import TableStore
+from salescast.sources.store import TableStore, Transaction
 
 
 def pytest_addoption(parser):
@@ -49,3 +49,27 @@ def set_conf(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Runs a job that is cut off just as it is about to publish a write to ``table_name``."""
+    publish = Transaction.publish
+
+    def run(job, table_name: str) -> None:
+        def publish_unless_written(changes):
+            if table_name in written:
+                raise RuntimeError("stopped for the test")
+            publish(changes)
+
+        def note_write(changes, table, rows):
+            written.add(table.name)
+            return append(changes, table, rows)
+
+        written, append = set(), Transaction.append
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Transaction, "append", note_write)
+            patch.setattr(Transaction, "publish", publish_unless_written)
+            job()
+
+    return run

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.runtime import literal_frame
-from salescast.schemas import POPULATION_FIELDS, SALES_FIELDS, WAREHOUSE_FIELDS, Field, ddl
+from salescast.schemas import POPULATION_FIELDS, SALES_COLUMNS, SALES_FIELDS, WAREHOUSE_FIELDS, Field, ddl
 
 NAN, INF = math.nan, math.inf
 _ID, _CREATED_AT = Field("id", "bigint"), Field("created_at", "timestamp_ntz")
@@ -51,6 +51,19 @@ def warehouse_frame(spark: SparkSession, dollars_by_county: Mapping[str, Sequenc
     return frame_of(spark, WAREHOUSE_FIELDS, lines)
 
 
+def sales_record(columns: Sequence[str] = SALES_COLUMNS, **fields: str) -> str:
+    """A CSV record of a sale. Fields are put in as they are given, so they bring their own quotes."""
+    usual = {"invoice_id": "INV-1", "ordered_on": "2024-01-01", "store_no": "1", "store_name": "CORNER SHOP"}
+    return ",".join((usual | fields).get(name, "") for name in columns)
+
+
+def write_csv_file(path: Path, columns: Sequence[str], *records: str) -> str:
+    """Write a delivery with a header, and return the folder that it is in."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{record}\n" for record in (",".join(columns), *records)).encode())
+    return str(path.parent)
+
+
 def deliver(folder: Path, **tables: DataFrame) -> str:
     """Add one Parquet file to each named input table of a data folder, and return that folder."""
     for name, rows in tables.items():
