@@ -86,8 +86,12 @@ def input_stages() -> list[Estimator | Transformer]:
 
 def fit(regressor: Regressor, training_rows: DataFrame) -> PipelineModel | None:
     """Fit a model, unless there are no rows. The model carries its own list of counties."""
-    if training_rows.isEmpty():
+    first_rows = training_rows.limit(2).count()
+    if first_rows == 0:
         return None
+    if first_rows == 1:
+        # MLlib's trees want a row for each value of an indicator. Counting a row twice changes no fit.
+        training_rows = training_rows.union(training_rows)
     return Pipeline(stages=[*input_stages(), *regressor.stages()]).fit(training_rows)
 
 

@@ -32,6 +32,11 @@ def data_dir(pytestconfig) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("tables"))
 
 
+@pytest.fixture(scope="session")
+def small_data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

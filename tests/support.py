@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
 import math
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -51,6 +53,16 @@ def warehouse_frame(spark: SparkSession, dollars_by_county: Mapping[str, Sequenc
     return frame_of(spark, WAREHOUSE_FIELDS, lines)
 
 
+def weekly_demand(level: float, days: int, seed: int = 0) -> list[float]:
+    """Daily dollars around ``level``, with a strong weekly pattern and a little noise."""
+    noise = random.Random(seed)
+    return [level * (0.4 + 0.2 * (n % 7)) * noise.gauss(1, 0.02) for n in range(days)]
+
+
+def rmse(actual: Iterable[float], predicted: Iterable[float]) -> float:
+    return math.sqrt(fmean((a - p) ** 2 for a, p in zip(actual, predicted, strict=True)))
+
+
 def sales_record(columns: Sequence[str] = SALES_COLUMNS, **fields: str) -> str:
     """A CSV record of a sale. Fields are put in as they are given, so they bring their own quotes."""
     usual = {"invoice_id": "INV-1", "ordered_on": "2024-01-01", "store_no": "1", "store_name": "CORNER SHOP"}
