@@ -53,9 +53,8 @@ def forecast(every_day: DataFrame, model: Autoregression, days: int) -> DataFram
     )
     extended = F.aggregate(F.sequence(F.lit(1), F.lit(days)), F.col("history").cast("array<double>"), extend)
     day_no = F.col("index") + 1
-    return recent.select("county", "last_ds", F.posexplode(F.slice(extended, -days, days)).alias("index", "yhat")).select(
-        "county", day_no.alias("day_no"), F.date_add("last_ds", day_no).alias("ds"), "yhat"
-    )
+    by_day = recent.select("county", "last_ds", F.posexplode(F.slice(extended, -days, days)).alias("index", "yhat"))
+    return by_day.select("county", day_no.alias("day_no"), F.date_add("last_ds", day_no).alias("ds"), "yhat")
 
 
 def _smallest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:

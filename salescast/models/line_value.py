@@ -37,7 +37,9 @@ def fit(settings: LineValue, training_lines: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         SQLTransformer(statement=_DATE_PARTS),
-        FeatureHasher(inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=settings.slots),
+        FeatureHasher(
+            inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=settings.slots
+        ),
         LinearRegression(regParam=settings.prior_lines / line_count, standardization=False, maxIter=settings.max_steps),
     ]
     return Pipeline(stages=stages).fit(training_lines.withColumn("label", log_target(F.abs("actual_sales_dollars"))))

@@ -7,8 +7,8 @@ published together afterwards, so a run that stops leaves the earlier latest mod
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -31,20 +31,28 @@ RUNS = Table(
 Model = PipelineModel | DataFrame
 
 
-def _new_run_id() -> str:
-    return f"{utc_now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-
-
 @dataclass(frozen=True)
 class Run:
     """One training run. Runs of an ``experiment`` solve the same task, and it has one latest model."""
 
+    run_id: str
     experiment: str
     model_type: str
+    started_at: datetime
     settings: Mapping[str, Any]
     metrics: Mapping[str, float | None]
-    run_id: str = field(default_factory=_new_run_id)
-    started_at: datetime = field(default_factory=utc_now)
+
+    @classmethod
+    def start(cls, experiment: str, method: Any) -> "Run":
+        """A run that begins now. ``method`` is a dataclass of model settings, whose ``kind`` names the model."""
+        now = utc_now()
+        return cls(f"{now:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}", experiment, method.kind, now, asdict(method), {})
+
+    def with_settings(self, **settings: Any) -> "Run":
+        return replace(self, settings={**self.settings, **settings})
+
+    def with_metrics(self, metrics: Mapping[str, float | None]) -> "Run":
+        return replace(self, metrics={**self.metrics, **metrics})
 
 
 @dataclass(frozen=True)
@@ -59,13 +67,12 @@ class ModelRegistry:
     def __init__(self, store: TableStore):
         self._store = store
 
-    def publish(self, run: Run, model: Model | None, also_record: Sequence[Run] = ()) -> None:
-        """Record ``run`` and make its model, if it has one, the latest of its experiment."""
+    def publish(self, run: Run, model: Model | None, as_latest: bool = True) -> None:
+        """Record ``run``. If it has a model, save that and by default make it the latest of its experiment."""
         folder = None if model is None else self._save(run, model)
-        rows = [_run_row(run, folder), *(_run_row(other, None) for other in also_record)]
         with self._store.transaction() as changes:
-            record_runs(changes, literal_frame(changes.spark, rows, RUNS.schema))
-            if folder:
+            record_runs(changes, literal_frame(changes.spark, [_run_row(run, folder)], RUNS.schema))
+            if folder and as_latest:
                 changes.marks[f"latest:{run.experiment}"] = folder
         log.info("%s", training_report(run.run_id, run.model_type, run.metrics))
 

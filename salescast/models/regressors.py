@@ -17,7 +17,7 @@ LABEL = "target_y"
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees on squared error. Each tree corrects ``learning_rate`` of the remaining error."""
+    """Gradient-boosted trees on squared error. After the first, each corrects ``learning_rate`` of what is left."""
 
     kind: ClassVar[str] = "boosted"
     trees: int = 200
@@ -26,13 +26,16 @@ class Boosted:
     seed: int = 42
 
     def stages(self) -> list[Estimator]:
-        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-        step = self.learning_rate / 2
-        return [
-            GBTRegressor(
-                labelCol=LABEL, lossType="squared", maxIter=self.trees, maxDepth=self.depth, stepSize=step, seed=self.seed
-            )
-        ]
+        booster = GBTRegressor(
+            labelCol=LABEL,
+            lossType="squared",
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=self.learning_rate / 2,
+            seed=self.seed,
+        )
+        return [booster]
 
 
 @dataclass(frozen=True)
@@ -46,11 +49,10 @@ class Forest:
     seed: int = 42
 
     def stages(self) -> list[Estimator]:
-        return [
-            RandomForestRegressor(
-                labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.leaf_rows, seed=self.seed
-            )
-        ]
+        forest = RandomForestRegressor(
+            labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.leaf_rows, seed=self.seed
+        )
+        return [forest]
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Checking and typing the records of CSV deliveries. A file is accepted or rejected whole.
 
-Records are judged wherever they lie. Only one row per file, its header or its verdict, is joined to them,
+Records are checked wherever they lie. Only one row per file, its header or its verdict, is joined to them,
 so a very large file is spread over the cluster like any other input.
 """
 
@@ -61,7 +61,7 @@ def inspect_headers(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def check_files(records: DataFrame, fields: Sequence[Field], by_position: bool = False) -> CheckedFiles:
-    """Judge every file and type the records of the good ones.
+    """Check every file and type the records of the good ones.
 
     Fields are found by their header name. With ``by_position`` the header is skipped unread, fields must
     stand in table order and integers must have no decimal point, as in a database's bulk load.
@@ -107,6 +107,7 @@ def _bind(records: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> Da
     def extra_field(name: Column) -> Column:
         return F.struct(name.alias("name"), unescape(F.get("split", _position(name))).alias("text"))
 
+    extra_fields = F.filter(F.transform("extra_columns", extra_field), lambda extra: extra["text"] != empty)
     return (
         records.join(headers.where("is_valid"), "file_name")
         .where("record_no > header_no")
@@ -117,7 +118,7 @@ def _bind(records: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> Da
             "record_text",
             (~F.equal_null(F.array_size("split"), "column_count")).alias("is_malformed"),
             *(text_at(F.get("positions", index)).alias(field.name) for index, field in enumerate(fields)),
-            F.filter(F.transform("extra_columns", extra_field), lambda extra: extra["text"] != empty).alias("extra_fields"),
+            extra_fields.alias("extra_fields"),
         )
     )
 

@@ -107,13 +107,13 @@ def rank_by_correlation(rows: DataFrame, features: Sequence[str], label: str) ->
 
     def entry(feature: str) -> Column:
         weakness = F.coalesce(-F.round(F.abs(feature), 6), F.lit(1.0))
-        return F.struct(weakness.alias("weakness"), F.lit(feature).alias("feature"), F.col(feature).alias("correlation"))
+        return F.struct(weakness.alias("weakness"), F.lit(feature).alias("name"), F.col(feature).alias("value"))
 
     ranking = F.sort_array(F.array(*map(entry, features)))
     return (
         rows.agg(*(correlation(feature).alias(feature) for feature in features))
         .select(F.posexplode(ranking).alias("place", "entry"))
-        .select("entry.feature", "entry.correlation", (F.col("place") + 1).alias("feature_rank"))
+        .selectExpr("entry.name AS feature", "entry.value AS correlation", "place + 1 AS feature_rank")
     )
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salescast.functions.dates import year_and_month
 from salescast.functions.numeric import finite, finite_sum, settled
-from salescast.operators.conform import nullify_non_finite
+from salescast.operators.conform import nullify_non_finite, with_faults
 from salescast.runtime import materialize
-from salescast.schemas import SALES_COLUMNS
+from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 
 # Two sources agree on an amount if they are within half a cent.
 DOLLAR_TOLERANCE = 0.005
@@ -47,6 +47,18 @@ def sketch_distinct_counts(sales: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
+def rule_violations(sales: DataFrame) -> DataFrame:
+    """Per column and rule of the sales table, the lines that break it and the dollars on them."""
+    fault = F.split("fault", ":")
+    return (
+        with_faults(sales, SALES_FIELDS)
+        .where("faults <> ''")
+        .select(F.explode(F.split("faults", ",")).alias("fault"), "sales_dollars")
+        .groupBy(fault[0].alias("column_name"), fault[1].alias("broken_rule"))
+        .agg(F.count("*").alias("line_count"), finite_sum("sales_dollars").alias("total_sales"))
+    )
+
+
 def monthly_duplicates(sales: DataFrame) -> DataFrame:
     """Per month, the surplus copies of lines, their dollars and the invoice ids with differing versions."""
     versions = nullify_non_finite(sales).groupBy(SALES_COLUMNS).count()

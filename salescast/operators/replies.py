@@ -25,8 +25,8 @@ def compose(answered: DataFrame) -> DataFrame:
         }
     )
     reply = F.when(F.col("success"), F.concat_ws(" ", _summary(), _comparison(), _caveat())).otherwise(_refusal())
-    return figures.select(
-        "request_id", "success", "county", "start_date", "error_code", "forecast_total", "peak_date", reply.alias("reply")
+    return figures.withColumn("reply", reply).select(
+        "request_id", "success", "county", "start_date", "error_code", "forecast_total", "peak_date", "reply"
     )
 
 

@@ -68,6 +68,19 @@ def describe(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def validation_grid(rows: DataFrame) -> DataFrame:
+    """The validation days of the counties that have training rows, and how far past those each day lies."""
+    county = Window.partitionBy("county")
+    training_day = F.when(F.col("split") == TRAIN, F.col("ds"))
+    described = rows.withColumns(
+        {
+            "train_rows": F.count(training_day).over(county),
+            "days_ahead": F.datediff("ds", F.max(training_day).over(county)),
+        }
+    )
+    return only(described, VALIDATION).where("train_rows > 0").select("county", "ds", "train_rows", "days_ahead")
+
+
 def with_time_blocks(rows: DataFrame, folds: int) -> DataFrame:
     """Add ``block``, from 0 to ``folds``, which cuts the distinct days into equal consecutive runs.
 

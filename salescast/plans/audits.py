@@ -41,6 +41,11 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.reconcile(read_invoice_lines(spark, data_dir), read_warehouse_lines(spark, data_dir))
 
 
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a merge: which rules of the sales table the public warehouse's lines break, and how often."""
+    return profiling.rule_violations(read_warehouse_lines(spark, data_dir))
+
+
 def store_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that the store mart merges under one name or splits across several."""
     return profiling.store_name_conflicts(read_invoice_lines(spark, data_dir))

@@ -1,7 +1,9 @@
 """The audit reports, stated in DuckDB SQL over the input tables."""
 
+from salescast.plans.extracts_sql import RENAMED_WAREHOUSE_LINES
 from salescast.plans.loads_sql import FINITE_SALES_COLUMNS
 from salescast.plans.marts_sql import DOLLARS, finite
+from salescast.schemas import SALES_FIELDS, Field
 
 
 def _profile(table: str, day: str, county: str) -> str:
@@ -15,6 +17,17 @@ def _profile(table: str, day: str, county: str) -> str:
     FROM {table}"""
 
 
+def _violations(field: Field) -> str:
+    return f"""
+    SELECT '{field.name}' AS column_name, if({field.name} IS NULL, 'required', 'too_long') AS broken_rule,
+           count(*) AS line_count, {DOLLARS} AS total_sales
+    FROM lines
+    WHERE ({field.required} AND {field.name} IS NULL) OR length({field.name}::varchar) > {field.limit or "NULL"}
+    GROUP BY broken_rule"""
+
+
+RULE_VIOLATIONS = f"WITH lines AS ({RENAMED_WAREHOUSE_LINES})" + " UNION ALL ".join(map(_violations, SALES_FIELDS))
+
 TABLE_PROFILES = f"""
     {_profile("invoice_lines", "ordered_on", "county_name")}
     UNION ALL {_profile("warehouse_lines", "date", "county")}

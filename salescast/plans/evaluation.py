@@ -31,9 +31,10 @@ def run_metrics_log(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     gaps = evaluation.overfitting(by_split).select("run_id", F.lit("overfitting_score"), "overfitting_score")
     named_values = F.map_from_entries(F.collect_list(F.struct("metric", "metric_value")))
-    records = runs.join(metrics.union(gaps).groupBy("run_id").agg(named_values.alias("metrics")), "run_id")
+    metrics_by_run = metrics.union(gaps).groupBy("run_id").agg(named_values.alias("metrics"))
+    records = runs.join(metrics_by_run, "run_id").withColumn("run_id", F.col("run_id").cast("string"))
     with TableStore(spark, store_dir).transaction() as changes:
-        record_runs(changes, records.withColumns({"run_id": F.col("run_id").cast("string"), "model_folder": F.lit(None)}))
+        record_runs(changes, records.withColumn("model_folder", F.lit(None)))
     return runs.join(metrics, "run_id").select("run_id", "experiment", "model_type", "metric", "metric_value")
 
 

@@ -59,7 +59,8 @@ BEST_RUNS = f"""
     GROUP BY experiment"""
 
 DISTINCT_SCORES = f"""
-    SELECT DISTINCT scoring_id, line_id, {finite("predicted_sales_dollars")} AS yhat, prediction_time FROM line_scores"""
+    SELECT DISTINCT scoring_id, line_id, {finite("predicted_sales_dollars")} AS yhat, prediction_time
+    FROM line_scores"""
 
 SCORED_LINES = f"""
     SELECT scoring_id, line_id, invoice_id, ordered_on, store_no, store_name, category_name, vendor_name, im_desc,

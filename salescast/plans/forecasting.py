@@ -1,7 +1,5 @@
 """Forecasts for whole counties and for invoice lines, made without anyone asking for them."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +59,7 @@ def arima_forecast(
 
     Counties that span fewer than ``min_days`` are skipped.
     """
+    run = Run.start(ARIMA, method)
     is_held_out = F.lead("ds", method.days).over(series.county_timeline()).isNull()
     every_day = materialize(
         series.fill_gaps(series.daily_dollars(read_warehouse_lines(spark, data_dir)))
@@ -76,8 +75,7 @@ def arima_forecast(
         .join(models, "county")
         .select("county", day_no.alias("day_no"), "ds", "y", F.element_at("forecast", day_no).alias("yhat"), "split")
     )
-    run = Run(ARIMA, method.kind, asdict(method), measure(forecasts, "y", "yhat"))
-    ModelRegistry(TableStore(spark, store_dir)).publish(run, models)
+    ModelRegistry(TableStore(spark, store_dir)).publish(run.with_metrics(measure(forecasts, "y", "yhat")), models)
     return forecasts.drop("split")
 
 
@@ -93,12 +91,13 @@ def line_value_model(
     Their scoring id is the time of the run in microseconds, written as a number.
     """
     store = TableStore(spark, store_dir)
+    run = Run.start(LINE_VALUE, method)
     priced = scorable_lines(read_invoice_lines(spark, data_dir)).dropna(subset="actual_sales_dollars")
     lines = split_by_time(priced.where(period.contains("ordered_on")), "ordered_on")
     model = line_value.fit(method, only(lines, TRAIN))
     scored = with_line_errors(line_value.predict(only(lines, VALIDATION), model))
-    run = Run(LINE_VALUE, method.kind, asdict(method), measure(scored, "actual_sales_dollars", "predicted_sales_dollars"))
-    ModelRegistry(store).publish(run, model)
+    metrics = measure(scored, "actual_sales_dollars", "predicted_sales_dollars")
+    ModelRegistry(store).publish(run.with_metrics(metrics), model)
 
     batch = {
         "scoring_id": F.lit(int(f"{run.started_at:%y%m%d%H%M%S%f}")),

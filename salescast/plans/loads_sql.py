@@ -93,7 +93,8 @@ def _header_findings(source: CsvSource) -> str:
 
 def _broken_rules(source: CsvSource) -> str:
     per_field = " UNION ALL ".join(
-        f"SELECT file_name, record_no, '{field.name}', {_rule(field)}, {field.name} FROM records r WHERE NOT is_malformed"
+        f"SELECT file_name, record_no, '{field.name}', {_rule(field)}, {field.name}"
+        " FROM records r WHERE NOT is_malformed"
         for field in source.fields
     )
     return f"""{checked_records(source)}

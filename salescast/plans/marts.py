@@ -69,9 +69,14 @@ def stored_marts(snapshot: Snapshot) -> DataFrame:
     return combine_marts({mart: snapshot.read(mart) for mart in MARTS})
 
 
-def county_sales_mart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the mart of yearly sales per county and product, with the county's population."""
-    rows = marts.county_sales(read_invoice_lines(spark, data_dir), read_population(spark, data_dir))
+def county_sales_mart(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, one_estimate: bool = False
+) -> DataFrame:
+    """Rebuild the mart of yearly sales per county and product, with the county's population.
+
+    A sale counts once for every estimate of its county and year, unless ``one_estimate`` is set.
+    """
+    rows = marts.county_sales(read_invoice_lines(spark, data_dir), read_population(spark, data_dir), one_estimate)
     return TableStore(spark, store_dir).replace(COUNTY_SALES, rows)
 
 

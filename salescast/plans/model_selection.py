@@ -1,9 +1,8 @@
 """Choosing features, a kind of model and its settings."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.metrics import loss_sign
@@ -15,7 +14,7 @@ from salescast.operators.evaluation import naive_metrics, rank_by_correlation
 from salescast.operators.series import FEATURES
 from salescast.operators.splits import mean_baseline, only
 from salescast.plans.splits import CV_FOLDS
-from salescast.plans.training import TrainingSet, fit_and_measure
+from salescast.plans.training import Fit, TrainingSet, fit_and_measure
 from salescast.runtime import literal_frame, map_concurrently, materialize
 from salescast.sources.exports import publish_export
 from salescast.sources.inputs import read_warehouse_lines
@@ -61,18 +60,23 @@ def model_comparison(
     """Fit several kinds of model on one split. All are recorded, and the lowest validation RMSE is saved."""
     data = TrainingSet.of(read_warehouse_lines(spark, data_dir))
     fits = map_concurrently(spark, lambda method: fit_and_measure(data, method), contenders)
-    leader, *others = sorted(fits, key=lambda fit: (fit.run.metrics.get("validation_rmse", 0), fit.run.model_type))
-    has_won = "validation_rmse" in leader.run.metrics
+    validated = [fit for fit in fits if "validation_rmse" in fit.run.metrics]
+    best = min(validated, key=lambda fit: (fit.run.metrics["validation_rmse"], fit.run.model_type), default=None)
 
     registry = ModelRegistry(TableStore(spark, store_dir))
-    registry.publish(leader.run, leader.model if has_won else None, also_record=[fit.run for fit in others])
-    rows = [
-        (run.model_type, split, count, baseline, run.metrics[f"{split}_rmse"], run.metrics[f"{split}_mae"], has_won and run is leader.run)
-        for split, count, baseline in mean_baseline(data.rows).collect()
-        for run in (fit.run for fit in fits)
-    ]
-    schema = "model_type string, split string, row_count bigint, baseline_rmse double, rmse double, mae double, is_best boolean"
-    return literal_frame(spark, rows, schema)
+    for fit in fits:
+        registry.publish(fit.run, fit.model if fit is best else None)
+
+    def result(fit: Fit, baseline: Row) -> tuple:
+        errors = (fit.run.metrics[f"{baseline.split}_{metric}"] for metric in ("rmse", "mae"))
+        return fit.run.model_type, *baseline, *errors, fit is best
+
+    return literal_frame(
+        spark,
+        [result(fit, baseline) for baseline in mean_baseline(data.rows).collect() for fit in fits],
+        "model_type string, split string, row_count bigint, baseline_rmse double, "
+        "rmse double, mae double, is_best boolean",
+    )
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str, method: Boosted = Boosted()) -> DataFrame:
@@ -84,7 +88,8 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str, method: Boosted
         for split, count, baseline in mean_baseline(data.rows).collect()
         for trees, rmse in enumerate([baseline, *regressors.rmse_by_tree_count(model, only(data.rows, split))])
     ]
-    return literal_frame(spark, curve, "split string, round_no int, row_count bigint, baseline_rmse double, rmse double")
+    schema = "split string, round_no int, row_count bigint, baseline_rmse double, rmse double"
+    return literal_frame(spark, curve, schema)
 
 
 def tune_boosted_cv(
@@ -114,9 +119,8 @@ def tune_boosted_cv(
     best = results.orderBy(best_first).first()
     if best:
         fit = fit_and_measure(data, Boosted(best.trees, best.depth, best.learning_rate, seed))
-        settings = {**fit.run.settings, "trials": trials, "folds": folds, "metric": metric, "mode": mode}
-        metrics = {**fit.run.metrics, f"cv_{metric}": best[f"mean_{metric}"]}
-        ModelRegistry(store).publish(replace(fit.run, settings=settings, metrics=metrics), fit.model)
+        run = fit.run.with_settings(trials=trials, folds=folds, metric=metric, mode=mode)
+        ModelRegistry(store).publish(run.with_metrics({f"cv_{metric}": best[f"mean_{metric}"]}), fit.model)
     return results.select(
         "trial",
         "fold",

@@ -1,7 +1,5 @@
 """Answering feature messages and forecast requests in bulk, from saved models."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def latest_county_models(store: TableStore, experiment: str, daily: DataFrame) -
     if saved := registry.latest(experiment):
         return saved.model
     method = Seasonal()
-    registry.publish(Run(experiment, method.kind, asdict(method), metrics={}), seasonal.fit_counties(daily, method))
+    registry.publish(Run.start(experiment, method), seasonal.fit_counties(daily, method))
     return registry.latest(experiment).model
 
 

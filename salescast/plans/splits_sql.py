@@ -17,6 +17,14 @@ LEAK_FREE_SPLIT = f"""{WITH_SPLIT_ROWS}
     SELECT county, ds, target_ds, target_y, if(split = 'train' AND target_ds > cutoff_date, 'gap', split) AS split
     FROM split_rows"""
 
+VALIDATION_GRID = f"""{WITH_SPLIT_ROWS}
+    SELECT county, ds, train_rows, (ds - last_known)::int AS days_ahead
+    FROM split_rows
+    JOIN (
+        SELECT county, count(*) AS train_rows, max(ds) AS last_known FROM split_rows WHERE split = 'train' GROUP BY ALL
+    ) USING (county)
+    WHERE split = 'validation'"""
+
 EXPANDING_FOLDS = f"""{WITH_SPLIT_ROWS}, blocked AS (
         SELECT *, 6 * (dense_rank() OVER (ORDER BY ds) - 1) // count(DISTINCT ds) OVER () AS block FROM usable
     )

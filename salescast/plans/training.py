@@ -29,6 +29,8 @@ FORECAST = "county_forecast"
 SAME_DAY = "county_same_day"
 SEASONAL = "county_seasonal"
 
+_WEEKLY_PREFIX = "weekly_"
+
 Method = Regressor | Seasonal
 
 
@@ -59,6 +61,9 @@ class TrainingSet:
     def train(self) -> DataFrame:
         return only(self.rows, TRAIN)
 
+    def start_run(self, experiment: str, method: Method) -> Run:
+        return Run.start(experiment, method).with_settings(**asdict(self.task), cutoff=self.cutoff)
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -71,21 +76,12 @@ class Fit:
 
 def fit_and_measure(data: TrainingSet, method: Method) -> Fit:
     """Fit on the training rows, and score both splits against the value that the model predicts."""
-    settings = {**asdict(method), **asdict(data.task), "cutoff": data.cutoff}
     if isinstance(method, Seasonal):
-        models = materialize(seasonal.fit_counties(data.train, method))
-        statuses = dict(models.groupBy("status").count().collect())
-        if statuses.keys() - {seasonal.FITTED}:
-            log.warning("Some counties could not be fitted, and are saved with the reason: %s", statuses)
-        predictions = seasonal.predict(data.rows, models)
-        run = Run(SEASONAL, method.kind, settings | {"counties": statuses}, measure(predictions, "y", "yhat"))
-        return Fit(run, models if seasonal.FITTED in statuses else None, predictions)
-
+        return _fit_per_county(data, method)
+    run = data.start_run(FORECAST if data.task.horizon else SAME_DAY, method).with_settings(features=FEATURES)
     model = regressors.fit(method, data.train)
     predictions = regressors.predict(data.rows, model)
-    experiment = FORECAST if data.task.horizon else SAME_DAY
-    run = Run(experiment, method.kind, settings | {"features": FEATURES}, measure(predictions, LABEL, "prediction"))
-    return Fit(run, model, predictions)
+    return Fit(run.with_metrics(measure(predictions, LABEL, "prediction")), model, predictions)
 
 
 def train(store: TableStore, sales: DataFrame, method: Method = Boosted(), task: Task = Task()) -> Fit:
@@ -102,47 +98,37 @@ def retrain_weeks(
 ) -> None:
     """Train one model per run date, on the lines dated before it. Weeks already on record are skipped.
 
-    When several weeks are due they are fitted side by side, and published in date order.
+    When several weeks are due they are fitted side by side, and published in date order. A week that
+    is made up for later does not displace the model of a newer one.
     """
-    registry = ModelRegistry(store)
-    run_ids = {run_date: f"weekly_{run_date}" for run_date in sorted(run_dates)}
-    on_record = registry.runs().where(F.col("run_id").isin(*run_ids.values())).select("run_id")
-    recorded = {row.run_id for row in on_record.collect()}
+    recorded = {week.run_date for week in _weekly_runs(store).select("run_date").collect()}
+    due = sorted(set(run_dates) - recorded)
 
     def fit_week(run_date: date) -> Fit:
         data = TrainingSet.of(sales, replace(task, period=task.period.before(run_date)))
         fit = fit_and_measure(data, method)
-        metrics = dict(fit.run.metrics)
+        run = replace(fit.run, run_id=f"{_WEEKLY_PREFIX}{run_date}").with_settings(run_date=run_date)
         for split, row_count, baseline_rmse in mean_baseline(data.rows).collect():
-            metrics |= {f"{split}_rows": row_count, f"{split}_baseline_rmse": baseline_rmse}
-        settings = {**fit.run.settings, "run_date": run_date}
-        return replace(fit, run=replace(fit.run, run_id=run_ids[run_date], settings=settings, metrics=metrics))
+            run = run.with_metrics({f"{split}_rows": row_count, f"{split}_baseline_rmse": baseline_rmse})
+        return replace(fit, run=run)
 
-    due = [run_date for run_date, run_id in run_ids.items() if run_id not in recorded]
-    for fit in map_concurrently(store.spark, fit_week, due):
-        registry.publish(fit.run, fit.model)
+    for run_date, fit in zip(due, map_concurrently(store.spark, fit_week, due), strict=True):
+        ModelRegistry(store).publish(fit.run, fit.model, as_latest=all(run_date > other for other in recorded))
 
 
 def weekly_history(store: TableStore) -> DataFrame:
     """Every weekly run on record, with the latest and the one with the lowest validation RMSE marked."""
-    metrics = F.col("metrics")
-    weeks = (
-        ModelRegistry(store)
-        .runs()
-        .where(F.col("run_id").startswith("weekly_"))
-        .select(
-            F.get_json_object("settings", "$.run_date").cast("date").alias("run_date"),
-            metrics["train_rows"].cast("bigint").alias("train_rows"),
-            metrics["validation_rows"].cast("bigint").alias("validation_rows"),
-            metrics["validation_baseline_rmse"].alias("baseline_rmse"),
-            metrics["validation_rmse"].alias("validation_rmse"),
-        )
-        .fillna(0, ["train_rows", "validation_rows"])
+    weeks = _weekly_runs(store).selectExpr(
+        "run_date",
+        "CAST(coalesce(metrics.train_rows, 0) AS bigint) AS train_rows",
+        "CAST(coalesce(metrics.validation_rows, 0) AS bigint) AS validation_rows",
+        "metrics.validation_baseline_rmse AS baseline_rmse",
+        "metrics.validation_rmse AS validation_rmse",
     )
-    latest = weeks.agg(F.max("run_date"))
-    best = weeks.dropna(subset="validation_rmse").agg(F.max_by("run_date", F.struct(-F.col("validation_rmse"), "run_date")))
-    run_date = F.col("run_date")
-    return weeks.withColumns({"is_latest": run_date == latest.scalar(), "is_best": run_date.eqNullSafe(best.scalar())})
+    run_date, error = F.col("run_date"), F.col("validation_rmse")
+    latest = weeks.agg(F.max(run_date)).scalar()
+    best = weeks.where(error.isNotNull()).agg(F.max_by(run_date, F.struct(-error, run_date))).scalar()
+    return weeks.withColumns({"is_latest": run_date == latest, "is_best": run_date.eqNullSafe(best)})
 
 
 def train_boosted_forecaster(
@@ -197,6 +183,24 @@ def weekly_retrain(
     return weekly_history(store)
 
 
+def _weekly_runs(store: TableStore) -> DataFrame:
+    runs = ModelRegistry(store).runs().where(F.col("run_id").startswith(_WEEKLY_PREFIX))
+    return runs.withColumn("run_date", F.get_json_object("settings", "$.run_date").cast("date"))
+
+
+def _fit_per_county(data: TrainingSet, method: Seasonal) -> Fit:
+    run = data.start_run(SEASONAL, method)
+    models = materialize(seasonal.fit_counties(data.train, method))
+    counties_by_status = dict(models.groupBy("status").count().collect())
+    for status, count in counties_by_status.items():
+        if status != seasonal.FITTED:
+            log.warning("Skipped %d counties (%s); the saved coefficients name them", count, status)
+
+    predictions = seasonal.predict(data.rows, models)
+    run = run.with_settings(counties=counties_by_status).with_metrics(measure(predictions, "y", "yhat"))
+    return Fit(run, models if seasonal.FITTED in counties_by_status else None, predictions)
+
+
 def _train_forecaster(spark: SparkSession, data_dir: str, store_dir: str | None, method: Regressor) -> DataFrame:
     fit = train(TableStore(spark, store_dir), read_warehouse_lines(spark, data_dir), method)
     return fit.predictions.select("county", "ds", "split", LABEL, "prediction")

@@ -20,7 +20,8 @@ from salescast.tables import month_of
 
 DAILY_FEATURES = Table(
     "daily_features",
-    ", ".join(["county string, ds date, y double, transactions bigint", *(f"{name} double" for name in HISTORY_FEATURES)]),
+    "county string, ds date, y double, transactions bigint, "
+    + ", ".join(f"{name} double" for name in HISTORY_FEATURES),
     period=month_of("ds"),
     sorted_by=("county", "ds"),
 )

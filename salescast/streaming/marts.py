@@ -4,12 +4,14 @@ No line is too late, and a repeat may come at any time. Stream state would have
 that, so repeats are looked for in the stored table instead, and only in the months that a batch touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import marts
 from salescast.operators.merging import unseen_rows
-from salescast.plans.marts import stored_marts
+from salescast.plans.marts import derive_marts, stored_marts
 from salescast.runtime import map_concurrently
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 from salescast.sources.inputs import read_population, stream_input
@@ -19,26 +21,12 @@ from salescast.tables import COUNTY_PRICES, COUNTY_SALES, MARTS, SALES, STORE_SA
 
 
 def absorb_lines(changes: Transaction, lines: DataFrame, population: DataFrame) -> None:
-    """Store the lines that are new, and restate the periods of each mart that they fall in.
-
-    Totals are updated from the new lines alone. Averages cannot be, so their months are computed again.
-    """
+    """Store the lines that are new, and restate the periods of each mart that they fall in."""
     stored = changes.read(SALES, SALES.periods_of(lines))
     new_lines = changes.append(SALES, unseen_rows(lines, stored, SALES_COLUMNS)).rows
     months = SALES.periods_of(new_lines)
-    if not months:
-        return
-    years = sorted({month // 100 for month in months})
-
-    county_sales = marts.add_totals(
-        changes.read(COUNTY_SALES, years), marts.county_sales(new_lines, population), marts.COUNTY_SALES_KEY
-    )
-    store_sales = marts.add_totals(changes.read(STORE_SALES, months), marts.store_sales(new_lines), marts.STORE_SALES_KEY)
-    other_months = changes.read(COUNTY_PRICES, years).where(~F.expr(STORE_SALES.period).isin(months))
-    county_prices = other_months.unionByName(marts.county_prices(changes.read(SALES, months)), allowMissingColumns=True)
-
-    restated = [(COUNTY_SALES, years, county_sales), (STORE_SALES, months, store_sales), (COUNTY_PRICES, years, county_prices)]
-    map_concurrently(changes.spark, lambda change: changes.replace_periods(*change), restated)
+    if months:
+        _restate_marts(changes, new_lines, months, population)
 
 
 def stream_marts_refresh(
@@ -49,5 +37,22 @@ def stream_marts_refresh(
     store.create(SALES, *MARTS)
     population = read_population(spark, data_dir)
     lines = stream_input(spark, data_dir, "invoice_lines", SALES_FIELDS)
-    run_into_store(lines, store, "marts", lambda changes, batch: absorb_lines(changes, batch, population), interval)
+    run_into_store(lines, store, "marts", partial(absorb_lines, population=population), interval)
     return stored_marts(store.snapshot())
+
+
+def _restate_marts(changes: Transaction, new_lines: DataFrame, months: list[int], population: DataFrame) -> None:
+    """Totals are updated from the new lines alone. Averages cannot be, so their months are computed again."""
+    years = sorted({month // 100 for month in months})
+    periods = {COUNTY_SALES: years, STORE_SALES: months, COUNTY_PRICES: years}
+    stored = {mart: changes.read(mart, periods[mart]) for mart in MARTS}
+    added = derive_marts(new_lines, population)
+
+    new_prices = marts.county_prices(changes.read(SALES, months))
+    other_prices = stored[COUNTY_PRICES].where(~F.expr("year * 100 + month").isin(months))
+    restated = {
+        COUNTY_SALES: marts.add_totals(stored[COUNTY_SALES], added[COUNTY_SALES], marts.COUNTY_SALES_KEY),
+        STORE_SALES: marts.add_totals(stored[STORE_SALES], added[STORE_SALES], marts.STORE_SALES_KEY),
+        COUNTY_PRICES: other_prices.unionByName(new_prices, allowMissingColumns=True),
+    }
+    map_concurrently(changes.spark, lambda mart: changes.replace_periods(mart, periods[mart], restated[mart]), MARTS)

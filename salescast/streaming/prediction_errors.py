@@ -3,6 +3,8 @@
 The stored metrics keep the sum and the number of their terms, so a batch only has to add its own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,5 +57,5 @@ def stream_prediction_errors(
     store.create(SEEN_SCORES, SCORING_METRICS)
     sales = read_invoice_lines(spark, data_dir)
     scores = stream_input(spark, data_dir, "line_scores", LINE_SCORE_FIELDS)
-    run_into_store(scores, store, SCORING_METRICS.name, lambda changes, batch: absorb_scores(changes, batch, sales), interval)
+    run_into_store(scores, store, SCORING_METRICS.name, partial(absorb_scores, sales=sales), interval)
     return store.read(SCORING_METRICS).select("scoring_id", "score_count", "pair_count", *MEAN_METRICS)

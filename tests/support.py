@@ -102,7 +102,7 @@ def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, with numbers equal up to floating-point noise."""
-    left, right = (rows_of(side) if isinstance(side, DataFrame) else sorted(side, key=_sort_key) for side in (actual, expected))
+    left, right = _in_order(actual), _in_order(expected)
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}: {left[:10]}"
     for got, wanted in zip(left, right, strict=True):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
@@ -110,10 +110,14 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    return rows_of(rows) if isinstance(rows, DataFrame) else sorted(rows, key=_sort_key)
+
+
 def _same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)

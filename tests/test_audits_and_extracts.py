@@ -76,9 +76,10 @@ def test_the_development_sample_holds_whole_invoices_in_the_right_share(spark, d
 def test_samples_depend_on_neither_order_nor_other_rows(spark):
     sales = sales_frame(spark, *[{}] * 200)
     is_early = F.col("id") <= 100
+    sample = sample_invoices(sales, 0.3, seed=7)
 
-    assert_rows(sample_invoices(sales.where(is_early).repartition(3), 0.3, 7), sample_invoices(sales, 0.3, 7).where(is_early))
-    assert rows_of(sample_invoices(sales, 0.3, 7)) != rows_of(sample_invoices(sales, 0.3, 8))
+    assert_rows(sample_invoices(sales.where(is_early).repartition(3), 0.3, seed=7), sample.where(is_early))
+    assert rows_of(sample_invoices(sales, 0.3, seed=8)) != rows_of(sample)
     assert rows_of(first_lines(sales.repartition(3), 4)) == rows_of(first_lines(sales, 9))[:4]
 
 

@@ -64,7 +64,8 @@ def test_a_very_long_field_is_split_whole(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("int", {"+7": 7, "007": 7, "-12.00": -12, "2147483647": 2**31 - 1}, ["2147483648", "1.5", "1.", " 1", "1\n", "1e2"]),
+        ("int", {"+7": 7, "007": 7, "-12.00": -12}, ["1.5", "1.", " 1", "1\n", "1e2"]),
+        ("int", {"2147483647": 2**31 - 1}, ["2147483648"]),
         ("double", {"1": 1.0, "-1.5E2": -150.0, "+0.25": 0.25}, [".5", "5.", "NaN", "Infinity", "1e999", "$5", "1d"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-1-1", "2024-01-01 00:00", "0000-01-01"]),
         ("boolean", {"t": True, "TRUE": True, "False": False, "F": False}, ["yes", "1", "tr", " t"]),
@@ -125,8 +126,9 @@ def test_headers_are_compared_exactly(spark):
         "broken": ['code,"day,pack'],
     }
     headers = inspect_headers(records_of(spark, files), FIELDS)
+    columns = ["file_name", "column_count", "missing_columns", "extra_columns", "is_valid", "in_order"]
 
-    assert rows_of(headers, "file_name", "column_count", "missing_columns", "extra_columns", "is_valid", "in_order") == [
+    assert rows_of(headers, *columns) == [
         ("broken", 0, ["code", "day", "pack"], [], False, False),
         ("misspelt", 3, ["code", "day"], [" day", "Code"], False, False),
         ("ordered", 3, [], [], True, True),

@@ -31,7 +31,13 @@ def test_metrics(spark, pairs, expected):
 def test_overfitting_needs_both_fits(spark):
     metrics = literal_frame(
         spark,
-        [(1, "train", 5, 0.9), (1, "validation", 4, 0.7), (2, "train", 5, 0.5), (2, "validation", 4, 0.45), (3, "validation", 4, 0.1)],
+        [
+            (1, "train", 5, 0.9),
+            (1, "validation", 4, 0.7),
+            (2, "train", 5, 0.5),
+            (2, "validation", 4, 0.45),
+            (3, "validation", 4, 0.1),
+        ],
         "run_id bigint, split string, pair_count bigint, r2 double",
     )
 

@@ -1,5 +1,3 @@
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,7 +99,8 @@ def test_reports_hold_the_marts_in_order(spark, data_dir):
     def place_in_order(row):
         amount = (row.amount is not None, -(row.amount or 0))
         item = (row.item is None, row.item or "")
-        return row.place is None, row.place or "", row.year, row.month or 0, item if row.mart == "county_prices" else amount
+        last = item if row.mart == "county_prices" else amount
+        return row.place is None, row.place or "", row.year, row.month or 0, last
 
     for mart in ("county_sales", "store_sales", "county_prices"):
         rows = reports.where(F.col("mart") == mart).orderBy("row_no").collect()

@@ -90,8 +90,8 @@ def test_the_seasonal_model_extends_a_bent_trend_and_both_seasons(spark):
     known = every_day(spark, planted=history, single=[5], pair=[5, 7], silent=[0] * 30)
     models = materialize(seasonal.fit_counties(known, seasonal.Seasonal()))
 
-    future = every_day(spark, planted=truth, single=truth, pair=truth, silent=truth).where(F.col("ds") >= day(len(history)))
-    forecasts = seasonal.predict(future, models).toPandas()
+    asked = every_day(spark, planted=truth, single=truth, pair=truth, silent=truth)
+    forecasts = seasonal.predict(asked.where(F.col("ds") >= day(len(history))), models).toPandas()
     planted = forecasts[forecasts.county == "planted"]
     assert rmse(planted.y, planted.yhat) < 5
     assert set(forecasts.county) == {"planted", "pair", "silent"} and np.isfinite(forecasts.yhat).all()
@@ -144,6 +144,7 @@ def test_line_values_combine_store_and_product_and_cope_with_new_ones(spark):
     model = line_value.fit(line_value.LineValue(), training)
 
     asked = lines({"store_no": "large", "im_desc": "RUM"}, {"store_no": "new", "pack": 99})
-    (_, unseen_pair), (_, unseen_store) = rows_of(line_value.predict(asked, model), "line_id", "predicted_sales_dollars")
+    predicted = line_value.predict(asked, model)
+    (_, unseen_pair), (_, unseen_store) = rows_of(predicted, "line_id", "predicted_sales_dollars")
     assert unseen_pair == pytest.approx(3000, rel=0.1)
     assert 100 < unseen_store < 1000

@@ -42,12 +42,13 @@ def test_filling_gaps_reuses_the_county_partitioning(spark, small_data_dir, plan
 
 
 def test_the_county_mart_joins_totals_and_broadcasts_only_below_the_threshold(spark, small_data_dir, plan_of, set_conf):
-    def plan():
-        return plan_of(marts.county_sales(read_invoice_lines(spark, small_data_dir), read_population(spark, small_data_dir)))
+    sales, population = read_invoice_lines(spark, small_data_dir), read_population(spark, small_data_dir)
+
+    plan = plan_of(marts.county_sales(sales, population))
+    assert re.search(r"BroadcastHashJoin.*partial_sum.*invoice_lines", plan, re.DOTALL)
 
-    assert re.search(r"BroadcastHashJoin.*partial_sum.*invoice_lines", plan(), re.DOTALL)
     set_conf("spark.sql.autoBroadcastJoinThreshold", 100)
-    assert "Broadcast" not in plan()
+    assert "Broadcast" not in plan_of(marts.county_sales(sales, population))
 
 
 def test_top_products_are_limited_before_their_shuffle(spark, small_data_dir, plan_of):
@@ -56,7 +57,9 @@ def test_top_products_are_limited_before_their_shuffle(spark, small_data_dir, pl
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("job", [audits.source_reconciliation, audits.approx_distinct_profile, serving.payload_validation])
+@pytest.mark.parametrize(
+    "job", [audits.source_reconciliation, audits.approx_distinct_profile, serving.payload_validation]
+)
 def test_single_pass_jobs_shuffle_once_and_stay_in_the_jvm(spark, small_data_dir, plan_of, job):
     plan = plan_of(job(spark, small_data_dir))
 

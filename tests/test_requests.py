@@ -80,11 +80,8 @@ def test_mentions_match_a_search_of_every_name_at_every_place(spark):
     def first_mention(text):
         padded = f" {text} "
         for start in range(1, len(padded)):
-            found = [
-                name
-                for name in names
-                if padded.startswith(name, start) and not padded[start - 1].isalnum() and not padded[start + len(name)].isalnum()
-            ]
+            here = [name for name in names if padded.startswith(name, start) and not padded[start - 1].isalnum()]
+            found = [name for name in here if not padded[start + len(name)].isalnum()]
             if found:
                 return max(found, key=len)
         return None
@@ -100,7 +97,11 @@ def test_what_the_form_says_beats_the_text(spark):
     sales = sales_frame(spark, *({"county_name": county} for county in ("Alder ", "ALDER", "Bréa", " ", None)))
     requests = literal_frame(
         spark,
-        [(1, "alder from 2026-01-01", "elsewhere", None), (2, "bréa or alder", None, date(2025, 5, 5)), (3, "brea", None, None)],
+        [
+            (1, "alder from 2026-01-01", "elsewhere", None),
+            (2, "bréa or alder", None, date(2025, 5, 5)),
+            (3, "brea", None, None),
+        ],
         "request_id bigint, user_intent string, county string, start_date date",
     )
 

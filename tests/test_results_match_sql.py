@@ -61,6 +61,7 @@ JOBS_AND_SQL = {
     audits.duplicate_line_report: audits_sql.MONTHLY_DUPLICATES,
     audits.dataset_profile: audits_sql.TABLE_PROFILES,
     audits.source_reconciliation: audits_sql.SOURCE_DISAGREEMENTS,
+    audits.constraint_check: audits_sql.RULE_VIOLATIONS,
     audits.population_join_audit: audits_sql.POPULATION_MATCHES,
     audits.store_name_collisions: audits_sql.STORE_NAME_CONFLICTS,
     features.supervised_frame: features_sql.SUPERVISED_ROWS,
@@ -78,6 +79,7 @@ JOBS_AND_SQL = {
     splits.validation_set_export: splits_sql.VALIDATION_ROWS,
     splits.split_summary: splits_sql.SPLIT_SUMMARY,
     splits.leak_free_split: splits_sql.LEAK_FREE_SPLIT,
+    splits.forecast_grid: splits_sql.VALIDATION_GRID,
     splits.time_cv_folds: splits_sql.EXPANDING_FOLDS,
     model_selection.feature_correlation: model_selection_sql.FEATURE_CORRELATIONS,
     model_selection.naive_baseline_metrics: model_selection_sql.NAIVE_METRICS,

@@ -58,10 +58,10 @@ def test_history_and_label_count_rows_not_days(spark):
 
 
 def test_a_county_needs_more_than_sixty_rows_to_be_learned_from(spark):
-    lengths = {"A": 60, "B": 61, "C": 100}
-    rows = series.supervised_rows(daily(spark, **{county: dict.fromkeys(range(n), 0.1) for county, n in lengths.items()}))
+    constant = {county: dict.fromkeys(range(days), 0.1) for county, days in (("A", 60), ("B", 61), ("C", 100))}
+    by_county = series.supervised_rows(daily(spark, **constant)).groupBy("county")
 
-    assert rows_of(rows.groupBy("county").agg(F.count("*"), F.max("y_rolling_std_30"))) == [("B", 1, 0.0), ("C", 40, 0.0)]
+    assert rows_of(by_county.agg(F.count("*"), F.max("y_rolling_std_30"))) == [("B", 1, 0.0), ("C", 40, 0.0)]
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -108,7 +108,8 @@ def test_as_of_takes_the_latest_row_however_old(spark):
 
 
 @pytest.mark.parametrize(
-    ("offsets", "cutoff"), [([0, 1, 2, 10], day(5)), ([0, 0, 0, 0, 0, 9], day(0)), ([0, 0, 0, 0, 5], day(1)), ([], None)]
+    ("offsets", "cutoff"),
+    [([0, 1, 2, 10], day(5)), ([0, 0, 0, 0, 0, 9], day(0)), ([0, 0, 0, 0, 5], day(1)), ([], None)],
 )
 def test_the_cutoff_is_an_interpolated_quantile_over_rows(spark, offsets, cutoff):
     assert splits.find_cutoff(literal_frame(spark, [(day(n),) for n in offsets], "ds date")) == cutoff

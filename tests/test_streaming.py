@@ -17,7 +17,13 @@ from tests.support import assert_matches_sql, deliver, rows_of, sales_record, wa
 @pytest.mark.parametrize(
     ("job", "streamed", "static", "written", "final_state"),
     [
-        (stream_marts_refresh, "invoice_lines", ["population_estimates"], STORE_SALES, final_states_sql.MARTS_OF_DISTINCT_LINES),
+        (
+            stream_marts_refresh,
+            "invoice_lines",
+            ["population_estimates"],
+            STORE_SALES,
+            final_states_sql.MARTS_OF_DISTINCT_LINES,
+        ),
         (stream_daily_features, "warehouse_lines", [], DAILY_FEATURES, final_states_sql.DAILY_FEATURES),
         (stream_prediction_errors, "line_scores", ["invoice_lines"], SCORING_METRICS, final_states_sql.SCORING_METRICS),
     ],
@@ -50,8 +56,8 @@ def test_a_late_line_rewrites_only_the_months_that_it_reaches(spark, tmp_path, s
     def files_by_month(dollars):
         data = deliver(tmp_path / "data", warehouse_lines=warehouse_frame(spark, {"ALDER": dollars}))
         stream_daily_features(spark, data, str(store.root))
-        snapshot = store.snapshot()
-        return {month: snapshot.read(DAILY_FEATURES, [month]).inputFiles() for month in snapshot.periods(DAILY_FEATURES)}
+        months = store.snapshot().periods(DAILY_FEATURES)
+        return {month: store.snapshot().read(DAILY_FEATURES, [month]).inputFiles() for month in months}
 
     before, after = files_by_month([1] * 150), files_by_month([None] * 40 + [5])
 

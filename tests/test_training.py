@@ -85,10 +85,11 @@ def test_comparison_records_every_model_and_saves_the_best(spark, planted, store
 
 def test_the_learning_curve_starts_at_the_mean_and_falls(spark, planted):
     curve = model_selection.boosting_learning_curve(spark, planted, SMALL_BOOSTER)
-    _, baselines, errors = zip(*rows_of(curve.where("split = 'train'"), "round_no", "baseline_rmse", "rmse"), strict=True)
+    on_training_rows = curve.where("split = 'train'").orderBy("round_no").collect()
+    errors = [row.rmse for row in on_training_rows]
 
     assert curve.count() == 8
-    assert errors[0] == baselines[0] and list(errors) == sorted(errors, reverse=True)
+    assert errors[0] == on_training_rows[0].baseline_rmse and errors == sorted(errors, reverse=True)
 
 
 def test_tuning_exports_its_results_and_publishes_the_winner(spark, planted, store):
@@ -168,6 +169,6 @@ def test_the_assistant_answers_free_text_in_prose(spark, asked):
     answer = replies[5]
     assert (answer.success, answer.county, answer.start_date) == (True, "BIRCH", date(2024, 7, 22))
     assert math.isclose(answer.forecast_total, 29_000, rel_tol=0.02)
-    assert f"${answer.forecast_total:,.0f}" in answer.reply and "Sunday" in answer.reply and "rough guide" in answer.reply
+    assert all(phrase in answer.reply for phrase in (f"${answer.forecast_total:,.0f}", "Sunday", "rough guide"))
     assert (replies[4].success, replies[4].reply) == (False, "Please give a start date as YYYY-MM-DD.")
     assert "too few sales on record for CEDAR" in replies[3].reply

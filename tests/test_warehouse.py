@@ -10,7 +10,16 @@ from salescast.plans import loads, maintenance, warehouse
 from salescast.runtime import literal_frame
 from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
 from salescast.tables import COUNTY_SALES, MARTS, POPULATION, PREDICTIONS, SALES, STORE_SALES
-from tests.support import NAN, assert_rows, deliver, population_frame, rows_of, sales_frame, sales_record, write_csv_file
+from tests.support import (
+    NAN,
+    assert_rows,
+    deliver,
+    population_frame,
+    rows_of,
+    sales_frame,
+    sales_record,
+    write_csv_file,
+)
 
 COUNTY_ESTIMATE = "E-1,001,,001,,County,Alder County,,2024,500,,,,,,,,,t"
 
@@ -116,7 +125,8 @@ def test_retention_moves_whole_months_unchanged_and_only_once(spark, store, tmp_
 
     stop_before_publishing(run, maintenance.SALES_ARCHIVE.name)
     for _ in range(2):
-        assert rows_of(run(), "month", "destination", "row_count") == [(1, "live", 1), (11, "archive", 2), (12, "live", 1)]
+        months = rows_of(run(), "month", "destination", "row_count")
+        assert months == [(1, "live", 1), (11, "archive", 2), (12, "live", 1)]
     assert_rows(store.read(SALES).union(store.read(maintenance.SALES_ARCHIVE)), lines)
 
 
