@@ -16,28 +16,24 @@ def last_seen(polls: DataFrame) -> DataFrame:
 def find_changes(polls: DataFrame, recent_seconds: float = RECENT_SECONDS) -> DataFrame:
     """The polls at which a file was ``new``, or ``modified`` since the last poll that saw it.
 
-    Polls are compared within their file and hour, and each hour passes only its last state on to the next.
+    Polls are compared within their file and day, and each day passes only its last state on to the next.
     A file with a long history is thus never sorted in one task.
     """
     present = (
         polls.where(F.isnotnull("modified_at"))
         .distinct()
-        .withColumns(
-            {
-                "hour": F.struct(F.to_date("polled_at"), F.hour("polled_at")),
-                "state": F.struct("modified_at", "size_bytes"),
-            }
-        )
-    )
-    hours = present.groupBy("file_name", "hour").agg(F.max_by("state", "polled_at").alias("closing"))
-    openings = hours.select(
-        "file_name", "hour", F.lag("closing").over(Window.partitionBy("file_name").orderBy("hour")).alias("opening")
+        .withColumns({"day": F.to_date("polled_at"), "state": F.struct("modified_at", "size_bytes")})
     )
-    in_hour = Window.partitionBy("file_name", "hour").orderBy("polled_at")
+    days = present.groupBy("file_name", "day").agg(F.max_by("state", "polled_at").alias("closing"))
+    across_days = Window.partitionBy("file_name").orderBy("day")
+    openings = days.select("file_name", "day", F.lag("closing").over(across_days).alias("opening"))
+
+    within_day = Window.partitionBy("file_name", "day").orderBy("polled_at")
     age = (F.col("polled_at") - F.col("modified_at")).cast("decimal(20, 6)").cast("double")
     return (
-        present.join(openings, ["file_name", "hour"])
-        .withColumn("before", F.coalesce(F.lag("state").over(in_hour), "opening"))
+        present.withColumn("before", F.lag("state").over(within_day))
+        .join(openings, ["file_name", "day"])
+        .withColumn("before", F.coalesce("before", "opening"))
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .select(
             "file_name",

@@ -92,4 +92,4 @@ POPULATION_TRENDS = f"""
            this.population::bigint - prior.population AS yearly_change,
            yearly_change / nullif(prior.population, 0) AS growth_rate
     FROM chosen this
-    LEFT JOIN chosen prior ON prior.county_fips_code = this.county_fips_code AND prior.year = this.year - 1"""
+    LEFT JOIN chosen prior ON prior.county_fips_code = this.county_fips_code AND prior.year = this.year::bigint - 1"""

@@ -99,7 +99,8 @@ def test_tables_can_be_queried_by_name_from_another_handle(spark, store):
 
 
 def test_an_export_round_trips_awkward_text_and_replaces_the_earlier_one(spark, store):
-    texts = [None, "", " ", " padded ", 'say "when"', "a,b", "two\nlines", "back\\slash", "É", "É", "#1"]
+    texts = [None, "", " ", " padded ", 'say "when"', '""', "a,b", "back\\slash", "É", "E\u0301", "#1"]
+    texts += ["two\nlines", "two\r\nlines", "two\rlines", "\n"]
     rows = literal_frame(spark, [(text, 0.1 + 0.2) for text in texts], "county string, y double")
     publish_export(store, "rows", rows.withColumn("y", F.lit(0.0)))
     publish_export(store, "rows", rows)
