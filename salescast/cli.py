@@ -18,7 +18,7 @@ from salescast.operators.series import HORIZON
 from salescast.plans import training, warehouse
 from salescast.runtime import session_builder
 from salescast.sources.databases import read_external_lines
-from salescast.sources.store import TableStore
+from salescast.sources.store import Table, TableStore
 from salescast.streaming.csv_ingest import ingest_folder
 from salescast.tables import SALES
 
@@ -81,6 +81,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_folder(TableStore(spark, args.store), args.sales, args.interval)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a stored table to a table in another system, such as a reporting database."""
+    rows = TableStore(spark, args.store).read(Table(args.table))
+    rows.write.format(args.format).options(**_options(args)).mode("append").save()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and publish a forecaster."""
     store, task = TableStore(spark, args.store), _task(args)
@@ -111,8 +117,11 @@ def _task(args: argparse.Namespace) -> training.Task:
 def _sales(store: TableStore, args: argparse.Namespace, task: training.Task) -> DataFrame:
     if not args.format:
         return store.read(SALES)
-    options = dict(option.split("=", 1) for option in args.option)
-    return read_external_lines(store.spark, args.format, options, task.period)
+    return read_external_lines(store.spark, args.format, _options(args), task.period)
+
+
+def _options(args: argparse.Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.option)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--sales", required=True, help="the folder in which sales CSV files land")
     ingest.add_argument("--interval", help="keep watching the folder this often, such as '5 minutes'")
 
+    export = add_command("export", _export)
+    export.add_argument("table")
+    export.add_argument("--format", required=True, help="the Spark data source to write to, such as jdbc")
+    export.add_argument("--option", action="append", default=[], help="name=value for that source")
+
     train, retrain = add_command("train", _train), add_command("retrain", _retrain)
     retrain.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="run_date")
     for fitting in (train, retrain):

@@ -14,7 +14,9 @@ from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salescast.functions.metrics import loss_sign
 from salescast.models.report import training_report
 from salescast.runtime import literal_frame, utc_now
 from salescast.sources.store import Table, TableStore, Transaction
@@ -81,6 +83,13 @@ class ModelRegistry:
         folder = self._store.snapshot().marks.get(f"latest:{experiment}")
         return self.load(folder) if folder else None
 
+    def best(self, experiment: str, metric: str = "validation_rmse", mode: str = "min") -> SavedModel | None:
+        """The saved model of ``experiment`` with the lowest or highest ``metric``; the later one on a tie."""
+        loss = loss_sign(mode) * F.col("metrics")[metric]
+        saved = self.runs().where((F.col("experiment") == experiment) & F.isnotnull("model_folder") & loss.isNotNull())
+        winner = saved.orderBy(loss, F.desc("started_at")).first()
+        return self.load(winner.model_folder) if winner else None
+
     def load(self, model_folder: str) -> SavedModel:
         """Any saved model, by the ``model_folder`` in its run record."""
         folder = self._store.root / model_folder

@@ -32,11 +32,16 @@ class CheckedFiles:
 def inspect_headers(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per file that compares its header with ``fields``.
 
-    ``positions`` says where each field stands in the file, and ``extra_columns`` which other names it has.
+    ``positions`` says where each field stands in the file, and ``extra_positions`` where its
+    ``extra_columns`` do.
     """
     expected = F.lit([field.name for field in fields])
     names = F.col("names")
-    missing = F.array_except(expected, names)
+    missing, extra = F.sort_array(F.array_except(expected, names)), F.sort_array(F.array_except(names, expected))
+
+    def position(name: Column) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
     return (
         records.groupBy("file_name")
         .agg(
@@ -49,13 +54,13 @@ def inspect_headers(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
             "file_name",
             "header_no",
             "record_count",
-            "names",
             F.size(names).alias("column_count"),
-            F.sort_array(missing).alias("missing_columns"),
-            F.sort_array(F.array_except(names, expected)).alias("extra_columns"),
+            missing.alias("missing_columns"),
+            extra.alias("extra_columns"),
             ((F.size(missing) == 0) & (F.array_distinct(names) == names)).alias("is_valid"),
             (names == expected).alias("in_order"),
-            F.transform(expected, _position).alias("positions"),
+            F.transform(expected, position).alias("positions"),
+            F.transform(extra, position).alias("extra_positions"),
         )
     )
 
@@ -82,15 +87,12 @@ def broken_rules(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return findings.where(F.isnotnull("broken_rule"))
 
 
-def _position(name: Column) -> Column:
-    return (F.array_position("names", name) - 1).cast("int")
-
-
 def _assume_table_order(headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return headers.withColumns(
         {
             "column_count": F.lit(len(fields)),
             "extra_columns": F.array().cast("array<string>"),
+            "extra_positions": F.array().cast("array<int>"),
             "is_valid": F.lit(True),
             "positions": F.sequence(F.lit(0), F.lit(len(fields) - 1)),
         }
@@ -104,10 +106,10 @@ def _bind(records: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> Da
     def text_at(position: Column) -> Column:
         return unescape(F.nullif(F.get("split", position), empty))
 
-    def extra_field(name: Column) -> Column:
-        return F.struct(name.alias("name"), unescape(F.get("split", _position(name))).alias("text"))
+    def extra_field(name: Column, position: Column) -> Column:
+        return F.struct(name.alias("name"), unescape(F.get("split", position)).alias("text"))
 
-    extra_fields = F.filter(F.transform("extra_columns", extra_field), lambda extra: extra["text"] != empty)
+    extras = F.zip_with("extra_columns", "extra_positions", extra_field)
     return (
         records.join(headers.where("is_valid"), "file_name")
         .where("record_no > header_no")
@@ -118,7 +120,7 @@ def _bind(records: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> Da
             "record_text",
             (~F.equal_null(F.array_size("split"), "column_count")).alias("is_malformed"),
             *(text_at(F.get("positions", index)).alias(field.name) for index, field in enumerate(fields)),
-            extra_fields.alias("extra_fields"),
+            F.filter(extras, lambda extra: extra["text"] != empty).alias("extra_fields"),
         )
     )
 

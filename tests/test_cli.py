@@ -1,4 +1,5 @@
 from salescast.cli import find_jobs, main
+from salescast.sources.store import Table
 from salescast.tables import COUNTY_PRICES
 
 
@@ -10,6 +11,15 @@ def test_a_job_runs_by_name(spark, small_data_dir, store, tmp_path):
     assert spark.read.parquet(output).count() == store.read(COUNTY_PRICES).count() > 0
 
 
+def test_a_table_is_exported_by_appending(spark, store, tmp_path):
+    store.replace(Table("numbers"), spark.range(3))
+    target = str(tmp_path / "elsewhere")
+    arguments = ["export", "numbers", "--store", str(store.root), "--format", "json", "--option", f"path={target}"]
+
+    assert main(arguments, spark) == main(arguments, spark) == 0
+    assert spark.read.json(target).count() == 6
+
+
 def test_a_failure_becomes_the_exit_status(spark, store, tmp_path):
     missing = str(tmp_path / "missing")
 

@@ -3,8 +3,9 @@ from datetime import datetime
 import pytest
 
 from salescast.functions.metrics import error_metrics
-from salescast.models.registry import ModelRegistry
+from salescast.models.registry import ModelRegistry, Run
 from salescast.models.report import training_report
+from salescast.models.seasonal import Seasonal
 from salescast.operators import evaluation
 from salescast.plans.evaluation import prediction_errors, run_metrics_log
 from salescast.runtime import literal_frame
@@ -58,6 +59,17 @@ def test_a_tie_at_four_decimals_goes_to_the_later_run(spark, mode, best):
     assert (chosen.candidates, chosen.best.run_id, chosen.latest.run_id) == (4, best, 4)
 
 
+def test_the_registry_finds_the_best_saved_model_of_an_experiment(spark, store):
+    registry = ModelRegistry(store)
+    for experiment, error in (("demand", 2), ("other", 1), ("demand", 3)):
+        run = Run.start(experiment, Seasonal()).with_metrics({"validation_rmse": error})
+        registry.publish(run, spark.range(error))
+
+    assert registry.best("demand").model.count() == 2
+    assert registry.best("demand", mode="max").run == registry.latest("demand").run
+    assert registry.best("unknown") is None
+
+
 def test_correlation_ranks_by_strength_then_name_with_constants_last(spark):
     rows = literal_frame(
         spark,

@@ -152,7 +152,7 @@ def test_late_lines_restate_their_months_once(spark, store, tmp_path):
     assert_rows(store.read(STORE_SALES).select(rebuilt.columns), rebuilt)
 
 
-def test_polls_are_compared_across_absences_hours_and_runs(spark, store, tmp_path):
+def test_polls_are_compared_across_absences_days_and_runs(spark, store, tmp_path):
     noon = datetime(2024, 1, 1, 12)
 
     def changes_in(*polls):
@@ -164,8 +164,8 @@ def test_polls_are_compared_across_absences_hours_and_runs(spark, store, tmp_pat
         found = warehouse.changed_sources(spark, data, str(store.root)).orderBy("polled_at")
         return [(row.change_kind, row.age_seconds, row.is_recent) for row in found.collect()]
 
-    assert changes_in((0, -1, None), (0, -1, None), (5, None, None), (200, -1, None), (205, -2, None)) == [
+    assert changes_in((0, -1, None), (0, -1, None), (5, None, None), (4000, -1, None), (4005, -2, None)) == [
         ("new", 60.0, True),
-        ("modified", 207 * 60.0, False),
+        ("modified", 4007 * 60.0, False),
     ]
-    assert changes_in((210, -2, None), (500, 501, 10)) == [("modified", -60.0, True)]
+    assert changes_in((4010, -2, None), (9000, 9001, 10)) == [("modified", -60.0, True)]
