@@ -1,5 +1,6 @@
 """One MLlib regression for all counties, from the 21 features and an indicator per training county."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -14,6 +15,10 @@ from salescast.operators.series import FEATURES
 
 LABEL = "target_y"
 
+# From fewer rows than this a forest may draw an empty sample, whose tree predicts 0. Such a training set is
+# repeated, which leaves the relative weight of its rows as it was.
+_FEWEST_ROWS = 32
+
 
 @dataclass(frozen=True)
 class Boosted:
@@ -88,12 +93,12 @@ def input_stages() -> list[Estimator | Transformer]:
 
 def fit(regressor: Regressor, training_rows: DataFrame) -> PipelineModel | None:
     """Fit a model, unless there are no rows. The model carries its own list of counties."""
-    first_rows = training_rows.limit(2).count()
+    first_rows = training_rows.limit(_FEWEST_ROWS).count()
     if first_rows == 0:
         return None
-    if first_rows == 1:
-        # MLlib's trees want a row for each value of an indicator. Counting a row twice changes no fit.
-        training_rows = training_rows.union(training_rows)
+    if first_rows < _FEWEST_ROWS:
+        copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / first_rows))
+        training_rows = training_rows.withColumn("copy", F.explode(copies))
     return Pipeline(stages=[*input_stages(), *regressor.stages()]).fit(training_rows)
 
 

@@ -2,55 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators.conform import nullify_non_finite
-from salescast.runtime import materialize
 from salescast.schemas import SALES_COLUMNS
 
 
-def unseen_rows(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    incoming: DataFrame, stored: DataFrame, columns: Sequence[str], broadcast_rows: int = 2_000_000
+) -> DataFrame:
     """The distinct incoming rows that equal no stored row in ``columns``. Non-finite numbers count as null.
 
-    One aggregation of both sides takes the place of an anti-join and a distinct. It needs a single
-    shuffle, and copies of a row collapse inside each task before it.
+    One aggregation of both sides takes the place of an anti-join and a distinct, so copies of a row collapse
+    inside each task before the only shuffle. For a batch of up to ``broadcast_rows``, its 8-byte hashes are
+    broadcast to keep nearly all stored rows out of that shuffle. ``incoming`` is read more than once.
     """
+    incoming, stored = (nullify_non_finite(rows.select(*columns)) for rows in (incoming, stored))
+    if incoming.count() <= broadcast_rows:
+        row_hash = F.xxhash64(*columns).alias("row_hash")
+        stored = stored.select("*", row_hash).join(F.broadcast(incoming.select(row_hash)), "row_hash", "left_semi")
 
-    def tagged(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return nullify_non_finite(rows.select(*columns, F.lit(is_stored).alias("is_stored")))
+    both = incoming.withColumn("is_new", F.lit(True)).union(stored.select(*columns, F.lit(False)))
+    return both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
-    both = tagged(incoming, False).unionByName(tagged(stored, True))
-    return both.groupBy(*columns).agg(F.bool_or("is_stored").alias("is_stored")).where("NOT is_stored").select(*columns)
 
+def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> DataFrame:
+    """One row per incoming ``invoice_id``, with what an upsert needs to know about it.
 
-def upsert_by_invoice(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored lines, with those of every incoming invoice id exchanged for its distinct incoming lines.
+    ``outcome`` is ``replaced`` if the id is stored and ``inserted`` if not. ``stored_code`` is the county
+    code of its last stored line, and ``periods`` lists the periods of its lines on either side.
 
-    ``outcome`` tells ``kept``, ``replaced`` and ``inserted`` rows apart. A replacement without a county
-    code inherits that of the last stored line that it displaces.
-
-    Both sides are joined only to a table with one row per incoming id, so an id with very many lines
-    multiplies nothing and Spark can split it over several tasks.
+    An upsert joins both sides to this table and never to each other. An id with very many lines then
+    multiplies nothing, and Spark can split it over several tasks.
     """
-    claims = stored.select("invoice_id", "id", "county_fips_code").unionByName(
-        incoming.select("invoice_id", F.lit(True).alias("is_incoming")), allowMissingColumns=True
+    period = period.alias("period")
+    claims = stored.select("invoice_id", period, "id", "county_fips_code").unionByName(
+        incoming.select("invoice_id", period, F.lit(True).alias("is_incoming")), allowMissingColumns=True
     )
-    incoming_ids = materialize(
-        claims.groupBy("invoice_id")
-        .agg(
-            F.bool_or("is_incoming").alias("is_incoming"),
-            F.when(F.count("id") > 0, "replaced").otherwise("inserted").alias("outcome"),
-            F.max_by("county_fips_code", "id").alias("stored_code"),
-        )
-        .where("is_incoming")
+    matches = claims.groupBy("invoice_id").agg(
+        F.bool_or("is_incoming").alias("is_incoming"),
+        F.when(F.count("id") > 0, "replaced").otherwise("inserted").alias("outcome"),
+        F.max_by("county_fips_code", "id").alias("stored_code"),
+        F.collect_set("period").alias("periods"),
     )
-    kept = stored.join(incoming_ids, "invoice_id", "left_anti").withColumn("outcome", F.lit("kept"))
-    arrived = (
+    return matches.where("is_incoming").drop("is_incoming")
+
+
+def replacement_lines(incoming: DataFrame, matches: DataFrame) -> DataFrame:
+    """The distinct incoming lines with their ``outcome``. One without a county code inherits the stored one."""
+    return (
         incoming.select(SALES_COLUMNS)
         .distinct()
-        .join(incoming_ids, "invoice_id")
+        .join(matches, "invoice_id")
         .withColumn("county_fips_code", F.coalesce("county_fips_code", "stored_code"))
         .select(*SALES_COLUMNS, "outcome")
     )
-    return kept.unionByName(arrived, allowMissingColumns=True)

@@ -31,6 +31,7 @@ def score_latest_days(spark: SparkSession, data_dir: str, store_dir: str | None
     store = TableStore(spark, store_dir)
     sales = read_warehouse_lines(spark, data_dir)
     saved = latest_forecaster(store, sales)
+    # Without a model, a horizon of 0 leaves no row unlabelled and so nothing to score.
     horizon = saved.run.settings["horizon"] if saved else 0
 
     later_rows = F.row_number().over(Window.partitionBy("county").orderBy(F.desc("ds"))) - 1

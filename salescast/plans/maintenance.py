@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from salescast.functions.dates import year_and_month
 from salescast.functions.numeric import finite_sum
-from salescast.operators import marts
+from salescast.operators import marts, merging
 from salescast.operators.conform import nullify_non_finite, with_faults
-from salescast.operators.merging import upsert_by_invoice
 from salescast.runtime import materialize
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 from salescast.sources.inputs import input_path, read_invoice_lines, read_warehouse_lines
@@ -34,18 +33,29 @@ class MergeReport:
 
 
 def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
-    """Merge lines into the sales table by invoice id. Those that break its rules go to ``refused_lines``."""
+    """Merge lines into the sales table by invoice id. Those that break its rules go to ``refused_lines``.
+
+    Only the months that lose or gain a line are rewritten.
+    """
     checked = with_faults(nullify_non_finite(incoming.select(SALES_COLUMNS)), SALES_FIELDS)
     is_sound = F.col("faults") == ""
     refused = changes.replace(REFUSED_LINES, checked.where(~is_sound))
 
-    merged = materialize(upsert_by_invoice(nullify_non_finite(changes.read(SALES)), checked.where(is_sound)))
-    changes.replace(SALES, merged)
+    stored = nullify_non_finite(changes.read(SALES))
+    invoices = materialize(merging.match_invoices(stored, checked.where(is_sound), F.expr(SALES.period)))
+    arrived = materialize(merging.replacement_lines(checked.where(is_sound), invoices))
+
+    def merged(stored_lines: DataFrame) -> DataFrame:
+        kept = stored_lines.join(invoices, "invoice_id", "left_anti").withColumn("outcome", F.lit("kept"))
+        return kept.unionByName(arrived, allowMissingColumns=True)
+
+    months = [row[0] for row in invoices.select(F.explode("periods")).distinct().collect()]
+    changes.replace_periods(SALES, months, merged(nullify_non_finite(changes.read(SALES, months))))
 
-    counts = {"kept": 0, "replaced": 0, "inserted": 0, "refused": refused.count}
-    counts.update(merged.groupBy("outcome").count().collect())
+    counts = {"replaced": 0, "inserted": 0} | dict(arrived.groupBy("outcome").count().collect())
+    counts |= {"kept": changes.read(SALES).count() - sum(counts.values()), "refused": refused.count}
     log.info("Merged into %s: %s", SALES.name, counts)
-    return MergeReport(merged, counts)
+    return MergeReport(merged(stored), counts)
 
 
 def archive_old_months(changes: Transaction, months: int) -> int:

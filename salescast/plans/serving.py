@@ -40,11 +40,9 @@ def latest_forecaster(store: TableStore, sales: DataFrame) -> SavedModel | None:
     return registry.latest(FORECAST)
 
 
-def latest_county_models(store: TableStore, experiment: str, daily: DataFrame) -> DataFrame:
-    """The latest saved county models. A store without any first gets them from the whole of ``daily``."""
+def save_county_models(store: TableStore, experiment: str, daily: DataFrame) -> DataFrame:
+    """Fit a model per county to the whole of ``daily``, publish the models and return them as saved."""
     registry = ModelRegistry(store)
-    if saved := registry.latest(experiment):
-        return saved.model
     method = Seasonal()
     registry.publish(Run.start(experiment, method), seasonal.fit_counties(daily, method))
     return registry.latest(experiment).model
@@ -109,7 +107,7 @@ def forecast_outlook(
 ) -> DataFrame:
     """A forecast for each of the ``days`` from every request's start date, or one row with its error."""
     store = TableStore(spark, store_dir)
-    models = latest_county_models(store, OUTLOOK, series.daily_dollars(read_warehouse_lines(spark, data_dir)))
+    models = save_county_models(store, OUTLOOK, series.daily_dollars(read_warehouse_lines(spark, data_dir)))
     answered = with_outlook(read_input(spark, data_dir, "forecast_requests"), models, days)
     by_day = answered.select("*", F.posexplode_outer("outlook").alias("offset", "yhat")).select(
         "request_id",
@@ -132,7 +130,7 @@ def forecast_assistant_replies(
     """
     store = TableStore(spark, store_dir)
     sales = read_warehouse_lines(spark, data_dir).withColumn("county_name", intents.spoken_name("county_name"))
-    models = latest_county_models(store, ASSISTANT, series.fill_gaps(series.daily_dollars(sales)))
+    models = save_county_models(store, ASSISTANT, series.fill_gaps(series.daily_dollars(sales)))
     requests = request_intent_parse(spark, data_dir).withColumn("county", intents.spoken_name("county"))
     histories = models.select("county", "first_ds", "last_ds", "daily_mean")
     answered = with_outlook(requests, models, days).join(histories, "county", "left")

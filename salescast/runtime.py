@@ -46,8 +46,10 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="salescast-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="salescast-")
+    if not context.getCheckpointDir():
+        # MLlib cuts the lineage of its long iterations only if the context has the folder too.
+        context.setCheckpointDir(folder)
     return SharedPath(spark, folder)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salescast.functions.csv_text import ends_inside_quotes, has_unpaired_quote, starts_inside_quotes
 from salescast.runtime import materialize, scratch_path
 from salescast.sources.filesystem import SharedPath
+from salescast.sources.inputs import ANY_FILE_AGE
 
 _BLOCK = ["part", "block"]
 
@@ -59,7 +60,7 @@ def stream_arrivals(spark: SparkSession, folder: str, batch_files: int) -> DataF
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         maxFilesPerTrigger=batch_files,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     entry = _folder_entry(spark, folder, F.col("path"))
     return files.select(entry.alias("entry"), _delivery_name(entry).alias("file_name"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.operators.conform import as_sales_columns
 from salescast.schemas import Field, ddl
 
+# By default a file stream ignores a file that is dated over a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,4 +40,5 @@ def stream_input(
     """An input table as a stream of its files, with at most ``batch_bytes`` of them in one batch."""
     # A file stream takes a plain path for a folder; as a glob, the path may also name a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(ddl(fields)).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(pattern)

@@ -6,6 +6,7 @@ import pytest
 
 from salescast.cli import main
 from salescast.operators.marts import store_sales
+from salescast.operators.merging import unseen_rows
 from salescast.plans import loads, maintenance, warehouse
 from salescast.runtime import literal_frame
 from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
@@ -115,6 +116,30 @@ def test_merging_exchanges_whole_invoices_and_can_be_repeated(spark, store):
     assert rows_of(store.read(maintenance.REFUSED_LINES), "faults") == [("store_no:required,store_zip_code:too_long",)]
 
 
+def test_merging_rewrites_only_the_months_that_an_invoice_leaves_or_enters(spark, store):
+    def files(month):
+        return store.snapshot().read(SALES, [month]).inputFiles()
+
+    store.replace(SALES, sales_frame(spark, {"ordered_on": date(2024, 1, 1)}, {"ordered_on": date(2024, 2, 1)}))
+    february = files(202402)
+    with store.transaction() as changes:
+        report = maintenance.merge_lines(changes, sales_frame(spark, {"ordered_on": date(2024, 3, 1)}))
+
+    assert rows_of(report.rows, "invoice_id", "outcome") == [("INV-1", "replaced"), ("INV-2", "kept")]
+    assert store.snapshot().periods(SALES) == [202402, 202403] and files(202402) == february
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["large batch", "small batch"])
+def test_unseen_rows_are_the_same_with_and_without_the_broadcast_filter(spark, broadcast_rows):
+    def rows(*values):
+        return literal_frame(spark, values, "name string, other string, amount double")
+
+    stored = rows(("a", None, NAN), ("b", None, -0.0), ("c", None, 1.0))
+    incoming = rows(("a", None, None), ("b", None, 0.0), (None, "c", 1.0), (None, "c", 1.0))
+
+    assert rows_of(unseen_rows(incoming, stored, stored.columns, broadcast_rows)) == [(None, "c", 1.0)]
+
+
 def test_retention_moves_whole_months_unchanged_and_only_once(spark, store, tmp_path, stop_before_publishing):
     dates = [date(2023, 11, 30), date(2023, 11, 30), date(2023, 12, 1), date(2024, 1, 2)]
     lines = sales_frame(spark, *({"ordered_on": day} for day in dates))
