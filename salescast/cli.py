@@ -102,7 +102,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on the tables of a data folder, and show or save its result."""
     job = find_jobs()[args.job]
-    options = {"store_dir": args.store} if args.store else {}
+    options = {"store_dir": args.store} if "store_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -116,7 +116,7 @@ def _task(args: argparse.Namespace) -> training.Task:
 
 def _sales(store: TableStore, args: argparse.Namespace, task: training.Task) -> DataFrame:
     if not args.format:
-        return store.read(SALES)
+        return store.snapshot().read(SALES, task.period.months())
     return read_external_lines(store.spark, args.format, _options(args), task.period)
 
 

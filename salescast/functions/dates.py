@@ -1,5 +1,6 @@
 """Date ranges, strict date parsing and calendar features."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -24,6 +25,11 @@ class DateRange:
         """A filter on a date column, in a form that reaches the Parquet or database scan."""
         return (F.col(name) >= self.start) & (F.col(name) < self.end)
 
+    def months(self) -> list[int]:
+        """The months that this range touches, as numbers like 202401."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.last_day))
+        return [100 * (month // 12) + month % 12 + 1 for month in range(first, last + 1)]
+
     def before(self, day: date) -> "DateRange":
         """The part of this range that precedes ``day``."""
         return DateRange(self.start, min(self.end, day))
@@ -59,6 +65,12 @@ def year_and_month(name: str) -> list[Column]:
     return [F.year(name).alias("year"), F.month(name).alias("month")]
 
 
+def is_one_of(name: str, days: Collection[date]) -> Column:
+    """A filter on a date column that reaches the scan. Unlike ``isin``, it takes one JVM call for all days."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{name} IN ({listed})") if days else F.lit(False)
+
+
 def first_date_in(text: Column) -> Column:
     """The first real day written as YYYY-MM-DD in free text, unless it is part of a longer number."""
     candidates = F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=({ISO_DATE})(?![0-9]))"), 1)

@@ -8,13 +8,14 @@ keeps the model's size independent of the number of stores and products, and cop
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.transforms import log_target, restore_target
+from salescast.runtime import materialize
 
 _DATE_PARTS = "SELECT *, month(ordered_on) AS month, weekday(ordered_on) AS weekday FROM __THIS__"
 _CATEGORIES = ["month", "weekday", "store_no", "category_name", "vendor_name", "im_desc", "pack", "bottle_volume_ml"]
@@ -31,18 +32,27 @@ class LineValue:
 
 
 def fit(settings: LineValue, training_lines: DataFrame) -> PipelineModel | None:
-    """Fit the model, unless there are no lines. A return counts by its size, as no input foretells its sign."""
-    line_count = training_lines.count()
+    """Fit the model, unless there are no lines. A return counts by its size, as no input foretells its sign.
+
+    For least squares, lines with equal inputs are as good as one with their mean label and their number as
+    its weight. The lines are therefore reduced once, and the solver's passes read only these groups.
+    """
+    date_parts = SQLTransformer(statement=_DATE_PARTS)
+    groups = materialize(
+        date_parts.transform(training_lines)
+        .groupBy(_CATEGORIES)
+        .agg(F.avg(log_target(F.abs("actual_sales_dollars"))).alias("label"), F.count("*").alias("lines"))
+    )
+    line_count = groups.agg(F.sum("lines")).first()[0]
     if not line_count:
         return None
-    stages = [
-        SQLTransformer(statement=_DATE_PARTS),
-        FeatureHasher(
-            inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=settings.slots
-        ),
-        LinearRegression(regParam=settings.prior_lines / line_count, standardization=False, maxIter=settings.max_steps),
-    ]
-    return Pipeline(stages=stages).fit(training_lines.withColumn("label", log_target(F.abs("actual_sales_dollars"))))
+    hasher = FeatureHasher(
+        inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=settings.slots
+    )
+    ridge = LinearRegression(
+        weightCol="lines", regParam=settings.prior_lines / line_count, standardization=False, maxIter=settings.max_steps
+    )
+    return PipelineModel([date_parts, hasher, ridge.fit(hasher.transform(groups))])
 
 
 def predict(lines: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -71,11 +71,15 @@ class ModelRegistry:
 
     def publish(self, run: Run, model: Model | None, as_latest: bool = True) -> None:
         """Record ``run``. If it has a model, save that and by default make it the latest of its experiment."""
-        folder = None if model is None else self._save(run, model)
         with self._store.transaction() as changes:
-            record_runs(changes, literal_frame(changes.spark, [_run_row(run, folder)], RUNS.schema))
-            if folder and as_latest:
-                changes.marks[f"latest:{run.experiment}"] = folder
+            self.record(changes, run, model, as_latest)
+
+    def record(self, changes: Transaction, run: Run, model: Model | None, as_latest: bool = True) -> None:
+        """Like ``publish``, but the run takes effect together with the other ``changes``."""
+        folder = None if model is None else self._save(run, model)
+        record_runs(changes, literal_frame(changes.spark, [_run_row(run, folder)], RUNS.schema))
+        if folder and as_latest:
+            changes.marks[f"latest:{run.experiment}"] = folder
         log.info("%s", training_report(run.run_id, run.model_type, run.metrics))
 
     def latest(self, experiment: str) -> SavedModel | None:

@@ -5,13 +5,16 @@ each from at most one row per day. The result is a table of coefficients, which
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from statistics import NormalDist
 from typing import ClassVar
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The fitting code travels with its tasks, so executors need not have this package installed.
@@ -19,12 +22,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FITTED = "fitted"
 YEAR_DAYS = 365.25
+WEEK_DAYS = 7.0
+COVERAGE = 0.8
 
 # The trend is level + slope * day, and from the day of each bend on, its slope differs by that change.
 _MODEL_SCHEMA = (
-    "county string, status string, first_ds date, last_ds date, daily_mean double, "
+    "status string, first_ds date, last_ds date, daily_mean double, noise_variance double, "
     "level double, slope double, bends array<struct<day: double, change: double>>, "
-    "waves array<struct<frequency: double, sine: double, cosine: double>>"
+    "waves array<struct<period: double, frequency: double, sine: double, cosine: double>>"
 )
 _TREND_PRIOR = 5.0
 _MIN_NOISE = 1e-8
@@ -48,51 +53,106 @@ class Seasonal:
     weekly_order: int = 3
 
 
-def fit_counties(daily: DataFrame, settings: Seasonal) -> DataFrame:
-    """One row of coefficients per county. ``status`` is ``fitted``, or says why the county has none."""
+def fit_counties(daily: DataFrame, settings: Seasonal, keys: Sequence[str] = ("county",)) -> DataFrame:
+    """One row of coefficients per county, or per any finer ``keys``. ``status`` is ``fitted``, or says why not."""
 
     def fit_county(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("day")
         days, y = history["day"].to_numpy(float), history["y"].to_numpy(float)
-        model = dict.fromkeys(("level", "slope", "bends", "waves"))
+        model = dict.fromkeys(("noise_variance", "level", "slope", "bends", "waves"))
         try:
             model.update(_fit(days, y, settings), status=FITTED)
         except (ValueError, FloatingPointError) as error:
             model.update(status=str(error))
         facts = {
-            "county": history["county"].iloc[0],
+            **{key: history[key].iloc[0] for key in keys},
             "first_ds": history["ds"].iloc[0],
             "last_ds": history["ds"].iloc[-1],
             "daily_mean": y.sum() / (np.ptp(days) + 1),
         }
         return pd.DataFrame([facts | model])
 
-    histories = daily.select("county", "ds", F.unix_date("ds").alias("day"), "y")
-    return histories.groupBy("county").applyInPandas(fit_county, _MODEL_SCHEMA)
+    histories = daily.select(*keys, "ds", F.unix_date("ds").alias("day"), "y")
+    key_schema = ", ".join(f"{name} {kind}" for name, kind in histories.dtypes if name in keys)
+    return histories.groupBy(*keys).applyInPandas(fit_county, f"{key_schema}, {_MODEL_SCHEMA}")
 
 
 def fitted(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") == FITTED)
 
 
-def value_on(ds: Column) -> Column:
-    """The forecast for ``ds``, on a row that carries its county's coefficients."""
-    day = F.unix_date(ds)
+def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``yhat`` for each row's ``county`` and ``ds``. Rows of counties without a model are left out."""
+    return predict_in_detail(rows, models).select(*rows.columns, "yhat")
+
+
+def predict_in_detail(
+    rows: DataFrame, models: DataFrame, coverage: float = COVERAGE, keys: Sequence[str] = ("county",)
+) -> DataFrame:
+    """Add ``trend``, ``yearly`` and ``weekly``, their sum ``yhat``, and ``yhat_lower`` and ``yhat_upper``.
+
+    The share ``coverage`` of actual sales should fall between the two bounds.
+    """
+    parts = rows.join(fitted(models), list(keys)).select(
+        *rows.columns,
+        _trend().alias("trend"),
+        _season(YEAR_DAYS).alias("yearly"),
+        _season(WEEK_DAYS).alias("weekly"),
+        (NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(_forecast_variance())).alias("margin"),
+    )
+    yhat, margin = F.col("trend") + F.col("yearly") + F.col("weekly"), F.col("margin")
+    return parts.withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}).drop("margin")
+
+
+def replay(
+    daily: DataFrame, settings: Seasonal, origins: Sequence[date], days: int, coverage: float = COVERAGE
+) -> DataFrame:
+    """The forecasts that would have been made on each ``origin`` for the ``days`` after it, beside the real ``y``.
+
+    Every county and origin gets its own model, which knows nothing after that day, and all are fitted in one
+    stage. ``mean_so_far`` is what the county had sold on an average day of its series until then.
+    """
+    keys = ("county", "origin")
+    days_ahead = F.col("days_ahead")
+    attempts = (
+        daily.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<date>")))
+        .withColumn("days_ahead", F.datediff("ds", "origin"))
+        .where(days_ahead <= days)
+    )
+    models = fit_counties(attempts.where(days_ahead <= 0), settings, keys)
+    mean_so_far = F.avg(F.when(days_ahead <= 0, F.col("y"))).over(Window.partitionBy(*keys))
+    unknown = attempts.withColumn("mean_so_far", mean_so_far).where(days_ahead > 0)
+    return predict_in_detail(unknown, models, coverage, keys)
+
+
+def _trend() -> Column:
+    day = F.unix_date("ds")
 
     def add_bend(total: Column, bend: Column) -> Column:
         return total + bend["change"] * F.greatest(day - bend["day"], F.lit(0.0))
 
+    return F.aggregate("bends", F.col("level") + F.col("slope") * day, add_bend)
+
+
+def _season(period: float) -> Column:
     def add_wave(total: Column, wave: Column) -> Column:
-        angle = wave["frequency"] * day
+        angle = wave["frequency"] * F.unix_date("ds")
         return total + wave["sine"] * F.sin(angle) + wave["cosine"] * F.cos(angle)
 
-    trend = F.aggregate("bends", F.col("level") + F.col("slope") * day, add_bend)
-    return F.aggregate("waves", trend, add_wave)
+    return F.aggregate(F.filter("waves", lambda wave: wave["period"] == period), F.lit(0.0), add_wave)
 
 
-def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``yhat`` for each row's ``county`` and ``ds``. Rows of counties without a model are left out."""
-    return rows.join(fitted(models), "county").select(*rows.columns, value_on(F.col("ds")).alias("yhat"))
+def _forecast_variance() -> Column:
+    """The daily noise, plus what the trend may stray if it goes on bending as often and as much as it has.
+
+    A Laplace-distributed change of mean size ``s`` has the variance ``2 s^2``, and ``t`` days later it has
+    moved the trend by ``t`` times itself. Over ``h`` days of ``r`` bends each, that makes ``2 s^2 r h^3 / 3``.
+    """
+    total_change = F.aggregate("bends", F.lit(0.0), lambda total, bend: total + F.abs(bend["change"]))
+    mean_change = total_change / F.greatest(F.size("bends"), F.lit(1))
+    bends_per_day = F.try_divide(F.size("bends"), F.datediff("last_ds", "first_ds"))
+    days_ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
+    return F.col("noise_variance") + 2 * mean_change**2 * bends_per_day * days_ahead**3 / 3
 
 
 def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
@@ -104,23 +164,26 @@ def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
     eligible = max(int(settings.changepoint_range * len(y)), 1)
     bend_rows = np.linspace(0, eligible - 1, min(settings.changepoints + 1, eligible)).round().astype(int)
     bend_days = days[bend_rows[1:]]
-    seasons = ((YEAR_DAYS, settings.yearly_order), (7, settings.weekly_order))
-    frequencies = np.array(
-        [2 * np.pi * n / period for period, order in seasons if span + 1 >= period for n in range(1, order + 1)]
-    )
+    seasons = ((YEAR_DAYS, settings.yearly_order), (WEEK_DAYS, settings.weekly_order))
+    waves = [(period, n) for period, order in seasons if span + 1 >= period for n in range(1, order + 1)]
+    periods, harmonics = np.reshape(waves, (-1, 2)).T
+    frequencies = 2 * np.pi * harmonics / periods
 
     angles = np.outer(days, frequencies)
     ramps = np.maximum(days[:, None] - bend_days, 0) / span
     design = np.column_stack([np.ones_like(days), (days - days[0]) / span, ramps, np.sin(angles), np.cos(angles)])
     with np.errstate(over="raise", invalid="raise"):
         weights = scale * _most_probable_weights(design, y / scale, len(bend_days), settings)
+        noise_variance = np.mean((y - design @ weights) ** 2)
 
     (start, rise), changes, sines, cosines = np.split(weights, np.cumsum([2, len(bend_days), len(frequencies)]))
+    wave_terms = {"period": periods, "frequency": frequencies, "sine": sines, "cosine": cosines}
     return {
+        "noise_variance": noise_variance,
         "level": start - rise * days[0] / span,
         "slope": rise / span,
         "bends": pd.DataFrame({"day": bend_days, "change": changes / span}).to_dict("records"),
-        "waves": pd.DataFrame({"frequency": frequencies, "sine": sines, "cosine": cosines}).to_dict("records"),
+        "waves": pd.DataFrame(wave_terms).to_dict("records"),
     }
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.metrics import METRICS, OVERFIT_GAP, error_metrics, loss_sign
+from salescast.functions.metrics import MEAN_METRICS, METRICS, OVERFIT_GAP, error_metrics, loss_sign
 from salescast.functions.numeric import finite
 from salescast.operators.conform import nullify_non_finite
 from salescast.operators.series import daily_dollars
@@ -27,6 +27,8 @@ LINE_DESCRIPTION = (
 # Forecasts that need no model, and the feature that each of them simply repeats.
 NAIVE_BASELINES = {"last_value": "y", "mean_7": "y_rolling_mean_7", "mean_30": "y_rolling_mean_30"}
 
+_RUN_ORDER = ("started_at", "run_id")
+
 
 def pair_with_actuals(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each finite forecast ``yhat`` beside the dollars ``y`` of its county and day, if that day had sales."""
@@ -70,7 +72,21 @@ def pooled_and_county_metrics(pairs: DataFrame) -> DataFrame:
     return (
         only(pairs, VALIDATION)
         .groupingSets([["run_id", "county"], ["run_id"]], "run_id", "county")
-        .agg(F.count("*").alias("pair_count"), *error_metrics("y", "yhat", ["rmse", "mae", "mape", "smape"]))
+        .agg(F.count("*").alias("pair_count"), *error_metrics("y", "yhat", MEAN_METRICS))
+    )
+
+
+def errors_by_distance(forecasts: DataFrame) -> DataFrame:
+    """Per ``days_ahead`` of replayed forecasts, their errors and the share of actuals within their bounds.
+
+    ``baseline_rmse`` is the error of predicting the ``mean_so_far``.
+    """
+    y = F.col("y")
+    return forecasts.groupBy("days_ahead").agg(
+        F.count("*").alias("pair_count"),
+        *error_metrics("y", "yhat", MEAN_METRICS),
+        F.sqrt(F.avg((y - F.col("mean_so_far")) ** 2)).alias("baseline_rmse"),
+        F.avg(y.between(F.col("yhat_lower"), F.col("yhat_upper")).cast("int")).alias("coverage"),
     )
 
 
@@ -81,11 +97,37 @@ def best_and_latest(candidates: DataFrame, metric: str, mode: str) -> DataFrame:
     """
     scored = candidates.where(F.isnotnull(metric))
     run = F.struct(*candidates.columns)
-    merit = F.round(-loss_sign(mode) * F.col(metric), 4)
     return scored.groupBy("experiment").agg(
         F.count("*").alias("candidates"),
-        F.max_by(run, F.struct(merit, "started_at", "run_id")).alias("best"),
-        F.max_by(run, F.struct("started_at", "run_id")).alias("latest"),
+        F.max_by(run, F.struct(-_loss(metric, mode), *_RUN_ORDER)).alias("best"),
+        F.max_by(run, F.struct(*_RUN_ORDER)).alias("latest"),
+    )
+
+
+def version_history(candidates: DataFrame, metric: str, mode: str, slices: int = 256) -> DataFrame:
+    """The runs that beat all earlier ones of their experiment, each with its ``version`` and ``improvement``.
+
+    ``superseded_at`` is the start of the next version, and null for the current one. Scores are compared at
+    four decimals, and equalling a version is not enough.
+
+    A run that beats all earlier ones does so in any slice of its experiment. The slices are searched first,
+    which leaves so few runs that even the largest experiment can then be put in order.
+    """
+    loss = _loss(metric, mode)
+
+    def leaders(runs: DataFrame, *group: Column | str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*_RUN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+        takes_lead = F.coalesce(loss < F.min(loss).over(earlier), F.lit(True))
+        return runs.withColumn("takes_lead", takes_lead).where("takes_lead").drop("takes_lead")
+
+    contenders = leaders(candidates.where(F.isnotnull(metric)), "experiment", F.pmod(F.hash("run_id"), F.lit(slices)))
+    in_order = Window.partitionBy("experiment").orderBy(*_RUN_ORDER)
+    return leaders(contenders, "experiment").withColumns(
+        {
+            "version": F.row_number().over(in_order),
+            "improvement": F.abs(F.col(metric) - F.lag(metric).over(in_order)),
+            "superseded_at": F.lead("started_at").over(in_order),
+        }
     )
 
 
@@ -134,3 +176,8 @@ def with_line_errors(scored: DataFrame) -> DataFrame:
 def describe_scores(scores: DataFrame, sales: DataFrame) -> DataFrame:
     """Each score with the invoice line that it is for and its errors. Scores of unknown lines are left out."""
     return with_line_errors(scores.join(scorable_lines(sales), "line_id"))
+
+
+def _loss(metric: str, mode: str) -> Column:
+    """A score as runs are compared by it: lower is better, and only four decimals count."""
+    return F.round(loss_sign(mode) * F.col(metric), 4)

@@ -13,6 +13,7 @@ from salescast.operators.population import COUNTY_YEAR, county_estimates, county
 
 COUNTY_SALES_KEY = ["county", "product", "year", "county_population"]
 STORE_SALES_KEY = ["store", "product", "year", "month"]
+COUNTY_PRICES_KEY = ["county", "year", "month", "category"]
 
 
 def county_sales(sales: DataFrame, population: DataFrame, one_estimate: bool = False) -> DataFrame:
@@ -57,7 +58,10 @@ def store_sales(sales: DataFrame, *other_keys: str) -> DataFrame:
 
 
 def county_prices(sales: DataFrame) -> DataFrame:
-    """The mean price per litre by county, month and category. Each line weighs the same, whatever its size."""
+    """The mean price per litre by county, month and category. Each line weighs the same, whatever its size.
+
+    ``priced_lines`` counts the lines behind a mean, so that more can be added to it later.
+    """
     return (
         _with_volume(sales)
         .groupBy(
@@ -65,7 +69,10 @@ def county_prices(sales: DataFrame) -> DataFrame:
             *year_and_month("ordered_on"),
             F.col("category_name").alias("category"),
         )
-        .agg(F.avg(_price_per_liter()).alias("average_price_per_liter"))
+        .agg(
+            F.avg(_price_per_liter()).alias("average_price_per_liter"),
+            F.count(_price_per_liter()).alias("priced_lines"),
+        )
     )
 
 
@@ -95,15 +102,16 @@ def top_products(sales: DataFrame, top: int) -> DataFrame:
 
 
 def add_totals(stored: DataFrame, additions: DataFrame, key: list[str]) -> DataFrame:
-    """Add the ``total_sales`` of new lines to stored mart rows.
+    """Add the ``total_sales`` of new lines to stored mart rows."""
+    return _merge_groups(stored, additions, key, F.sum("total_sales").alias("total_sales"))
 
-    Groups without an addition keep their ``id`` and ``created_at``. The others are stored as new rows.
-    """
-    both = stored.unionByName(additions.select(*key, "total_sales"), allowMissingColumns=True)
-    return both.groupBy(key).agg(
-        F.sum("total_sales").alias("total_sales"),
-        F.when(F.count("id") == F.count("*"), F.max("id")).alias("id"),
-        F.max("created_at").alias("created_at"),
+
+def add_prices(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Add the ``county_prices`` of new lines to stored mart rows, weighing each mean by its lines."""
+    price, lines = F.col("average_price_per_liter"), F.col("priced_lines")
+    mean = F.when(F.count(price) > 1, F.try_divide(F.sum(price * lines), F.sum(lines))).otherwise(F.max(price))
+    return _merge_groups(
+        stored, additions, COUNTY_PRICES_KEY, mean.alias("average_price_per_liter"), F.sum(lines).alias("priced_lines")
     )
 
 
@@ -120,6 +128,16 @@ def store_month_changes(stored: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
+def _merge_groups(stored: DataFrame, additions: DataFrame, key: list[str], *values: Column) -> DataFrame:
+    """Groups without an addition keep their ``id`` and ``created_at``. The others are stored as new rows."""
+    both = stored.unionByName(additions, allowMissingColumns=True)
+    return both.groupBy(key).agg(
+        *values,
+        F.when(F.count("id") == F.count("*"), F.max("id")).alias("id"),
+        F.max("created_at").alias("created_at"),
+    )
+
+
 def _with_volume(sales: DataFrame) -> DataFrame:
     # The plain comparison is the part that Parquet can evaluate.
     return sales.where((F.col("sales_liters") > 0) & finite("sales_liters").isNotNull())

@@ -76,6 +76,20 @@ def monthly_duplicates(sales: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(sales: DataFrame, usual_days: int) -> DataFrame:
+    """Per month of sale, the days that lines took to be loaded, and those that took over ``usual_days``."""
+    delay = F.datediff(F.to_date("created_at"), "ordered_on")
+    is_late = delay > usual_days
+    return sales.groupBy(year_and_month("ordered_on")).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(delay.isNull()).alias("untimed_lines"),
+        F.count_if(is_late).alias("late_lines"),
+        _total(F.when(is_late, finite("sales_dollars"))).alias("late_dollars"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def reconcile(base: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The invoice ids on which two sales tables disagree. One aggregation of both replaces an outer join."""
 

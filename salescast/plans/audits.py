@@ -36,6 +36,11 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.monthly_duplicates(read_invoice_lines(spark, data_dir))
 
 
+def load_delay_report(spark: SparkSession, data_dir: str, usual_days: int = 3) -> DataFrame:
+    """How late each month's lines were loaded, which tells how long its totals in the marts keep changing."""
+    return profiling.load_delays(read_invoice_lines(spark, data_dir), usual_days)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines on which the stored sales table and the public warehouse disagree."""
     return profiling.reconcile(read_invoice_lines(spark, data_dir), read_warehouse_lines(spark, data_dir))

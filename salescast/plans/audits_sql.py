@@ -47,6 +47,14 @@ MONTHLY_DUPLICATES = f"""
     FROM marked
     GROUP BY ALL"""
 
+LOAD_DELAYS = f"""
+    SELECT year(ordered_on)::int AS year, month(ordered_on)::int AS month, count(*) AS line_count,
+           count(*) - count(created_at) AS untimed_lines, count(*) FILTER (delay > 3) AS late_lines,
+           coalesce(sum({finite("sales_dollars")}) FILTER (delay > 3), 0) AS late_dollars,
+           avg(delay) AS mean_delay_days, max(delay)::int AS max_delay_days
+    FROM (SELECT *, created_at::date - ordered_on AS delay FROM invoice_lines)
+    GROUP BY ALL"""
+
 SOURCE_DISAGREEMENTS = f"""
     WITH base AS (
         SELECT invoice_id, count(*) AS n, {DOLLARS} AS dollars FROM invoice_lines GROUP BY ALL

@@ -15,6 +15,7 @@ from salescast.sources.store import Table, TableStore
 from salescast.tables import PREDICTIONS
 
 BEST_RUNS = Table("best_runs")
+MODEL_VERSIONS = Table("model_versions")
 
 
 def forecast_actual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,7 @@ def best_run_selection(
 
     The best run has the lowest (``mode`` ``min``) or highest (``max``) ``metric`` on its validation days.
     """
-    validation = only(forecast_actual_pairs(spark, data_dir), VALIDATION)
-    scores = validation.groupBy("run_id").agg(*error_metrics("y", "yhat", [metric]))
-    completed = read_input(spark, data_dir, "model_runs").where(F.col("training_status") == "completed")
-    winners = evaluation.best_and_latest(completed.join(scores, "run_id"), metric, mode).select(
+    winners = evaluation.best_and_latest(_validated_runs(spark, data_dir, metric), metric, mode).select(
         "experiment",
         "candidates",
         *(F.col(f"best.{name}").alias(f"best_{name}") for name in ("run_id", "model_type", "settings", metric)),
@@ -67,6 +65,27 @@ def best_run_selection(
     return TableStore(spark, store_dir).replace(BEST_RUNS, winners).drop("best_settings")
 
 
+def model_version_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, metric: str = "rmse", mode: str = "min"
+) -> DataFrame:
+    """Register each completed run that improved on its experiment as a new version, in ``model_versions``.
+
+    An experiment's newest version has the ``stage`` ``staging``, and the earlier ones are ``archived``.
+    """
+    versions = evaluation.version_history(_validated_runs(spark, data_dir, metric), metric, mode).select(
+        "experiment",
+        "version",
+        F.when(F.isnull("superseded_at"), "staging").otherwise("archived").alias("stage"),
+        "run_id",
+        "model_type",
+        "started_at",
+        "superseded_at",
+        F.col(metric).alias(f"validation_{metric}"),
+        "improvement",
+    )
+    return TableStore(spark, store_dir).replace(MODEL_VERSIONS, versions)
+
+
 def prediction_errors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the line scores that the predictions table lacks, each with its line and errors, and return the table."""
     store = TableStore(spark, store_dir)
@@ -77,5 +96,13 @@ def prediction_errors(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.read(PREDICTIONS).drop("id")
 
 
+def _validated_runs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    """The completed runs that have validation forecasts, with their ``metric`` on those."""
+    validation = only(forecast_actual_pairs(spark, data_dir), VALIDATION)
+    scores = validation.groupBy("run_id").agg(*error_metrics("y", "yhat", [metric]))
+    completed = read_input(spark, data_dir, "model_runs").where(F.col("training_status") == "completed")
+    return completed.join(scores, "run_id")
+
+
 def _metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.split_metrics(forecast_actual_pairs(spark, data_dir), "y", "yhat", "run_id")

@@ -58,6 +58,23 @@ BEST_RUNS = f"""
     FROM ranked
     GROUP BY experiment"""
 
+MODEL_VERSIONS = f"""
+    WITH improving AS (
+        SELECT *
+        FROM ({_METRICS_BY_SPLIT}) JOIN model_runs USING (run_id)
+        WHERE split = 'validation' AND training_status = 'completed'
+        WINDOW earlier AS (
+            PARTITION BY experiment ORDER BY started_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
+        QUALIFY (round(rmse, 4) >= min(round(rmse, 4)) OVER earlier) IS NOT TRUE
+    )
+    SELECT experiment, (row_number() OVER history)::int AS version,
+           if(lead(run_id) OVER history IS NULL, 'staging', 'archived') AS stage, run_id, model_type, started_at,
+           lead(started_at) OVER history AS superseded_at, rmse AS validation_rmse,
+           lag(rmse) OVER history - rmse AS improvement
+    FROM improving
+    WINDOW history AS (PARTITION BY experiment ORDER BY started_at, run_id)"""
+
 DISTINCT_SCORES = f"""
     SELECT DISTINCT scoring_id, line_id, {finite("predicted_sales_dollars")} AS yhat, prediction_time
     FROM line_scores"""

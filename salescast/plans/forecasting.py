@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.dates import TRAINING_PERIOD, DateRange
-from salescast.models import arima, autoregression, line_value, regressors
+from salescast.models import arima, autoregression, line_value, regressors, seasonal
 from salescast.models.arima import Arima
 from salescast.models.line_value import LineValue
 from salescast.models.registry import ModelRegistry, Run
 from salescast.models.report import measure
+from salescast.models.seasonal import COVERAGE, Seasonal
 from salescast.operators import series
 from salescast.operators.evaluation import scorable_lines, with_line_errors
 from salescast.operators.splits import TRAIN, VALIDATION, only, split_by_time
@@ -47,6 +48,19 @@ def score_latest_days(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.replace(LATEST_DAY_FORECASTS, forecasts).drop("run_id")
 
 
+def seasonal_forecast_intervals(
+    spark: SparkSession, data_dir: str, method: Seasonal = Seasonal(), coverage: float = COVERAGE
+) -> DataFrame:
+    """Forecast the last fifth of the daily series from the rest, with the parts of each forecast and its range.
+
+    ``trend``, ``yearly`` and ``weekly`` say why a day is expected to be strong or weak. ``yhat_lower`` and
+    ``yhat_upper`` give the range to plan for, which should hold the share ``coverage`` of the real ``y``.
+    """
+    daily = split_by_time(materialize(series.daily_dollars(read_warehouse_lines(spark, data_dir))))
+    models = materialize(seasonal.fit_counties(only(daily, TRAIN), method))
+    return seasonal.predict_in_detail(only(daily, VALIDATION).drop("split"), models, coverage)
+
+
 def recursive_daily_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Each county's next calendar days, forecast one at a time from the days before, real or forecast."""
     every_day = materialize(series.fill_gaps(series.daily_dollars(read_warehouse_lines(spark, data_dir))))
@@ -89,7 +103,8 @@ def line_value_model(
 ) -> DataFrame:
     """Learn the dollars of a line from the earlier lines, and score the later ones into the predictions table.
 
-    Their scoring id is the time of the run in microseconds, written as a number.
+    Their scoring id is the time of the run in microseconds, written as a number. The scores and the model
+    are published together.
     """
     store = TableStore(spark, store_dir)
     run = Run.start(LINE_VALUE, method)
@@ -97,8 +112,6 @@ def line_value_model(
     lines = split_by_time(priced.where(period.contains("ordered_on")), "ordered_on")
     model = line_value.fit(method, only(lines, TRAIN))
     scored = with_line_errors(line_value.predict(only(lines, VALIDATION), model))
-    metrics = measure(scored, "actual_sales_dollars", "predicted_sales_dollars")
-    ModelRegistry(store).publish(run.with_metrics(metrics), model)
 
     batch = {
         "scoring_id": F.lit(int(f"{run.started_at:%y%m%d%H%M%S%f}")),
@@ -106,6 +119,9 @@ def line_value_model(
     }
     with store.transaction() as changes:
         stored = changes.append(PREDICTIONS, scored.withColumns(batch)).rows
+        judged = stored.withColumn("split", F.lit(VALIDATION))
+        metrics = measure(judged, "actual_sales_dollars", "predicted_sales_dollars")
+        ModelRegistry(store).record(changes, run.with_metrics(metrics), model)
     return stored.select(
         F.col("line_id").alias("id"),
         "invoice_id",

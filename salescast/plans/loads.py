@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.functions.dates import is_one_of
 from salescast.operators.csv_checks import CheckedFiles, broken_rules, check_files, inspect_headers
 from salescast.operators.merging import unseen_rows
 from salescast.runtime import map_concurrently, materialize
 from salescast.schemas import POPULATION_FIELDS, SALES_COLUMNS, SALES_FIELDS, Field
 from salescast.sources.csv_files import read_records, restore_files
 from salescast.sources.inputs import input_path, read_input
-from salescast.sources.store import Table, TableStore, Transaction
+from salescast.sources.store import Table, TableStore, Transaction, Written
 from salescast.tables import POPULATION, SALES
 
 log = logging.getLogger(__name__)
@@ -87,15 +88,21 @@ def reload(changes: Transaction, source: CsvSource, folder: str) -> LoadReport:
 
 
 def append_new_sales(changes: Transaction, folder: str) -> LoadReport:
-    """Add the delivered lines that the sales table does not hold yet. Only their months are read."""
+    """Add the delivered lines that the sales table does not hold yet."""
     files = check_files(read_records(changes.spark, folder), SALES_FIELDS)
-    incoming = materialize(files.rows.select(SALES_COLUMNS))
-    changes.create(SALES)
-    stored = changes.read(SALES, SALES.periods_of(incoming))
-    written = changes.append(SALES, unseen_rows(incoming, stored, SALES_COLUMNS))
+    written = append_unseen_lines(changes, files.rows)
     return _report(changes, SALES_CSV, files, written.rows, written.count)
 
 
+def append_unseen_lines(changes: Transaction, lines: DataFrame) -> Written:
+    """Add each distinct line that the sales table lacks. Only stored lines of the same days are read."""
+    changes.create(SALES)
+    # One row per calendar day.
+    month_by_day = dict(lines.select("ordered_on", F.expr(SALES.period)).distinct().collect())
+    stored = changes.read(SALES, set(month_by_day.values())).where(is_one_of("ordered_on", month_by_day))
+    return changes.append(SALES, unseen_rows(lines, stored, SALES_COLUMNS))
+
+
 def invoice_csv_bulk_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bulk-load the archived sales deliveries, and return the stored lines."""
     return _load_archive(bulk_load, SALES_CSV, TableStore(spark, store_dir), data_dir)

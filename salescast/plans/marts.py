@@ -89,7 +89,7 @@ def store_sales_mart(spark: SparkSession, data_dir: str, store_dir: str | None =
 def county_prices_mart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the mart of average prices per litre by county, month and category."""
     rows = marts.county_prices(read_invoice_lines(spark, data_dir))
-    return TableStore(spark, store_dir).replace(COUNTY_PRICES, rows)
+    return TableStore(spark, store_dir).replace(COUNTY_PRICES, rows).drop("priced_lines")
 
 
 def store_sales_by_id(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,20 @@
 """Choosing features, a kind of model and its settings."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.functions.dates import TRAINING_PERIOD, DateRange
 from salescast.functions.metrics import loss_sign
-from salescast.models import regressors
+from salescast.models import regressors, seasonal
 from salescast.models.registry import ModelRegistry
 from salescast.models.regressors import LABEL, Boosted, Forest, Linear, Regressor
+from salescast.models.seasonal import Seasonal
 from salescast.models.tuning import SEARCH_METRICS, SearchSpace, cross_validate
-from salescast.operators.evaluation import naive_metrics, rank_by_correlation
-from salescast.operators.series import FEATURES
+from salescast.operators.evaluation import errors_by_distance, naive_metrics, rank_by_correlation
+from salescast.operators.series import FEATURES, daily_dollars
 from salescast.operators.splits import mean_baseline, only
 from salescast.plans.splits import CV_FOLDS
 from salescast.plans.training import Fit, TrainingSet, fit_and_measure
@@ -63,9 +66,10 @@ def model_comparison(
     validated = [fit for fit in fits if "validation_rmse" in fit.run.metrics]
     best = min(validated, key=lambda fit: (fit.run.metrics["validation_rmse"], fit.run.model_type), default=None)
 
-    registry = ModelRegistry(TableStore(spark, store_dir))
-    for fit in fits:
-        registry.publish(fit.run, fit.model if fit is best else None)
+    store = TableStore(spark, store_dir)
+    with store.transaction() as changes:
+        for fit in fits:
+            ModelRegistry(store).record(changes, fit.run, fit.model if fit is best else None)
 
     def result(fit: Fit, baseline: Row) -> tuple:
         errors = (fit.run.metrics[f"{baseline.split}_{metric}"] for metric in ("rmse", "mae"))
@@ -79,6 +83,24 @@ def model_comparison(
     )
 
 
+def seasonal_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    method: Seasonal = Seasonal(),
+    period: DateRange = TRAINING_PERIOD,
+    attempts: int = 12,
+    days: int = 30,
+) -> DataFrame:
+    """How the errors of the per-county models grow with the distance, had they been refitted every ``days``.
+
+    One split judges a model on one season only. The ``attempts`` here follow each other up to the end of
+    ``period``, and by default cover a year.
+    """
+    origins = [period.last_day - timedelta(days=days * attempt) for attempt in range(1, attempts + 1)]
+    daily = materialize(daily_dollars(read_warehouse_lines(spark, data_dir), period))
+    return errors_by_distance(seasonal.replay(daily, method, origins, days))
+
+
 def boosting_learning_curve(spark: SparkSession, data_dir: str, method: Boosted = Boosted()) -> DataFrame:
     """Each split's RMSE after every tree, which shows where overfitting begins. No trees predict the mean."""
     data = TrainingSet.of(read_warehouse_lines(spark, data_dir))

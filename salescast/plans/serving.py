@@ -10,8 +10,9 @@ from salescast.models.registry import ModelRegistry, Run, SavedModel
 from salescast.models.regressors import Forest
 from salescast.models.seasonal import Seasonal
 from salescast.operators import intents, replies, series
+from salescast.operators.drift import feature_drift
 from salescast.operators.payloads import RECORD_NUMBERS, parse_payloads, require_features
-from salescast.operators.series import FEATURES
+from salescast.operators.series import FEATURES, HISTORY_FEATURES
 from salescast.plans.training import FORECAST, TrainingSet, fit_and_measure
 from salescast.runtime import materialize
 from salescast.sources.inputs import read_input, read_warehouse_lines
@@ -60,12 +61,16 @@ def answer_payloads(payloads: DataFrame, saved: SavedModel | None) -> DataFrame:
 def with_outlook(requests: DataFrame, models: DataFrame, days: int) -> DataFrame:
     """Give each request an ``outlook``, the forecasts for ``days`` from its start, or an ``error_code``.
 
-    Requests for the same county and start date share one evaluation of the model.
+    The model is evaluated once per county and day, however many outlooks overlap there.
     """
     key = ["county", "start_date"]
     dates = F.sequence("start_date", F.date_add("start_date", days - 1))
-    asked = requests.select(key).dropna().distinct().join(seasonal.fitted(models), "county")
-    outlooks = materialize(asked.select(*key, F.transform(dates, seasonal.value_on).alias("outlook")))
+    covered = requests.select(key).dropna().distinct().withColumn("ds", F.explode(dates))
+    # A day's latest start is the day itself, if any outlook starts on it.
+    needed = covered.groupBy("county", "ds").agg(F.max("start_date").alias("start_date"))
+    outlook = F.collect_list("yhat").over(series.county_timeline().rowsBetween(0, days - 1))
+    from_each_day = seasonal.predict(needed, models).withColumn("outlook", outlook)
+    outlooks = materialize(from_each_day.where("ds = start_date").select(*key, "outlook"))
     error_code = F.when(F.isnull("county") | F.isnull("start_date"), "incomplete").when(
         F.isnull("outlook"), "unknown_county"
     )
@@ -85,6 +90,17 @@ def score_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return store.replace(PAYLOAD_FORECASTS, answer_payloads(read_input(spark, data_dir, "scoring_payloads"), saved))
 
 
+def payload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sales histories in valid feature records still look like the training rows.
+
+    Drift calls for retraining, or shows that a caller computes a feature differently. The calendar features
+    are left out, since they move on by nature.
+    """
+    records = parse_payloads(_distinct_messages(read_input(spark, data_dir, "scoring_payloads")))
+    training = TrainingSet.of(read_warehouse_lines(spark, data_dir)).train
+    return feature_drift(training, records.where(F.isnull("error_code")), HISTORY_FEATURES)
+
+
 def request_intent_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's county and start date, taken from its free text where the form left them out."""
     counties = intents.known_counties(read_warehouse_lines(spark, data_dir))
@@ -130,8 +146,11 @@ def forecast_assistant_replies(
     """
     store = TableStore(spark, store_dir)
     sales = read_warehouse_lines(spark, data_dir).withColumn("county_name", intents.spoken_name("county_name"))
-    models = save_county_models(store, ASSISTANT, series.fill_gaps(series.daily_dollars(sales)))
-    requests = request_intent_parse(spark, data_dir).withColumn("county", intents.spoken_name("county"))
+    daily = materialize(series.daily_dollars(sales, period=None))
+    models = save_county_models(store, ASSISTANT, series.fill_gaps(daily.where(TRAINING_PERIOD.contains("ds"))))
+    counties = intents.known_counties(daily, "county")
+    completed = intents.complete_requests(read_input(spark, data_dir, "forecast_requests"), counties)
+    requests = materialize(completed.withColumn("county", intents.spoken_name("county")))
     histories = models.select("county", "first_ds", "last_ds", "daily_mean")
     answered = with_outlook(requests, models, days).join(histories, "county", "left")
     return store.replace(REPLIES, replies.compose(answered))

@@ -14,9 +14,8 @@ from salescast.models.registry import Model, ModelRegistry, Run
 from salescast.models.regressors import LABEL, Boosted, Forest, Linear, Regressor
 from salescast.models.report import measure
 from salescast.models.seasonal import Seasonal
-from salescast.operators.series import FEATURES, HORIZON
+from salescast.operators.series import FEATURES, HORIZON, daily_series, supervised_rows
 from salescast.operators.splits import TRAIN, TRAIN_SHARE, VALIDATION, find_cutoff, mean_baseline, only, with_split
-from salescast.plans.features import training_rows
 from salescast.plans.splits import export_validation_rows
 from salescast.runtime import map_concurrently, materialize
 from salescast.sources.inputs import read_invoice_lines, read_warehouse_lines
@@ -53,7 +52,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, sales: DataFrame, task: Task = Task()) -> "TrainingSet":
-        rows = training_rows(sales, task.period, task.horizon)
+        return cls.of_series(daily_series(sales, task.period), task)
+
+    @classmethod
+    def of_series(cls, daily: DataFrame, task: Task = Task()) -> "TrainingSet":
+        """From a daily series that covers at least the task's period."""
+        rows = materialize(supervised_rows(daily.where(task.period.contains("ds")), task.horizon))
         cutoff = find_cutoff(rows, train_share=task.train_share)
         return cls(task, with_split(rows, cutoff), cutoff)
 
@@ -98,14 +102,17 @@ def retrain_weeks(
 ) -> None:
     """Train one model per run date, on the lines dated before it. Weeks already on record are skipped.
 
-    When several weeks are due they are fitted side by side, and published in date order. A week that
-    is made up for later does not displace the model of a newer one.
+    When several weeks are due they share one scan of the lines, are fitted side by side and are published in
+    date order. A week that is made up for later does not displace the model of a newer one.
     """
     recorded = {week.run_date for week in _weekly_runs(store).select("run_date").collect()}
     due = sorted(set(run_dates) - recorded)
+    if not due:
+        return
+    daily = materialize(daily_series(sales, task.period.before(due[-1])))
 
     def fit_week(run_date: date) -> Fit:
-        data = TrainingSet.of(sales, replace(task, period=task.period.before(run_date)))
+        data = TrainingSet.of_series(daily, replace(task, period=task.period.before(run_date)))
         fit = fit_and_measure(data, method)
         run = replace(fit.run, run_id=f"{_WEEKLY_PREFIX}{run_date}").with_settings(run_date=run_date)
         for split, row_count, baseline_rmse in mean_baseline(data.rows).collect():

@@ -1,8 +1,11 @@
 """What every job needs from its Spark session: a shared folder, lineage cuts and parallel actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import TypeVar
 
@@ -23,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so very wide stages run faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a stream generates more than the default 100 classes, and the next needs them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds code to its session, and a class loader per session slows every compilation and task.
@@ -30,6 +35,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SCRATCH_LABEL = "salescast-scratch"
+_scratch_in_scope: ContextVar[SharedPath | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They run in any other session too."""
@@ -54,14 +62,29 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that is needed only until this application ends."""
-    return str(shared_folder(spark).new_scratch_folder("salescast-scratch") / "data")
+    """An unused path in the shared folder. Its data lasts until the ``scratch_scope`` or the application ends."""
+    folder = _scratch_in_scope.get() or shared_folder(spark).new_scratch_folder(_SCRATCH_LABEL)
+    return str(folder / uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results made in the ``with`` block when it ends, as a long-lived application must.
+
+    DataFrames that were built on them cannot be used afterwards.
+    """
+    with shared_folder(spark).temporary_folder(_SCRATCH_LABEL) as folder:
+        outer = _scratch_in_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_in_scope.reset(outer)
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, and read it back (in ``spark``, if given).
 
-    The copy survives the loss of any executor and is removed when the application ends. Spark also knows
+    The copy survives the loss of any executor and lasts as long as any ``scratch_path``. Spark also knows
     its true size, which makes it a good lookup side for a join: it is broadcast while it is under the
     session's threshold, and beyond that it is shuffled in a way that lets Spark split hot keys.
     """
@@ -83,7 +106,7 @@ def map_concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one's slow tail does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=width) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
 
 

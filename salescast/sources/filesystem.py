@@ -1,6 +1,8 @@
 """Small files and listings on whichever Hadoop file system the cluster uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -64,3 +66,13 @@ class SharedPath:
         self._filesystem.mkdirs(folder._path)
         self._filesystem.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator["SharedPath"]:
+        """Like ``new_scratch_folder``, but the new folder is removed as soon as the ``with`` block ends."""
+        folder = self.new_scratch_folder(label)
+        try:
+            yield folder
+        finally:
+            self._filesystem.delete(folder._path, True)
+            self._filesystem.cancelDeleteOnExit(folder._path)

@@ -1,19 +1,19 @@
 """Keeping the three marts current as sales lines arrive.
 
 No line is too late, and a repeat may come at any time. Stream state would have to remember every line for
-that, so repeats are looked for in the stored table instead, and only in the months that a batch touches.
+that, so repeats are looked for in the stored table instead, and only on the days that a batch touches.
+The marts are then updated from the new lines alone.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescast.operators import marts
-from salescast.operators.merging import unseen_rows
+from salescast.plans.loads import append_unseen_lines
 from salescast.plans.marts import derive_marts, stored_marts
 from salescast.runtime import map_concurrently
-from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
+from salescast.schemas import SALES_FIELDS
 from salescast.sources.inputs import read_population, stream_input
 from salescast.sources.store import TableStore, Transaction
 from salescast.streaming.sink import run_into_store
@@ -22,8 +22,7 @@ from salescast.tables import COUNTY_PRICES, COUNTY_SALES, MARTS, SALES, STORE_SA
 
 def absorb_lines(changes: Transaction, lines: DataFrame, population: DataFrame) -> None:
     """Store the lines that are new, and restate the periods of each mart that they fall in."""
-    stored = changes.read(SALES, SALES.periods_of(lines))
-    new_lines = changes.append(SALES, unseen_rows(lines, stored, SALES_COLUMNS)).rows
+    new_lines = append_unseen_lines(changes, lines).rows
     months = SALES.periods_of(new_lines)
     if months:
         _restate_marts(changes, new_lines, months, population)
@@ -42,17 +41,13 @@ def stream_marts_refresh(
 
 
 def _restate_marts(changes: Transaction, new_lines: DataFrame, months: list[int], population: DataFrame) -> None:
-    """Totals are updated from the new lines alone. Averages cannot be, so their months are computed again."""
     years = sorted({month // 100 for month in months})
     periods = {COUNTY_SALES: years, STORE_SALES: months, COUNTY_PRICES: years}
     stored = {mart: changes.read(mart, periods[mart]) for mart in MARTS}
     added = derive_marts(new_lines, population)
-
-    new_prices = marts.county_prices(changes.read(SALES, months))
-    other_prices = stored[COUNTY_PRICES].where(~F.expr("year * 100 + month").isin(months))
     restated = {
         COUNTY_SALES: marts.add_totals(stored[COUNTY_SALES], added[COUNTY_SALES], marts.COUNTY_SALES_KEY),
         STORE_SALES: marts.add_totals(stored[STORE_SALES], added[STORE_SALES], marts.STORE_SALES_KEY),
-        COUNTY_PRICES: other_prices.unionByName(new_prices, allowMissingColumns=True),
+        COUNTY_PRICES: marts.add_prices(stored[COUNTY_PRICES], added[COUNTY_PRICES]),
     }
     map_concurrently(changes.spark, lambda mart: changes.replace_periods(mart, periods[mart], restated[mart]), MARTS)

@@ -33,7 +33,8 @@ def absorb_scores(changes: Transaction, scores: DataFrame, sales: DataFrame) ->
     # Scores are counted apart from their pairs, so that the join is an inner one and can ship the small side.
     counted = new_scores.select("scoring_id", F.lit(1).alias("score_count"))
     terms = error_terms(F.col("actual_sales_dollars"), F.col("predicted_sales_dollars"))
-    paired = new_scores.join(scorable_lines(sales), "line_id").select(
+    lines = scorable_lines(sales).where(within_range_of(new_scores, "line_id"))
+    paired = new_scores.join(lines, "line_id").select(
         "scoring_id",
         *(term.alias(f"{name}_sum") for name, term in terms.items()),
         *(term.isNotNull().cast("int").alias(f"{name}_terms") for name, term in terms.items()),

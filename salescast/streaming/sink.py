@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.runtime import materialize
+from salescast.runtime import materialize, scratch_scope
 from salescast.sources.store import TableStore, Transaction
 
 
@@ -21,16 +21,18 @@ def run_into_store(
 
     A batch's changes are published together with its number. Spark repeats the batch that it was working
     on when it stopped; if that one had been published, its number gives it away and it is skipped.
+    Intermediate results are freed after each batch, so a stream can run for any length of time.
     """
     progress = f"stream:{name}"
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        # Even a repeated batch must be computed, since that is what advances the stream's own state.
-        rows = materialize(batch, store.spark)
-        if batch_no > store.snapshot().marks.get(progress, -1):
-            with store.transaction() as changes:
-                apply_batch(changes, rows)
-                changes.marks[progress] = batch_no
+        with scratch_scope(store.spark):
+            # Even a repeated batch must be computed, since that is what advances the stream's own state.
+            rows = materialize(batch, store.spark)
+            if batch_no > store.snapshot().marks.get(progress, -1):
+                with store.transaction() as changes:
+                    apply_batch(changes, rows)
+                    changes.marks[progress] = batch_no
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

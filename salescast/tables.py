@@ -30,7 +30,9 @@ STORE_SALES = Table(
 )
 COUNTY_PRICES = Table(
     "county_prices",
-    _audited("county string, year int, month int, category string, average_price_per_liter double"),
+    _audited(
+        "county string, year int, month int, category string, average_price_per_liter double, priced_lines bigint"
+    ),
     period="year",
     sorted_by=("county",),
 )

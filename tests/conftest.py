@@ -6,6 +6,9 @@ import pytest
 from salescast.runtime import session_builder
 from salescast.sources.store import TableStore, Transaction
 
+# No test runs long enough for the JVM's optimizing compiler to earn back its time.
+SHORT_LIVED_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR that whole jobs run on")
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

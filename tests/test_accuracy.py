@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from salescast.models.regressors import Boosted
-from salescast.plans import features_sql, forecasting, training
+from salescast.plans import features_sql, forecasting, model_selection, training
 from tests.support import rmse, run_sql
 
 
@@ -41,6 +41,27 @@ def test_seasonal_models_beat_each_countys_mean(spark, data_dir, split_rows):
     assert rmse(well_known.y, well_known.yhat) < rmse(well_known.y, well_known["mean"])
 
 
+def test_seasonal_ranges_hold_about_their_share_of_held_out_days(spark, data_dir):
+    forecasts = forecasting.seasonal_forecast_intervals(spark, data_dir).toPandas()
+
+    assert np.allclose(forecasts.trend + forecasts.yearly + forecasts.weekly, forecasts.yhat)
+    assert forecasts.y.between(forecasts.yhat_lower, forecasts.yhat_upper).mean() == pytest.approx(0.8, abs=0.12)
+
+
+def test_the_backtest_scores_every_day_of_its_year_once(spark, data_dir):
+    errors = model_selection.seasonal_backtest(spark, data_dir).toPandas()
+    forecastable = run_sql(
+        f"""WITH daily AS ({features_sql.DAILY_SERIES})
+            SELECT 30 - (DATE '2025-12-31' - ds) % 30 AS days_ahead FROM daily this
+            WHERE ds > DATE '2025-12-31' - 360
+              AND (SELECT count(*) FROM daily WHERE county = this.county AND this.ds - ds >= days_ahead) >= 2""",
+        data_dir,
+    ).to_pandas()
+
+    assert dict(zip(errors.days_ahead, errors.pair_count, strict=True)) == dict(forecastable.days_ahead.value_counts())
+    assert errors.coverage.mean() == pytest.approx(0.8, abs=0.12)
+
+
 def test_arima_beats_repeating_the_last_known_week(spark, data_dir):
     forecasts = forecasting.arima_forecast(spark, data_dir).toPandas()
     sold = run_sql(features_sql.EVERY_DAY, data_dir).to_pandas().set_index(["county", "ds"]).y

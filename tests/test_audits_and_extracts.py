@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +22,17 @@ def test_copies_are_equal_in_all_data_columns(spark):
     assert rows_of(profiling.monthly_duplicates(sales)) == [(2024, 1, 6, 3, 3, 10.0, 1)]
 
 
+def test_a_line_is_late_only_after_the_usual_days(spark):
+    loads = [(datetime(2024, 1, 4, 23, 59), 1.0), (datetime(2024, 1, 5), 2.0), (datetime(2024, 1, 9), NAN), (None, 8.0)]
+    sales = sales_frame(spark, *({"created_at": loaded, "sales_dollars": dollars} for loaded, dollars in loads))
+
+    assert rows_of(profiling.load_delays(sales, usual_days=3)) == [(2024, 1, 4, 1, 2, 2.0, 5.0, 8)]
+
+
+def test_a_date_range_touches_the_months_up_to_its_last_day():
+    assert DateRange(date(2023, 11, 30), date(2024, 2, 1)).months() == [202311, 202312, 202401]
+
+
 def test_reconciliation_reports_the_first_finding_that_applies(spark):
     def table(*amounts):
         return sales_frame(spark, *({"invoice_id": invoice, "sales_dollars": dollars} for invoice, dollars in amounts))

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import pytest
@@ -59,6 +60,25 @@ def test_a_tie_at_four_decimals_goes_to_the_later_run(spark, mode, best):
     assert (chosen.candidates, chosen.best.run_id, chosen.latest.run_id) == (4, best, 4)
 
 
+@pytest.mark.parametrize(("mode", "sign"), [("min", 1), ("max", -1)])
+def test_versions_are_the_runs_that_beat_all_before_them(spark, mode, sign):
+    chance = random.Random(0)
+    scores = [None, *(whole + noise for whole in range(200) for noise in (0.0, 0.00001))]
+    runs = [
+        (chance.choice("aaab"), datetime(2024, 1, chance.randint(1, 9)), run_id, chance.choice(scores))
+        for run_id in range(600)
+    ]
+    expected, losses = [], {"a": [], "b": []}
+    for experiment, _, run_id, score in sorted(runs):
+        if score is not None and all(sign * round(score) < loss for loss in losses[experiment]):
+            losses[experiment].append(sign * round(score))
+            expected.append((experiment, len(losses[experiment]), run_id))
+
+    candidates = literal_frame(spark, runs, "experiment string, started_at timestamp_ntz, run_id bigint, score double")
+    versions = evaluation.version_history(candidates, "score", mode, slices=7)
+    assert rows_of(versions, "experiment", "version", "run_id") == expected
+
+
 def test_the_registry_finds_the_best_saved_model_of_an_experiment(spark, store):
     registry = ModelRegistry(store)
     for experiment, error in (("demand", 2), ("other", 1), ("demand", 3)):

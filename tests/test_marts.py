@@ -5,6 +5,7 @@ from salescast.operators import marts, population
 from salescast.operators.ordering import with_row_numbers
 from salescast.plans import marts_sql
 from salescast.plans.marts import approx_price_quantiles, marts_in_report_order
+from salescast.tables import COUNTY_PRICES
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, population_frame, rows_of, run_sql, sales_frame
 
 
@@ -76,6 +77,23 @@ def test_prices_are_an_unweighted_mean_over_lines_with_volume(spark):
     assert rows_of(marts.county_prices(sales), "category", "average_price_per_liter") == [("GIN", 15.0), ("RUM", None)]
 
 
+def test_adding_prices_equals_averaging_all_lines_again(spark, store):
+    def lines(**dollars_by_category):
+        return [
+            {"category_name": category, "sales_dollars": dollars, "sales_liters": 1.0}
+            for category, amounts in dollars_by_category.items()
+            for dollars in amounts
+        ]
+
+    old = lines(GIN=[1.0, 2.0, 3.0, NAN], RUM=[None], RYE=[0.1] * 3, SAKE=[None])
+    new = lines(GIN=[10.0], RUM=[4.0], SAKE=[INF], PORT=[5.0])
+    store.replace(COUNTY_PRICES, marts.county_prices(sales_frame(spark, *old)))
+
+    rebuilt = marts.county_prices(sales_frame(spark, *old, *new))
+    merged = marts.add_prices(store.read(COUNTY_PRICES), marts.county_prices(sales_frame(spark, *new)))
+    assert_rows(merged.select(rebuilt.columns), rebuilt)
+
+
 def test_products_that_tie_to_the_cent_share_a_rank(spark):
     amounts = [("A", 0.1), ("A", 0.2), ("B", 0.3), (None, 1.005), ("C", 0.29), ("D", NAN)]
     sales = sales_frame(spark, *({"im_desc": product, "sales_dollars": dollars} for product, dollars in amounts))

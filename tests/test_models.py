@@ -98,6 +98,46 @@ def test_the_seasonal_model_extends_a_bent_trend_and_both_seasons(spark):
     assert dict(rows_of(models, "county", "status"))["single"] == "fewer than two rows"
 
 
+def test_a_seasonal_forecast_splits_into_its_planted_parts_and_its_range_holds_most_days(spark):
+    n = np.arange(4 * 365)
+    parts = {"trend": 500 + 0.1 * n, "yearly": 80 * np.sin(2 * np.pi * n / 365.25), "weekly": 10.0 * (n % 7 - 3)}
+    sold = every_day(spark, planted=sum(parts.values()) + np.random.default_rng(0).normal(0, 10, len(n)))
+    models = materialize(seasonal.fit_counties(sold.where(F.col("ds") < day(3 * 365)), seasonal.Seasonal()))
+    last_year = seasonal.predict_in_detail(sold.where(F.col("ds") >= day(3 * 365)), models).toPandas().sort_values("ds")
+
+    for name, planted in parts.items():
+        assert rmse(planted[-365:], last_year[name]) < 2.5
+    assert last_year.y.between(last_year.yhat_lower, last_year.yhat_upper).mean() == pytest.approx(0.8, abs=0.06)
+
+
+def test_the_range_widens_as_simulated_bends_would_spread_the_trend(spark):
+    zigzag = 1000 + 3 * np.abs(np.arange(300) % 100 - 50)
+    models = materialize(seasonal.fit_counties(every_day(spark, zigzag=zigzag), seasonal.Seasonal()))
+    asked = literal_frame(spark, [("zigzag", day(299 + 200))], "county string, ds date")
+    forecast, model = seasonal.predict_in_detail(asked, models, coverage=0.6827).first(), models.first()
+
+    chance, shape = np.random.default_rng(0), (20_000, 200)
+    changes = chance.laplace(0, np.mean([abs(bend.change) for bend in model.bends]), shape)
+    strayed = (changes * (chance.random(shape) < len(model.bends) / 299)).cumsum(axis=1).sum(axis=1)
+    spread = np.sqrt(strayed.var() + model.noise_variance)
+    assert forecast.yhat_upper - forecast.yhat == pytest.approx(spread, rel=0.03)
+
+
+def test_a_replayed_forecast_knows_nothing_after_its_origin(spark):
+    sold = every_day(spark, jumps=[10] * 41 + [1000] * 19, stops=[5] * 42, single=[1])
+    replayed = seasonal.replay(sold, seasonal.Seasonal(), [day(0), day(20), day(40)], days=2)
+
+    assert rows_of(replayed.select("county", "origin", "days_ahead", "y", F.round("yhat", 2), "mean_so_far")) == [
+        ("jumps", day(20), 1, 10, 10, 10),
+        ("jumps", day(20), 2, 10, 10, 10),
+        ("jumps", day(40), 1, 1000, 10, 10),
+        ("jumps", day(40), 2, 1000, 10, 10),
+        ("stops", day(20), 1, 5, 5, 5),
+        ("stops", day(20), 2, 5, 5, 5),
+        ("stops", day(40), 1, 5, 5, 5),
+    ]
+
+
 def test_arima_beats_repeating_last_week_and_falls_back_to_it(spark):
     pattern = np.resize([10.0, 30, 50, 20, 90, 0, 5], 330)
     noisy = pattern[:300] + np.random.default_rng(0).normal(0, 10, 300)

@@ -59,6 +59,7 @@ JOBS_AND_SQL = {
     extracts.base_range_extract: extracts_sql.NUMBERED_TRAINING_LINES,
     extracts.scoring_sample: extracts_sql.SCORING_SAMPLE,
     audits.duplicate_line_report: audits_sql.MONTHLY_DUPLICATES,
+    audits.load_delay_report: audits_sql.LOAD_DELAYS,
     audits.dataset_profile: audits_sql.TABLE_PROFILES,
     audits.source_reconciliation: audits_sql.SOURCE_DISAGREEMENTS,
     audits.constraint_check: audits_sql.RULE_VIOLATIONS,
@@ -88,6 +89,7 @@ JOBS_AND_SQL = {
     evaluation.overfit_report: evaluation_sql.OVERFITTING,
     evaluation.pooled_forecast_metrics: evaluation_sql.POOLED_METRICS,
     evaluation.best_run_selection: evaluation_sql.BEST_RUNS,
+    evaluation.model_version_history: evaluation_sql.MODEL_VERSIONS,
     evaluation.prediction_errors: evaluation_sql.SCORED_LINES,
     serving.payload_validation: serving_sql.VALIDATED_RECORDS,
     serving.request_intent_parse: serving_sql.COMPLETED_REQUESTS,

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.runtime import literal_frame, materialize, shared_folder
+from salescast.runtime import literal_frame, map_concurrently, materialize, scratch_scope, shared_folder
 from salescast.sources.exports import publish_export, read_export
+from salescast.sources.filesystem import SharedPath
 from salescast.sources.store import Table, TableStore
 from tests.support import rows_of
 
@@ -113,3 +114,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
 
     assert rows_of(copy) == [(0,), (1,), (2,)]
     assert all(str(shared_folder(spark)).removeprefix("file:") in file for file in copy.inputFiles())
+
+
+def test_a_scratch_scope_frees_what_any_of_its_threads_made_and_nothing_else(spark):
+    before = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        copies = map_concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+        files = [file for copy in copies for file in copy.inputFiles()]
+        raise ZeroDivisionError
+
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+    assert rows_of(before) == rows_of(materialize(spark.range(1))) == [(0,)]

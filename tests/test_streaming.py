@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.runtime import shared_folder
 from salescast.schemas import SALES_COLUMNS
 from salescast.sources.inputs import read_input
 from salescast.streaming import final_states_sql
@@ -71,8 +72,10 @@ def test_files_are_loaded_or_quarantined_as_they_land(store, tmp_path):
     ingest_folder(store, landing)
     write_csv_file(tmp_path / "landing" / "tuesday.csv", SALES_COLUMNS, sale, impossible)
     write_csv_file(tmp_path / "landing" / "wednesday.csv", SALES_COLUMNS, sale)
+    scratch = shared_folder(store.spark).children()
     ingest_folder(store, landing)
 
+    assert shared_folder(store.spark).children() == scratch
     assert rows_of(store.read(FILE_LEDGER)) == [
         ("monday [1] 50%.csv", "loaded", 2, 0, 1, 2.5),
         ("tuesday.csv", "bad_records", 2, 1, 0, 0.0),
