@@ -27,7 +27,7 @@ COVERAGE = 0.8
 
 # The trend is level + slope * day, and from the day of each bend on, its slope differs by that change.
 _MODEL_SCHEMA = (
-    "status string, first_ds date, last_ds date, daily_mean double, noise_variance double, "
+    "status string, first_ds date, last_ds date, daily_mean double, noise double, "
     "level double, slope double, bends array<struct<day: double, change: double>>, "
     "waves array<struct<period: double, frequency: double, sine: double, cosine: double>>"
 )
@@ -59,7 +59,7 @@ def fit_counties(daily: DataFrame, settings: Seasonal, keys: Sequence[str] = ("c
     def fit_county(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("day")
         days, y = history["day"].to_numpy(float), history["y"].to_numpy(float)
-        model = dict.fromkeys(("noise_variance", "level", "slope", "bends", "waves"))
+        model = dict.fromkeys(("noise", "level", "slope", "bends", "waves"))
         try:
             model.update(_fit(days, y, settings), status=FITTED)
         except (ValueError, FloatingPointError) as error:
@@ -152,7 +152,7 @@ def _forecast_variance() -> Column:
     mean_change = total_change / F.greatest(F.size("bends"), F.lit(1))
     bends_per_day = F.try_divide(F.size("bends"), F.datediff("last_ds", "first_ds"))
     days_ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
-    return F.col("noise_variance") + 2 * mean_change**2 * bends_per_day * days_ahead**3 / 3
+    return F.col("noise") ** 2 + 2 * mean_change**2 * bends_per_day * days_ahead**3 / 3
 
 
 def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
@@ -174,12 +174,12 @@ def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
     design = np.column_stack([np.ones_like(days), (days - days[0]) / span, ramps, np.sin(angles), np.cos(angles)])
     with np.errstate(over="raise", invalid="raise"):
         weights = scale * _most_probable_weights(design, y / scale, len(bend_days), settings)
-        noise_variance = np.mean((y - design @ weights) ** 2)
+        noise = scale * np.std((y - design @ weights) / scale)
 
     (start, rise), changes, sines, cosines = np.split(weights, np.cumsum([2, len(bend_days), len(frequencies)]))
     wave_terms = {"period": periods, "frequency": frequencies, "sine": sines, "cosine": cosines}
     return {
-        "noise_variance": noise_variance,
+        "noise": noise,
         "level": start - rise * days[0] / span,
         "slope": rise / span,
         "bends": pd.DataFrame({"day": bend_days, "change": changes / span}).to_dict("records"),

@@ -30,13 +30,13 @@ def score_latest_days(spark: SparkSession, data_dir: str, store_dir: str | None
     ``rows_ahead`` says how far past the county's last row a forecast lies.
     """
     store = TableStore(spark, store_dir)
-    sales = read_warehouse_lines(spark, data_dir)
-    saved = latest_forecaster(store, sales)
+    daily = materialize(series.daily_dollars(read_warehouse_lines(spark, data_dir)))
+    saved = latest_forecaster(store, daily)
     # Without a model, a horizon of 0 leaves no row unlabelled and so nothing to score.
     horizon = saved.run.settings["horizon"] if saved else 0
 
     later_rows = F.row_number().over(Window.partitionBy("county").orderBy(F.desc("ds"))) - 1
-    unlabelled = series.feature_rows(series.daily_series(sales), horizon).where(F.isnull("target_y"))
+    unlabelled = series.feature_rows(daily, horizon).where(F.isnull("target_y"))
     forecasts = regressors.predict(unlabelled, saved.model if saved else None).select(
         "county",
         "ds",

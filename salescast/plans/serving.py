@@ -13,6 +13,7 @@ from salescast.operators import intents, replies, series
 from salescast.operators.drift import feature_drift
 from salescast.operators.payloads import RECORD_NUMBERS, parse_payloads, require_features
 from salescast.operators.series import FEATURES, HISTORY_FEATURES
+from salescast.plans.features import daily_county_series
 from salescast.plans.training import FORECAST, TrainingSet, fit_and_measure
 from salescast.runtime import materialize
 from salescast.sources.inputs import read_input, read_warehouse_lines
@@ -31,12 +32,12 @@ ASSISTANT = "assistant_outlook"
 OUTLOOK_DAYS = 30
 
 
-def latest_forecaster(store: TableStore, sales: DataFrame) -> SavedModel | None:
-    """The latest saved forecaster. A store without one first gets a forest, if ``sales`` suffice for it."""
+def latest_forecaster(store: TableStore, daily: DataFrame) -> SavedModel | None:
+    """The latest saved forecaster. A store without one first gets a forest, if the ``daily`` series suffices."""
     registry = ModelRegistry(store)
     if saved := registry.latest(FORECAST):
         return saved
-    fit = fit_and_measure(TrainingSet.of(sales), Forest())
+    fit = fit_and_measure(TrainingSet.of_series(daily), Forest())
     registry.publish(fit.run, fit.model)
     return registry.latest(FORECAST)
 
@@ -86,7 +87,7 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Score the valid feature records with the latest model, and store the forecasts with the errors."""
     store = TableStore(spark, store_dir)
-    saved = latest_forecaster(store, read_warehouse_lines(spark, data_dir))
+    saved = latest_forecaster(store, daily_county_series(spark, data_dir))
     return store.replace(PAYLOAD_FORECASTS, answer_payloads(read_input(spark, data_dir, "scoring_payloads"), saved))
 
 

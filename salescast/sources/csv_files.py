@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.csv_text import ends_inside_quotes, has_unpaired_quote, starts_inside_quotes
 from salescast.runtime import materialize, scratch_path
-from salescast.sources.filesystem import SharedPath
+from salescast.sources.filesystem import SharedPath, literal_glob
 from salescast.sources.inputs import ANY_FILE_AGE
 
 _BLOCK = ["part", "block"]
@@ -33,7 +33,7 @@ def read_records(spark: SparkSession, folder: str, entries: Sequence[str] | None
     is the line on which a record starts, from 0.
     """
     _require_folder(spark, folder)
-    paths = [folder] if entries is None else [f"{folder}/{_literal_glob(entry)}" for entry in entries]
+    paths = [folder] if entries is None else [f"{folder}/{literal_glob(entry)}" for entry in entries]
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     part, line = F.col("_metadata.file_path"), F.col("value")
     lines = text.select(
@@ -93,10 +93,6 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _literal_glob(name: str) -> str:
-    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in name)
-
-
 def _require_folder(spark: SparkSession, folder: str) -> None:
     if not SharedPath(spark, folder).exists():
         raise FileNotFoundError(f"The CSV source {folder} does not exist")

@@ -8,6 +8,11 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def literal_glob(name: str) -> str:
+    """The glob pattern that matches only ``name``."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in name)
+
+
 class SharedPath:
     """A path or URI, resolved with the session's Hadoop settings. Meant for metadata, never for rows."""
 
@@ -42,6 +47,12 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
 
+    def last_child(self, suffix: str) -> "SharedPath | None":
+        """The last by name of the files with ``suffix``. However many there are, few names leave the JVM."""
+        pattern = SharedPath(self._spark, f"{literal_glob(self._location)}/*{suffix}")
+        in_order = self._filesystem.globStatus(pattern._path)
+        return self / in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self) -> str:
         stream = self._filesystem.open(self._path)
         try:

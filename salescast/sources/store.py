@@ -65,8 +65,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: SharedPath):
         self.spark = spark
         self._root = root
-        names = [name for name in (root / "_manifests").children() if name.endswith(".json")]
-        manifest = json.loads((root / "_manifests" / names[-1]).read_text()) if names else {}
+        newest = (root / "_manifests").last_child(".json")
+        manifest = json.loads(newest.read_text()) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, Any] = manifest.get("marks", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescast.plans.features import daily_county_series
 from salescast.plans.serving import PAYLOAD_FORECASTS, answer_payloads, latest_forecaster
 from salescast.schemas import PAYLOAD_FIELDS
-from salescast.sources.inputs import read_warehouse_lines, stream_input
+from salescast.sources.inputs import stream_input
 from salescast.sources.store import TableStore, Transaction
 from salescast.streaming.sink import run_into_store, within_range_of
 
@@ -19,7 +20,7 @@ def stream_payload_scoring(
     """
     store = TableStore(spark, store_dir)
     store.create(PAYLOAD_FORECASTS)
-    saved = latest_forecaster(store, read_warehouse_lines(spark, data_dir))
+    saved = latest_forecaster(store, daily_county_series(spark, data_dir))
 
     def answer(changes: Transaction, messages: DataFrame) -> None:
         answered = changes.read(PAYLOAD_FORECASTS).where(within_range_of(messages, "payload_id"))

@@ -119,7 +119,7 @@ def test_the_range_widens_as_simulated_bends_would_spread_the_trend(spark):
     chance, shape = np.random.default_rng(0), (20_000, 200)
     changes = chance.laplace(0, np.mean([abs(bend.change) for bend in model.bends]), shape)
     strayed = (changes * (chance.random(shape) < len(model.bends) / 299)).cumsum(axis=1).sum(axis=1)
-    spread = np.sqrt(strayed.var() + model.noise_variance)
+    spread = np.sqrt(strayed.var() + model.noise**2)
     assert forecast.yhat_upper - forecast.yhat == pytest.approx(spread, rel=0.03)
 
 

@@ -56,6 +56,15 @@ def test_the_second_of_two_overlapping_writers_is_refused(store):
     assert store.snapshot().marks == {"writer": "quick"}
 
 
+def test_the_newest_of_many_versions_is_read(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store [a] {b}"))
+    for number in range(12):
+        with store.transaction() as changes:
+            changes.marks["number"] = number
+
+    assert (store.snapshot().version, store.snapshot().marks) == (12, {"number": 11})
+
+
 def test_replacing_a_period_neither_reads_nor_rewrites_the_others(spark, store):
     store.replace(READINGS, readings(spark, (2023, 1.0), (2024, 2.0)))
     untouched = store.snapshot().read(READINGS, [2023]).inputFiles()
