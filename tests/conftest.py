@@ -57,7 +57,10 @@ def set_conf(spark):
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -57,6 +57,11 @@ def assert_spread(rows: DataFrame) -> None:
     assert rows_by_task.sum() == ROWS and rows_by_task.max() < ROWS / 4
 
 
+def test_a_plain_join_to_an_aggregate_would_fail_this_check(lines):
+    with pytest.raises(AssertionError):
+        assert_spread(lines.join(lines.groupBy("key").count(), "key"))
+
+
 def test_forecasts_of_one_county_day(lines, requests):
     forecasts = requests.selectExpr("county", "start_date AS ds", "double(request_id) AS yhat")
 
