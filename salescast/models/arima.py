@@ -14,6 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from salescast.runtime import across_all_cores
+
 # The fitting code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -63,7 +65,8 @@ def fit_counties(every_day: DataFrame, settings: Arima) -> DataFrame:
         }
         return pd.DataFrame([model])
 
-    return every_day.select("county", "ds", "y").groupBy("county").applyInPandas(fit_county, _MODEL_SCHEMA)
+    histories = across_all_cores(every_day.select("county", "ds", "y"), "county")
+    return histories.groupBy("county").applyInPandas(fit_county, _MODEL_SCHEMA)
 
 
 def _surprises(y: np.ndarray, seasonal_ma: float) -> np.ndarray:

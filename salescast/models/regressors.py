@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators.series import FEATURES
+from salescast.runtime import checkpoint
 
 LABEL = "target_y"
 
 # From fewer rows than this a forest may draw an empty sample, whose tree predicts 0. Such a training set is
 # repeated, which leaves the relative weight of its rows as it was.
 _FEWEST_ROWS = 32
+# A task's share of the input matrix: fewer cells are not worth starting it, and more would strain its memory.
+_FEWEST_CELLS, _MOST_CELLS = 200_000, 30_000_000
 
 
 @dataclass(frozen=True)
@@ -93,13 +96,29 @@ def input_stages() -> list[Estimator | Transformer]:
 
 def fit(regressor: Regressor, training_rows: DataFrame) -> PipelineModel | None:
     """Fit a model, unless there are no rows. The model carries its own list of counties."""
-    first_rows = training_rows.limit(_FEWEST_ROWS).count()
-    if first_rows == 0:
+    row_count = training_rows.count()
+    if row_count == 0:
         return None
-    if first_rows < _FEWEST_ROWS:
-        copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / first_rows))
+    if row_count < _FEWEST_ROWS:
+        copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / row_count))
         training_rows = training_rows.withColumn("copy", F.explode(copies))
-    return Pipeline(stages=[*input_stages(), *regressor.stages()]).fit(training_rows)
+    encoder = Pipeline(stages=input_stages()).fit(training_rows)
+    learned = Pipeline(stages=regressor.stages()).fit(input_matrix(encoder.transform(training_rows), row_count))
+    return PipelineModel([*encoder.stages, *learned.stages])
+
+
+def input_matrix(encoded: DataFrame, row_count: int, *other_columns: str, concurrent_fits: int = 1) -> DataFrame:
+    """The ``features`` and labels of ``encoded`` rows, in as many partitions as fitting them is worth.
+
+    A tree works on every cell of this matrix, the zeros of the indicators too, so the bytes by which Spark
+    would partition it say little. It is checkpointed because MLlib pairs rows with their running predictions
+    by position, so they have to come back in the same order after an executor is lost.
+    """
+    cells = row_count * encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    cores = encoded.sparkSession.sparkContext.defaultParallelism // concurrent_fits
+    tasks = max(min(cores, cells // _FEWEST_CELLS), math.ceil(cells / _MOST_CELLS))
+    placed = encoded.repartition(tasks, "county", "ds").sortWithinPartitions("county", "ds")
+    return checkpoint(placed.select("features", LABEL, *other_columns))
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -117,8 +136,10 @@ def rmse_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
 
 def feature_importances(forest: Forest, training_rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's share of the error that a forest removes; all 0 if there is nothing to learn."""
-    if training_rows.isEmpty():
+    row_count = training_rows.count()
+    if row_count == 0:
         return dict.fromkeys(features, 0.0)
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), *forest.stages()]
-    shares = Pipeline(stages=stages).fit(training_rows).stages[-1].featureImportances
+    encoded = VectorAssembler(inputCols=list(features), outputCol="features").transform(training_rows)
+    (estimator,) = forest.stages()
+    shares = estimator.fit(input_matrix(encoded, row_count)).featureImportances
     return dict(zip(features, shares.toArray().tolist(), strict=True))

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.runtime import across_all_cores
+
 # The fitting code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -74,7 +76,7 @@ def fit_counties(daily: DataFrame, settings: Seasonal, keys: Sequence[str] = ("c
 
     histories = daily.select(*keys, "ds", F.unix_date("ds").alias("day"), "y")
     key_schema = ", ".join(f"{name} {kind}" for name, kind in histories.dtypes if name in keys)
-    return histories.groupBy(*keys).applyInPandas(fit_county, f"{key_schema}, {_MODEL_SCHEMA}")
+    return across_all_cores(histories, *keys).groupBy(*keys).applyInPandas(fit_county, f"{key_schema}, {_MODEL_SCHEMA}")
 
 
 def fitted(models: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.models.regressors import LABEL, Boosted, input_stages
+from salescast.models.regressors import LABEL, Boosted, input_matrix, input_stages
 from salescast.operators.splits import TRAIN, expanding_folds, with_time_blocks
-from salescast.runtime import literal_frame, map_concurrently, materialize
+from salescast.runtime import literal_frame, map_concurrently
 
 SEARCH_METRICS = ("rmse", "mae", "r2")
+_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,17 @@ def cross_validate(rows: DataFrame, candidates: Sequence[Boosted], folds: int) -
     spark = rows.sparkSession
     blocked = with_time_blocks(rows, folds)
     losses = []
-    if blocked.select("block").distinct().count() > folds:
+    block_sizes = [size for _, size in blocked.groupBy("block").count().collect()]
+    if len(block_sizes) > folds:
         encoder = Pipeline(stages=input_stages()).fit(blocked)
-        encoded = materialize(encoder.transform(blocked).select("block", "features", LABEL))
+        encoded = input_matrix(encoder.transform(blocked), sum(block_sizes), "block", concurrent_fits=_CONCURRENT_FITS)
 
         families: dict[Boosted, dict[int, Boosted]] = {}
         for trial, candidate in enumerate(candidates, start=1):
             families.setdefault(replace(candidate, trees=0), {})[trial] = candidate
         slowest_first = sorted(families, key=lambda family: -family.depth)
         fits = product((families[family] for family in slowest_first), range(1, folds + 1))
-        for fold_losses in map_concurrently(spark, lambda fit: _fold_losses(encoded, *fit), fits):
+        for fold_losses in map_concurrently(spark, lambda fit: _fold_losses(encoded, *fit), fits, _CONCURRENT_FITS):
             losses.extend(fold_losses)
 
     schema = "trial int, fold int, trees int, depth int, learning_rate double, mse double, mae double"

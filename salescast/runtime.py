@@ -32,6 +32,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds code to its session, and a class loader per session slows every compilation and task.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -94,6 +95,17 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into the shared folder. Unlike ``materialize``, this keeps its partitions."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def across_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread the groups of ``keys`` over the cluster. By their bytes, Spark would give costly small ones one task."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python values, such as a run's metrics, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

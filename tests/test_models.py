@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from salescast.models import arima, autoregression, line_value, regressors, seasonal
@@ -50,6 +51,15 @@ def test_the_linear_model_reaches_least_squares_despite_collinear_inputs(rows):
     assert indicators == {"": [1, 0], "BIRCH": [0, 1], "UNSEEN": [0, 0], None: [0, 0]}
 
 
+@pytest.mark.parametrize(("concurrent_fits", "row_count", "tasks"), [(1, 280, 1), (1, 20_000, 2), (1000, 3_000_000, 3)])
+def test_the_input_matrix_is_cut_by_its_cells_and_keeps_every_row(rows, concurrent_fits, row_count, tasks):
+    encoded = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    matrix = regressors.input_matrix(encoded, row_count, "county", "ds", concurrent_fits=concurrent_fits)
+
+    assert len(set(rows_of(matrix.select(F.spark_partition_id())))) == tasks
+    assert rows_of(matrix.drop("features")) == rows_of(rows, "target_y", "county", "ds")
+
+
 def test_one_training_row_is_enough_for_every_regressor(rows):
     single = materialize(rows.limit(1))
     for regressor in (Linear(), Forest(trees=2), Boosted(trees=2)):
