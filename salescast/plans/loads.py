@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salescast.functions.dates import is_one_of
 from salescast.operators.csv_checks import CheckedFiles, broken_rules, check_files, inspect_headers
 from salescast.operators.merging import unseen_rows
+from salescast.plans.marts import add_to_marts, has_marts
 from salescast.runtime import map_concurrently, materialize
 from salescast.schemas import POPULATION_FIELDS, SALES_COLUMNS, SALES_FIELDS, Field
 from salescast.sources.csv_files import read_records, restore_files
@@ -88,9 +89,11 @@ def reload(changes: Transaction, source: CsvSource, folder: str) -> LoadReport:
 
 
 def append_new_sales(changes: Transaction, folder: str) -> LoadReport:
-    """Add the delivered lines that the sales table does not hold yet."""
+    """Add the delivered lines that the sales table does not hold yet, to it and to any marts."""
     files = check_files(read_records(changes.spark, folder), SALES_FIELDS)
     written = append_unseen_lines(changes, files.rows)
+    if has_marts(changes):
+        add_to_marts(changes, written.rows, changes.read(POPULATION))
     return _report(changes, SALES_CSV, files, written.rows, written.count)
 
 

@@ -12,6 +12,7 @@ from salescast.functions.dates import year_and_month
 from salescast.functions.numeric import finite_sum
 from salescast.operators import marts, merging
 from salescast.operators.conform import nullify_non_finite, with_faults
+from salescast.plans.marts import has_marts, rebuild_mart_years
 from salescast.runtime import materialize
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 from salescast.sources.inputs import input_path, read_invoice_lines, read_warehouse_lines
@@ -35,7 +36,7 @@ class MergeReport:
 def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
     """Merge lines into the sales table by invoice id. Those that break its rules go to ``refused_lines``.
 
-    Only the months that lose or gain a line are rewritten.
+    Only the months that lose or gain a line are rewritten. If the store has marts, so are their years in those.
     """
     checked = with_faults(nullify_non_finite(incoming.select(SALES_COLUMNS)), SALES_FIELDS)
     is_sound = F.col("faults") == ""
@@ -51,6 +52,8 @@ def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
 
     months = [row[0] for row in invoices.select(F.explode("periods")).distinct().collect()]
     changes.replace_periods(SALES, months, merged(nullify_non_finite(changes.read(SALES, months))))
+    if has_marts(changes):
+        rebuild_mart_years(changes, {month // 100 for month in months})
 
     counts = {"replaced": 0, "inserted": 0} | dict(arrived.groupBy("outcome").count().collect())
     counts |= {"kept": changes.read(SALES).count() - sum(counts.values()), "refused": refused.count}

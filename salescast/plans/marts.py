@@ -1,6 +1,6 @@
 """The three marts, and the other reports that sum up the sales table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +50,32 @@ def build_marts(changes: Transaction, wanted: Sequence[Table] = MARTS) -> dict[s
     return {mart.name: result.count for mart, result in zip(wanted, written, strict=True)}
 
 
+def has_marts(snapshot: Snapshot) -> bool:
+    """Whether this is a whole warehouse, whose marts have to follow any change to its sales."""
+    return all(map(snapshot.exists, (POPULATION, *MARTS)))
+
+
+def add_to_marts(changes: Transaction, new_lines: DataFrame, estimates: DataFrame) -> None:
+    """Update the marts from newly stored lines alone. Only the periods that those fall in are rewritten."""
+    months = SALES.periods_of(new_lines)
+    if not months:
+        return
+    stored = {mart: changes.read(mart, _periods(mart, months)) for mart in MARTS}
+    added = derive_marts(new_lines, estimates)
+    restated = {
+        COUNTY_SALES: marts.add_totals(stored[COUNTY_SALES], added[COUNTY_SALES], marts.COUNTY_SALES_KEY),
+        STORE_SALES: marts.add_totals(stored[STORE_SALES], added[STORE_SALES], marts.STORE_SALES_KEY),
+        COUNTY_PRICES: marts.add_prices(stored[COUNTY_PRICES], added[COUNTY_PRICES]),
+    }
+    _replace_months(changes, months, restated)
+
+
+def rebuild_mart_years(changes: Transaction, years: Collection[int]) -> None:
+    """Work some years of the marts out again from the base tables, as is needed once lines were taken away."""
+    months = [100 * year + month for year in years for month in range(1, 13)]
+    _replace_months(changes, months, derive_marts(changes.read(SALES, months), changes.read(POPULATION)))
+
+
 def combine_marts(rows: Mapping[Table, DataFrame], *other_columns: str) -> DataFrame:
     """Several marts as one table of ``mart``, ``place``, ``item``, period, population and ``amount``."""
 
@@ -130,6 +156,18 @@ def population_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.yearly_trends(read_population(spark, data_dir))
 
 
+def _periods(mart: Table, months: Collection[int]) -> Collection[int]:
+    """The partitions of ``mart`` that hold ``months``."""
+    return months if mart == STORE_SALES else {month // 100 for month in months}
+
+
+def _replace_months(changes: Transaction, months: Collection[int], rows: Mapping[Table, DataFrame]) -> None:
+    def replace(mart: Table) -> None:
+        changes.replace_periods(mart, _periods(mart, months), rows[mart])
+
+    map_concurrently(changes.spark, replace, MARTS)
+
+
 def _report_order(mart: Table) -> list[Column]:
     """By place and period, then best sellers first. Nulls count as higher than any value."""
     up, down = F.asc_nulls_last, F.desc_nulls_first

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from salescast.operators.csv_checks import check_files
 from salescast.plans.loads import SALES_CSV
+from salescast.plans.marts import add_to_marts, has_marts
 from salescast.runtime import map_concurrently, materialize
 from salescast.schemas import SALES_FIELDS
 from salescast.sources.csv_files import read_records, stream_arrivals
 from salescast.sources.store import Table, TableStore, Transaction
 from salescast.streaming.sink import run_into_store
-from salescast.tables import SALES
+from salescast.tables import POPULATION, SALES
 
 FILE_LEDGER = Table(
     "file_ledger",
@@ -23,7 +24,10 @@ QUARANTINED_FILES = Table("quarantined_files", "file_name string, record_no bigi
 
 
 def ingest_records(changes: Transaction, records: DataFrame) -> None:
-    """Append the good files without their own repeats, quarantine the others and enter all in the ledger."""
+    """Append the good files without their own repeats, quarantine the others and enter all in the ledger.
+
+    If the store has marts, the new lines are added to those as well.
+    """
     files = check_files(records, SALES_FIELDS)
     rows = materialize(files.rows.distinct())
     loaded = rows.groupBy("file_name").agg(
@@ -35,6 +39,8 @@ def ingest_records(changes: Transaction, records: DataFrame) -> None:
         FILE_LEDGER: files.verdicts.join(loaded, "file_name", "left").fillna(0, ["loaded_rows", "loaded_dollars"]),
     }
     map_concurrently(changes.spark, lambda table: changes.append(table, additions[table]), additions)
+    if has_marts(changes):
+        add_to_marts(changes, rows, changes.read(POPULATION))
 
 
 def ingest_folder(store: TableStore, folder: str, interval: str | None = None, batch_files: int = 10_000) -> None:

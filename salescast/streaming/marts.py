@@ -9,23 +9,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.operators import marts
 from salescast.plans.loads import append_unseen_lines
-from salescast.plans.marts import derive_marts, stored_marts
-from salescast.runtime import map_concurrently
+from salescast.plans.marts import add_to_marts, stored_marts
 from salescast.schemas import SALES_FIELDS
 from salescast.sources.inputs import read_population, stream_input
 from salescast.sources.store import TableStore, Transaction
 from salescast.streaming.sink import run_into_store
-from salescast.tables import COUNTY_PRICES, COUNTY_SALES, MARTS, SALES, STORE_SALES
+from salescast.tables import MARTS, SALES
 
 
 def absorb_lines(changes: Transaction, lines: DataFrame, population: DataFrame) -> None:
     """Store the lines that are new, and restate the periods of each mart that they fall in."""
-    new_lines = append_unseen_lines(changes, lines).rows
-    months = SALES.periods_of(new_lines)
-    if months:
-        _restate_marts(changes, new_lines, months, population)
+    add_to_marts(changes, append_unseen_lines(changes, lines).rows, population)
 
 
 def stream_marts_refresh(
@@ -38,16 +33,3 @@ def stream_marts_refresh(
     lines = stream_input(spark, data_dir, "invoice_lines", SALES_FIELDS)
     run_into_store(lines, store, "marts", partial(absorb_lines, population=population), interval)
     return stored_marts(store.snapshot())
-
-
-def _restate_marts(changes: Transaction, new_lines: DataFrame, months: list[int], population: DataFrame) -> None:
-    years = sorted({month // 100 for month in months})
-    periods = {COUNTY_SALES: years, STORE_SALES: months, COUNTY_PRICES: years}
-    stored = {mart: changes.read(mart, periods[mart]) for mart in MARTS}
-    added = derive_marts(new_lines, population)
-    restated = {
-        COUNTY_SALES: marts.add_totals(stored[COUNTY_SALES], added[COUNTY_SALES], marts.COUNTY_SALES_KEY),
-        STORE_SALES: marts.add_totals(stored[STORE_SALES], added[STORE_SALES], marts.STORE_SALES_KEY),
-        COUNTY_PRICES: marts.add_prices(stored[COUNTY_PRICES], added[COUNTY_PRICES]),
-    }
-    map_concurrently(changes.spark, lambda mart: changes.replace_periods(mart, periods[mart], restated[mart]), MARTS)

@@ -8,8 +8,10 @@ from salescast.cli import main
 from salescast.operators.marts import store_sales
 from salescast.operators.merging import unseen_rows
 from salescast.plans import loads, maintenance, warehouse
+from salescast.plans.marts import build_marts, combine_marts, derive_marts, stored_marts
 from salescast.runtime import literal_frame
 from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
+from salescast.streaming.csv_ingest import ingest_folder
 from salescast.tables import COUNTY_SALES, MARTS, POPULATION, PREDICTIONS, SALES, STORE_SALES
 from tests.support import (
     NAN,
@@ -129,6 +131,27 @@ def test_merging_rewrites_only_the_months_that_an_invoice_leaves_or_enters(spark
     assert store.snapshot().periods(SALES) == [202402, 202403] and files(202402) == february
 
 
+def test_the_marts_follow_merged_appended_and_ingested_lines(spark, store, tmp_path):
+    def line(year, dollars):
+        sold = {"sales_dollars": dollars, "sales_liters": 1.0}
+        return {"ordered_on": date(year, 1, 1), "county_fips_code": "001", **sold}
+
+    def delivery(name, dollars):
+        record = sales_record(invoice_id=name, county_fips_code="001", sales_dollars=dollars, sales_liters="1")
+        return write_csv_file(tmp_path / name / "lines.csv", SALES_COLUMNS, record)
+
+    with store.transaction() as changes:
+        changes.replace(SALES, sales_frame(spark, line(2022, 1.0), line(2024, 2.0)))
+        changes.replace(POPULATION, population_frame(spark, {"estimate": 500}))
+        build_marts(changes)
+        maintenance.merge_lines(changes, sales_frame(spark, line(2023, 4.0)))
+        loads.append_new_sales(changes, delivery("appended", "8"))
+    ingest_folder(store, delivery("landed", "16"))
+
+    assert rows_of(store.read(COUNTY_SALES), "year", "total_sales") == [(2023, 4.0), (2024, 26.0)]
+    assert_rows(stored_marts(store.snapshot()), combine_marts(derive_marts(store.read(SALES), store.read(POPULATION))))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["large batch", "small batch"])
 def test_unseen_rows_are_the_same_with_and_without_the_broadcast_filter(spark, broadcast_rows):
     def rows(*values):
