@@ -50,11 +50,11 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
 
 
 def replacement_lines(incoming: DataFrame, matches: DataFrame) -> DataFrame:
-    """The distinct incoming lines with their ``outcome``. One without a county code inherits the stored one."""
+    """The distinct incoming lines. One without a county code inherits the stored one."""
     return (
         incoming.select(SALES_COLUMNS)
         .distinct()
         .join(matches, "invoice_id")
         .withColumn("county_fips_code", F.coalesce("county_fips_code", "stored_code"))
-        .select(*SALES_COLUMNS, "outcome")
+        .select(SALES_COLUMNS)
     )

@@ -42,23 +42,20 @@ def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
     is_sound = F.col("faults") == ""
     refused = changes.replace(REFUSED_LINES, checked.where(~is_sound))
 
-    stored = nullify_non_finite(changes.read(SALES))
-    invoices = materialize(merging.match_invoices(stored, checked.where(is_sound), F.expr(SALES.period)))
-    arrived = materialize(merging.replacement_lines(checked.where(is_sound), invoices))
-
-    def merged(stored_lines: DataFrame) -> DataFrame:
-        kept = stored_lines.join(invoices, "invoice_id", "left_anti").withColumn("outcome", F.lit("kept"))
-        return kept.unionByName(arrived, allowMissingColumns=True)
-
+    invoices = materialize(merging.match_invoices(changes.read(SALES), checked.where(is_sound), F.expr(SALES.period)))
     months = [row[0] for row in invoices.select(F.explode("periods")).distinct().collect()]
-    changes.replace_periods(SALES, months, merged(nullify_non_finite(changes.read(SALES, months))))
+    kept = nullify_non_finite(changes.read(SALES, months)).join(invoices, "invoice_id", "left_anti")
+    arrived = merging.replacement_lines(checked.where(is_sound), invoices)
+    changes.replace_periods(SALES, months, kept.unionByName(arrived, allowMissingColumns=True))
     if has_marts(changes):
         rebuild_mart_years(changes, {month // 100 for month in months})
 
-    counts = {"replaced": 0, "inserted": 0} | dict(arrived.groupBy("outcome").count().collect())
-    counts |= {"kept": changes.read(SALES).count() - sum(counts.values()), "refused": refused.count}
+    outcomes = invoices.select("invoice_id", "outcome")
+    merged = nullify_non_finite(changes.read(SALES)).join(outcomes, "invoice_id", "left").fillna({"outcome": "kept"})
+    counts = {"kept": 0, "replaced": 0, "inserted": 0, "refused": refused.count}
+    counts.update(merged.groupBy("outcome").count().collect())
     log.info("Merged into %s: %s", SALES.name, counts)
-    return MergeReport(merged(stored), counts)
+    return MergeReport(merged, counts)
 
 
 def archive_old_months(changes: Transaction, months: int) -> int:
