@@ -1,9 +1,23 @@
 """Each corpus operator, with its production settings, on the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.llm import exact_dedup, mixing, packing, sharding, url_filter
+from salescast.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+    url_filter,
+)
+from salescast.llm.columns import in_fold
+from salescast.llm.pii_candidates import CERTAIN_PATTERNS, KINDS
+from salescast.llm.pii_examples import planted_examples
 from salescast.llm.url_filter import ALLOW, BLOCK, SiteRule
 from salescast.operators.ordering import with_row_numbers
 from salescast.sources.inputs import read_input
@@ -19,6 +33,46 @@ SITE_RULES = (
 )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies and its links, at a Jaccard similarity of 0.9 on runs of three words."""
+    return jaccard_join.jaccard_components(_documents(spark, data_dir), ngram=3, percent=90)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit of each document that quotes none of its data.
+
+    It has the number of certain spans of each kind, a SHA-256 of their list, and the list of all ``spans``.
+    """
+    docs = _documents(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.fit_span_model(planted_examples(docs)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, _ in CERTAIN_PATTERNS),
+        F.sha2(_span_list(certain), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's figures on length and repetition, its share of content lines, and whether it is kept."""
+    docs = _documents(spark, data_dir)
+    model = quality.fit_line_model(docs, read_input(spark, data_dir, "labels"))
+    return quality.judge_quality(docs, model).drop("content")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is ``held_out`` from training, to measure the model by."""
+    docs = _documents(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out_label().alias("held_out"), "score", predicted)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, or each piece of a very long one, lies in training sequences of 512 to 8,192 words."""
     return packing.pack_documents(_documents(spark, data_dir))
@@ -37,6 +91,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.allocate(docs, mix_recipe(docs))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the documents is ``held_out`` from training, to measure the model by."""
+    docs = _documents(spark, data_dir)
+    held_out = in_fold("doc_id", 2, folds=4)
+    identified = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the size of its group of identical texts, and the one of them that stays."""
     return exact_dedup.mark_copies(_documents(spark, data_dir))
@@ -53,6 +115,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", F.lit(law).alias("law"), "shard", "slot", grown_shard)
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model for ``docs``, from those of the folder's labels that are not held out."""
+    labels = read_input(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity_model(docs, labels.where(~_held_out_label()))
+
+
 def mix_recipe(docs: DataFrame) -> mixing.Recipe:
     """The sources take ``SOURCE_WEIGHTS`` in turn, in the order of their names and with null last."""
     sources = with_row_numbers(docs.select("source").distinct(), [F.col("source").asc_nulls_last()], "place")
@@ -62,3 +130,17 @@ def mix_recipe(docs: DataFrame) -> mixing.Recipe:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents")
+
+
+def _held_out_label() -> Column:
+    return in_fold("doc_id", 1, folds=3)
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, by kind and then by start, joined with commas."""
+
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], label)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
