@@ -35,7 +35,7 @@ PRIOR_WEIGHTS = {
     "stuttered_words": -6.0,
     "links": -4.0,
 }
-UNTRAINED = LineCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
+UNTRAINED = LineCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.75, -0.75], [-0.75, 0.75]]))
 
 _NOTICE = (
     r"(?i)©|\b(copyright|all rights reserved|licen[cs]ed?|cookies|privacy policy|terms of (use|service)"
