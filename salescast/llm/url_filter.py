@@ -109,7 +109,10 @@ def judge_urls(pages: DataFrame, mined_rules: DataFrame, site_rules: Sequence[Si
     best = F.struct("confidence", "support", "verdict", "tokens").alias("mined")
     index = mined_rules.select(F.col("anchor").alias("token"), best, F.size("tokens").alias("needed"))
 
-    tokenized = judged.withColumn("own", F.when(F.col("rule").isNull(), url_tokens("url")))
+    # Only frequent tokens are in rules, and there are at most WINDOW_TOKENS / min_support of those.
+    vocabulary = [row[0] for row in mined_rules.select(F.explode("tokens")).distinct().collect()]
+    telling_tokens = F.filter(url_tokens("url"), lambda token: token.isin(vocabulary))
+    tokenized = judged.withColumn("own", F.when(F.col("rule").isNull(), telling_tokens))
     contained = F.size(F.array_intersect("own", "mined.tokens")) == F.col("needed")
     probes = tokenized.withColumn("own_token", F.explode_outer("own"))
     hits = probes.join(index, (F.col("own_token") == F.col("token")) & contained, "left")

@@ -41,7 +41,7 @@ def test_the_share_of_content_lines_decides(spark):
     menu = "\n".join(" | ".join(prose(chance, 4).title().split()) for _ in range(3))
     article = f"{prose(chance, 40)}.\nIndeed\n{prose(chance, 40)}."
     page = f"{menu}\nHome\n> {prose(chance, 1)} >\n{article}\n\nCopyright 2024, all rights reserved."
-    docs = documents(spark, [page, f"{menu}\n{prose(chance, 5)}."])
+    docs = documents(spark, [page, f"{menu}\n{prose(chance, 10)}."])
     judged = judge_quality(docs.union(docs.limit(1))).orderBy("doc_id").collect()
 
     assert judged[0] == judged[1] and (judged[0].kept, judged[0].content) == (True, article)

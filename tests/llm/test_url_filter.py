@@ -106,7 +106,7 @@ def test_a_long_template_is_mined_without_listing_all_its_subsets(spark):
     template = prose(random.Random(2), 40).replace(" ", "/")
     rules = mine_rules(literal_frame(spark, [(f"http://test/{template}/{n}", BLOCK) for n in range(10)], LABELLED))
 
-    assert rules.count() == rules.where(F.size("tokens") == 1).count() == 42
+    assert rules.count() == rules.where(F.size("tokens") == 1).count() == len(tokens(set(template.split("/"))))
 
 
 def test_without_labels_everything_is_allowed(spark):
