@@ -34,6 +34,7 @@ CANDIDATE_PATTERNS = (
     ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|[A-Z]{20})(?=[0-9_-]*+[A-Za-z])[\w-]{16,}+"),
     ("secret", r"""(?<==|= |=["']|= ["'])[\w!#$%^*+/-]{6,}+"""),
+    ("secret", r"(?<=: | is )(?=[A-Za-z]++[0-9])[\w!#$%^*+/-]{6,}+"),
 )
 # Most prose has none of these, and then no pattern needs to run.
 _ANY_SIGN = r"[0-9@=]|[\[({]at[\])}]|[A-Z]{20}"

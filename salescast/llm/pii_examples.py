@@ -38,8 +38,8 @@ AMBIGUOUS_FORMATS = {
 }
 HARMLESS_FORMATS = (
     *("20##-0&-1#", "1#.0&.19##", "0&/1#/20##", "19##-20##", "20##-0&-2# 1#:3#", "1#:4#:2#", "&.##.####", "&.########"),
-    *("978-#-###-#####-#", "978##########", "& ### ###", "&####.##", "1############", "& @ &.##", "~~~~@&.#.#"),
-    *("&################", "%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~~~~~-~~~~~~~-~~~~-20##", "XY##^^^^####"),
+    *("978-#-###-#####-#", "978##########", "& ### ###", "&####.##", "1############", "& @ &.##"),
+    *("9#############", "%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%", "~~~~~-~~~~~~~-~~~~-20##", "XY##^^^^####"),
 )
 _JOINERS = (" ", ": ", " is ", "=", ' = "', " number ")
 _PROSE = rf"(?<!\S)\p{{L}}[\p{{L}} ,.]{{8,{CONTEXT_CHARS}}}(?= )"
