@@ -22,7 +22,8 @@ class CheckedFiles:
 
     ``verdicts`` has one row per file: ``outcome`` (``loaded``, ``bad_header`` or ``bad_records``),
     ``record_count``, ``bad_records`` and the ``reason`` for a rejection. ``rows`` holds the typed records
-    of the accepted files, with their ``file_name`` and their ``extra_fields``.
+    of the accepted files, with their ``file_name`` and their ``extra_fields``. They are not stored, so each use
+    of them parses the records again.
     """
 
     verdicts: DataFrame
@@ -42,13 +43,11 @@ def inspect_headers(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     def position(name: Column) -> Column:
         return (F.array_position(names, name) - 1).cast("int")
 
+    # Picking the header's text in the aggregate would make Spark sort all records.
+    files = records.groupBy("file_name").agg(F.min("record_no"), F.count("*") - 1)
     return (
-        records.groupBy("file_name")
-        .agg(
-            F.min("record_no").alias("header_no"),
-            F.min_by("record_text", "record_no").alias("header"),
-            (F.count("*") - 1).alias("record_count"),
-        )
+        records.join(materialize(files.toDF("file_name", "record_no", "record_count")), ["file_name", "record_no"])
+        .withColumnsRenamed({"record_no": "header_no", "record_text": "header"})
         .withColumn("names", F.coalesce(F.transform(split_record(F.col("header")), unescape), F.array()))
         .select(
             "file_name",
@@ -73,7 +72,7 @@ def check_files(records: DataFrame, fields: Sequence[Field], by_position: bool =
     """
     headers = inspect_headers(records, fields)
     headers = materialize(_assume_table_order(headers, fields) if by_position else headers)
-    parsed = materialize(_parse(records, headers, fields, by_position).drop("record_no", "record_text"))
+    parsed = _parse(records, headers, fields, by_position).drop("record_no", "record_text")
     verdicts = materialize(_verdicts(headers, parsed))
     rejected = verdicts.where(F.col("outcome") != "loaded")
     return CheckedFiles(verdicts, parsed.join(rejected, "file_name", "left_anti").drop("faults"))
@@ -152,7 +151,8 @@ def _verdicts(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each file's outcome, its number of bad records and the reason for a rejection."""
     kinds_of_fault = F.collect_set(F.concat_ws(":", "fault.column_name", "fault.broken_rule"))
     faulty_files = (
-        parsed.select("file_name", F.posexplode("faults").alias("fault_no", "fault"))
+        parsed.select("file_name", F.posexplode_outer("faults").alias("fault_no", "fault"))
+        .where(F.isnotnull("fault_no"))
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("fault_no") == 0).alias("bad_records"),

@@ -10,16 +10,16 @@ from salescast.schemas import SALES_COLUMNS
 
 
 def unseen_rows(
-    incoming: DataFrame, stored: DataFrame, columns: Sequence[str], broadcast_rows: int = 2_000_000
+    incoming: DataFrame, stored: DataFrame, columns: Sequence[str], incoming_rows: int, broadcast_rows: int = 2_000_000
 ) -> DataFrame:
     """The distinct incoming rows that equal no stored row in ``columns``. Non-finite numbers count as null.
 
     One aggregation of both sides takes the place of an anti-join and a distinct, so copies of a row collapse
-    inside each task before the only shuffle. For a batch of up to ``broadcast_rows``, its 8-byte hashes are
-    broadcast to keep nearly all stored rows out of that shuffle. ``incoming`` is read more than once.
+    inside each task before the only shuffle. If anything is stored and the ``incoming_rows`` are at most
+    ``broadcast_rows``, their 8-byte hashes are broadcast to keep nearly all stored rows out of that shuffle.
     """
     incoming, stored = (nullify_non_finite(rows.select(*columns)) for rows in (incoming, stored))
-    if incoming.count() <= broadcast_rows:
+    if incoming_rows <= broadcast_rows and not stored.isEmpty():
         row_hash = F.xxhash64(*columns).alias("row_hash")
         stored = stored.select("*", row_hash).join(F.broadcast(incoming.select(row_hash)), "row_hash", "left_semi")
 
@@ -27,11 +27,18 @@ def unseen_rows(
     return both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
+def join_equal_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join of finite ``rows`` to ``others`` on all ``columns``, in which nulls are equal."""
+    lookup = nullify_non_finite(others.select(*columns)).toDF(*(f"other_{name}" for name in columns))
+    return rows.join(lookup, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in columns], how)
+
+
 def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> DataFrame:
     """One row per incoming ``invoice_id``, with what an upsert needs to know about it.
 
     ``outcome`` is ``replaced`` if the id is stored and ``inserted`` if not. ``stored_code`` is the county
-    code of its last stored line, and ``periods`` lists the periods of its lines on either side.
+    code of its last stored line, and ``periods`` lists the periods of its lines on either side. ``stored_lines`` and
+    ``incoming_lines`` count those.
 
     An upsert joins both sides to this table and never to each other. An id with very many lines then
     multiplies nothing, and Spark can split it over several tasks.
@@ -41,20 +48,16 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
         incoming.select("invoice_id", period, F.lit(True).alias("is_incoming")), allowMissingColumns=True
     )
     matches = claims.groupBy("invoice_id").agg(
-        F.bool_or("is_incoming").alias("is_incoming"),
+        F.count("id").alias("stored_lines"),
+        F.count("is_incoming").alias("incoming_lines"),
         F.when(F.count("id") > 0, "replaced").otherwise("inserted").alias("outcome"),
         F.max_by("county_fips_code", "id").alias("stored_code"),
         F.collect_set("period").alias("periods"),
     )
-    return matches.where("is_incoming").drop("is_incoming")
+    return matches.where(F.col("incoming_lines") > 0)
 
 
 def replacement_lines(incoming: DataFrame, matches: DataFrame) -> DataFrame:
-    """The distinct incoming lines. One without a county code inherits the stored one."""
-    return (
-        incoming.select(SALES_COLUMNS)
-        .distinct()
-        .join(matches, "invoice_id")
-        .withColumn("county_fips_code", F.coalesce("county_fips_code", "stored_code"))
-        .select(SALES_COLUMNS)
-    )
+    """The incoming lines. One without a county code inherits the stored one."""
+    matched = incoming.join(matches, "invoice_id")
+    return matched.withColumn("county_fips_code", F.coalesce("county_fips_code", "stored_code")).select(SALES_COLUMNS)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from salescast.functions.metrics import error_metrics
 from salescast.models.registry import record_runs
 from salescast.operators import evaluation
-from salescast.operators.merging import unseen_rows
+from salescast.operators.merging import join_equal_rows, unseen_rows
 from salescast.operators.splits import VALIDATION, only
 from salescast.runtime import materialize
 from salescast.schemas import LINE_SCORE_COLUMNS
 from salescast.sources.inputs import read_input, read_invoice_lines, read_warehouse_lines
-from salescast.sources.store import Table, TableStore
+from salescast.sources.store import Snapshot, Table, TableStore
 from salescast.tables import PREDICTIONS
 
 BEST_RUNS = Table("best_runs")
@@ -87,13 +87,19 @@ def model_version_history(
 
 
 def prediction_errors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Add the line scores that the predictions table lacks, each with its line and errors, and return the table."""
-    store = TableStore(spark, store_dir)
-    with store.transaction() as changes:
+    """Each distinct line score with its line and errors, as this or an earlier run put it in the predictions table."""
+    scores, sales = read_input(spark, data_dir, "line_scores"), read_invoice_lines(spark, data_dir)
+    with TableStore(spark, store_dir).transaction() as changes:
         changes.create(PREDICTIONS)
-        scores = unseen_rows(read_input(spark, data_dir, "line_scores"), changes.read(PREDICTIONS), LINE_SCORE_COLUMNS)
-        changes.append(PREDICTIONS, evaluation.describe_scores(scores, read_invoice_lines(spark, data_dir)))
-    return store.read(PREDICTIONS).drop("id")
+        earlier = join_equal_rows(changes.read(PREDICTIONS), scores.distinct(), LINE_SCORE_COLUMNS, "semi")
+        new = evaluation.describe_scores(unseen_scores(changes, PREDICTIONS, scores), sales)
+        return changes.append(PREDICTIONS, new).rows.unionByName(earlier).drop("id")
+
+
+def unseen_scores(snapshot: Snapshot, table: Table, scores: DataFrame) -> DataFrame:
+    """The distinct line scores that ``table`` lacks. Only its months with the same prediction times are read."""
+    rows_by_month = dict(scores.groupBy(F.expr(table.period)).count().collect())
+    return unseen_rows(scores, snapshot.read(table, rows_by_month), LINE_SCORE_COLUMNS, sum(rows_by_month.values()))
 
 
 def _validated_runs(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading the sales and population tables from CSV deliveries.
 
 A faulty file is rejected whole and reported, while the other files load. Each load leaves a verdict per
-file in the table ``<table>_files``.
+file in the table ``<table>_files``. A source is one CSV file or a folder of them.
 """
 
 import logging
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from salescast.functions.dates import is_one_of
 from salescast.operators.csv_checks import CheckedFiles, broken_rules, check_files, inspect_headers
-from salescast.operators.merging import unseen_rows
+from salescast.operators.merging import join_equal_rows, unseen_rows
+from salescast.operators.ordering import with_row_numbers
 from salescast.plans.marts import add_to_marts, has_marts
-from salescast.runtime import map_concurrently
+from salescast.runtime import map_concurrently, materialize, utc_now
 from salescast.schemas import POPULATION_FIELDS, SALES_COLUMNS, SALES_FIELDS, Field
 from salescast.sources.csv_files import read_records, restore_files
 from salescast.sources.inputs import input_path, read_input
-from salescast.sources.store import Table, TableStore, Transaction, Written
-from salescast.tables import POPULATION, SALES
+from salescast.sources.store import Table, TableStore, Transaction
+from salescast.tables import POPULATION, SALES, SALES_ARCHIVE, all_sales
 
 log = logging.getLogger(__name__)
 
@@ -54,56 +55,75 @@ POPULATION_CSV = CsvSource(POPULATION, POPULATION_FIELDS, "population_csv")
 CSV_SOURCES = (SALES_CSV, POPULATION_CSV)
 
 
+class LostRecords(RuntimeError):
+    """A load cannot account for every record of the files that it accepted, so it must not be published."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``rows`` are the data columns of the rows that it stored."""
+    """What a load did. ``rows`` are the data columns that it stored, and ``rejections`` the first bad files."""
 
     accepted_files: int
     rejected_files: int
     rows_written: int
     repeats_removed: int
     rows: DataFrame
+    rejections: Sequence[str]
 
 
 Load = Callable[[Transaction, CsvSource, str], LoadReport]
 
 
-def bulk_load(changes: Transaction, source: CsvSource, folder: str) -> LoadReport:
+def bulk_load(changes: Transaction, source: CsvSource, path: str) -> LoadReport:
     """Give a table its first content. Fields are taken by position, and repeated records stay."""
-    files = check_files(read_records(changes.spark, folder), source.fields, by_position=True)
+    files = check_files(read_records(changes.spark, path, unread_header=True), source.fields, by_position=True)
     written = changes.replace(source.table, files.rows.select(source.columns))
-    return _report(changes, source, files, written.rows, written.count)
+    return _report(changes, source, files, written.rows, written.count, repeats=0)
 
 
-def reload(changes: Transaction, source: CsvSource, folder: str) -> LoadReport:
+def reload(changes: Transaction, source: CsvSource, path: str) -> LoadReport:
     """Replace a table. Fields are taken by name, and repeated records count once.
 
-    Records that differ only in an extra column are not repeats. If no file is accepted, the table stays.
+    Records that differ only in an extra column are not repeats, but sales that are in the archive are. If no file is
+    accepted, the table stays.
     """
-    files = check_files(read_records(changes.spark, folder), source.fields)
-    distinct = files.rows.drop("file_name").distinct().select(source.columns)
+    files = check_files(read_records(changes.spark, path), source.fields)
+    distinct = files.rows.groupBy(*source.columns, "extra_fields").agg(F.count("*").alias("records"))
     if files.verdicts.where(F.col("outcome") == "loaded").isEmpty():
-        return _report(changes, source, files, distinct, 0)
-    written = changes.replace(source.table, distinct)
-    return _report(changes, source, files, written.rows, written.count)
+        return _report(changes, source, files, distinct, 0, repeats=0)
+
+    archived = 0
+    if source.table == SALES and changes.exists(SALES_ARCHIVE):
+        delivered, archive = materialize(distinct), changes.read(SALES_ARCHIVE)
+        known, distinct = (join_equal_rows(delivered, archive, SALES_COLUMNS, how) for how in ("semi", "anti"))
+        archived = known.agg(F.sum("records")).first()[0] or 0
+    written = changes.replace(source.table, distinct, tally="records")
+    return _report(changes, source, files, written.rows, written.count, written.tally - written.count + archived)
 
 
-def append_new_sales(changes: Transaction, folder: str) -> LoadReport:
-    """Add the delivered lines that the sales table does not hold yet, to it and to any marts."""
-    files = check_files(read_records(changes.spark, folder), SALES_FIELDS)
-    written = append_unseen_lines(changes, files.rows)
+def append_new_sales(changes: Transaction, path: str) -> LoadReport:
+    """Add the delivered lines that are neither live nor archived yet to the sales table, and to any marts.
+
+    Their ids rise with the county code, so a later merge, which keeps an invoice's last code, is repeatable.
+    """
+    files = check_files(read_records(changes.spark, path), SALES_FIELDS)
+    delivered = materialize(files.rows.select(SALES_COLUMNS))
+    unseen = unseen_lines(changes, delivered)
+    numbered = with_row_numbers(unseen, ["county_fips_code", "invoice_id"], "id", start=changes.next_id(SALES))
+    written = changes.append(SALES, numbered.withColumn("created_at", F.to_timestamp_ntz(F.lit(str(utc_now())))))
     if has_marts(changes):
         add_to_marts(changes, written.rows, changes.read(POPULATION))
-    return _report(changes, SALES_CSV, files, written.rows, written.count)
+    return _report(changes, SALES_CSV, files, written.rows, written.count, delivered.count() - written.count)
 
 
-def append_unseen_lines(changes: Transaction, lines: DataFrame) -> Written:
-    """Add each distinct line that the sales table lacks. Only stored lines of the same days are read."""
+def unseen_lines(changes: Transaction, lines: DataFrame) -> DataFrame:
+    """Each distinct line that is neither live nor archived. Only stored lines of the same days are read."""
     changes.create(SALES)
     # One row per calendar day.
-    month_by_day = dict(lines.select("ordered_on", F.expr(SALES.period)).distinct().collect())
-    stored = changes.read(SALES, set(month_by_day.values())).where(is_one_of("ordered_on", month_by_day))
-    return changes.append(SALES, unseen_rows(lines, stored, SALES_COLUMNS))
+    days = lines.groupBy("ordered_on", F.expr(SALES.period)).count().collect()
+    same_days = is_one_of("ordered_on", [day for day, _, _ in days])
+    stored = all_sales(changes, {month for _, month, _ in days}).where(same_days)
+    return unseen_rows(lines, stored, SALES_COLUMNS, sum(count for _, _, count in days))
 
 
 def invoice_csv_bulk_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -168,14 +188,20 @@ def _load_archive(load: Load, source: CsvSource, store: TableStore, data_dir: st
         return load(changes, source, source.restore(store.spark, data_dir)).rows
 
 
-def _report(changes: Transaction, source: CsvSource, files: CheckedFiles, rows: DataFrame, count: int) -> LoadReport:
-    """Store the verdicts on the files, and sum them up."""
+def _report(
+    changes: Transaction, source: CsvSource, files: CheckedFiles, rows: DataFrame, count: int, repeats: int
+) -> LoadReport:
+    """Store the verdicts on the files and sum them up. Fails unless every accepted record is stored or a repeat."""
     verdicts = changes.replace(source.verdicts, files.verdicts).rows
     is_loaded = F.col("outcome") == "loaded"
     accepted, rejected, records = verdicts.agg(
         F.count_if(is_loaded), F.count_if(~is_loaded), F.sum(F.when(is_loaded, F.col("record_count")))
     ).first()
-    report = LoadReport(accepted, rejected, count, (records or 0) - count, rows.select(source.columns))
+    if count + repeats != (records or 0):
+        raise LostRecords(f"{source.table.name}: of {records} records, {count} are stored and {repeats} repeated")
+    refused = verdicts.where(~is_loaded).orderBy("file_name").take(_LOGGED_REJECTIONS) if rejected else []
+    rejections = [f"{verdict.file_name} ({verdict.reason})" for verdict in refused]
+    report = LoadReport(accepted, rejected, count, repeats, rows.select(source.columns), rejections)
     log.info(
         "%s: stored %d rows from %d files and left out %d repeats",
         source.table.name,
@@ -185,6 +211,6 @@ def _report(changes: Transaction, source: CsvSource, files: CheckedFiles, rows:
     )
     if rejected:
         log.warning("%s: rejected %d files, all listed in %s", source.table.name, rejected, source.verdicts.name)
-        for verdict in verdicts.where(~is_loaded).orderBy("file_name").take(_LOGGED_REJECTIONS):
-            log.warning("Rejected %s: %s", verdict.file_name, verdict.reason)
+        for rejection in rejections:
+            log.warning("Rejected %s", rejection)
     return report

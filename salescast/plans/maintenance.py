@@ -2,27 +2,32 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.dates import year_and_month
 from salescast.functions.numeric import finite_sum
 from salescast.operators import marts, merging
 from salescast.operators.conform import nullify_non_finite, with_faults
-from salescast.plans.marts import has_marts, rebuild_mart_years
+from salescast.plans.loads import SALES_CSV, append_new_sales
+from salescast.plans.marts import build_marts, has_marts, rebuild_mart_months, stored_marts
 from salescast.runtime import materialize
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
-from salescast.sources.inputs import input_path, read_invoice_lines, read_warehouse_lines
-from salescast.sources.store import Table, TableStore, Transaction
-from salescast.tables import SALES, STORE_SALES
+from salescast.sources.csv_files import list_files
+from salescast.sources.filesystem import literal_glob
+from salescast.sources.inputs import input_path, read_warehouse_lines
+from salescast.sources.store import Snapshot, Table, TableStore, Transaction
+from salescast.tables import POPULATION, SALES, SALES_ARCHIVE, STORE_SALES, all_sales
 
 log = logging.getLogger(__name__)
 
-SALES_ARCHIVE = replace(SALES, name="sales_archive")
 REFUSED_LINES = Table("refused_lines")
+APPLIED_FILES = Table("applied_files", "path string, modified_at timestamp, size_bytes bigint")
+RETENTION_MONTHS = 24
+_CYCLE_STEP = "maintenance:next_step"
 
 
 @dataclass(frozen=True)
@@ -36,26 +41,36 @@ class MergeReport:
 def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
     """Merge lines into the sales table by invoice id. Those that break its rules go to ``refused_lines``.
 
-    Only the months that lose or gain a line are rewritten. If the store has marts, so are their years in those.
+    Archived lines give way like live ones. Only the months that lose or gain a line are rewritten, and if the store
+    has marts, so are their periods in those. ``incoming`` is read and validated once.
     """
     checked = with_faults(nullify_non_finite(incoming.select(SALES_COLUMNS)), SALES_FIELDS)
-    is_sound = F.col("faults") == ""
-    refused = changes.replace(REFUSED_LINES, checked.where(~is_sound))
+    distinct = materialize(checked.groupBy(checked.columns).agg(F.count("*").alias("copies")))
+    sound, faulty = distinct.where(F.col("faults") == ""), distinct.where(F.col("faults") != "")
+    refused = changes.replace(REFUSED_LINES, faulty.withColumn("lines", F.col("copies")), tally="lines").tally
 
-    invoices = materialize(merging.match_invoices(changes.read(SALES), checked.where(is_sound), F.expr(SALES.period)))
+    stored, first_new_id = all_sales(changes), changes.next_id(SALES)
+    invoices = materialize(merging.match_invoices(stored, sound, F.expr(SALES.period)))
     months = [row[0] for row in invoices.select(F.explode("periods")).distinct().collect()]
-    kept = nullify_non_finite(changes.read(SALES, months)).join(invoices, "invoice_id", "left_anti")
-    arrived = merging.replacement_lines(checked.where(is_sound), invoices)
-    changes.replace_periods(SALES, months, kept.unionByName(arrived, allowMissingColumns=True))
+
+    def kept(table: Table) -> DataFrame:
+        return nullify_non_finite(changes.read(table, months)).join(invoices, "invoice_id", "left_anti")
+
+    arrived = merging.replacement_lines(sound, invoices)
+    changes.replace_periods(SALES, months, kept(SALES).unionByName(arrived, allowMissingColumns=True))
+    if changes.exists(SALES_ARCHIVE):
+        changes.replace_periods(SALES_ARCHIVE, months, kept(SALES_ARCHIVE))
     if has_marts(changes):
-        rebuild_mart_years(changes, {month // 100 for month in months})
+        rebuild_mart_months(changes, months)
 
-    outcomes = invoices.select("invoice_id", "outcome")
-    merged = nullify_non_finite(changes.read(SALES)).join(outcomes, "invoice_id", "left").fillna({"outcome": "kept"})
-    counts = {"kept": 0, "replaced": 0, "inserted": 0, "refused": refused.count}
-    counts.update(merged.groupBy("outcome").count().collect())
+    counts = {"kept": stored.count(), "replaced": 0, "inserted": 0, "refused": refused}
+    for outcome, displaced, added in invoices.groupBy("outcome").sum("stored_lines", "incoming_lines").collect():
+        counts |= {"kept": counts["kept"] - displaced, outcome: added}
     log.info("Merged into %s: %s", SALES.name, counts)
-    return MergeReport(merged, counts)
+
+    merged, is_new = nullify_non_finite(all_sales(changes)), F.col("id") >= first_new_id
+    labelled = merged.where(is_new).join(invoices.select("invoice_id", "outcome"), "invoice_id")
+    return MergeReport(merged.where(~is_new).withColumn("outcome", F.lit("kept")).unionByName(labelled), counts)
 
 
 def archive_old_months(changes: Transaction, months: int) -> int:
@@ -72,29 +87,13 @@ def archive_old_months(changes: Transaction, months: int) -> int:
     return moved.count
 
 
-def build_store_mart(changes: Transaction, sales: DataFrame, loaded_before: datetime) -> None:
-    """Build the store mart from the lines that were loaded before a given time, or at an unknown one.
-
-    That time is noted with the mart, and ``apply_new_lines`` goes on from there.
-    """
-    covered = sales.where(F.isnull("created_at") | ~_loaded_since(loaded_before.isoformat()))
-    changes.replace(STORE_SALES, marts.store_sales(covered))
-    changes.leave_note(STORE_SALES, loaded_before.isoformat())
-
-
-def apply_new_lines(changes: Transaction, sales: DataFrame) -> DataFrame:
-    """Add the lines loaded since the last update to the store mart, and return the groups that changed.
-
-    Only the new lines are read, and only the months that they fall in are rewritten, however old those are.
-    """
-    new_lines = sales.where(_loaded_since(changes.note(STORE_SALES)))
+def add_to_store_mart(changes: Transaction, new_lines: DataFrame) -> DataFrame:
+    """Add lines to the store mart, and return the groups that changed. Only their months are rewritten."""
     additions = materialize(marts.store_months(new_lines))
     months = STORE_SALES.periods_of(additions)
     stored = changes.read(STORE_SALES, months)
     if months:
         changes.replace_periods(STORE_SALES, months, marts.add_totals(stored, additions, marts.STORE_SALES_KEY))
-        last_load = new_lines.agg(F.max("created_at")).first()[0]
-        changes.leave_note(STORE_SALES, (last_load + timedelta(microseconds=1)).isoformat())
     return marts.store_month_changes(stored, additions)
 
 
@@ -105,20 +104,47 @@ def warehouse_ingest_upsert(spark: SparkSession, data_dir: str, store_dir: str |
         return merge_lines(changes, read_warehouse_lines(spark, data_dir)).rows.select(*SALES_COLUMNS, "outcome")
 
 
-def retention_archive(spark: SparkSession, data_dir: str, store_dir: str | None = None, months: int = 24) -> DataFrame:
+def retention_archive(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, months: int = RETENTION_MONTHS
+) -> DataFrame:
     """Apply the retention period to the sales table, and report where each month is kept afterwards."""
     store = TableStore(spark, store_dir)
     with store.transaction() as changes:
         changes.attach(SALES, input_path(data_dir, "invoice_lines"))
         log.info("Archived %d lines", archive_old_months(changes, months))
+    return _monthly_contents(store.snapshot())
 
-    live = store.read(SALES).withColumn("destination", F.lit("live"))
-    archived = store.read(SALES_ARCHIVE).withColumn("destination", F.lit("archive"))
-    return (
-        live.unionByName(archived)
-        .groupBy(*year_and_month("ordered_on"), "destination")
-        .agg(F.count("*").alias("row_count"), finite_sum("sales_dollars").alias("total_sales"))
+
+def warehouse_maintenance_cycle(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, months: int = RETENTION_MONTHS
+) -> DataFrame:
+    """Archive, append the archived deliveries, merge the public warehouse table and archive again, all on one store.
+
+    Returns the three marts, which sum up live and archived lines together, and under the names ``live`` and
+    ``archive`` each month's number of lines. Each step is published by itself.
+    """
+    store = TableStore(spark, store_dir)
+    with store.transaction() as changes:
+        changes.attach(SALES, input_path(data_dir, "invoice_lines"))
+        changes.attach(POPULATION, input_path(data_dir, "population_estimates"))
+        if not has_marts(changes):
+            build_marts(changes)
+    steps = (
+        lambda changes: archive_old_months(changes, months),
+        lambda changes: append_new_sales(changes, SALES_CSV.restore(spark, data_dir)),
+        lambda changes: merge_lines(changes, read_warehouse_lines(spark, data_dir)),
+        lambda changes: archive_old_months(changes, months),
     )
+    # After a stop the cycle goes on where it was, or the append would bring back lines that the merge has displaced.
+    for number in range(store.snapshot().marks.get(_CYCLE_STEP, 0), len(steps)):
+        with store.transaction() as changes:
+            steps[number](changes)
+            changes.marks[_CYCLE_STEP] = (number + 1) % len(steps)
+
+    snapshot = store.snapshot()
+    contents = _monthly_contents(snapshot)
+    sizes = contents.selectExpr("destination AS mart", "year", "month", "double(row_count) AS amount")
+    return stored_marts(snapshot).unionByName(sizes, allowMissingColumns=True)
 
 
 def late_rows_mart_update(
@@ -126,17 +152,39 @@ def late_rows_mart_update(
 ) -> DataFrame:
     """Bring the store mart up to date with newly loaded lines, and return the groups that changed.
 
-    If the mart is absent, or another job has written it since, it is first built as of ``last_refresh``.
+    The files whose lines are in the mart are recorded with it, and only the others are read, whatever load time their
+    lines carry. If the mart is absent, another job has written it or a recorded file has changed, it is first built
+    from the lines that were loaded before ``last_refresh`` or at an unknown time.
     """
-    sales = read_invoice_lines(spark, data_dir)
+    files = materialize(list_files(spark, input_path(data_dir, "invoice_lines")))
     with TableStore(spark, store_dir).transaction() as changes:
-        if changes.note(STORE_SALES) is None:
-            build_store_mart(changes, sales, last_refresh)
-        return apply_new_lines(changes, sales)
-
-
-def _loaded_since(moment: str) -> Column:
-    return F.col("created_at") >= F.lit(moment).cast("timestamp_ntz")
+        if changes.note(STORE_SALES) == APPLIED_FILES.name and changes.read(APPLIED_FILES).subtract(files).isEmpty():
+            new_lines = _read_lines(files.subtract(changes.read(APPLIED_FILES)))
+        else:
+            lines = _read_lines(files)
+            is_new = F.col("created_at") >= F.lit(last_refresh.isoformat()).cast("timestamp_ntz")
+            changes.replace(STORE_SALES, marts.store_sales(lines.where(F.isnull("created_at") | ~is_new)))
+            new_lines = lines.where(is_new)
+        changed = add_to_store_mart(changes, new_lines)
+        changes.replace(APPLIED_FILES, files)
+        changes.leave_note(STORE_SALES, APPLIED_FILES.name)
+        return changed
+
+
+def _read_lines(files: DataFrame) -> DataFrame:
+    # Spark holds the names of all files of a scan in one place anyway.
+    paths = [literal_glob(row.path) for row in files.select("path").collect()]
+    return files.sparkSession.read.schema(SALES.schema).parquet(*paths)
+
+
+def _monthly_contents(snapshot: Snapshot) -> DataFrame:
+    live = snapshot.read(SALES).withColumn("destination", F.lit("live"))
+    archived = snapshot.read(SALES_ARCHIVE).withColumn("destination", F.lit("archive"))
+    return (
+        live.unionByName(archived)
+        .groupBy(*year_and_month("ordered_on"), "destination")
+        .agg(F.count("*").alias("row_count"), finite_sum("sales_dollars").alias("total_sales"))
+    )
 
 
 def _months_between(earlier: int, later: int) -> int:

@@ -1,8 +1,8 @@
 """The results of the maintenance jobs on a new store, stated in DuckDB SQL over the input tables."""
 
 from salescast.plans.extracts_sql import RENAMED_WAREHOUSE_LINES
-from salescast.plans.loads_sql import FINITE_SALES_COLUMNS
-from salescast.plans.marts_sql import DOLLARS
+from salescast.plans.loads_sql import APPENDED_SALES, FINITE_SALES_COLUMNS
+from salescast.plans.marts_sql import DOLLARS, combined_marts
 from salescast.schemas import SALES_FIELDS
 
 _MEETS_RULES = " AND ".join(
@@ -10,19 +10,38 @@ _MEETS_RULES = " AND ".join(
     + [f"coalesce(length({field.name}), 0) <= {field.limit}" for field in SALES_FIELDS if field.limit]
 )
 
-MERGED_SALES = f"""
+
+def _merged_into(stored: str) -> str:
+    return f"""
     WITH incoming AS (
         SELECT DISTINCT {FINITE_SALES_COLUMNS} FROM ({RENAMED_WAREHOUSE_LINES}) WHERE {_MEETS_RULES}
     ), last_stored AS (
-        SELECT * FROM invoice_lines QUALIFY id = max(id) OVER (PARTITION BY invoice_id)
+        SELECT * FROM {stored} QUALIFY id = max(id) OVER (PARTITION BY invoice_id)
     )
     SELECT {FINITE_SALES_COLUMNS}, 'kept' AS outcome
-    FROM invoice_lines
+    FROM {stored}
     WHERE invoice_id NOT IN (SELECT invoice_id FROM incoming)
     UNION ALL
     SELECT i.* REPLACE (s.county_fips_code AS county_fips_code), if(s.id IS NULL, 'inserted', 'replaced')
     FROM incoming i LEFT JOIN last_stored s ON s.invoice_id = i.invoice_id"""
 
+
+MERGED_SALES = _merged_into("invoice_lines")
+
+MARTS_AFTER_MAINTENANCE = f"""
+    WITH extended AS MATERIALIZED (
+        SELECT * FROM invoice_lines
+        UNION ALL BY NAME
+        SELECT *, (SELECT max(id) FROM invoice_lines) + row_number() OVER (ORDER BY county_fips_code NULLS FIRST) AS id
+        FROM ({APPENDED_SALES})
+    ), merged AS MATERIALIZED ({_merged_into("extended")})
+    {combined_marts("merged", "population_estimates")}
+    UNION ALL
+    SELECT if(date_diff('month', ordered_on, newest) < 24, 'live', 'archive') AS mart, NULL, NULL,
+           year(ordered_on)::int AS year, month(ordered_on)::int AS month, NULL, count(*)::double
+    FROM (SELECT ordered_on, max(ordered_on) OVER () AS newest FROM merged)
+    GROUP BY mart, year, month"""
+
 MONTHS_AFTER_RETENTION = f"""
     SELECT year(ordered_on)::int AS year, month(ordered_on)::int AS month,
            if(date_diff('month', ordered_on, newest) < 24, 'live', 'archive') AS destination,

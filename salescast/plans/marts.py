@@ -11,7 +11,7 @@ from salescast.operators.ordering import with_row_numbers
 from salescast.runtime import map_concurrently
 from salescast.sources.inputs import read_invoice_lines, read_population
 from salescast.sources.store import Snapshot, Table, TableStore, Transaction
-from salescast.tables import COUNTY_PRICES, COUNTY_SALES, MARTS, POPULATION, SALES, STORE_SALES
+from salescast.tables import COUNTY_PRICES, COUNTY_SALES, MARTS, POPULATION, SALES, STORE_SALES, all_sales
 
 STORE_SALES_BY_ID = Table("store_sales_by_id", period=STORE_SALES.period, sorted_by=("store_no",))
 
@@ -44,8 +44,8 @@ def derive_marts(sales: DataFrame, estimates: DataFrame) -> dict[Table, DataFram
 
 
 def build_marts(changes: Transaction, wanted: Sequence[Table] = MARTS) -> dict[str, int]:
-    """Rebuild marts from the base tables, side by side, and return their row counts."""
-    rows = derive_marts(changes.read(SALES), changes.read(POPULATION))
+    """Rebuild marts from the base tables and the archive, side by side, and return their row counts."""
+    rows = derive_marts(all_sales(changes), changes.read(POPULATION))
     written = map_concurrently(changes.spark, lambda mart: changes.replace(mart, rows[mart]), wanted)
     return {mart.name: result.count for mart, result in zip(wanted, written, strict=True)}
 
@@ -70,10 +70,12 @@ def add_to_marts(changes: Transaction, new_lines: DataFrame, estimates: DataFram
     _replace_months(changes, months, restated)
 
 
-def rebuild_mart_years(changes: Transaction, years: Collection[int]) -> None:
-    """Work some years of the marts out again from the base tables, as is needed once lines were taken away."""
-    months = [100 * year + month for year in years for month in range(1, 13)]
-    _replace_months(changes, months, derive_marts(changes.read(SALES, months), changes.read(POPULATION)))
+def rebuild_mart_months(changes: Transaction, months: Collection[int]) -> None:
+    """Work out the marts of some months again from all their lines, as is needed once lines were taken away."""
+    estimates = changes.read(POPULATION)
+    whole_years = [100 * year + month for year in _periods(COUNTY_SALES, months) for month in range(1, 13)]
+    monthly, yearly = (derive_marts(all_sales(changes, read), estimates) for read in (months, whole_years))
+    _replace_months(changes, months, monthly | {COUNTY_SALES: yearly[COUNTY_SALES]})
 
 
 def combine_marts(rows: Mapping[Table, DataFrame], *other_columns: str) -> DataFrame:
@@ -158,7 +160,7 @@ def population_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _periods(mart: Table, months: Collection[int]) -> Collection[int]:
     """The partitions of ``mart`` that hold ``months``."""
-    return months if mart == STORE_SALES else {month // 100 for month in months}
+    return {month // 100 for month in months} if mart == COUNTY_SALES else months
 
 
 def _replace_months(changes: Transaction, months: Collection[int], rows: Mapping[Table, DataFrame]) -> None:

@@ -1,4 +1,4 @@
-"""Setting the warehouse up and keeping it in step with its CSV sources.
+"""Setting the warehouse up and keeping it in step with its CSV sources, each of which is one file or a folder.
 
 Each job publishes all its tables in one step. Readers never see new base tables with old marts, and a job
 that stops has changed nothing.
@@ -41,38 +41,38 @@ class Outcome:
     mart_rows: Mapping[str, int] = field(default_factory=dict)
 
 
-def set_up(store: TableStore, sales_folder: str, population_folder: str) -> Outcome:
+def set_up(store: TableStore, sales_path: str, population_path: str) -> Outcome:
     """Create all tables, bulk-load both sources and build the marts. A loaded warehouse is left alone."""
     if store.snapshot().exists(LOADED_FILES):
         return Outcome("unchanged")
-    folders = {SALES_CSV: sales_folder, POPULATION_CSV: population_folder}
+    paths = {SALES_CSV: sales_path, POPULATION_CSV: population_path}
     with store.transaction() as changes:
         create_tables(changes)
-        loads = _load_sources(changes, bulk_load, folders, _listing(store.spark, folders))
+        loads = _load_sources(changes, bulk_load, paths, _listing(store.spark, paths))
         return Outcome("loaded", loads, build_marts(changes))
 
 
-def refresh(store: TableStore, sales_folder: str, population_folder: str) -> Outcome:
+def refresh(store: TableStore, sales_path: str, population_path: str) -> Outcome:
     """The scheduled job: build missing marts, or else reload everything if a source file has changed.
 
-    Changes are found by comparing the folders with their listing at the last load, so none is missed,
+    Changes are found by comparing the sources with their listing at the last load, so none is missed,
     however seldom this runs.
     """
     snapshot = store.snapshot()
     if not all(map(snapshot.exists, MARTS)):
         return build_missing_marts(store)
 
-    folders = {SALES_CSV: sales_folder, POPULATION_CSV: population_folder}
-    listing = _listing(store.spark, folders)
+    paths = {SALES_CSV: sales_path, POPULATION_CSV: population_path}
+    listing = _listing(store.spark, paths)
     if not _sources_changed(snapshot, listing):
         log.info("No source file has changed")
         return Outcome("unchanged")
 
     with store.transaction() as changes:
-        loads = _load_sources(changes, reload, folders, listing)
+        loads = _load_sources(changes, reload, paths, listing)
         for name, report in loads.items():
             if not report.accepted_files:
-                raise UnusableSource(f"No {name} file was accepted ({report.rejected_files} rejected)")
+                raise UnusableSource(f"No {name} file was accepted. Rejected: {'; '.join(report.rejections) or 'none'}")
         return Outcome("reloaded", loads, build_marts(changes))
 
 
@@ -158,9 +158,9 @@ def _restore_sources(spark: SparkSession, data_dir: str) -> list[str]:
     return map_concurrently(spark, lambda source: source.restore(spark, data_dir), CSV_SOURCES)
 
 
-def _listing(spark: SparkSession, folders: Mapping[CsvSource, str]) -> DataFrame:
+def _listing(spark: SparkSession, paths: Mapping[CsvSource, str]) -> DataFrame:
     """The source files as they are now. Taken before a load, so a change during it shows up next time."""
-    sales, population = (list_files(spark, folder) for folder in folders.values())
+    sales, population = (list_files(spark, path) for path in paths.values())
     return materialize(sales.unionByName(population))
 
 
@@ -172,8 +172,8 @@ def _sources_changed(snapshot: Snapshot, listing: DataFrame) -> bool:
 
 
 def _load_sources(
-    changes: Transaction, load: Load, folders: Mapping[CsvSource, str], listing: DataFrame
+    changes: Transaction, load: Load, paths: Mapping[CsvSource, str], listing: DataFrame
 ) -> dict[str, LoadReport]:
     changes.replace(LOADED_FILES, listing)
-    reports = map_concurrently(changes.spark, lambda source: load(changes, source, folders[source]), folders)
-    return {source.table.name: report for source, report in zip(folders, reports, strict=True)}
+    reports = map_concurrently(changes.spark, lambda source: load(changes, source, paths[source]), paths)
+    return {source.table.name: report for source, report in zip(paths, reports, strict=True)}

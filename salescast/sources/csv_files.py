@@ -1,6 +1,6 @@
-"""CSV deliveries in a landing folder.
+"""CSV deliveries: a single file, or all that lie in a landing folder.
 
-A delivery is a file in the folder, or a subfolder whose files, in name order, are the parts of one large
+In a folder, a delivery is a file, or a subfolder whose files, in name order, are the parts of one large
 file. Deliveries are read as *records*, ``(file_name, record_no, record_text)``, which is also the form in
 which they are archived. The record with the lowest number is the header.
 """
@@ -15,25 +15,33 @@ from salescast.runtime import materialize, scratch_path
 from salescast.sources.filesystem import SharedPath, literal_glob
 from salescast.sources.inputs import ANY_FILE_AGE
 
+# Two quotes that are further apart are taken for strays, and the lines between them are refused one by one.
+MAX_RECORD_LINES = 10_000
+
 _BLOCK = ["part", "block"]
+_LINE = ["file_name", "line_no"]
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified_at, size_bytes)`` of every file in ``folder``. No content is read."""
-    _require_folder(spark, folder)
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """``(path, modified_at, size_bytes)`` of the file ``source``, or of every file below it. No content is read."""
+    _require_source(spark, source)
+    files = spark.read.format("binaryFile").load(literal_glob(source), recursiveFileLookup=True)
     return files.selectExpr("path", "modificationTime AS modified_at", "length AS size_bytes")
 
 
-def read_records(spark: SparkSession, folder: str, entries: Sequence[str] | None = None) -> DataFrame:
-    """The records of all deliveries in ``folder``, or only of the named ``entries`` of it.
+def read_records(
+    spark: SparkSession, source: str, entries: Sequence[str] | None = None, unread_header: bool = False
+) -> DataFrame:
+    """The records of the file ``source``, or of all deliveries in that folder, or of the named ``entries`` of it.
 
-    Spark's multi-line CSV mode gives a whole file to one task. Here files are split into blocks of lines
-    like any text, and the few records that hold a line break are put together afterwards. ``record_no``
-    is the line on which a record starts, from 0.
+    Spark's multi-line CSV mode gives a whole file to one task. Here files are split into blocks of lines like any
+    text, scanned once and stored once. Only the lines of records that hold a line break are shuffled, to be put
+    together. ``record_no`` is the line on which a record starts, from 0. With ``unread_header``, a stray quote in
+    the first line has no effect on the records.
     """
-    _require_folder(spark, folder)
-    paths = [folder] if entries is None else [f"{folder}/{literal_glob(entry)}" for entry in entries]
+    _require_source(spark, source)
+    paths = [literal_glob(path) for path in ([source] if entries is None else (f"{source}/{x}" for x in entries))]
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     part, line = F.col("_metadata.file_path"), F.col("value")
     lines = text.select(
@@ -43,8 +51,9 @@ def read_records(spark: SparkSession, folder: str, entries: Sequence[str] | None
         line.alias("line"),
         (has_unpaired_quote(line) & (ends_inside_quotes(line) | starts_inside_quotes(line))).alias("is_edge"),
     )
-    file_name = _delivery_name(_percent_decoded(_folder_entry(spark, folder, F.col("part"))))
-    records = _join_continued_lines(materialize(_number_lines(lines, file_name)))
+    file_name = _delivery_name(_percent_decoded(_folder_entry(spark, source, F.col("part"))))
+    numbered = _number_lines(materialize(lines), file_name)
+    records = _join_continued_lines(numbered, _quoted_spans(numbered.where("is_edge"), unread_header))
 
     record = F.col("record_text")
     without_line_end = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -53,7 +62,7 @@ def read_records(spark: SparkSession, folder: str, entries: Sequence[str] | None
 
 def stream_arrivals(spark: SparkSession, folder: str, batch_files: int) -> DataFrame:
     """A stream with the folder ``entry`` and the delivery's ``file_name`` for each file that lands."""
-    _require_folder(spark, folder)
+    _require_source(spark, folder)
     files = spark.readStream.load(
         folder,
         format="binaryFile",
@@ -78,9 +87,10 @@ def restore_files(records: DataFrame) -> str:
 
 
 def _folder_entry(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The file or subfolder of ``folder`` that the file at ``uri`` belongs to."""
+    """The file or subfolder of ``folder`` that the file at ``uri`` belongs to; the file itself if that is all."""
     depth = len([step for step in SharedPath(spark, folder).qualified().split("/") if step])
-    return F.get(F.split(uri, "/+"), depth)
+    steps = F.split(uri, "/+")
+    return F.coalesce(F.get(steps, depth), F.element_at(steps, -1))
 
 
 def _delivery_name(entry: Column) -> Column:
@@ -93,63 +103,88 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not SharedPath(spark, folder).exists():
-        raise FileNotFoundError(f"The CSV source {folder} does not exist")
+def _require_source(spark: SparkSession, source: str) -> None:
+    if not SharedPath(spark, source).exists():
+        raise FileNotFoundError(f"The source {source} does not exist")
 
 
 def _number_lines(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Add ``file_name``, ``line_no`` and ``edges_before``, both counted over the whole delivery.
+    """Add ``file_name`` and ``line_no``, and the ``first_line`` and ``first_edge`` of the line's block.
 
-    An edge is the first or the last line of a record that has several. Lines are counted within their
-    block, and only the totals of the blocks meet in a per-file window.
+    An edge is a line that could be the first or the last of a record that has several. The positions within a block
+    are consecutive, so one shift per block turns them into line numbers, and only the blocks meet in a window.
     """
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_name").orderBy(F.length("part"), *_BLOCK).rowsBetween(*before)
-    block_starts = (
-        lines.groupBy(_BLOCK)
-        .agg(file_name.alias("file_name"), F.count("*").alias("lines"), F.count_if("is_edge").alias("edges"))
-        .select(
-            *_BLOCK,
-            "file_name",
-            F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)).alias("first_line"),
-            F.coalesce(F.sum("edges").over(earlier_blocks), F.lit(0)).alias("first_edge"),
-        )
+    earlier_blocks = Window.partitionBy("file_name").orderBy(F.length("part"), *_BLOCK).rowsBetween(*_BEFORE)
+    totals = lines.groupBy(_BLOCK).agg(
+        file_name.alias("file_name"),
+        F.min("position").alias("first_position"),
+        F.count("*").alias("lines"),
+        F.count_if("is_edge").alias("edges"),
     )
-    earlier_lines = Window.partitionBy(_BLOCK).orderBy("position").rowsBetween(*before)
-    counted = lines.withColumns(
-        {"lines": F.count("*").over(earlier_lines), "edges": F.count_if("is_edge").over(earlier_lines)}
+    blocks = totals.select(
+        *_BLOCK,
+        "file_name",
+        "first_position",
+        F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)).alias("first_line"),
+        F.coalesce(F.sum("edges").over(earlier_blocks), F.lit(0)).alias("first_edge"),
     )
-    return counted.join(block_starts, _BLOCK).selectExpr(
-        "file_name", "line", "is_edge", "first_line + lines AS line_no", "first_edge + edges AS edges_before"
+    return lines.join(materialize(blocks), _BLOCK).selectExpr(
+        "file_name", "first_line + position - first_position AS line_no", "line", "is_edge", "first_line", "first_edge"
     )
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Turn numbered lines into records.
+def _quoted_spans(edges: DataFrame, unread_header: bool) -> DataFrame:
+    """Pair each line that closes a quoted field with the edge just before it, if a field is open there.
 
-    Edges pair up in order, and the lines from one to the other form a span. A span becomes one record only
-    if it really opens and closes a quoted field. After a stray quote the lines stay apart, to be refused
-    one by one, so the rest of a damaged file is never gathered in one place.
+    An edge that can only open a field leaves one open, and one that can only close a field leaves none, whatever came
+    before. A stray quote therefore confuses nothing beyond the next such edge. Edges that could do either alternate,
+    in the ``phase`` that the last unambiguous edge has set. Windows run per block, and carry over from earlier blocks.
     """
-    line = F.col("line")
-    is_inside = F.col("edges_before") % 2 == 1
-    in_span = is_inside | F.col("is_edge")
-
-    pieces = lines.where(in_span).withColumn("span", F.expr("edges_before div 2"))
-    sound_spans = (
-        pieces.groupBy("file_name", "span")
-        .agg(
-            F.min(F.when(~is_inside & ends_inside_quotes(line), F.col("line_no"))).alias("opened_on"),
-            F.bool_or(is_inside & starts_inside_quotes(line)).alias("is_closed"),
+    block = ["file_name", "first_line"]
+    in_block = Window.partitionBy(block).orderBy("line_no")
+    earlier_blocks = Window.partitionBy("file_name").orderBy("first_line").rowsBetween(*_BEFORE)
+    opens, closes, edge_no = F.col("opens"), F.col("closes"), F.col("edge_no")
+    leaves_open = F.when(F.lit(unread_header) & (F.col("line_no") == 0), False).when(opens != closes, opens)
+
+    counted = (
+        edges.withColumns({"opens": ends_inside_quotes(F.col("line")), "closes": starts_inside_quotes(F.col("line"))})
+        .withColumn("edge_no", F.col("first_edge") + F.row_number().over(in_block))
+        .withColumn("phase", (edge_no + leaves_open.cast("int")) % 2)
+    )
+    last_phase = F.max_by("phase", F.when(F.isnotnull("phase"), edge_no))
+    carried = (
+        counted.groupBy(block)
+        .agg(F.max("line_no").alias("line_no"), last_phase.alias("phase"))
+        .select(
+            *block,
+            F.max("line_no").over(earlier_blocks).alias("carried_line"),
+            F.last("phase", True).over(earlier_blocks).alias("carried_phase"),
         )
-        .where("is_closed")
     )
+    phase = F.coalesce(F.last("phase", True).over(in_block.rowsBetween(*_BEFORE)), "carried_phase", F.lit(0))
+    edge_before = F.coalesce(F.lag("line_no").over(in_block), "carried_line")
+    paired = counted.join(carried, block).withColumns({"record_no": edge_before, "is_open": (edge_no + phase) % 2 == 0})
+    ends_header = F.lit(unread_header) & (F.col("record_no") == 0) & ~opens
+    is_near = F.col("line_no") - F.col("record_no") < MAX_RECORD_LINES
+    spans = paired.where(closes & (F.col("is_open") | ends_header) & is_near)
+    return materialize(spans.selectExpr("file_name", "record_no", "line_no AS last_line"))
+
+
+def _join_continued_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Turn numbered lines into records.
+
+    Ordinary lines are looked up only among the inner lines of records of three lines or more. That is a broadcast
+    join for as long as those are few.
+    """
+    ends = spans.withColumn("line_no", F.explode(F.array("record_no", "last_line")))
+    long_spans = spans.where("last_line > record_no + 1")
+    inner = materialize(long_spans.selectExpr("*", "explode(sequence(record_no + 1, last_line - 1)) AS line_no"))
+    edges, ordinary = lines.where("is_edge"), lines.where("NOT is_edge")
+
+    pieces = edges.join(ends, _LINE, "left")
+    if not inner.isEmpty():
+        pieces, ordinary = pieces.unionByName(ordinary.join(inner, _LINE)), ordinary.join(inner, _LINE, "left_anti")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = (
-        pieces.join(sound_spans, ["file_name", "span"], "left")
-        .groupBy("file_name", F.coalesce("opened_on", "line_no").alias("record_no"))
-        .agg(F.array_join(in_order["line"], "\n").alias("record_text"))
-    )
-    single = lines.where(~in_span).selectExpr("file_name", "line_no AS record_no", "line AS record_text")
-    return single.unionByName(materialize(joined))
+    by_record = pieces.groupBy("file_name", F.coalesce("record_no", "line_no").alias("record_no"))
+    joined = materialize(by_record.agg(F.array_join(in_order["line"], "\n").alias("record_text")))
+    return ordinary.selectExpr("file_name", "line_no AS record_no", "line AS record_text").unionByName(joined)

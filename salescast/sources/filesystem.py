@@ -41,6 +41,10 @@ class SharedPath:
         """The full URI, which means the same from any working directory."""
         return self._filesystem.makeQualified(self._path).toString()
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of everything in this folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

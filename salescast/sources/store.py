@@ -13,7 +13,7 @@ Nothing is ever deleted here. A store expects one writing job at a time.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -50,10 +50,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Written:
-    """The rows of one write, as stored, and their number."""
+    """The rows of one write, as stored, their number, and the sum of the column that was to be tallied."""
 
     rows: DataFrame
     count: int
+    tally: int
 
 
 class Snapshot:
@@ -94,6 +95,14 @@ class Snapshot:
         found = table.periods_of(self._scan(table, attached)) if attached else []
         return sorted({*folders.values(), *found} - {None})
 
+    def folders(self, table: Table) -> dict[str, int | None]:
+        """The store's own folders of ``table``, below its root, and the period of each."""
+        return {path: period for path, period in self._tables[table.name]["folders"].items() if ":" not in path}
+
+    def next_id(self, table: Table) -> int:
+        """An id above all that ``table`` has ever held."""
+        return self._tables[table.name]["next_id"]
+
     def note(self, table: Table) -> str | None:
         """What the last job to write ``table`` noted about its content, if anything."""
         return self._tables.get(table.name, {}).get("note")
@@ -126,16 +135,25 @@ class Transaction(Snapshot):
         """Forget ``table`` if it exists."""
         self._tables.pop(table.name, None)
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole content of ``table``."""
+    def replace(self, table: Table, rows: DataFrame, tally: str | None = None) -> Written:
+        """Make ``rows`` the whole content of ``table``. The column ``tally`` is not stored, but summed on the way."""
         self.create(table)
         self._tables[table.name].update(schema=table.schema, folders={})
-        return self.append(table, rows)
+        return self._add(table, rows, tally=tally)
 
-    def replace_periods(self, table: Table, periods: Collection[int], rows: DataFrame) -> Written:
-        """Make ``rows`` the content of ``periods``, and leave the other periods as they are."""
+    def replace_periods(
+        self, table: Table, periods: Collection[int], rows: DataFrame, max_files: Mapping[int, int] | None = None
+    ) -> Written:
+        """Make ``rows`` the content of ``periods``, each in ``max_files`` if given. Other periods stay as they are."""
         self.remove_periods(table, periods)
-        return self.append(table, rows)
+        return self._add(table, rows, max_files=max_files)
+
+    def merge_folders(self, table: Table, folders: Collection[str]) -> None:
+        """Rewrite some ``folders`` of ``table`` into one per period."""
+        rows = self._scan(table, folders)
+        for folder in folders:
+            del self._tables[table.name]["folders"][folder]
+        self._add(table, rows)
 
     def remove_periods(self, table: Table, periods: Collection[int]) -> None:
         """Take ``periods`` out of ``table``. Only attached data, which is not partitioned, is rewritten."""
@@ -149,27 +167,32 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add ``rows`` to ``table``, which is created if it is absent."""
+        return self._add(table, rows)
+
+    def leave_note(self, table: Table, note: str) -> None:
+        """Note something about the present content of ``table``. The next write to it removes the note."""
+        self._tables[table.name]["note"] = note
+
+    def publish(self) -> None:
+        """Make the changes visible. Fails if another job has published since this one began."""
+        manifest = {"version": self.version + 1, "tables": self._tables, "marks": self.marks}
+        (self._root / "_manifests" / f"{self.version + 1:010d}.json").create_text(json.dumps(manifest))
+
+    def _add(
+        self, table: Table, rows: DataFrame, tally: str | None = None, max_files: Mapping[int, int] | None = None
+    ) -> Written:
         self.create(table)
         entry = self._tables[table.name]
         entry["schema"] = entry["schema"] or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         entry.pop("note", None)
         folder = f"{table.name}/{uuid.uuid4().hex}"
 
-        totals = _write(table, rows, str(self._root / folder), entry["next_id"])
+        totals = _write(table, _arranged(table, rows, max_files), str(self._root / folder), entry["next_id"], tally)
         if totals["rows"]:
             entry["folders"].update(self._period_folders(folder) if table.period else {folder: None})
             entry["next_id"] = max(entry["next_id"], totals["last_id"] + 1)
         log.info("Wrote %d rows to %s", totals["rows"], table.name)
-        return Written(self._scan(table, [folder]), totals["rows"])
-
-    def leave_note(self, table: Table, note: str) -> None:
-        """Note something about the present content of ``table``. The next write to it removes the note."""
-        self._tables[table.name]["note"] = note
-
-    def publish(self) -> None:
-        """Make the changes visible. Fails if another job has published since this one began."""
-        manifest = {"version": self.version + 1, "tables": self._tables, "marks": self.marks}
-        (self._root / "_manifests" / f"{self.version + 1:010d}.json").create_text(json.dumps(manifest))
+        return Written(self._scan(table, [folder]), totals["rows"], totals["tally"] or 0)
 
     def _period_folders(self, folder: str) -> dict[str, int]:
         names = [name for name in (self._root / folder).children() if name.startswith("period=")]
@@ -214,21 +237,30 @@ class TableStore:
             snapshot.read(Table(name)).createOrReplaceTempView(name)
 
 
-def _write(table: Table, rows: DataFrame, path: str, next_id: int) -> dict[str, int]:
-    """Write ``rows`` in the table's layout. The row count and highest id come from the same pass."""
-    partitioning = ["period"] if table.period else []
-    if table.period:
+def _arranged(table: Table, rows: DataFrame, max_files: Mapping[int, int] | None) -> DataFrame:
+    """``rows`` with their period, dealt to the tasks that write them."""
+    if not table.period:
+        return rows
+    placed = rows.withColumn("period", F.expr(table.period))
+    if not max_files:
         # Rebalancing gives a period few files, yet spreads a large period over many tasks.
-        rows = rows.withColumn("period", F.expr(table.period)).hint("rebalance", "period")
+        return placed.hint("rebalance", "period")
+    files = F.create_map(*(F.lit(number) for entry in max_files.items() for number in entry))[F.col("period")]
+    return placed.repartition(sum(max_files.values()), "period", F.pmod(F.xxhash64(*rows.columns), files))
+
+
+def _write(table: Table, rows: DataFrame, path: str, next_id: int, tally: str | None) -> dict[str, int]:
+    """Write arranged ``rows`` in the table's layout. The row count, highest id and tally come from the same pass."""
+    partitioning, tallied = ["period"] if table.period else [], [tally] if tally else []
     if partitioning or table.sorted_by:
         rows = rows.sortWithinPartitions(*partitioning, *table.sorted_by)
     if table.schema:
-        rows = rows.select(*_declared_columns(table, rows.columns, next_id), *partitioning)
+        rows = rows.select(*_declared_columns(table, rows.columns, next_id), *partitioning, *tallied)
 
     totals = Observation()
     ids = F.col("id") if table.schema and "id" in rows.columns else F.lit(0)
-    observed = rows.observe(totals, F.count("*").alias("rows"), F.max(ids).alias("last_id"))
-    observed.write.partitionBy(*partitioning).parquet(path)
+    sums = F.count("*").alias("rows"), F.max(ids).alias("last_id"), F.sum(tally or F.lit(0)).alias("tally")
+    rows.observe(totals, *sums).drop(*tallied).write.partitionBy(*partitioning).parquet(path)
     return totals.get
 
 

@@ -53,10 +53,11 @@ def ingest_folder(store: TableStore, folder: str, interval: str | None = None, b
         if entries:
             ingest_records(changes, read_records(store.spark, folder, entries))
 
-    store.create(SALES, QUARANTINED_FILES, FILE_LEDGER)
+    tables = (SALES, QUARANTINED_FILES, FILE_LEDGER)
+    store.create(*tables)
     # Each folder is a stream of its own, with its own record of the files seen.
     name = f"csv_ingest_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
-    run_into_store(stream_arrivals(store.spark, folder, batch_files), store, name, ingest, interval)
+    run_into_store(stream_arrivals(store.spark, folder, batch_files), store, name, ingest, interval, growing=tables)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

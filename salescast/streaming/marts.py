@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.plans.loads import append_unseen_lines
+from salescast.plans.loads import unseen_lines
 from salescast.plans.marts import add_to_marts, stored_marts
 from salescast.schemas import SALES_FIELDS
 from salescast.sources.inputs import read_population, stream_input
@@ -20,7 +20,7 @@ from salescast.tables import MARTS, SALES
 
 def absorb_lines(changes: Transaction, lines: DataFrame, population: DataFrame) -> None:
     """Store the lines that are new, and restate the periods of each mart that they fall in."""
-    add_to_marts(changes, append_unseen_lines(changes, lines).rows, population)
+    add_to_marts(changes, changes.append(SALES, unseen_lines(changes, lines)).rows, population)
 
 
 def stream_marts_refresh(
@@ -31,5 +31,5 @@ def stream_marts_refresh(
     store.create(SALES, *MARTS)
     population = read_population(spark, data_dir)
     lines = stream_input(spark, data_dir, "invoice_lines", SALES_FIELDS)
-    run_into_store(lines, store, "marts", partial(absorb_lines, population=population), interval)
+    run_into_store(lines, store, "marts", partial(absorb_lines, population=population), interval, growing=[SALES])
     return stored_marts(store.snapshot())

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from salescast.functions.metrics import MEAN_METRICS, error_terms, from_mean_term
 from salescast.operators.evaluation import scorable_lines
-from salescast.operators.merging import unseen_rows
-from salescast.schemas import LINE_SCORE_COLUMNS, LINE_SCORE_FIELDS, ddl
+from salescast.plans.evaluation import unseen_scores
+from salescast.schemas import LINE_SCORE_FIELDS, ddl
 from salescast.sources.inputs import read_invoice_lines, stream_input
 from salescast.sources.store import Table, TableStore, Transaction
-from salescast.streaming.sink import run_into_store, within_range_of
+from salescast.streaming.sink import run_into_store, within_ranges_of
+from salescast.tables import SCORE_MONTH
 
-SEEN_SCORES = Table("seen_scores", ddl(LINE_SCORE_FIELDS), sorted_by=("scoring_id",))
+SEEN_SCORES = Table("seen_scores", ddl(LINE_SCORE_FIELDS), period=SCORE_MONTH, sorted_by=("scoring_id",))
 SCORING_METRICS = Table(
     "scoring_metrics",
     "scoring_id bigint, score_count bigint, pair_count bigint, "
@@ -27,13 +28,12 @@ _RUNNING_TOTALS = ("score_count", *(f"{name}_{total}" for name in MEAN_METRICS f
 
 def absorb_scores(changes: Transaction, scores: DataFrame, sales: DataFrame) -> None:
     """Remember the scores that are new, and add them to the metrics of their scoring batches."""
-    seen = changes.read(SEEN_SCORES).where(within_range_of(scores, "scoring_id"))
-    new_scores = changes.append(SEEN_SCORES, unseen_rows(scores, seen, LINE_SCORE_COLUMNS)).rows
+    new_scores = changes.append(SEEN_SCORES, unseen_scores(changes, SEEN_SCORES, scores)).rows
 
     # Scores are counted apart from their pairs, so that the join is an inner one and can ship the small side.
     counted = new_scores.select("scoring_id", F.lit(1).alias("score_count"))
     terms = error_terms(F.col("actual_sales_dollars"), F.col("predicted_sales_dollars"))
-    lines = scorable_lines(sales).where(within_range_of(new_scores, "line_id"))
+    lines = scorable_lines(sales).where(within_ranges_of(new_scores, "line_id"))
     paired = new_scores.join(lines, "line_id").select(
         "scoring_id",
         *(term.alias(f"{name}_sum") for name, term in terms.items()),
@@ -58,5 +58,6 @@ def stream_prediction_errors(
     store.create(SEEN_SCORES, SCORING_METRICS)
     sales = read_invoice_lines(spark, data_dir)
     scores = stream_input(spark, data_dir, "line_scores", LINE_SCORE_FIELDS)
-    run_into_store(scores, store, SCORING_METRICS.name, partial(absorb_scores, sales=sales), interval)
+    absorb = partial(absorb_scores, sales=sales)
+    run_into_store(scores, store, SCORING_METRICS.name, absorb, interval, growing=[SEEN_SCORES])
     return store.read(SCORING_METRICS).select("scoring_id", "score_count", "pair_count", *MEAN_METRICS)

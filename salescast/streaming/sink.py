@@ -1,12 +1,13 @@
 """Applying the batches of a stream to a table store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.plans import compaction
 from salescast.runtime import materialize, scratch_scope
-from salescast.sources.store import TableStore, Transaction
+from salescast.sources.store import Table, TableStore, Transaction
 
 
 def run_into_store(
@@ -16,33 +17,42 @@ def run_into_store(
     apply_batch: Callable[[Transaction, DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
+    growing: Sequence[Table] = (),
 ) -> None:
     """Run ``stream`` until it has caught up, or for good if it is given an ``interval`` like ``5 minutes``.
 
     A batch's changes are published together with its number. Spark repeats the batch that it was working
     on when it stopped; if that one had been published, its number gives it away and it is skipped.
-    Intermediate results are freed after each batch, so a stream can run for any length of time.
+    After each batch its intermediate results are freed and the small folders of the ``growing`` tables, those
+    that it appends to, are merged. So a stream can run for any length of time.
     """
     progress = f"stream:{name}"
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(store.spark):
-            # Even a repeated batch must be computed, since that is what advances the stream's own state.
-            rows = materialize(batch, store.spark)
+            # Updates come from the stream's own state, which a batch must advance exactly once, even a repeated one.
+            rows = materialize(batch, store.spark) if output_mode == "update" else batch
             if batch_no > store.snapshot().marks.get(progress, -1):
                 with store.transaction() as changes:
                     apply_batch(changes, rows)
                     changes.marks[progress] = batch_no
+        for table in growing:
+            compaction.merge_small_folders(store, table, compaction.MAX_FOLDERS)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     writer.start(checkpointLocation=str(store.root / "_streams" / name)).awaitTermination()
 
 
-def within_range_of(batch: DataFrame, name: str) -> Column:
-    """A filter for the stored rows whose ``name`` could occur in ``batch``.
+def within_ranges_of(batch: DataFrame, name: str, ranges: int = 32) -> Column:
+    """A filter for the stored rows whose integer ``name`` could occur in ``batch``.
 
-    Ids mostly grow with time, so Parquet statistics let a search for repeats skip nearly all old files.
+    Ids mostly grow with time, so Parquet statistics let a search for them skip nearly all old files. The filter has up
+    to ``ranges`` parts, so that one old id in a batch does not take in everything since.
     """
     lowest, highest = batch.agg(F.min(name), F.max(name)).first()
-    return F.col(name).between(lowest, highest)
+    if lowest is None:
+        return F.lit(False)
+    part = F.expr(f"{name} div {(highest - lowest) // (ranges - 1) + 1}")
+    bounds = batch.where(F.isnotnull(name)).groupBy(part).agg(F.min(name), F.max(name)).collect()
+    return F.expr(" OR ".join(f"({name} >= {low} AND {name} <= {high})" for _, low, high in sorted(bounds)))

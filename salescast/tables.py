@@ -1,7 +1,12 @@
-"""The tables of the warehouse: two base tables, three marts and the predictions."""
+"""The tables of the warehouse: two base tables, the archive of old sales, three marts and the predictions."""
+
+from collections.abc import Collection
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from salescast.schemas import POPULATION_FIELDS, SALES_FIELDS, ddl
-from salescast.sources.store import Table
+from salescast.sources.store import Snapshot, Table
 
 
 def month_of(date_column: str) -> str:
@@ -14,6 +19,7 @@ def _audited(columns: str) -> str:
 
 
 SALES = Table("sales", _audited(ddl(SALES_FIELDS)), period=month_of("ordered_on"), sorted_by=("ordered_on",))
+SALES_ARCHIVE = replace(SALES, name="sales_archive")
 POPULATION = Table("population", _audited(ddl(POPULATION_FIELDS)))
 
 COUNTY_SALES = Table(
@@ -33,16 +39,25 @@ COUNTY_PRICES = Table(
     _audited(
         "county string, year int, month int, category string, average_price_per_liter double, priced_lines bigint"
     ),
-    period="year",
+    period="year * 100 + month",
     sorted_by=("county",),
 )
 MARTS = (COUNTY_SALES, STORE_SALES, COUNTY_PRICES)
 
+# Equal scores have the same time, so a search for repeats lists only the months of its batch.
+SCORE_MONTH = f"coalesce({month_of('prediction_time')}, 0)"
 PREDICTIONS = Table(
     "predictions",
     "id bigint, scoring_id bigint, line_id bigint, invoice_id string, ordered_on date, store_no string, "
     "store_name string, category_name string, vendor_name string, im_desc string, pack int, "
     "bottle_volume_ml double, actual_sales_dollars double, predicted_sales_dollars double, "
     "absolute_error double, percentage_error double, prediction_time timestamp_ntz",
+    period=SCORE_MONTH,
     sorted_by=("scoring_id",),
 )
+
+
+def all_sales(snapshot: Snapshot, months: Collection[int] | None = None) -> DataFrame:
+    """The live and the archived lines together, which is what repeats are looked for in and the marts sum up."""
+    live = snapshot.read(SALES, months)
+    return live.unionByName(snapshot.read(SALES_ARCHIVE, months)) if snapshot.exists(SALES_ARCHIVE) else live

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salescast.runtime import session_builder
 from salescast.sources.store import TableStore, Transaction
@@ -32,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(pytestconfig) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("tables"))
+def shared_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(shared_tables, pytestconfig) -> str:
+    return str(shared_tables / pytestconfig.getoption("tables"))
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(shared_tables) -> str:
+    return str(shared_tables / "sf0.001")
 
 
 @pytest.fixture
@@ -74,14 +82,28 @@ def stop_before_publishing(monkeypatch):
                 raise RuntimeError("stopped for the test")
             publish(changes)
 
-        def note_write(changes, table, rows):
+        def note_write(changes, table, rows, **options):
             written.add(table.name)
-            return append(changes, table, rows)
+            return add(changes, table, rows, **options)
 
-        written, append = set(), Transaction.append
+        written, add = set(), Transaction._add
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(Transaction, "append", note_write)
+            patch.setattr(Transaction, "_add", note_write)
             patch.setattr(Transaction, "publish", publish_unless_written)
             job()
 
     return run
+
+
+@pytest.fixture
+def written_plans(monkeypatch, set_conf) -> list[str]:
+    """The physical plan of everything that is written as Parquet from now on."""
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    return plans

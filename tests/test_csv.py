@@ -13,6 +13,7 @@ from salescast.functions.csv_text import parse_value, split_record, unescape
 from salescast.operators.csv_checks import broken_rules, check_files, inspect_headers
 from salescast.runtime import literal_frame
 from salescast.schemas import Field
+from salescast.sources import csv_files
 from salescast.sources.csv_files import read_records, restore_files
 from tests.support import rows_of
 
@@ -105,6 +106,33 @@ def test_line_ends_are_not_text_and_a_stray_quote_swallows_nothing(spark, tmp_pa
     }
 
 
+@pytest.mark.parametrize("block_bytes", [12, 10_000])
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, set_conf, block_bytes):
+    texts = ["code,day,pack", '"1,,', '"a\nb",,', "2,,", '"\n\n",,', '3",,', '"c\nd",,']
+    (tmp_path / "damaged.csv").write_text("\n".join(texts))
+    set_conf("spark.sql.files.maxPartitionBytes", block_bytes)
+    records = read_records(spark, str(tmp_path / "damaged.csv"))
+
+    assert texts_by_file(records) == {"damaged.csv": texts}
+    assert rows_of(check_files(records, FIELDS).verdicts, "record_count", "bad_records") == [(6, 2)]
+
+
+def test_an_unread_header_may_hold_any_quote(spark, tmp_path):
+    files = {"unclosed": ['code,"day,pack', '"\nb",,', '"a\nb",,'], "two lines": ['"co\nde",day', '"\nb",,']}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\n".join(texts))
+
+    assert texts_by_file(read_records(spark, str(tmp_path), unread_header=True)) == files
+
+
+def test_lines_between_two_distant_stray_quotes_are_not_gathered(spark, tmp_path, monkeypatch):
+    texts = ["code", '"opens', *"abcde", 'closes"']
+    (tmp_path / "far.csv").write_text("\n".join(texts))
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 6)
+
+    assert texts_by_file(read_records(spark, str(tmp_path))) == {"far.csv": texts}
+
+
 def test_archived_files_are_restored_exactly_even_in_parts(spark, set_conf):
     files = {"large.csv": [f'{n},"a\nb"' for n in range(200)], "_odd: name/50%+é.csv": ["a,b", "", " 1, 2 "]}
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

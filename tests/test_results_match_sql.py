@@ -54,6 +54,7 @@ JOBS_AND_SQL = {
     marts.store_top_products: marts_sql.TOP_PRODUCTS,
     maintenance.warehouse_ingest_upsert: maintenance_sql.MERGED_SALES,
     maintenance.retention_archive: maintenance_sql.MONTHS_AFTER_RETENTION,
+    maintenance.warehouse_maintenance_cycle: maintenance_sql.MARTS_AFTER_MAINTENANCE,
     maintenance.late_rows_mart_update: maintenance_sql.RESTATED_STORE_MONTHS,
     extracts.warehouse_extract: extracts_sql.WAREHOUSE_EXTRACT,
     extracts.base_range_extract: extracts_sql.NUMBERED_TRAINING_LINES,

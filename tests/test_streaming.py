@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.plans import compaction
 from salescast.runtime import shared_folder
 from salescast.schemas import SALES_COLUMNS
 from salescast.sources.inputs import read_input
@@ -11,8 +12,18 @@ from salescast.streaming.csv_ingest import FILE_LEDGER, QUARANTINED_FILES, inges
 from salescast.streaming.daily_features import DAILY_FEATURES, stream_daily_features
 from salescast.streaming.marts import stream_marts_refresh
 from salescast.streaming.prediction_errors import SCORING_METRICS, stream_prediction_errors
+from salescast.streaming.sink import within_ranges_of
 from salescast.tables import SALES, STORE_SALES
-from tests.support import assert_matches_sql, deliver, rows_of, sales_record, warehouse_frame, write_csv_file
+from tests.support import (
+    assert_matches_sql,
+    deliver,
+    population_frame,
+    rows_of,
+    sales_frame,
+    sales_record,
+    warehouse_frame,
+    write_csv_file,
+)
 
 
 @pytest.mark.parametrize(
@@ -83,3 +94,25 @@ def test_files_are_loaded_or_quarantined_as_they_land(store, tmp_path):
     ]
     assert len(set(rows_of(store.read(SALES), "id"))) == 2
     assert rows_of(store.read(QUARANTINED_FILES))[-1] == ("tuesday.csv", 2, impossible, "ordered_on:bad_type")
+
+
+def test_many_small_batches_leave_few_folders_and_the_large_one_alone(spark, tmp_path, store, monkeypatch):
+    def run_batch(invoices):
+        lines = sales_frame(spark, *({"invoice_id": f"{n:x}" * 8, "sales_dollars": 1.0} for n in invoices))
+        return stream_marts_refresh(spark, deliver(tmp_path / "data", invoice_lines=lines), str(store.root))
+
+    monkeypatch.setattr(compaction, "MAX_FOLDERS", 2)
+    data = deliver(tmp_path / "data", population_estimates=population_frame(spark, {"estimate": 1}))
+    run_batch(range(100, 5000))
+    (large,) = store.snapshot().folders(SALES)
+    for batch in range(5):
+        marts = run_batch([0, batch])
+        assert len(store.snapshot().folders(SALES)) == 2 and large in store.snapshot().folders(SALES)
+    assert_matches_sql(marts, final_states_sql.MARTS_OF_DISTINCT_LINES, data)
+
+
+def test_one_old_id_in_a_batch_does_not_select_all_ids_since(spark):
+    batch = spark.range(99_990, 100_000).union(spark.range(5, 6))
+
+    assert rows_of(spark.range(100_000).where(within_ranges_of(batch, "id"))) == rows_of(batch)
+    assert spark.range(9).where(within_ranges_of(batch.limit(0), "id")).isEmpty()

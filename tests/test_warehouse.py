@@ -1,5 +1,7 @@
 """The life of a warehouse. All records, the faulty ones too, are made up for these tests."""
 
+import os
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,16 +9,17 @@ import pytest
 from salescast.cli import main
 from salescast.operators.marts import store_sales
 from salescast.operators.merging import unseen_rows
-from salescast.plans import loads, maintenance, warehouse
+from salescast.plans import compaction, evaluation, loads, maintenance, warehouse
 from salescast.plans.marts import build_marts, combine_marts, derive_marts, stored_marts
 from salescast.runtime import literal_frame
-from salescast.schemas import POPULATION_COLUMNS, SALES_COLUMNS
+from salescast.schemas import LINE_SCORE_FIELDS, POPULATION_COLUMNS, SALES_COLUMNS
 from salescast.streaming.csv_ingest import ingest_folder
-from salescast.tables import COUNTY_SALES, MARTS, POPULATION, PREDICTIONS, SALES, STORE_SALES
+from salescast.tables import COUNTY_SALES, MARTS, POPULATION, PREDICTIONS, SALES, SALES_ARCHIVE, STORE_SALES, all_sales
 from tests.support import (
     NAN,
     assert_rows,
     deliver,
+    frame_of,
     population_frame,
     rows_of,
     sales_frame,
@@ -53,6 +56,28 @@ def test_set_up_then_refresh(spark, store, tmp_path, stop_before_publishing):
     assert warehouse.refresh(store, sales, population).action == "unchanged"
 
 
+def test_a_source_may_be_one_file_and_a_load_that_loses_records_changes_nothing(spark, store, tmp_path, monkeypatch):
+    sales, population = tmp_path / "sales [1].csv", tmp_path / "population.csv"
+    sale = sales_record(county_fips_code="001", sales_dollars="10")
+    write_csv_file(sales, SALES_COLUMNS, sale, sale)
+    write_csv_file(population, POPULATION_COLUMNS, COUNTY_ESTIMATE)
+
+    def run(command):
+        status = main([command, f"--store={store.root}", f"--sales={sales}", f"--population={population}"], spark)
+        return status, rows_of(store.read(COUNTY_SALES), "total_sales", "county_population")
+
+    def check_and_lose(records, fields, check=loads.check_files):
+        files = check(records, fields)
+        return replace(files, rows=files.rows.limit(1))
+
+    assert run("set-up") == (0, [(20.0, 500)])
+    os.utime(sales, (0, 0))
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "check_files", check_and_lose)
+        assert run("refresh") == (1, [(20.0, 500)])
+    assert run("refresh") == (0, [(10.0, 500)])
+
+
 def test_refresh_builds_missing_marts_first_and_never_empties_the_warehouse(spark, store, tmp_path):
     store.replace(SALES, sales_frame(spark, {"sales_dollars": 5.0}))
     store.replace(POPULATION, population_frame(spark))
@@ -60,7 +85,7 @@ def test_refresh_builds_missing_marts_first_and_never_empties_the_warehouse(spar
     population = write_csv_file(tmp_path / "population" / "all.csv", POPULATION_COLUMNS, COUNTY_ESTIMATE)
 
     assert warehouse.refresh(store, sales, population).action == "built_marts"
-    with pytest.raises(warehouse.UnusableSource, match="sales"):
+    with pytest.raises(warehouse.UnusableSource, match=r"sales.*wrong\.csv"):
         warehouse.refresh(store, sales, population)
     assert rows_of(store.read(STORE_SALES), "total_sales") == [(5.0,)]
     assert store.read(POPULATION).isEmpty()
@@ -152,6 +177,59 @@ def test_the_marts_follow_merged_appended_and_ingested_lines(spark, store, tmp_p
     assert_rows(stored_marts(store.snapshot()), combine_marts(derive_marts(store.read(SALES), store.read(POPULATION))))
 
 
+def test_archived_lines_count_as_stored_in_every_job(spark, store, tmp_path):
+    def record(invoice, month, dollars):
+        return sales_record(invoice_id=invoice, ordered_on=f"2024-{month}-01", sales_dollars=dollars, sales_liters="1")
+
+    def line(invoice, month, dollars):
+        return {"invoice_id": invoice, "ordered_on": date(2024, month, 1), "sales_dollars": dollars}
+
+    def total_after(change):
+        with store.transaction() as changes:
+            change(changes)
+        assert_rows(stored_marts(changes), combine_marts(derive_marts(all_sales(changes), changes.read(POPULATION))))
+        return store.read(COUNTY_SALES).first().total_sales
+
+    records = [record("OLD", "01", "10"), record("AMENDED", "02", "100"), record("RECENT", "12", "1")]
+    sales = write_csv_file(tmp_path / "sales" / "year.csv", SALES_COLUMNS, *records)
+    warehouse.set_up(store, sales, write_csv_file(tmp_path / "people" / "all.csv", POPULATION_COLUMNS, COUNTY_ESTIMATE))
+    incoming = sales_frame(spark, line("AMENDED", 2, 200.0), line("NEW", 12, 2.0))
+
+    assert total_after(lambda changes: maintenance.archive_old_months(changes, 1)) == 111
+    assert total_after(lambda changes: (loads.reload(changes, loads.SALES_CSV, sales), build_marts(changes))) == 111
+    assert total_after(lambda changes: loads.append_new_sales(changes, sales)) == 111
+    assert total_after(lambda changes: maintenance.merge_lines(changes, incoming)) == 213
+    assert main(["archive", f"--store={store.root}", "--months=1"], spark) == 0
+    assert rows_of(store.read(SALES_ARCHIVE), "invoice_id", "sales_dollars") == [("AMENDED", 200), ("OLD", 10)]
+    assert len(set(rows_of(all_sales(store.snapshot()), "id"))) == all_sales(store.snapshot()).count() == 4
+
+
+def test_compaction_rewrites_only_fragmented_months_and_changes_no_row(spark, store, stop_before_publishing):
+    def files(month):
+        return store.snapshot().read(SALES, [month]).inputFiles()
+
+    with store.transaction() as changes:
+        for months in ([1, 2, 3], [1] * 20 + [2], [1] * 9, [1]):
+            changes.append(SALES, sales_frame(spark, *({"ordered_on": date(2024, n, 1)} for n in months)).drop("id"))
+    before, march = rows_of(store.read(SALES)), files(202403)
+
+    stop_before_publishing(lambda: compaction.compact(store, SALES, target_rows=20), SALES.name)
+    assert len(files(202401)) == 4
+    assert main(["compact", f"--store={store.root}", "--target-rows=20"], spark) == 0
+    assert len(files(202401)) <= 2 and len(files(202402)) == 1 and files(202403) == march
+    assert rows_of(store.read(SALES)) == before and compaction.compact(store, SALES, target_rows=20) == []
+
+
+def test_prediction_errors_are_those_of_the_given_scores_and_are_stored_once(spark, store, tmp_path):
+    def score(folder, scoring_id):
+        scores = frame_of(spark, LINE_SCORE_FIELDS, [{"scoring_id": scoring_id, "line_id": 1}])
+        data = deliver(tmp_path / folder, invoice_lines=sales_frame(spark, {}), line_scores=scores)
+        return rows_of(evaluation.prediction_errors(spark, data, str(store.root)), "scoring_id")
+
+    assert [score("first", 7), score("second", 8), score("again", 7)] == [[(7,)], [(8,)], [(7,)]]
+    assert store.read(PREDICTIONS).count() == 2
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["large batch", "small batch"])
 def test_unseen_rows_are_the_same_with_and_without_the_broadcast_filter(spark, broadcast_rows):
     def rows(*values):
@@ -160,7 +238,7 @@ def test_unseen_rows_are_the_same_with_and_without_the_broadcast_filter(spark, b
     stored = rows(("a", None, NAN), ("b", None, -0.0), ("c", None, 1.0))
     incoming = rows(("a", None, None), ("b", None, 0.0), (None, "c", 1.0), (None, "c", 1.0))
 
-    assert rows_of(unseen_rows(incoming, stored, stored.columns, broadcast_rows)) == [(None, "c", 1.0)]
+    assert rows_of(unseen_rows(incoming, stored, stored.columns, 4, broadcast_rows)) == [(None, "c", 1.0)]
 
 
 def test_retention_moves_whole_months_unchanged_and_only_once(spark, store, tmp_path, stop_before_publishing):
@@ -171,11 +249,11 @@ def test_retention_moves_whole_months_unchanged_and_only_once(spark, store, tmp_
     def run():
         return maintenance.retention_archive(spark, data, str(store.root), months=2)
 
-    stop_before_publishing(run, maintenance.SALES_ARCHIVE.name)
+    stop_before_publishing(run, SALES_ARCHIVE.name)
     for _ in range(2):
         months = rows_of(run(), "month", "destination", "row_count")
         assert months == [(1, "live", 1), (11, "archive", 2), (12, "live", 1)]
-    assert_rows(store.read(SALES).union(store.read(maintenance.SALES_ARCHIVE)), lines)
+    assert_rows(store.read(SALES).union(store.read(SALES_ARCHIVE)), lines)
 
 
 def test_late_lines_restate_their_months_once(spark, store, tmp_path):
@@ -195,6 +273,9 @@ def test_late_lines_restate_their_months_once(spark, store, tmp_path):
     ]
     assert update() == []
     assert update(line(1, 4.0, refreshed + timedelta(days=1))) == [(1, 1, 1.0, 5.0, "updated")]
+    assert update(line(1, 8.0, refreshed + timedelta(days=1)), line(1, 16.0, None)) == [(1, 2, 5.0, 29.0, "updated")]
+    os.utime(tmp_path / "data" / "invoice_lines.parquet" / "part-0.parquet", (0, 0))
+    assert len(update()) == 3
 
     rebuilt = store_sales(spark.read.parquet(str(tmp_path / "data" / "invoice_lines.parquet")))
     assert_rows(store.read(STORE_SALES).select(rebuilt.columns), rebuilt)
