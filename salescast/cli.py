@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast import plans, streaming
 from salescast.functions.dates import TRAINING_PERIOD, DateRange
+from salescast.models.registry import BEST, LATEST, ModelRegistry
 from salescast.models.regressors import Boosted, Forest, Linear
 from salescast.models.seasonal import Seasonal
 from salescast.operators.series import HORIZON
-from salescast.plans import training, warehouse
+from salescast.plans import compaction, maintenance, training, warehouse
 from salescast.runtime import session_builder
 from salescast.sources.databases import read_external_lines
 from salescast.sources.store import Table, TableStore
 from salescast.streaming.csv_ingest import ingest_folder
-from salescast.tables import SALES
+from salescast.tables import SALES, SALES_ARCHIVE, all_sales
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +82,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_folder(TableStore(spark, args.store), args.sales, args.interval)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move all but the newest months of sales to the archive."""
+    with TableStore(spark, args.store).transaction() as changes:
+        log.info("Archived %d lines", maintenance.archive_old_months(changes, args.months))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the months of live and archived sales that lie in too many files."""
+    store = TableStore(spark, args.store)
+    for table in filter(store.snapshot().exists, (SALES, SALES_ARCHIVE)):
+        compaction.compact(store, table, args.target_rows)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a stored table to a table in another system, such as a reporting database."""
     rows = TableStore(spark, args.store).read(Table(args.table))
@@ -99,10 +113,19 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     training.retrain_weeks(store, _sales(store, args, task), args.run_dates, METHODS[args.model](), task)
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the saved forecaster with the best recorded metric the one that `--score-with best` uses."""
+    registry = ModelRegistry(TableStore(spark, args.store))
+    if not registry.promote_best(training.FORECAST, args.metric, args.mode, horizon=args.horizon):
+        raise LookupError(f"No saved forecaster has a {args.metric} for a horizon of {args.horizon}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on the tables of a data folder, and show or save its result."""
     job = find_jobs()[args.job]
     options = {"store_dir": args.store} if "store_dir" in inspect.signature(job).parameters else {}
+    if args.score_with:
+        options["model"] = args.score_with
     result = job(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -116,7 +139,7 @@ def _task(args: argparse.Namespace) -> training.Task:
 
 def _sales(store: TableStore, args: argparse.Namespace, task: training.Task) -> DataFrame:
     if not args.format:
-        return store.snapshot().read(SALES, task.period.months())
+        return all_sales(store.snapshot(), task.period.months())
     return read_external_lines(store.spark, args.format, _options(args), task.period)
 
 
@@ -135,14 +158,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for loading in (add_command("set-up", _set_up), add_command("refresh", _refresh)):
-        loading.add_argument("--sales", required=True, help="the folder of the sales CSV files")
-        loading.add_argument("--population", required=True, help="the folder of the population CSV files")
+        loading.add_argument("--sales", required=True, help="the sales CSV file, or a folder of them")
+        loading.add_argument("--population", required=True, help="the population CSV file, or a folder of them")
     add_command("reset-marts", _reset_marts)
 
     ingest = add_command("ingest", _ingest)
     ingest.add_argument("--sales", required=True, help="the folder in which sales CSV files land")
     ingest.add_argument("--interval", help="keep watching the folder this often, such as '5 minutes'")
 
+    archive, compact = add_command("archive", _archive), add_command("compact", _compact)
+    archive.add_argument("--months", type=int, default=maintenance.RETENTION_MONTHS, help="how many months stay live")
+    compact.add_argument("--target-rows", type=int, default=compaction.TARGET_FILE_ROWS, help="the rows of a full file")
+
     export = add_command("export", _export)
     export.add_argument("table")
     export.add_argument("--format", required=True, help="the Spark data source to write to, such as jdbc")
@@ -158,8 +185,14 @@ def _parser() -> argparse.ArgumentParser:
         fitting.add_argument("--format", help="a Spark data source to read instead of the stored sales")
         fitting.add_argument("--option", action="append", default=[], help="name=value for that source")
 
+    promote = add_command("promote", _promote)
+    promote.add_argument("--metric", default="validation_rmse")
+    promote.add_argument("--mode", choices=("min", "max"), default="min")
+    promote.add_argument("--horizon", type=int, default=HORIZON, help="only runs of this horizon compete")
+
     run = add_command("run", _run, needs_store=False)
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    run.add_argument("--score-with", choices=(LATEST, BEST), help="the saved model for a scoring job")
     return parser

@@ -23,12 +23,16 @@ _CATEGORIES = ["month", "weekday", "store_no", "category_name", "vendor_name", "
 
 @dataclass(frozen=True)
 class LineValue:
-    """``prior_lines`` is how many lines a value needs before half of its apparent effect is believed."""
+    """``prior_lines`` is how many lines a value needs before half of its apparent effect is believed.
+
+    The solver stops once its objective moves by less than ``tolerance``; a run records if ``max_steps`` came first.
+    """
 
     kind: ClassVar[str] = "line_value"
     slots: int = 2**16
     prior_lines: float = 2.0
-    max_steps: int = 30
+    tolerance: float = 1e-5
+    max_steps: int = 1000
 
 
 def fit(settings: LineValue, training_lines: DataFrame) -> PipelineModel | None:
@@ -50,7 +54,11 @@ def fit(settings: LineValue, training_lines: DataFrame) -> PipelineModel | None:
         inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=settings.slots
     )
     ridge = LinearRegression(
-        weightCol="lines", regParam=settings.prior_lines / line_count, standardization=False, maxIter=settings.max_steps
+        weightCol="lines",
+        regParam=settings.prior_lines / line_count,
+        standardization=False,
+        tol=settings.tolerance,
+        maxIter=settings.max_steps,
     )
     return PipelineModel([date_parts, hasher, ridge.fit(hasher.transform(groups))])
 

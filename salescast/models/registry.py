@@ -1,7 +1,8 @@
 """Saved models and the record of the runs that made them.
 
 A model's files are written first. Its row in the run record and the mark that makes it the latest are
-published together afterwards, so a run that stops leaves the earlier latest model in place.
+published together afterwards, so a run that stops leaves the earlier latest model in place. An experiment's
+best model changes only when ``promote_best`` is called.
 """
 
 import json
@@ -29,6 +30,8 @@ RUNS = Table(
     "metrics map<string, double>, model_folder string",
 )
 
+LATEST, BEST = "latest", "best"
+
 # One model for all counties, or a table with the coefficients of each county.
 Model = PipelineModel | DataFrame
 
@@ -53,14 +56,23 @@ class Run:
     def with_settings(self, **settings: Any) -> "Run":
         return replace(self, settings={**self.settings, **settings})
 
+    def with_convergence(self, converged: bool | None) -> "Run":
+        """Note whether the fit met its tolerance, if it has one."""
+        if converged is False:
+            log.warning("The %s fit of run %s stopped at its step limit", self.model_type, self.run_id)
+        return self if converged is None else self.with_settings(converged=converged)
+
     def with_metrics(self, metrics: Mapping[str, float | None]) -> "Run":
         return replace(self, metrics={**self.metrics, **metrics})
 
 
 @dataclass(frozen=True)
 class SavedModel:
+    """A model as loaded from storage, with any ``lookups``: the tables that its features are computed from."""
+
     run: Run
     model: Model
+    lookups: Mapping[str, DataFrame]
 
 
 class ModelRegistry:
@@ -69,46 +81,71 @@ class ModelRegistry:
     def __init__(self, store: TableStore):
         self._store = store
 
-    def publish(self, run: Run, model: Model | None, as_latest: bool = True) -> None:
+    def publish(self, run: Run, model: Model | None, as_latest: bool = True, **lookups: DataFrame) -> None:
         """Record ``run``. If it has a model, save that and by default make it the latest of its experiment."""
         with self._store.transaction() as changes:
-            self.record(changes, run, model, as_latest)
+            self.record(changes, run, model, as_latest, **lookups)
 
-    def record(self, changes: Transaction, run: Run, model: Model | None, as_latest: bool = True) -> None:
+    def record(
+        self, changes: Transaction, run: Run, model: Model | None, as_latest: bool = True, **lookups: DataFrame
+    ) -> None:
         """Like ``publish``, but the run takes effect together with the other ``changes``."""
-        folder = None if model is None else self._save(run, model)
+        folder = None if model is None else self._save(run, model, lookups)
         record_runs(changes, literal_frame(changes.spark, [_run_row(run, folder)], RUNS.schema))
         if folder and as_latest:
-            changes.marks[f"latest:{run.experiment}"] = folder
+            changes.marks[f"{LATEST}:{run.experiment}"] = folder
         log.info("%s", training_report(run.run_id, run.model_type, run.metrics))
 
     def latest(self, experiment: str) -> SavedModel | None:
         """The latest model of ``experiment``, loaded from storage."""
-        folder = self._store.snapshot().marks.get(f"latest:{experiment}")
+        folder = self._store.snapshot().marks.get(f"{LATEST}:{experiment}")
         return self.load(folder) if folder else None
 
-    def best(self, experiment: str, metric: str = "validation_rmse", mode: str = "min") -> SavedModel | None:
-        """The saved model of ``experiment`` with the lowest or highest ``metric``; the later one on a tie."""
-        loss = loss_sign(mode) * F.col("metrics")[metric]
-        saved = self.runs().where((F.col("experiment") == experiment) & F.isnotnull("model_folder") & loss.isNotNull())
-        winner = saved.orderBy(loss, F.desc("started_at")).first()
-        return self.load(winner.model_folder) if winner else None
+    def best(self, experiment: str) -> SavedModel | None:
+        """The model of ``experiment`` that was last promoted, loaded from storage."""
+        promotion = self._store.snapshot().marks.get(f"{BEST}:{experiment}")
+        return self.load(promotion["model_folder"]) if promotion else None
+
+    def promote_best(
+        self, experiment: str, metric: str = "validation_rmse", mode: str = "min", **settings: Any
+    ) -> Mapping[str, Any] | None:
+        """Publish the saved model with the lowest or highest recorded ``metric`` as the best; the later one on a tie.
+
+        Only runs with the given ``settings``, such as one horizon, compete. Returns what was published, if anything:
+        the run's id, settings and metrics, and the deciding value.
+        """
+        value = F.col("metrics")[metric]
+        saved = self.runs().where((F.col("experiment") == experiment) & F.isnotnull("model_folder"))
+        for name, wanted in settings.items():
+            saved = saved.where(F.get_json_object("settings", f"$.{name}") == str(wanted))
+        rated = saved.where(value.isNotNull() & ~F.isnan(value))
+        winner = rated.orderBy(loss_sign(mode) * value, F.desc("started_at")).first()
+        if winner is None:
+            return None
+        promotion = {name: winner[name] for name in ("run_id", "model_type", "settings", "metrics", "model_folder")}
+        promotion |= {"metric": metric, "mode": mode, "value": winner.metrics[metric]}
+        with self._store.transaction() as changes:
+            changes.marks[f"{BEST}:{experiment}"] = promotion
+        log.info("Run %s is the best of %s, with a %s of %s", winner.run_id, experiment, metric, promotion["value"])
+        return promotion
 
     def load(self, model_folder: str) -> SavedModel:
         """Any saved model, by the ``model_folder`` in its run record."""
         folder = self._store.root / model_folder
         metadata = json.loads((folder / "metadata.json").read_text())
         run = Run(**metadata | {"started_at": datetime.fromisoformat(metadata["started_at"])})
+        read = self._store.spark.read.parquet
+        lookups = {name: read(str(folder / "lookups" / name)) for name in (folder / "lookups").children()}
         if (folder / "coefficients").exists():
-            return SavedModel(run, self._store.spark.read.parquet(str(folder / "coefficients")))
-        return SavedModel(run, PipelineModel.load(str(folder / "model")))
+            return SavedModel(run, read(str(folder / "coefficients")), lookups)
+        return SavedModel(run, PipelineModel.load(str(folder / "model")), lookups)
 
     def runs(self) -> DataFrame:
         """The run record."""
         snapshot = self._store.snapshot()
         return snapshot.read(RUNS) if snapshot.exists(RUNS) else literal_frame(snapshot.spark, [], RUNS.schema)
 
-    def _save(self, run: Run, model: Model) -> str:
+    def _save(self, run: Run, model: Model, lookups: Mapping[str, DataFrame]) -> str:
         # A repeated attempt at a run gets its own folder, beside whatever the stopped one left.
         location = f"models/{run.run_id}/{uuid.uuid4().hex[:8]}"
         folder = self._store.root / location
@@ -116,6 +153,8 @@ class ModelRegistry:
             model.write.parquet(str(folder / "coefficients"))
         else:
             model.save(str(folder / "model"))
+        for name, table in lookups.items():
+            table.write.parquet(str(folder / "lookups" / name))
         (folder / "metadata.json").create_text(json.dumps(asdict(run), default=str, indent=2))
         (folder / "report.txt").create_text(training_report(run.run_id, run.model_type, run.metrics))
         return location

@@ -1,13 +1,12 @@
-"""One MLlib regression for all counties, from the 21 features and an indicator per training county."""
+"""One MLlib regression for all counties, from its features, by default the 21, and an indicator per training county."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +15,8 @@ from salescast.runtime import checkpoint
 
 LABEL = "target_y"
 
-# From fewer rows than this a forest may draw an empty sample, whose tree predicts 0. Such a training set is
-# repeated, which leaves the relative weight of its rows as it was.
-_FEWEST_ROWS = 32
-# A task's share of the input matrix: fewer cells are not worth starting it, and more would strain its memory.
-_FEWEST_CELLS, _MOST_CELLS = 200_000, 30_000_000
+# MLlib samples per partition to place its splits, so their number is a setting of the model like its seed.
+PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -32,6 +28,7 @@ class Boosted:
     depth: int = 6
     learning_rate: float = 0.1
     seed: int = 42
+    partitions: int = PARTITIONS
 
     def stages(self) -> list[Estimator]:
         booster = GBTRegressor(
@@ -48,17 +45,27 @@ class Boosted:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Daily sales are noisy, so every leaf averages at least ``leaf_rows`` days."""
+    """A random forest. Daily sales are noisy, so every leaf averages at least ``leaf_rows`` days.
+
+    Every tree sees all rows, so none can come out empty. They differ by the third of the inputs that a split may use.
+    """
 
     kind: ClassVar[str] = "forest"
     trees: int = 40
     depth: int = 7
     leaf_rows: int = 10
     seed: int = 42
+    partitions: int = PARTITIONS
 
     def stages(self) -> list[Estimator]:
         forest = RandomForestRegressor(
-            labelCol=LABEL, numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=self.leaf_rows, seed=self.seed
+            labelCol=LABEL,
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.leaf_rows,
+            bootstrap=False,
+            featureSubsetStrategy="onethird",
+            seed=self.seed,
         )
         return [forest]
 
@@ -68,6 +75,7 @@ class Linear:
     """Ordinary least squares with an intercept and no penalty."""
 
     kind: ClassVar[str] = "linear"
+    partitions: int = PARTITIONS
 
     def stages(self) -> list[Estimator]:
         # The indicators add up to the intercept, so MLlib solves the normal equations by iterating on them.
@@ -81,7 +89,7 @@ class Linear:
 Regressor = Boosted | Forest | Linear
 
 
-def input_stages() -> list[Estimator | Transformer]:
+def input_stages(features: Sequence[str] = FEATURES) -> list[Estimator | Transformer]:
     """The stages that build the ``features`` vector. A null or unseen county sets no indicator."""
     return [
         # MLlib names a slot after its label and refuses empty names, while empty text is a valid county.
@@ -90,35 +98,37 @@ def input_stages() -> list[Estimator | Transformer]:
             inputCol="county_label", outputCol="county_index", stringOrderType="alphabetAsc", handleInvalid="keep"
         ),
         OneHotEncoder(inputCol="county_index", outputCol="county_indicators", dropLast=True),
-        VectorAssembler(inputCols=[*FEATURES, "county_indicators"], outputCol="features"),
+        VectorAssembler(inputCols=[*features, "county_indicators"], outputCol="features"),
     ]
 
 
-def fit(regressor: Regressor, training_rows: DataFrame) -> PipelineModel | None:
-    """Fit a model, unless there are no rows. The model carries its own list of counties."""
-    row_count = training_rows.count()
-    if row_count == 0:
+def fit(regressor: Regressor, training_rows: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel | None:
+    """Fit a model, unless there are no rows. The model carries its own lists of features and counties."""
+    if training_rows.isEmpty():
+        return None
+    encoder = Pipeline(stages=input_stages(features)).fit(training_rows)
+    matrix = input_matrix(encoder.transform(training_rows), regressor.partitions)
+    return PipelineModel([*encoder.stages, *Pipeline(stages=regressor.stages()).fit(matrix).stages])
+
+
+def has_converged(model: PipelineModel | None) -> bool | None:
+    """Whether the solver of a newly fitted model met its tolerance before its step limit; none if it has no solver."""
+    last_stage = model.stages[-1] if model else None
+    if not isinstance(last_stage, LinearRegressionModel):
         return None
-    if row_count < _FEWEST_ROWS:
-        copies = F.array_repeat(F.lit(0), math.ceil(_FEWEST_ROWS / row_count))
-        training_rows = training_rows.withColumn("copy", F.explode(copies))
-    encoder = Pipeline(stages=input_stages()).fit(training_rows)
-    learned = Pipeline(stages=regressor.stages()).fit(input_matrix(encoder.transform(training_rows), row_count))
-    return PipelineModel([*encoder.stages, *learned.stages])
+    return last_stage.summary.totalIterations < last_stage.getMaxIter()
 
 
-def input_matrix(encoded: DataFrame, row_count: int, *other_columns: str, concurrent_fits: int = 1) -> DataFrame:
-    """The ``features`` and labels of ``encoded`` rows, in as many partitions as fitting them is worth.
+def input_matrix(encoded: DataFrame, partitions: int, *other_columns: str) -> DataFrame:
+    """The ``features`` and labels of ``encoded`` rows, laid out in the same way on any cluster.
 
-    A tree works on every cell of this matrix, the zeros of the indicators too, so the bytes by which Spark
-    would partition it say little. It is checkpointed because MLlib pairs rows with their running predictions
-    by position, so they have to come back in the same order after an executor is lost.
+    It is checkpointed because MLlib pairs rows with their running predictions by position, so they have to
+    come back in the same order after an executor is lost.
     """
-    cells = row_count * encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
-    cores = encoded.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-    tasks = max(min(cores, cells // _FEWEST_CELLS), math.ceil(cells / _MOST_CELLS))
-    placed = encoded.repartition(tasks, "county", "ds").sortWithinPartitions("county", "ds")
-    return checkpoint(placed.select("features", LABEL, *other_columns))
+    placed = encoded.repartition(partitions, "county", "ds").sortWithinPartitions("county", "ds")
+    # As numbers the indicators split just as categories do, and MLlib then asks for no least number of rows.
+    all_numeric = {"ml_attr": {"num_attrs": encoded.schema["features"].metadata["ml_attr"]["num_attrs"]}}
+    return checkpoint(placed.select(F.col("features").alias("features", metadata=all_numeric), LABEL, *other_columns))
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -136,10 +146,9 @@ def rmse_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
 
 def feature_importances(forest: Forest, training_rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's share of the error that a forest removes; all 0 if there is nothing to learn."""
-    row_count = training_rows.count()
-    if row_count == 0:
+    if training_rows.isEmpty():
         return dict.fromkeys(features, 0.0)
     encoded = VectorAssembler(inputCols=list(features), outputCol="features").transform(training_rows)
     (estimator,) = forest.stages()
-    shares = estimator.fit(input_matrix(encoded, row_count)).featureImportances
+    shares = estimator.fit(input_matrix(encoded, forest.partitions)).featureImportances
     return dict(zip(features, shares.toArray().tolist(), strict=True))

@@ -28,22 +28,28 @@ WEEK_DAYS = 7.0
 COVERAGE = 0.8
 
 # The trend is level + slope * day, and from the day of each bend on, its slope differs by that change.
+# The two arrays of percentiles run from the 0th to the 100th.
 _MODEL_SCHEMA = (
-    "status string, first_ds date, last_ds date, daily_mean double, noise double, "
+    "status string, converged boolean, first_ds date, last_ds date, daily_mean double, "
     "level double, slope double, bends array<struct<day: double, change: double>>, "
-    "waves array<struct<period: double, frequency: double, sine: double, cosine: double>>"
+    "waves array<struct<period: double, frequency: double, sine: double, cosine: double>>, "
+    "typical_size double, error_percentiles array<double>, sales_percentiles array<double>"
+)
+_COEFFICIENTS = (
+    *("converged", "level", "slope", "bends", "waves"),
+    *("typical_size", "error_percentiles", "sales_percentiles"),
 )
 _TREND_PRIOR = 5.0
 _MIN_NOISE = 1e-8
-_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
 class Seasonal:
     """The model's settings. Priors apply to sales scaled to at most 1 and a history scaled to length 1.
 
-    A season is fitted only to a history that covers its period. Any less says nothing about the rest of
-    the cycle, where the waves would swing freely.
+    Every history gets both seasons. Under a year of it says nothing about the rest of the year, so forecasts for
+    those days can be far off. The fit ends once no weight moves by ``tolerance``; one that ``max_steps`` stop
+    first is marked as not ``converged``. Forecast ranges come from leaving out ``held_out_days`` at a time.
     """
 
     kind: ClassVar[str] = "seasonal"
@@ -53,6 +59,9 @@ class Seasonal:
     changepoint_range: float = 0.8
     yearly_order: int = 10
     weekly_order: int = 3
+    tolerance: float = 1e-5
+    max_steps: int = 10_000
+    held_out_days: int = 30
 
 
 def fit_counties(daily: DataFrame, settings: Seasonal, keys: Sequence[str] = ("county",)) -> DataFrame:
@@ -61,7 +70,7 @@ def fit_counties(daily: DataFrame, settings: Seasonal, keys: Sequence[str] = ("c
     def fit_county(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("day")
         days, y = history["day"].to_numpy(float), history["y"].to_numpy(float)
-        model = dict.fromkeys(("noise", "level", "slope", "bends", "waves"))
+        model = dict.fromkeys(_COEFFICIENTS)
         try:
             model.update(_fit(days, y, settings), status=FITTED)
         except (ValueError, FloatingPointError) as error:
@@ -93,17 +102,27 @@ def predict_in_detail(
 ) -> DataFrame:
     """Add ``trend``, ``yearly`` and ``weekly``, their sum ``yhat``, and ``yhat_lower`` and ``yhat_upper``.
 
-    The share ``coverage`` of actual sales should fall between the two bounds.
+    The share ``coverage`` of actual sales should fall between the two bounds. They come from the model's errors on
+    days that it had not seen, which grow with the forecast, and from what the trend may yet do. The lower one is
+    negative only for a county whose returns outweigh its sales that often.
     """
-    parts = rows.join(fitted(models), list(keys)).select(
-        *rows.columns,
-        _trend().alias("trend"),
-        _season(YEAR_DAYS).alias("yearly"),
-        _season(WEEK_DAYS).alias("weekly"),
-        (NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(_forecast_variance())).alias("margin"),
+    if not 0 < coverage < 1:
+        raise ValueError("The coverage must lie between 0 and 1")
+    parts = {"trend": _trend(), "yearly": _season(YEAR_DAYS), "weekly": _season(WEEK_DAYS)}
+    yhat, tail = F.col("trend") + F.col("yearly") + F.col("weekly"), (1 - coverage) / 2
+
+    def margin(error: Column) -> Column:
+        missed = F.greatest(error, F.lit(0.0)) * (F.col("typical_size") + F.abs(yhat))
+        return F.hypot(missed, NormalDist().inv_cdf(tail) * F.sqrt(_trend_variance()))
+
+    floor = F.least(_quantile("sales_percentiles", tail), F.lit(0.0))
+    lower = F.greatest(yhat - margin(-_quantile("error_percentiles", tail)), floor)
+    upper = F.greatest(yhat + margin(_quantile("error_percentiles", 1 - tail)), floor)
+    return (
+        rows.join(fitted(models), list(keys))
+        .withColumns(parts)
+        .select(*rows.columns, *parts, yhat.alias("yhat"), lower.alias("yhat_lower"), upper.alias("yhat_upper"))
     )
-    yhat, margin = F.col("trend") + F.col("yearly") + F.col("weekly"), F.col("margin")
-    return parts.withColumns({"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}).drop("margin")
 
 
 def replay(
@@ -144,8 +163,13 @@ def _season(period: float) -> Column:
     return F.aggregate(F.filter("waves", lambda wave: wave["period"] == period), F.lit(0.0), add_wave)
 
 
-def _forecast_variance() -> Column:
-    """The daily noise, plus what the trend may stray if it goes on bending as often and as much as it has.
+def _quantile(percentiles: str, share: float) -> Column:
+    below, part = divmod(100 * share, 1)
+    return (1 - part) * F.col(percentiles)[int(below)] + part * F.col(percentiles)[int(below) + 1]
+
+
+def _trend_variance() -> Column:
+    """How far the trend may stray if it goes on bending as often and as much as it has.
 
     A Laplace-distributed change of mean size ``s`` has the variance ``2 s^2``, and ``t`` days later it has
     moved the trend by ``t`` times itself. Over ``h`` days of ``r`` bends each, that makes ``2 s^2 r h^3 / 3``.
@@ -154,7 +178,7 @@ def _forecast_variance() -> Column:
     mean_change = total_change / F.greatest(F.size("bends"), F.lit(1))
     bends_per_day = F.try_divide(F.size("bends"), F.datediff("last_ds", "first_ds"))
     days_ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
-    return F.col("noise") ** 2 + 2 * mean_change**2 * bends_per_day * days_ahead**3 / 3
+    return 2 * mean_change**2 * bends_per_day * days_ahead**3 / 3
 
 
 def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
@@ -167,7 +191,7 @@ def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
     bend_rows = np.linspace(0, eligible - 1, min(settings.changepoints + 1, eligible)).round().astype(int)
     bend_days = days[bend_rows[1:]]
     seasons = ((YEAR_DAYS, settings.yearly_order), (WEEK_DAYS, settings.weekly_order))
-    waves = [(period, n) for period, order in seasons if span + 1 >= period for n in range(1, order + 1)]
+    waves = [(period, n) for period, order in seasons for n in range(1, order + 1)]
     periods, harmonics = np.reshape(waves, (-1, 2)).T
     frequencies = 2 * np.pi * harmonics / periods
 
@@ -175,38 +199,57 @@ def _fit(days: np.ndarray, y: np.ndarray, settings: Seasonal) -> dict:
     ramps = np.maximum(days[:, None] - bend_days, 0) / span
     design = np.column_stack([np.ones_like(days), (days - days[0]) / span, ramps, np.sin(angles), np.cos(angles)])
     with np.errstate(over="raise", invalid="raise"):
-        weights = scale * _most_probable_weights(design, y / scale, len(bend_days), settings)
-        noise = scale * np.std((y - design @ weights) / scale)
+        unit_weights, precision, converged = _most_probable_weights(design, y / scale, len(bend_days), settings)
+        blocks = (days[-1] - days) // min(settings.held_out_days, span // 2 + 1)
+        unseen = scale * _held_out_forecasts(design, y / scale, precision, blocks)
+        weights, typical_size = scale * unit_weights, np.abs(y).mean() or 1.0
+        errors = (y - unseen) / (typical_size + np.abs(unseen))
 
     (start, rise), changes, sines, cosines = np.split(weights, np.cumsum([2, len(bend_days), len(frequencies)]))
     wave_terms = {"period": periods, "frequency": frequencies, "sine": sines, "cosine": cosines}
     return {
-        "noise": noise,
+        "converged": converged,
         "level": start - rise * days[0] / span,
         "slope": rise / span,
         "bends": pd.DataFrame({"day": bend_days, "change": changes / span}).to_dict("records"),
         "waves": pd.DataFrame(wave_terms).to_dict("records"),
+        "typical_size": typical_size,
+        "error_percentiles": np.percentile(errors, range(101)),
+        "sales_percentiles": np.percentile(y, range(101)),
     }
 
 
-def _most_probable_weights(design: np.ndarray, y: np.ndarray, bend_count: int, settings: Seasonal) -> np.ndarray:
+def _most_probable_weights(
+    design: np.ndarray, y: np.ndarray, bend_count: int, settings: Seasonal
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """Ridge regression, repeated until the noise level and the penalties on the bends have settled.
 
     Giving a bend a variance in proportion to its last size makes its normal prior act as a Laplace prior,
-    which lets the trend bend only where the data insists.
+    which lets the trend bend only where the data insists. Returns the weights, the left side of the last
+    normal equations and whether the weights have settled.
     """
     bends = slice(2, 2 + bend_count)
-    variances = np.full(design.shape[1], settings.seasonality_prior**2)
+    variances = np.full(design.shape[1], settings.seasonality_prior**2, dtype=float)
     variances[:2] = _TREND_PRIOR**2
     variances[bends] = settings.changepoint_prior**2
     gram, moments = design.T @ design, design.T @ y
 
     weights, noise = np.zeros(len(variances)), y.var()
-    for _ in range(_MAX_STEPS):
-        previous = weights
-        weights = np.linalg.solve(gram + np.diag(max(noise, _MIN_NOISE) / variances), moments)
-        if np.abs(weights - previous).max() < 1e-5:
-            break
+    for _ in range(settings.max_steps):
+        precision = gram + np.diag(max(noise, _MIN_NOISE) / variances)
+        previous, weights = weights, np.linalg.solve(precision, moments)
+        if np.abs(weights - previous).max() < settings.tolerance:
+            return weights, precision, True
         noise = np.mean((y - design @ weights) ** 2)
         variances[bends] = settings.changepoint_prior * np.maximum(np.abs(weights[bends]), 1e-9)
-    return weights
+    return weights, precision, False
+
+
+def _held_out_forecasts(design: np.ndarray, y: np.ndarray, precision: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Each row's forecast by the model that the rows of all other ``blocks`` give under the same penalties."""
+    moments, forecasts = design.T @ y, np.empty_like(y)
+    for block in np.unique(blocks):
+        held_out = blocks == block
+        rows = design[held_out]
+        forecasts[held_out] = rows @ np.linalg.solve(precision - rows.T @ rows, moments - rows.T @ y[held_out])
+    return forecasts

@@ -10,28 +10,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.models.regressors import LABEL, Boosted, input_matrix, input_stages
+from salescast.operators.series import FEATURES
 from salescast.operators.splits import TRAIN, expanding_folds, with_time_blocks
 from salescast.runtime import literal_frame, map_concurrently
 
 SEARCH_METRICS = ("rmse", "mae", "r2")
-_CONCURRENT_FITS = 8
+_CONCURRENT_FITS = 10
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values to draw from. A search costs one fit per fold, depth and learning rate."""
+    """The values to draw from. ``shapes`` are pairs of depth and learning rate, and each costs one fit per fold.
 
-    trees: Sequence[int] = range(4, 17)
-    depths: Sequence[int] = (2, 3, 4)
-    learning_rates: Sequence[float] = (0.1, 0.3)
+    The ``incumbent``, by default the production model, is always the first trial, so a winner has beaten it.
+    """
+
+    trees: Sequence[int] = range(5, 201, 5)
+    shapes: Sequence[tuple[int, float]] = ((6, 0.1), (2, 0.2))
+    incumbent: Boosted = Boosted()
 
     def draw(self, trials: int, seed: int) -> list[Boosted]:
         """``trials`` different settings."""
-        grid = [Boosted(*values, seed) for values in product(self.trees, self.depths, self.learning_rates)]
-        return random.Random(seed).sample(grid, trials)
+        first = replace(self.incumbent, seed=seed)
+        grid = (
+            replace(first, trees=trees, depth=depth, learning_rate=rate)
+            for trees, (depth, rate) in product(self.trees, self.shapes)
+        )
+        return [first, *random.Random(seed).sample([other for other in grid if other != first], trials - 1)]
 
 
-def cross_validate(rows: DataFrame, candidates: Sequence[Boosted], folds: int) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, candidates: Sequence[Boosted], folds: int, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """One row per ``trial`` and ``fold``, with each of the ``SEARCH_METRICS`` and its mean over the folds.
 
     A boosted model's first trees are the model that fewer trees would have given. Candidates that differ
@@ -40,10 +50,9 @@ def cross_validate(rows: DataFrame, candidates: Sequence[Boosted], folds: int) -
     spark = rows.sparkSession
     blocked = with_time_blocks(rows, folds)
     losses = []
-    block_sizes = [size for _, size in blocked.groupBy("block").count().collect()]
-    if len(block_sizes) > folds:
-        encoder = Pipeline(stages=input_stages()).fit(blocked)
-        encoded = input_matrix(encoder.transform(blocked), sum(block_sizes), "block", concurrent_fits=_CONCURRENT_FITS)
+    if blocked.select("block").distinct().count() > folds:
+        encoder = Pipeline(stages=input_stages(features)).fit(blocked)
+        encoded = input_matrix(encoder.transform(blocked), candidates[0].partitions, "block")
 
         families: dict[Boosted, dict[int, Boosted]] = {}
         for trial, candidate in enumerate(candidates, start=1):

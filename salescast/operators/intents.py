@@ -31,6 +31,14 @@ def complete_requests(requests: DataFrame, counties: DataFrame) -> DataFrame:
     return completed.withColumn("is_complete", F.isnotnull("county") & F.isnotnull("start_date"))
 
 
+def in_usual_spelling(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """Spell each request's ``county`` as most rows of the ``daily`` series do. An unknown one stays as it is."""
+    by_name = daily.groupBy(spoken_name("county").alias("name"))
+    spellings = materialize(by_name.agg(F.mode("county", deterministic=True).alias("usual")))
+    matched = requests.join(spellings, spoken_name("county") == F.col("name"), "left")
+    return matched.withColumn("county", F.coalesce("usual", "county")).select(requests.columns)
+
+
 def first_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Per ``request_id``, the ``name`` that its ``text`` mentions first; the longest of those that tie.
 

@@ -1,5 +1,6 @@
 """Reading and validating the JSON messages that ask for forecasts."""
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -13,7 +14,7 @@ RECORD_NUMBERS = ("bottles", "liters", "transactions", *FEATURES)
 
 # Fields are read as variants, because a typed reader would let "7" pass for 7 and 7 for a county.
 _RECORD_SCHEMA = ", ".join(f"{name}: variant" for name in ("county", *RECORD_NUMBERS))
-_MESSAGE_SCHEMA = f"struct<features: array<struct<{_RECORD_SCHEMA}>>>"
+_MESSAGE_SCHEMA = f"struct<features: array<struct<{_RECORD_SCHEMA}>>, closing_mark: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -23,11 +24,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The code is ``invalid_month`` unless the month is a number from 1 to 12. A body that is not an object
     with a non-empty array of ``features`` objects gives one row, numbered 0, with the code ``bad_payload``.
     """
-    # The JSON reader ignores whatever follows a complete value. Inside an array, such text is an error.
-    enclosed = F.concat(F.lit("["), "body", F.lit(", null]"))
+    # The JSON reader ignores whatever follows a complete value. Inside an array, such text is an error, and a
+    # body that closes the array itself keeps the reader from reaching a last element that no sender can know.
+    mark = secrets.token_hex(16)
+    enclosed = F.concat(F.lit("["), "body", F.lit(f', {{"closing_mark": "{mark}"}}]'))
     values = F.col("values")
     records = F.get(values, 0)["features"]
-    is_sound = (F.array_size(values) == 2) & F.forall(records, F.isnotnull)
+    is_sound = (F.get(values, 1)["closing_mark"] == mark) & F.forall(records, F.isnotnull)
     month = _json_number(F.col("record.month"))
     return (
         payloads.select("payload_id", F.from_json(enclosed, f"array<{_MESSAGE_SCHEMA}>", _STRICT_JSON).alias("values"))
@@ -37,13 +40,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_no"),
             _json_text(F.col("record.county")).alias("county"),
             *(_json_number(F.col(f"record.{name}")).alias(name) for name in RECORD_NUMBERS),
-            F.when(F.isnull("index"), "bad_payload")
-            .when(month.isNull() | ~month.between(1, 12), "invalid_month")
-            .alias("error_code"),
+            F.when(F.isnull("index"), "bad_payload").otherwise(month_error(month)).alias("error_code"),
         )
     )
 
 
+def month_error(month: Column) -> Column:
+    return F.when(month.isNull() | ~month.between(1, 12), "invalid_month")
+
+
 def require_features(records: DataFrame) -> DataFrame:
     """Mark otherwise valid records that lack one of the model's features as ``missing_feature``."""
     is_incomplete = reduce(or_, map(F.isnull, FEATURES))

@@ -59,7 +59,7 @@ def sales_per_capita(sales: DataFrame, population: DataFrame) -> DataFrame:
 def with_population(daily: DataFrame, population: DataFrame) -> DataFrame:
     """Add population, its yearly growth and sales per thousand residents to a series by county code."""
     dated = daily.withColumn("year", F.year("ds"))
-    return dated.join(yearly_trends(population), COUNTY_YEAR, "left").select(
+    return dated.join(yearly_trends(population).drop("county"), COUNTY_YEAR, "left").select(
         *daily.columns,
         "population",
         F.col("growth_rate").alias("population_growth"),

@@ -7,10 +7,11 @@ from salescast.functions.numeric import per_unit
 
 # Smaller changes than this share are reported as no change.
 _NOTEWORTHY_CHANGE = 0.02
+_REQUEST = ("request_id", "success", "county", "start_date", "error_code")
 
 
 def compose(answered: DataFrame) -> DataFrame:
-    """The key figures of each request's ``outlook`` and a ``reply`` in prose.
+    """Each request's ``outlook`` by calendar day, its key figures and a ``reply`` in prose.
 
     ``first_ds``, ``last_ds`` and ``daily_mean`` describe the history that the outlook was learned from.
     A forecast below zero is told as no sales.
@@ -25,9 +26,25 @@ def compose(answered: DataFrame) -> DataFrame:
         }
     )
     reply = F.when(F.col("success"), F.concat_ws(" ", _summary(), _comparison(), _caveat())).otherwise(_refusal())
-    return figures.withColumn("reply", reply).select(
-        "request_id", "success", "county", "start_date", "error_code", "forecast_total", "peak_date", "reply"
+    return figures.withColumn("reply", reply).select(*_REQUEST, "forecast_total", "peak_date", "reply", "outlook")
+
+
+def compose_by_sales_day(answered: DataFrame) -> DataFrame:
+    """Like ``compose``, for an ``outlook`` over the next days with sales, whose dates are not known in advance."""
+    total = F.aggregate("outlook", F.lit(0.0), lambda total, y: total + y)
+    summary = F.format_string(
+        "Sales in %s should come to about $%s over the %d sales days after %s, and to $%s on the last of them.",
+        "county",
+        F.format_number(total, 0),
+        F.size("outlook"),
+        F.date_format("start_date", "d MMMM yyyy"),
+        F.format_number(F.element_at("outlook", -1), 0),
     )
+    is_stale = F.datediff("start_date", "history_ds") > F.size("outlook")
+    caveat = F.format_string("That rests on sales up to %s.", F.date_format("history_ds", "d MMMM yyyy"))
+    reply = F.when(F.col("success"), F.concat_ws(" ", summary, F.when(is_stale, caveat))).otherwise(_refusal())
+    figures = answered.withColumns({"success": F.isnull("error_code"), "forecast_total": total})
+    return figures.select(*_REQUEST, "forecast_total", reply.alias("reply"), "outlook")
 
 
 def _summary() -> Column:

@@ -75,8 +75,9 @@ def with_label(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def feature_rows(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The rows that have enough history for all ``FEATURES``. The newest of them have no label yet."""
-    featured = with_label(with_history(daily.withColumns(calendar_features("ds"))), horizon)
-    return featured.where(F.isnotnull(f"y_lag_{max(LAGS)}"))
+    # Rows are counted by their dates, so a caller that needs no amount reads none.
+    dated = daily.withColumns(calendar_features("ds") | {"oldest_ds": F.lag("ds", max(LAGS)).over(county_timeline())})
+    return with_label(with_history(dated), horizon).where(F.isnotnull("oldest_ds")).drop("oldest_ds")
 
 
 def supervised_rows(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -84,7 +85,7 @@ def supervised_rows(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
     With a horizon of 0 the label is the day's own ``y``, which the rolling features contain.
     """
-    return feature_rows(daily, horizon).where(F.isnotnull("target_y"))
+    return feature_rows(daily, horizon).where(F.isnotnull("target_ds"))
 
 
 def fill_gaps(daily: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ HIGH_VOLUME_LITERS = 30
 MANY_BOTTLES = 50
 
 
-def training_rows(sales: DataFrame, period: DateRange = TRAINING_PERIOD, horizon: int = HORIZON) -> DataFrame:
-    """The supervised rows of ``sales``, materialized so that the lines are scanned only once."""
-    return materialize(series.supervised_rows(series.daily_series(sales, period), horizon))
+def training_rows(sales: DataFrame, *columns: str) -> DataFrame:
+    """These ``columns`` of the supervised rows, materialized. The lines are scanned once, and only for those."""
+    return materialize(series.supervised_rows(series.daily_series(sales)).select(*columns))
 
 
 def daily_county_series(spark: SparkSession, data_dir: str, period: DateRange = TRAINING_PERIOD) -> DataFrame:
@@ -90,13 +90,13 @@ def geographic_features(spark: SparkSession, data_dir: str, period: DateRange =
 
 def county_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training and validation row with its county's sales level and spread in the training period."""
-    rows = split_by_time(training_rows(read_warehouse_lines(spark, data_dir)))
+    rows = split_by_time(training_rows(read_warehouse_lines(spark, data_dir), "county", "ds", "y"))
     return with_county_statistics(rows.select("county", "ds", "split", "y"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The model inputs, one row per filled slot. The slot list is stored for later scoring."""
-    rows = split_by_time(training_rows(read_warehouse_lines(spark, data_dir)))
+    rows = split_by_time(training_rows(read_warehouse_lines(spark, data_dir), "county", "ds", *FEATURES, "target_y"))
     slots = TableStore(spark, store_dir).replace(MODEL_SLOTS, encoding.learn_model_slots(only(rows, TRAIN), FEATURES))
     filled = encoding.filled_slots(rows, FEATURES, slots)
     return filled.select("county", "ds", "split", "slot", "feature", "feature_value", "target_y")

@@ -1,5 +1,8 @@
 """Forecasts for whole counties and for invoice lines, made without anyone asking for them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,31 +10,37 @@ from salescast.functions.dates import TRAINING_PERIOD, DateRange
 from salescast.models import arima, autoregression, line_value, regressors, seasonal
 from salescast.models.arima import Arima
 from salescast.models.line_value import LineValue
-from salescast.models.registry import ModelRegistry, Run
+from salescast.models.registry import LATEST, ModelRegistry, Run
+from salescast.models.regressors import LABEL, Regressor
 from salescast.models.report import measure
 from salescast.models.seasonal import COVERAGE, Seasonal
 from salescast.operators import series
 from salescast.operators.evaluation import scorable_lines, with_line_errors
-from salescast.operators.splits import TRAIN, VALIDATION, only, split_by_time
-from salescast.plans.serving import latest_forecaster
-from salescast.runtime import materialize
+from salescast.operators.splits import TRAIN, VALIDATION, only, split_by_time, with_split
+from salescast.plans.model_selection import CONTENDERS
+from salescast.plans.serving import saved_forecaster
+from salescast.plans.training import FORECAST, TrainingSet, fit_and_measure
+from salescast.runtime import map_concurrently, materialize, utc_now
 from salescast.sources.inputs import read_invoice_lines, read_warehouse_lines
 from salescast.sources.store import Table, TableStore
 from salescast.tables import PREDICTIONS
 
 LATEST_DAY_FORECASTS = Table("latest_day_forecasts")
+BEST_MODEL_FORECASTS = Table("best_model_forecasts")
 ARIMA = "county_arima"
 LINE_VALUE = "line_value"
 
 
-def score_latest_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def score_latest_days(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, model: str = LATEST
+) -> DataFrame:
     """Forecast the future by scoring each county's newest rows, whose labels are not known yet.
 
-    ``rows_ahead`` says how far past the county's last row a forecast lies.
+    ``rows_ahead`` says how far past the county's last row a forecast lies. ``model`` is ``latest`` or ``best``.
     """
     store = TableStore(spark, store_dir)
     daily = materialize(series.daily_dollars(read_warehouse_lines(spark, data_dir)))
-    saved = latest_forecaster(store, daily)
+    saved = saved_forecaster(store, daily, model)
     # Without a model, a horizon of 0 leaves no row unlabelled and so nothing to score.
     horizon = saved.run.settings["horizon"] if saved else 0
 
@@ -48,6 +57,44 @@ def score_latest_days(spark: SparkSession, data_dir: str, store_dir: str | None
     return store.replace(LATEST_DAY_FORECASTS, forecasts).drop("run_id")
 
 
+def best_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    contenders: Sequence[Regressor] = CONTENDERS,
+    metric: str = "rmse",
+    mode: str = "min",
+) -> DataFrame:
+    """Save a run of each contender, promote the best on record and forecast every day after the cutoff with it.
+
+    The best run has the lowest (``mode`` ``min``) or highest (``max``) validation ``metric``, however many worse ones
+    were saved after it. Each row also shows the contenders' validation RMSEs. Without validation rows there are none.
+    """
+    store = TableStore(spark, store_dir)
+    registry = ModelRegistry(store)
+    daily = materialize(series.daily_dollars(read_warehouse_lines(spark, data_dir)))
+    data = TrainingSet.of_series(daily)
+    fits = map_concurrently(spark, lambda method: fit_and_measure(data, method), contenders)
+    for fit in fits:
+        # They were fitted side by side, but a tie goes to the one that is saved later.
+        registry.publish(replace(fit.run, started_at=utc_now()), fit.model, as_latest=False)
+    registry.promote_best(FORECAST, f"{VALIDATION}_{metric}", mode, horizon=data.task.horizon)
+
+    best = registry.best(FORECAST)
+    later_days = only(with_split(series.feature_rows(daily), data.cutoff if best else None), VALIDATION)
+    errors = {f"{fit.run.model_type}_rmse": fit.run.metrics.get("validation_rmse") for fit in fits}
+    forecasts = regressors.predict(later_days, best.model if best else None).select(
+        "county",
+        "ds",
+        LABEL,
+        F.col("prediction").alias("forecast"),
+        F.lit(best.run.model_type if best else "").alias("best_model_type"),
+        *(F.lit(error).cast("double").alias(name) for name, error in errors.items()),
+        F.lit(best.run.run_id if best else "").alias("run_id"),
+    )
+    return store.replace(BEST_MODEL_FORECASTS, forecasts).drop("run_id")
+
+
 def seasonal_forecast_intervals(
     spark: SparkSession, data_dir: str, method: Seasonal = Seasonal(), coverage: float = COVERAGE
 ) -> DataFrame:
@@ -111,6 +158,7 @@ def line_value_model(
     priced = scorable_lines(read_invoice_lines(spark, data_dir)).dropna(subset="actual_sales_dollars")
     lines = split_by_time(priced.where(period.contains("ordered_on")), "ordered_on")
     model = line_value.fit(method, only(lines, TRAIN))
+    run = run.with_convergence(regressors.has_converged(model))
     scored = with_line_errors(line_value.predict(only(lines, VALIDATION), model))
 
     batch = {

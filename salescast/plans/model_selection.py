@@ -1,6 +1,7 @@
 """Choosing features, a kind of model and its settings."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,8 +27,38 @@ from salescast.sources.store import Table, TableStore
 SELECTED_TRAINING_ROWS = Table("selected_training_rows")
 SEARCH_EXPORT = "search_results"
 
-# The booster is a small one, of the size that tuning tends to favour on noisy daily sales.
-CONTENDERS = (Linear(), Forest(), Boosted(trees=20, depth=3))
+CONTENDERS = (Linear(), Forest(), Boosted())
+
+
+@dataclass(frozen=True)
+class Search:
+    """A random search. Its winner has the lowest (``mode`` ``min``) or highest (``max``) mean ``metric``."""
+
+    trials: int = 50
+    folds: int = CV_FOLDS
+    metric: str = "rmse"
+    mode: str = "min"
+    seed: int = 42
+    space: SearchSpace = SearchSpace()
+
+
+def tune(store: TableStore, data: TrainingSet, search: Search, export: str) -> tuple[DataFrame, Fit | None]:
+    """Cross-validate on the training rows and export the results. Returns them, and the winner refitted if any."""
+    if search.metric not in SEARCH_METRICS:
+        raise ValueError(f"metric must be one of {SEARCH_METRICS}, not {search.metric!r}")
+    mean = f"mean_{search.metric}"
+    best_first = [(loss_sign(search.mode) * F.col(mean)).asc_nulls_last(), "trial"]
+
+    candidates = search.space.draw(search.trials, search.seed)
+    results = materialize(cross_validate(data.train, candidates, search.folds, data.features))
+    best = results.orderBy(best_first).first()
+    results = results.withColumn("is_best", F.col("trial").eqNullSafe(best.trial if best else None))
+    publish_export(store, export, results.orderBy("trial", "fold"))
+    if not best:
+        return results, None
+    fit = fit_and_measure(data, candidates[best.trial - 1])
+    run = fit.run.with_settings(trials=search.trials, folds=search.folds, metric=search.metric, mode=search.mode)
+    return results, replace(fit, run=run.with_metrics({f"cv_{search.metric}": best[mean]}))
 
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +91,10 @@ def feature_importance_selection(
 def model_comparison(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, contenders: Sequence[Regressor] = CONTENDERS
 ) -> DataFrame:
-    """Fit several kinds of model on one split. All are recorded, and the lowest validation RMSE is saved."""
+    """Fit several kinds of model on one split. All are recorded, and the lowest validation RMSE is saved.
+
+    The model that is being served stays as it is.
+    """
     data = TrainingSet.of(read_warehouse_lines(spark, data_dir))
     fits = map_concurrently(spark, lambda method: fit_and_measure(data, method), contenders)
     validated = [fit for fit in fits if "validation_rmse" in fit.run.metrics]
@@ -69,7 +103,7 @@ def model_comparison(
     store = TableStore(spark, store_dir)
     with store.transaction() as changes:
         for fit in fits:
-            ModelRegistry(store).record(changes, fit.run, fit.model if fit is best else None)
+            ModelRegistry(store).record(changes, fit.run, fit.model if fit is best else None, as_latest=False)
 
     def result(fit: Fit, baseline: Row) -> tuple:
         errors = (fit.run.metrics[f"{baseline.split}_{metric}"] for metric in ("rmse", "mae"))
@@ -125,24 +159,16 @@ def tune_boosted_cv(
     seed: int = 42,
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
-    """Search for the best boosting settings, export the results, and refit and publish the winner.
+    """Search for the best boosting settings, export the results, and refit and save the winner.
 
-    The winner has the lowest (``mode`` ``min``) or highest (``max``) mean ``metric`` over the folds.
+    The winner has the lowest (``mode`` ``min``) or highest (``max``) mean ``metric`` over the folds. The model that
+    is being served stays as it is.
     """
-    if metric not in SEARCH_METRICS:
-        raise ValueError(f"metric must be one of {SEARCH_METRICS}, not {metric!r}")
-    best_first = [(loss_sign(mode) * F.col(f"mean_{metric}")).asc_nulls_last(), "trial"]
-
     store = TableStore(spark, store_dir)
     data = TrainingSet.of(read_warehouse_lines(spark, data_dir))
-    results = materialize(cross_validate(data.train, space.draw(trials, seed), folds))
-    publish_export(store, SEARCH_EXPORT, results.orderBy("trial", "fold"))
-
-    best = results.orderBy(best_first).first()
-    if best:
-        fit = fit_and_measure(data, Boosted(best.trees, best.depth, best.learning_rate, seed))
-        run = fit.run.with_settings(trials=trials, folds=folds, metric=metric, mode=mode)
-        ModelRegistry(store).publish(run.with_metrics({f"cv_{metric}": best[f"mean_{metric}"]}), fit.model)
+    results, winner = tune(store, data, Search(trials, folds, metric, mode, seed, space), SEARCH_EXPORT)
+    if winner:
+        ModelRegistry(store).publish(winner.run, winner.model, as_latest=False)
     return results.select(
         "trial",
         "fold",
@@ -154,5 +180,5 @@ def tune_boosted_cv(
         "baseline_rmse",
         "rmse",
         "mean_rmse",
-        F.col("trial").eqNullSafe(best.trial if best else None).alias("is_best"),
+        "is_best",
     )

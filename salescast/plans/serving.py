@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from salescast.functions.dates import TRAINING_PERIOD, DateRange, calendar_features
 from salescast.functions.numeric import finite
 from salescast.models import regressors, seasonal
-from salescast.models.registry import ModelRegistry, Run, SavedModel
+from salescast.models.registry import BEST, LATEST, ModelRegistry, Run, SavedModel
 from salescast.models.regressors import Forest
 from salescast.models.seasonal import Seasonal
 from salescast.operators import intents, replies, series
 from salescast.operators.drift import feature_drift
-from salescast.operators.payloads import RECORD_NUMBERS, parse_payloads, require_features
-from salescast.operators.series import FEATURES, HISTORY_FEATURES
-from salescast.plans.features import daily_county_series
+from salescast.operators.payloads import RECORD_NUMBERS, month_error, parse_payloads, require_features
+from salescast.operators.series import FEATURES, HISTORY_FEATURES, HORIZON
 from salescast.plans.training import FORECAST, TrainingSet, fit_and_measure
 from salescast.runtime import materialize
 from salescast.sources.inputs import read_input, read_warehouse_lines
@@ -26,16 +25,24 @@ PAYLOAD_FORECASTS = Table(
 )
 OUTLOOKS = Table("outlooks")
 REPLIES = Table("replies")
+REQUEST_FORECASTS = Table("request_forecasts")
 
 OUTLOOK = "county_outlook"
 ASSISTANT = "assistant_outlook"
 OUTLOOK_DAYS = 30
+# A long history hardly feels this narrow prior, while it keeps the yearly waves of a short one near its own scale.
+OUTLOOK_MODEL = Seasonal(seasonality_prior=0.05)
 
 
-def latest_forecaster(store: TableStore, daily: DataFrame) -> SavedModel | None:
-    """The latest saved forecaster. A store without one first gets a forest, if the ``daily`` series suffices."""
+def saved_forecaster(store: TableStore, daily: DataFrame, which: str = LATEST) -> SavedModel | None:
+    """The ``latest`` saved forecaster, or the ``best`` once one has been promoted.
+
+    A store without a latest one first gets a forest, if the ``daily`` series suffices.
+    """
+    if which not in (LATEST, BEST):
+        raise ValueError(f"The model to score with must be {LATEST!r} or {BEST!r}, not {which!r}")
     registry = ModelRegistry(store)
-    if saved := registry.latest(FORECAST):
+    if saved := (which == BEST and registry.best(FORECAST)) or registry.latest(FORECAST):
         return saved
     fit = fit_and_measure(TrainingSet.of_series(daily), Forest())
     registry.publish(fit.run, fit.model)
@@ -45,18 +52,52 @@ def latest_forecaster(store: TableStore, daily: DataFrame) -> SavedModel | None:
 def save_county_models(store: TableStore, experiment: str, daily: DataFrame) -> DataFrame:
     """Fit a model per county to the whole of ``daily``, publish the models and return them as saved."""
     registry = ModelRegistry(store)
-    method = Seasonal()
-    registry.publish(Run.start(experiment, method), seasonal.fit_counties(daily, method))
+    registry.publish(Run.start(experiment, OUTLOOK_MODEL), seasonal.fit_counties(daily, OUTLOOK_MODEL))
     return registry.latest(experiment).model
 
 
+def score_records(records: DataFrame, saved: SavedModel | None) -> DataFrame:
+    """Add a ``forecast`` to the feature records that have no ``error_code`` and lack no feature."""
+    # Refused records go through the model as zeros, which spares computing all records a second time.
+    scored = regressors.predict(require_features(records).fillna(0.0, list(FEATURES)), saved.model if saved else None)
+    return scored.withColumn("forecast", F.when(F.isnull("error_code"), finite("prediction"))).drop("prediction")
+
+
 def answer_payloads(payloads: DataFrame, saved: SavedModel | None) -> DataFrame:
     """A ``forecast`` or an ``error_code`` for every record of each distinct message."""
-    records = require_features(parse_payloads(_distinct_messages(payloads)))
-    # Refused records go through the model as zeros, which spares parsing all messages a second time.
-    scored = regressors.predict(records.fillna(0.0, list(FEATURES)), saved.model if saved else None)
-    forecast = F.when(F.isnull("error_code"), finite("prediction"))
-    return scored.select("payload_id", "record_no", "error_code", forecast.alias("forecast"))
+    scored = score_records(parse_payloads(_distinct_messages(payloads)), saved)
+    return scored.select("payload_id", "record_no", "error_code", "forecast")
+
+
+def with_records(requests: DataFrame, history: DataFrame, period: DateRange) -> DataFrame:
+    """Give each request the calendar of its ``start_date``, and its county's row of ``history`` as of that day."""
+    as_of = series.join_as_of(requests, "start_date", history, period.last_day)
+    return as_of.withColumns(calendar_features("start_date"))
+
+
+def with_model_outlook(requests: DataFrame, daily: DataFrame, saved: SavedModel | None, period: DateRange) -> DataFrame:
+    """Give each request the model's ``outlook`` for its next days with sales, or an ``error_code``.
+
+    A record tells the sales one horizon later. The request's own record therefore gives the last day of the outlook,
+    and the county's rows just before it give the others. Each county and start date is scored once.
+    """
+    horizon = saved.run.settings["horizon"] if saved else HORIZON
+    key, no_error = ["county", "start_date"], F.lit(None).cast("string")
+    history = series.with_history(daily)
+    past = score_records(history.withColumns(calendar_features("ds") | {"error_code": no_error}), saved)
+    leading_up = F.collect_list("forecast").over(series.county_timeline().rowsBetween(1 - horizon, 0))
+    history = history.join(past.select("county", "ds", leading_up.alias("leading_up")), ["county", "ds"])
+
+    error_code = F.coalesce(
+        F.when(F.isnull("history_ds"), "no_history").when(F.size("leading_up") < horizon, "short_history"),
+        month_error(F.col("month")),
+    )
+    records = with_records(requests.select(key).dropna().distinct(), history, period)
+    scored = score_records(records.withColumn("error_code", error_code), saved)
+    outlook = F.when(F.isnull("error_code"), F.array_append(F.slice("leading_up", 1, horizon - 1), F.col("forecast")))
+    outlooks = materialize(scored.select(*key, "history_ds", "error_code", outlook.alias("outlook")))
+    incomplete = F.when(F.isnull("county") | F.isnull("start_date"), "incomplete")
+    return requests.join(outlooks, key, "left").withColumn("error_code", F.coalesce(incomplete, "error_code"))
 
 
 def with_outlook(requests: DataFrame, models: DataFrame, days: int) -> DataFrame:
@@ -84,10 +125,10 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("payload_id", "record_no", "county", "month", "error_code")
 
 
-def score_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Score the valid feature records with the latest model, and store the forecasts with the errors."""
+def score_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None, model: str = LATEST) -> DataFrame:
+    """Score the valid feature records with the ``latest`` or ``best`` model, and store the forecasts and errors."""
     store = TableStore(spark, store_dir)
-    saved = latest_forecaster(store, daily_county_series(spark, data_dir))
+    saved = saved_forecaster(store, series.daily_dollars(read_warehouse_lines(spark, data_dir)), model)
     return store.replace(PAYLOAD_FORECASTS, answer_payloads(read_input(spark, data_dir, "scoring_payloads"), saved))
 
 
@@ -112,11 +153,31 @@ def request_feature_payloads(spark: SparkSession, data_dir: str, period: DateRan
     """The 25-field scoring record of each complete request, from its county's sales up to the start date."""
     requests = read_input(spark, data_dir, "forecast_requests").select("request_id", "county", "start_date").dropna()
     history = series.with_history(series.daily_series(read_warehouse_lines(spark, data_dir), period))
-    return (
-        series.join_as_of(requests, "start_date", history, period.last_day)
-        .withColumns(calendar_features("start_date"))
-        .select("request_id", "start_date", "history_ds", "county", *RECORD_NUMBERS)
-    )
+    records = with_records(requests, history, period)
+    return records.select("request_id", "start_date", "history_ds", "county", *RECORD_NUMBERS)
+
+
+def request_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model: str = BEST,
+    period: DateRange = TRAINING_PERIOD,
+) -> DataFrame:
+    """The whole serving chain: request, county and date, 25-field record, validation, trained model and reply.
+
+    ``model`` is ``latest`` or ``best``, and ``run_id`` names the one that answered. A county is looked up whatever its
+    case, under the spelling that has the most days with sales.
+    """
+    store = TableStore(spark, store_dir)
+    daily = materialize(series.daily_series(read_warehouse_lines(spark, data_dir), period))
+    saved = saved_forecaster(store, daily, model)
+    counties = intents.known_counties(daily, "county")
+    completed = intents.complete_requests(read_input(spark, data_dir, "forecast_requests"), counties)
+    requests = materialize(intents.in_usual_spelling(completed, daily))
+    answers = replies.compose_by_sales_day(with_model_outlook(requests, daily, saved, period))
+    run_id = F.lit(saved.run.run_id if saved else None).cast("string")
+    return store.replace(REQUEST_FORECASTS, answers.withColumn("run_id", run_id))
 
 
 def forecast_outlook(

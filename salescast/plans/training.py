@@ -1,4 +1,8 @@
-"""Training jobs: from invoice lines to a model that is evaluated, saved and marked as the latest."""
+"""Training jobs: from invoice lines to a model that is evaluated and saved.
+
+A boosted or seasonal model also becomes the latest of its experiment. The linear model and the forest are baselines,
+which are scored with only if ``ModelRegistry.promote_best`` picks them.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -14,7 +18,7 @@ from salescast.models.registry import Model, ModelRegistry, Run
 from salescast.models.regressors import LABEL, Boosted, Forest, Linear, Regressor
 from salescast.models.report import measure
 from salescast.models.seasonal import Seasonal
-from salescast.operators.series import FEATURES, HORIZON, daily_series, supervised_rows
+from salescast.operators.series import FEATURES, HORIZON, daily_dollars, daily_series, supervised_rows
 from salescast.operators.splits import TRAIN, TRAIN_SHARE, VALIDATION, find_cutoff, mean_baseline, only, with_split
 from salescast.plans.splits import export_validation_rows
 from salescast.runtime import map_concurrently, materialize
@@ -28,8 +32,6 @@ FORECAST = "county_forecast"
 SAME_DAY = "county_same_day"
 SEASONAL = "county_seasonal"
 
-_WEEKLY_PREFIX = "weekly_"
-
 Method = Regressor | Seasonal
 
 
@@ -44,15 +46,16 @@ class Task:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The supervised rows of a task, each with its ``split``."""
+    """The supervised rows of a task, each with its ``split``, and the ``features`` to learn from."""
 
     task: Task
     rows: DataFrame
     cutoff: date | None
+    features: Sequence[str] = FEATURES
 
     @classmethod
     def of(cls, sales: DataFrame, task: Task = Task()) -> "TrainingSet":
-        return cls.of_series(daily_series(sales, task.period), task)
+        return cls.of_series(daily_dollars(sales, task.period), task)
 
     @classmethod
     def of_series(cls, daily: DataFrame, task: Task = Task()) -> "TrainingSet":
@@ -65,8 +68,9 @@ class TrainingSet:
     def train(self) -> DataFrame:
         return only(self.rows, TRAIN)
 
-    def start_run(self, experiment: str, method: Method) -> Run:
-        return Run.start(experiment, method).with_settings(**asdict(self.task), cutoff=self.cutoff)
+    def start_run(self, method: Method) -> Run:
+        run = Run.start(experiment_of(method, self.task), method)
+        return run.with_settings(**asdict(self.task), cutoff=self.cutoff)
 
 
 @dataclass(frozen=True)
@@ -78,54 +82,63 @@ class Fit:
     predictions: DataFrame
 
 
+def experiment_of(method: Method, task: Task) -> str:
+    if isinstance(method, Seasonal):
+        return SEASONAL
+    return FORECAST if task.horizon else SAME_DAY
+
+
 def fit_and_measure(data: TrainingSet, method: Method) -> Fit:
     """Fit on the training rows, and score both splits against the value that the model predicts."""
     if isinstance(method, Seasonal):
         return _fit_per_county(data, method)
-    run = data.start_run(FORECAST if data.task.horizon else SAME_DAY, method).with_settings(features=FEATURES)
-    model = regressors.fit(method, data.train)
-    predictions = regressors.predict(data.rows, model)
+    run = data.start_run(method).with_settings(features=data.features)
+    model = regressors.fit(method, data.train, data.features)
+    run = run.with_convergence(regressors.has_converged(model))
+    predictions = materialize(regressors.predict(data.rows, model))
     return Fit(run.with_metrics(measure(predictions, LABEL, "prediction")), model, predictions)
 
 
 def train(store: TableStore, sales: DataFrame, method: Method = Boosted(), task: Task = Task()) -> Fit:
     """The training job: build the features, export the validation rows, fit, evaluate and publish."""
-    data = TrainingSet.of(sales, task)
+    data = TrainingSet.of_series(daily_series(sales, task.period), task)
     export_validation_rows(store, data.rows, data.cutoff)
     fit = fit_and_measure(data, method)
-    ModelRegistry(store).publish(fit.run, fit.model)
+    ModelRegistry(store).publish(fit.run, fit.model, as_latest=not _is_baseline(method))
     return fit
 
 
 def retrain_weeks(
     store: TableStore, sales: DataFrame, run_dates: Sequence[date], method: Method = Boosted(), task: Task = Task()
 ) -> None:
-    """Train one model per run date, on the lines dated before it. Weeks already on record are skipped.
+    """Train one model per run date, on the lines dated before it.
 
-    When several weeks are due they share one scan of the lines, are fitted side by side and are published in
-    date order. A week that is made up for later does not displace the model of a newer one.
+    A week that is on record for this kind of model and this horizon is skipped. When several weeks are due they share
+    one scan of the lines, are fitted side by side and are published in date order. A week that is made up for later
+    does not displace the model of a newer one.
     """
-    recorded = {week.run_date for week in _weekly_runs(store).select("run_date").collect()}
+    recorded = {week.run_date for week in _weekly_runs(store, method, task).select("run_date").collect()}
     due = sorted(set(run_dates) - recorded)
     if not due:
         return
-    daily = materialize(daily_series(sales, task.period.before(due[-1])))
+    daily = materialize(daily_dollars(sales, task.period.before(due[-1])))
 
     def fit_week(run_date: date) -> Fit:
         data = TrainingSet.of_series(daily, replace(task, period=task.period.before(run_date)))
         fit = fit_and_measure(data, method)
-        run = replace(fit.run, run_id=f"{_WEEKLY_PREFIX}{run_date}").with_settings(run_date=run_date)
+        run = replace(fit.run, run_id=f"{_weekly_prefix(method, task)}{run_date}").with_settings(run_date=run_date)
         for split, row_count, baseline_rmse in mean_baseline(data.rows).collect():
             run = run.with_metrics({f"{split}_rows": row_count, f"{split}_baseline_rmse": baseline_rmse})
         return replace(fit, run=run)
 
     for run_date, fit in zip(due, map_concurrently(store.spark, fit_week, due), strict=True):
-        ModelRegistry(store).publish(fit.run, fit.model, as_latest=all(run_date > other for other in recorded))
+        is_newest = all(run_date > other for other in recorded)
+        ModelRegistry(store).publish(fit.run, fit.model, as_latest=is_newest and not _is_baseline(method))
 
 
-def weekly_history(store: TableStore) -> DataFrame:
-    """Every weekly run on record, with the latest and the one with the lowest validation RMSE marked."""
-    weeks = _weekly_runs(store).selectExpr(
+def weekly_history(store: TableStore, method: Method = Boosted(), task: Task = Task()) -> DataFrame:
+    """The weekly runs of this kind of model and horizon, with the latest and the lowest validation RMSE marked."""
+    weeks = _weekly_runs(store, method, task).selectExpr(
         "run_date",
         "CAST(coalesce(metrics.train_rows, 0) AS bigint) AS train_rows",
         "CAST(coalesce(metrics.validation_rows, 0) AS bigint) AS validation_rows",
@@ -187,18 +200,28 @@ def weekly_retrain(
     """Retrain the default model as of each run date, keep every version and return the weekly history."""
     store = TableStore(spark, store_dir)
     retrain_weeks(store, read_warehouse_lines(spark, data_dir), run_dates, method)
-    return weekly_history(store)
+    return weekly_history(store, method)
+
+
+def _is_baseline(method: Method) -> bool:
+    return isinstance(method, Linear | Forest)
+
+
+def _weekly_prefix(method: Method, task: Task) -> str:
+    return f"weekly_{experiment_of(method, task)}_{method.kind}_{task.horizon}_"
 
 
-def _weekly_runs(store: TableStore) -> DataFrame:
-    runs = ModelRegistry(store).runs().where(F.col("run_id").startswith(_WEEKLY_PREFIX))
+def _weekly_runs(store: TableStore, method: Method, task: Task) -> DataFrame:
+    runs = ModelRegistry(store).runs().where(F.col("run_id").startswith(_weekly_prefix(method, task)))
     return runs.withColumn("run_date", F.get_json_object("settings", "$.run_date").cast("date"))
 
 
 def _fit_per_county(data: TrainingSet, method: Seasonal) -> Fit:
-    run = data.start_run(SEASONAL, method)
+    run = data.start_run(method)
     models = materialize(seasonal.fit_counties(data.train, method))
-    counties_by_status = dict(models.groupBy("status").count().collect())
+    outcomes = models.groupBy("status").agg(F.count("*"), F.count_if(~F.col("converged"))).collect()
+    counties_by_status = {status: count for status, count, _ in outcomes}
+    run = run.with_convergence(not any(unsettled for *_, unsettled in outcomes))
     for status, count in counties_by_status.items():
         if status != seasonal.FITTED:
             log.warning("Skipped %d counties (%s); the saved coefficients name them", count, status)

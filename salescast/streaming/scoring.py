@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.plans.features import daily_county_series
-from salescast.plans.serving import PAYLOAD_FORECASTS, answer_payloads, latest_forecaster
+from salescast.models.registry import LATEST
+from salescast.operators.series import daily_dollars
+from salescast.plans.serving import PAYLOAD_FORECASTS, answer_payloads, saved_forecaster
 from salescast.schemas import PAYLOAD_FIELDS
-from salescast.sources.inputs import stream_input
+from salescast.sources.inputs import read_warehouse_lines, stream_input
 from salescast.sources.store import TableStore, Transaction
-from salescast.streaming.sink import run_into_store, within_range_of
+from salescast.streaming.sink import run_into_store, within_ranges_of
 
 
 def stream_payload_scoring(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None, model: str = LATEST
 ) -> DataFrame:
     """Answer the messages that have arrived since the last run, and return all answers.
 
-    The model is the latest at the start of the run. A message whose id is in the answers is a repeat,
-    however late it comes.
+    The ``model`` is the ``latest`` or the ``best`` at the start of the run. A message whose id is in the answers
+    is a repeat, however late it comes.
     """
     store = TableStore(spark, store_dir)
     store.create(PAYLOAD_FORECASTS)
-    saved = latest_forecaster(store, daily_county_series(spark, data_dir))
+    saved = saved_forecaster(store, daily_dollars(read_warehouse_lines(spark, data_dir)), model)
 
     def answer(changes: Transaction, messages: DataFrame) -> None:
-        answered = changes.read(PAYLOAD_FORECASTS).where(within_range_of(messages, "payload_id"))
+        answered = changes.read(PAYLOAD_FORECASTS).where(within_ranges_of(messages, "payload_id"))
         changes.append(PAYLOAD_FORECASTS, answer_payloads(messages.join(answered, "payload_id", "left_anti"), saved))
 
     messages = stream_input(spark, data_dir, "scoring_payloads", PAYLOAD_FIELDS)
-    run_into_store(messages, store, PAYLOAD_FORECASTS.name, answer, interval)
+    run_into_store(messages, store, PAYLOAD_FORECASTS.name, answer, interval, growing=[PAYLOAD_FORECASTS])
     return store.read(PAYLOAD_FORECASTS)

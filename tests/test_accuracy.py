@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from salescast.models.regressors import Boosted
-from salescast.plans import features_sql, forecasting, model_selection, training
+from salescast.plans import features_sql, forecasting, model_selection, serving, splits, training
 from tests.support import rmse, run_sql
 
 
@@ -14,6 +14,16 @@ def split_rows(data_dir):
     return run_sql(f"{features_sql.WITH_SPLIT_ROWS} SELECT * FROM split_rows", data_dir).to_pandas()
 
 
+def test_the_full_booster_fits_its_training_rows_and_beats_their_mean_on_later_ones(spark, data_dir, split_rows):
+    predictions = training.train_boosted_forecaster(spark, data_dir).toPandas()
+    train, validation = (rows for _, rows in predictions.groupby("split"))
+    mean = train.target_y.mean()
+
+    assert len(predictions) == len(split_rows) and np.isfinite(predictions.prediction).all()
+    assert rmse(train.target_y, train.prediction) < 0.7 * rmse(train.target_y, [mean] * len(train))
+    assert (validation.target_y - validation.prediction).abs().mean() < (validation.target_y - mean).abs().mean()
+
+
 @pytest.mark.parametrize("job", [training.linear_baseline, training.forest_forecaster], ids=["linear", "forest"])
 def test_forecasters_beat_the_training_mean(spark, data_dir, split_rows, job):
     predictions = job(spark, data_dir).toPandas()
@@ -41,11 +51,45 @@ def test_seasonal_models_beat_each_countys_mean(spark, data_dir, split_rows):
     assert rmse(well_known.y, well_known.yhat) < rmse(well_known.y, well_known["mean"])
 
 
+def test_seasonal_models_of_the_stored_sales_stay_near_or_below_each_countys_mean(spark, data_dir):
+    forecasts = training.train_seasonal_from_base(spark, data_dir).toPandas()
+    rows = run_sql(features_sql.SAME_DAY_ROWS, data_dir).to_pandas()
+    means = rows[rows.ds < forecasts.ds.min()].groupby("county").y.agg(["mean", "size"])
+    well_known = forecasts.join(means, on="county").query("size >= 200")
+
+    assert np.isfinite(forecasts.yhat).all()
+    assert rmse(well_known.y, well_known.yhat) <= 1.25 * rmse(well_known.y, well_known["mean"])
+
+
+def test_outlooks_beat_each_countys_mean_on_the_days_that_are_known(spark, data_dir):
+    daily = run_sql(features_sql.DAILY_SERIES, data_dir).to_pandas()
+    outlooks = serving.forecast_outlook(spark, data_dir).select("county", "ds", "yhat").distinct().toPandas()
+    known = daily.assign(usual=daily.groupby("county").y.transform("mean")).merge(outlooks, on=["county", "ds"])
+
+    assert rmse(known.y, known.yhat) < rmse(known.y, known.usual)
+
+
+def test_the_recursive_forecast_continues_every_county_with_enough_days(spark, data_dir):
+    forecasts = forecasting.recursive_daily_forecast(spark, data_dir).toPandas()
+    counties = run_sql(features_sql.EVERY_DAY, data_dir).to_pandas().groupby("county").ds.agg(["max", "size"])
+
+    assert np.isfinite(forecasts.yhat).all() and set(forecasts.groupby("county").size()) == {30}
+    assert dict(forecasts.groupby("county").ds.min() - pd.Timedelta(days=1)) == dict(counties.query("size > 30")["max"])
+
+
+def test_the_approximate_cutoff_splits_off_a_fifth(spark, data_dir, split_rows):
+    found = splits.approx_split_cutoff(spark, data_dir).first()
+
+    assert (found.usable_rows, found.train_rows) == (len(split_rows), (split_rows.ds <= found.cutoff_date).sum())
+    assert found.validation_rows / found.usable_rows == pytest.approx(0.2, abs=0.01)
+
+
 def test_seasonal_ranges_hold_about_their_share_of_held_out_days(spark, data_dir):
     forecasts = forecasting.seasonal_forecast_intervals(spark, data_dir).toPandas()
 
     assert np.allclose(forecasts.trend + forecasts.yearly + forecasts.weekly, forecasts.yhat)
-    assert forecasts.y.between(forecasts.yhat_lower, forecasts.yhat_upper).mean() == pytest.approx(0.8, abs=0.12)
+    assert forecasts.y.between(forecasts.yhat_lower, forecasts.yhat_upper).mean() == pytest.approx(0.8, abs=0.05)
+    assert (forecasts.yhat_lower < 0).mean() < 0.01
 
 
 def test_the_backtest_scores_every_day_of_its_year_once(spark, data_dir):
@@ -59,7 +103,7 @@ def test_the_backtest_scores_every_day_of_its_year_once(spark, data_dir):
     ).to_pandas()
 
     assert dict(zip(errors.days_ahead, errors.pair_count, strict=True)) == dict(forecastable.days_ahead.value_counts())
-    assert errors.coverage.mean() == pytest.approx(0.8, abs=0.12)
+    assert errors.coverage.mean() == pytest.approx(0.8, abs=0.05)
 
 
 def test_arima_beats_repeating_the_last_known_week(spark, data_dir):

@@ -85,9 +85,13 @@ def test_the_registry_finds_the_best_saved_model_of_an_experiment(spark, store):
         run = Run.start(experiment, Seasonal()).with_metrics({"validation_rmse": error})
         registry.publish(run, spark.range(error))
 
+    assert registry.best("demand") is None and registry.promote_best("demand")["value"] == 2
+    registry.publish(Run.start("demand", Seasonal()).with_metrics({"validation_rmse": 3}), spark.range(4))
     assert registry.best("demand").model.count() == 2
-    assert registry.best("demand", mode="max").run == registry.latest("demand").run
-    assert registry.best("unknown") is None
+
+    registry.promote_best("demand", mode="max")
+    assert registry.best("demand").run == registry.latest("demand").run
+    assert registry.promote_best("unknown") is None and registry.promote_best("demand", changepoints=1) is None
 
 
 def test_correlation_ranks_by_strength_then_name_with_constants_last(spark):

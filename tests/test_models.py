@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from salescast.models import arima, autoregression, line_value, regressors, seasonal
@@ -10,7 +9,7 @@ from salescast.operators.evaluation import scorable_lines
 from salescast.operators.series import FEATURES, LAGS, supervised_rows
 from salescast.operators.splits import with_time_blocks
 from salescast.runtime import literal_frame, materialize
-from tests.support import day, rmse, rows_of, sales_frame, weekly_demand
+from tests.support import assert_rows, day, rmse, rows_of, sales_frame, weekly_demand
 
 
 def every_day(spark, **values_by_county):
@@ -51,13 +50,17 @@ def test_the_linear_model_reaches_least_squares_despite_collinear_inputs(rows):
     assert indicators == {"": [1, 0], "BIRCH": [0, 1], "UNSEEN": [0, 0], None: [0, 0]}
 
 
-@pytest.mark.parametrize(("concurrent_fits", "row_count", "tasks"), [(1, 280, 1), (1, 20_000, 2), (1000, 3_000_000, 3)])
-def test_the_input_matrix_is_cut_by_its_cells_and_keeps_every_row(rows, concurrent_fits, row_count, tasks):
-    encoded = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    matrix = regressors.input_matrix(encoded, row_count, "county", "ds", concurrent_fits=concurrent_fits)
+def test_a_forest_depends_on_neither_the_cores_nor_the_layout_of_its_rows(spark, monkeypatch):
+    # From over 10,000 rows MLlib draws a sample to place its splits.
+    counties = {f"C{n}": weekly_demand(100 + n, 660, seed=n) for n in range(20)}
+    many = materialize(supervised_rows(every_day(spark, **counties)))
+    predictions = []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = regressors.fit(Forest(trees=3, depth=3), many.repartition(cores))
+        predictions.append(regressors.predict(many, model).select("county", "ds", "prediction"))
 
-    assert len(set(rows_of(matrix.select(F.spark_partition_id())))) == tasks
-    assert rows_of(matrix.drop("features")) == rows_of(rows, "target_y", "county", "ds")
+    assert_rows(*predictions)
 
 
 def test_one_training_row_is_enough_for_every_regressor(rows):
@@ -90,7 +93,7 @@ def test_trials_that_share_a_fit_score_as_if_fitted_alone(rows):
 def test_the_search_draws_different_settings_repeatably():
     drawn = SearchSpace().draw(50, seed=42)
 
-    assert len(set(drawn)) == 50 and drawn == SearchSpace().draw(50, seed=42)
+    assert len(set(drawn)) == 50 and drawn == SearchSpace().draw(50, seed=42) and Boosted() in drawn
 
 
 def test_the_seasonal_model_extends_a_bent_trend_and_both_seasons(spark):
@@ -106,6 +109,16 @@ def test_the_seasonal_model_extends_a_bent_trend_and_both_seasons(spark):
     assert rmse(planted.y, planted.yhat) < 5
     assert set(forecasts.county) == {"planted", "pair", "silent"} and np.isfinite(forecasts.yhat).all()
     assert dict(rows_of(models, "county", "status"))["single"] == "fewer than two rows"
+    assert set(rows_of(seasonal.fitted(models).select(F.size("waves"), "converged"))) == {(10 + 3, True)}
+
+
+def test_a_fit_that_its_step_limit_stops_says_so(spark):
+    models = seasonal.fit_counties(every_day(spark, alder=weekly_demand(100, 60)), seasonal.Seasonal(max_steps=1))
+    sold = [{"store_no": str(n % 5), "im_desc": str(n % 7), "sales_dollars": float(n * n)} for n in range(30)]
+    lines = scorable_lines(sales_frame(spark, *sold))
+    fits = (line_value.fit(line_value.LineValue(max_steps=steps), lines) for steps in (1, 1000))
+
+    assert models.first().converged is False and list(map(regressors.has_converged, fits)) == [False, True]
 
 
 def test_a_seasonal_forecast_splits_into_its_planted_parts_and_its_range_holds_most_days(spark):
@@ -129,7 +142,7 @@ def test_the_range_widens_as_simulated_bends_would_spread_the_trend(spark):
     chance, shape = np.random.default_rng(0), (20_000, 200)
     changes = chance.laplace(0, np.mean([abs(bend.change) for bend in model.bends]), shape)
     strayed = (changes * (chance.random(shape) < len(model.bends) / 299)).cumsum(axis=1).sum(axis=1)
-    spread = np.sqrt(strayed.var() + model.noise**2)
+    spread = np.hypot(strayed.std(), model.error_percentiles[84] * (model.typical_size + abs(forecast.yhat)))
     assert forecast.yhat_upper - forecast.yhat == pytest.approx(spread, rel=0.03)
 
 

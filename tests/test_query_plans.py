@@ -5,7 +5,7 @@ import re
 import pytest
 
 from salescast.operators import marts
-from salescast.plans import audits, features, serving
+from salescast.plans import audits, features, loads, maintenance, serving, splits
 from salescast.sources.inputs import read_invoice_lines, read_population
 
 
@@ -65,3 +65,37 @@ def test_single_pass_jobs_shuffle_once_and_stay_in_the_jvm(spark, small_data_dir
 
     assert shuffles(plan) == 1 and "Python" not in plan
     assert plan.count("from_json") <= 1
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        *((job, 3) for job in (splits.split_summary, splits.leak_free_split, splits.time_cv_folds)),
+        (features.county_statistics, 3),
+        (splits.forecast_grid, 2),
+        (splits.approx_split_cutoff, 2),
+    ],
+)
+def test_split_jobs_read_only_the_columns_that_they_use(spark, small_data_dir, written_plans, job, columns):
+    job(spark, small_data_dir)
+    (plan,) = written_plans
+
+    assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == columns
+
+
+def test_a_reload_scans_its_text_once_and_first_shuffles_it_to_remove_repeats(spark, small_data_dir, store, request):
+    folder = loads.SALES_CSV.restore(spark, small_data_dir)
+    plans = request.getfixturevalue("written_plans")
+    with store.transaction() as changes:
+        loads.reload(changes, loads.SALES_CSV, folder)
+    (stored_lines,), (table,) = ([plan for plan in plans if mark in plan] for mark in ("FileScan text", "REBALANCE"))
+
+    assert shuffles(stored_lines) == 0
+    assert re.findall(r"\bExchange hashpartitioning\((\w+)", table) == ["period", "invoice_id"]
+    assert "FileScan parquet [part" in table and not re.search(r"FileScan parquet \[[^]]*invoice_id", table)
+
+
+def test_a_merge_scans_its_source_once(spark, small_data_dir, written_plans):
+    maintenance.warehouse_ingest_upsert(spark, small_data_dir)
+
+    assert "".join(written_plans).count("warehouse_lines.parquet") == 1

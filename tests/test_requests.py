@@ -27,6 +27,7 @@ def test_only_an_object_with_a_list_of_objects_is_a_payload(spark):
         *(f'{{"features": {value}}}' for value in ("null", "[]", '"text"', '{"month": 1}', "[[]]", '[""]')),
         *(f'{{"features": [{{"month": 1}}, {value}]}}' for value in ("null", "3", "true", '[{"month": 1}]')),
         '{"features": [3, {"month": 1}]}',
+        *(f"{sound}, {last}] junk" for last in ("null", "{}", '{"closing_mark": ""}')),
     ]
 
     parsed = rows_of(parse_payloads(messages(spark, *bodies)), "payload_id", "record_no", "error_code")

@@ -13,16 +13,29 @@ from salescast.models.registry import RUNS, ModelRegistry
 from salescast.models.regressors import Boosted, Forest, Linear
 from salescast.models.seasonal import Seasonal
 from salescast.operators.series import FEATURES, HISTORY_FEATURES
-from salescast.plans import forecasting, model_selection, serving, training
+from salescast.plans import enriched, forecasting, model_selection, serving, training
 from salescast.plans.splits import VALIDATION_EXPORT
 from salescast.runtime import literal_frame
 from salescast.schemas import PAYLOAD_FIELDS
 from salescast.sources.exports import export_path
 from salescast.sources.inputs import input_path, read_warehouse_lines
 from salescast.streaming.scoring import stream_payload_scoring
-from tests.support import assert_rows, day, deliver, frame_of, rows_of, warehouse_frame, weekly_demand
-
+from tests.support import (
+    assert_rows,
+    day,
+    deliver,
+    frame_of,
+    population_frame,
+    rmse,
+    rows_of,
+    sales_frame,
+    warehouse_frame,
+    weekly_demand,
+)
+
+HOLIDAYS = "holiday_date date, holiday_name string"
 SMALL_BOOSTER = Boosted(trees=3, depth=3)
+SMALL_SPACE = model_selection.SearchSpace((1, 2), ((1, 0.1), (3, 0.1)), incumbent=Boosted(trees=1, depth=1))
 
 
 @pytest.fixture
@@ -81,6 +94,61 @@ def test_comparison_records_every_model_and_saves_the_best(spark, planted, store
     assert [row.model_type for row in results if row.is_best] == ["boosted", "boosted"]
     recorded = ModelRegistry(store).runs().select("model_type", F.isnotnull("model_folder"))
     assert rows_of(recorded) == [("boosted", True), ("forest", False), ("linear", False)]
+    assert ModelRegistry(store).latest(training.FORECAST) is None and Boosted() in model_selection.CONTENDERS
+
+
+def test_kinds_of_model_share_a_week_and_a_baseline_never_displaces_the_serving_model(spark, planted, store):
+    registry, sales = ModelRegistry(store), read_warehouse_lines(spark, planted)
+    for method in (SMALL_BOOSTER, Seasonal(), Linear(), Seasonal()):
+        training.retrain_weeks(store, sales, [day(160)], method)
+    training.forest_forecaster(spark, planted, str(store.root), Forest(trees=2, depth=2))
+
+    assert rows_of(registry.runs(), "model_type") == [("boosted",), ("forest",), ("linear",), ("seasonal",)]
+    serving_run = registry.latest(training.FORECAST).run
+    assert (serving_run.model_type, serving_run.settings["partitions"]) == ("boosted", regressors.PARTITIONS)
+
+
+def test_the_best_model_scores_although_a_worse_one_was_saved_later(spark, planted, store):
+    contenders = (Linear(), Forest(trees=5, depth=6, leaf_rows=1), Boosted(trees=1, depth=1))
+    scored = forecasting.best_model_scoring(spark, planted, str(store.root), contenders).toPandas()
+    labelled, errors = scored.dropna(), scored.iloc[0][["linear_rmse", "forest_rmse", "boosted_rmse"]]
+
+    assert (len(scored), len(labelled), set(scored.best_model_type)) == (56 + 60, 56, {"forest"})
+    assert rmse(labelled.target_y, labelled.forecast) == pytest.approx(errors.min())
+    best_run = ModelRegistry(store).best(training.FORECAST).run
+    assert set(rows_of(store.read(forecasting.BEST_MODEL_FORECASTS), "run_id")) == {(best_run.run_id,)}
+
+    assert main(["promote", f"--store={store.root}", "--mode=max"], spark) == 0
+    scoring = ["run", "score_latest_days", f"--data={planted}", f"--store={store.root}", "--score-with=best"]
+    assert main(scoring, spark) == 0
+    worst_run = ModelRegistry(store).runs().where("model_type = 'boosted'").first()
+    assert set(rows_of(store.read(forecasting.LATEST_DAY_FORECASTS), "run_id")) == {(worst_run.run_id,)}
+
+
+def test_the_enriched_flow_selects_a_planted_holiday_effect_and_saves_what_scoring_needs(spark, store, tmp_path):
+    holidays = [n for n in range(230) if n * n % 31 < 5]
+    lines = [
+        {"county_fips_code": code, "ordered_on": day(n), "sales_dollars": level * (n % 2 + 9.0 * (n - 30 in holidays))}
+        for code, level in (("001", 100), ("003", 120))
+        for n in range(230)
+    ]
+    data = deliver(
+        tmp_path / "data",
+        invoice_lines=sales_frame(spark, *lines),
+        population_estimates=population_frame(spark, {"estimate": 500}),
+        holiday_calendar=literal_frame(spark, [(day(n), "Feast") for n in holidays], HOLIDAYS),
+    )
+    search = model_selection.Search(trials=4, folds=2, space=SMALL_SPACE)
+    predictions = enriched.train_enriched_forecaster(spark, data, str(store.root), 5, search).toPandas()
+    saved = ModelRegistry(store).latest(enriched.ENRICHED)
+    candidates = store.read(enriched.FEATURE_CANDIDATES)
+
+    assert len(predictions) == 2 * 170 and saved.run.metrics["validation_r2"] > 0.9
+    assert set(predictions.selected_features) == {",".join(saved.run.settings["features"])}
+    assert (candidates.count(), candidates.where("is_selected").count()) == (31, 5)
+    assert "is_holiday" in saved.run.settings["features"] and saved.lookups["county_statistics"].count() == 2
+    too_many_folds = model_selection.Search(trials=4, folds=200, space=SMALL_SPACE)
+    assert enriched.train_enriched_forecaster(spark, data, search=too_many_folds).isEmpty()
 
 
 def test_the_learning_curve_starts_at_the_mean_and_falls(spark, planted):
@@ -92,13 +160,13 @@ def test_the_learning_curve_starts_at_the_mean_and_falls(spark, planted):
     assert errors[0] == on_training_rows[0].baseline_rmse and errors == sorted(errors, reverse=True)
 
 
-def test_tuning_exports_its_results_and_publishes_the_winner(spark, planted, store):
-    space = model_selection.SearchSpace(trees=(1, 2), depths=(1, 3), learning_rates=(0.1,))
-    results = model_selection.tune_boosted_cv(spark, planted, str(store.root), 4, 2, "r2", "max", space=space)
+def test_tuning_exports_its_results_and_saves_the_winner(spark, planted, store):
+    results = model_selection.tune_boosted_cv(spark, planted, str(store.root), 4, 2, "r2", "max", space=SMALL_SPACE)
 
     assert rows_of(results.where("is_best"), "fold", "trees", "depth") == [(1, 2, 3), (2, 2, 3)]
     assert spark.read.csv(export_path(store, model_selection.SEARCH_EXPORT), header=True).count() == 8
     assert json.loads(ModelRegistry(store).runs().first().settings)["depth"] == 3
+    assert ModelRegistry(store).latest(training.FORECAST) is None
 
 
 def test_feature_selection_stores_the_reduced_table(spark, planted, store):
@@ -137,10 +205,13 @@ def test_messages_get_the_same_single_answer_in_a_stream_as_in_bulk(spark, plant
 
 
 @pytest.fixture
-def asked(spark, planted, tmp_path):
+def asked(spark, tmp_path):
+    """Requests for a county with over a year of sales, one with half a year and one with a single day."""
+    counties = {"ALDER": weekly_demand(100, 550), "BIRCH": weekly_demand(1000, 200, seed=1), "CEDAR": [5]}
+    deliver(tmp_path / "data", warehouse_lines=warehouse_frame(spark, counties))
     requests = [
-        (1, None, "ALDER", day(203)),
-        (2, None, "ALDER", day(210)),
+        (1, None, "ALDER", day(553)),
+        (2, None, "ALDER", day(560)),
         (3, None, "CEDAR", day(203)),
         (4, None, "ALDER", None),
         (5, "How will Birch do from 2024-07-22?", None, None),
@@ -158,7 +229,7 @@ def test_outlooks_continue_the_pattern_or_say_what_is_wrong(spark, asked):
         (5, "incomplete", None, None),
     ]
     first, second = (rows_of(outlooks.where(F.col("request_id") == n), "ds", "yhat") for n in (1, 2))
-    assert [ds for ds, _ in first] == [day(203 + n) for n in range(30)]
+    assert [ds for ds, _ in first] == [day(553 + n) for n in range(30)]
     assert [yhat for _, yhat in first] == pytest.approx([40 + 20 * (n % 7) for n in range(30)], rel=0.05)
     assert first[7:] == second[:-7]
 
@@ -168,7 +239,21 @@ def test_the_assistant_answers_free_text_in_prose(spark, asked):
 
     answer = replies[5]
     assert (answer.success, answer.county, answer.start_date) == (True, "BIRCH", date(2024, 7, 22))
-    assert math.isclose(answer.forecast_total, 29_000, rel_tol=0.02)
+    assert math.isclose(replies[1].forecast_total, 2_900, rel_tol=0.02) and len(answer.outlook) == 30
+    # Half a year cannot tell the yearly season from the trend.
+    assert math.isclose(answer.forecast_total, 29_000, rel_tol=0.05)
     assert all(phrase in answer.reply for phrase in (f"${answer.forecast_total:,.0f}", "Sunday", "rough guide"))
     assert (replies[4].success, replies[4].reply) == (False, "Please give a start date as YYYY-MM-DD.")
     assert "too few sales on record for CEDAR" in replies[3].reply
+
+
+def test_requests_are_answered_by_the_saved_model_from_their_records(spark, asked, store):
+    fit = training.train(store, read_warehouse_lines(spark, asked), Boosted(trees=1, depth=6))
+    answers = {row.request_id: row for row in serving.request_forecasts(spark, asked, str(store.root)).collect()}
+    record = serving.request_feature_payloads(spark, asked).where("request_id = 1")
+
+    assert [answers[n].error_code for n in range(1, 6)] == [None, None, "short_history", "incomplete", None]
+    assert answers[1].outlook[-1] == regressors.predict(record, fit.model).first().prediction
+    assert answers[1].outlook[:-1] == pytest.approx([40 + 20 * (n % 7) for n in range(550, 579)], rel=0.1)
+    assert (answers[5].county, answers[5].run_id, len(answers[5].outlook)) == ("BIRCH", fit.run.run_id, 30)
+    assert f"${answers[5].forecast_total:,.0f}" in answers[5].reply and "too few sales" in answers[3].reply
