@@ -34,7 +34,7 @@ class SpanModel:
 def fit_span_model(
     examples: DataFrame, trees: int = 20, depth: int = 6, miss_cost: float = 2.0, max_candidates: int = 100_000
 ) -> SpanModel:
-    """Fit on ``examples`` with a ``text`` and all its true ``spans`` (``kind, start, end``), such as ``planted_examples``.
+    """Fit on ``examples``, such as the planted ones, with a ``text`` and all its true ``spans`` (``kind, start, end``).
 
     At most ``max_candidates`` of their candidates are used. Three quarters of the texts train the trees. On the rest,
     each kind gets the threshold with the least cost, where a miss costs ``miss_cost`` false alarms; ties go to the
@@ -47,7 +47,7 @@ def fit_span_model(
     candidates = stage(labelled.orderBy("lot", "candidate").limit(max_candidates))
 
     held_out = F.pmod("lot", F.lit(4)) == 0
-    training = candidates.where(~held_out).select("label", array_to_vector(F.col("candidate.features")).alias("features"))
+    training = candidates.where(~held_out).withColumn("features", array_to_vector(F.col("candidate.features")))
     if training.isEmpty():
         return SpanModel("0D", dict.fromkeys(KINDS, 0.5))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=42)

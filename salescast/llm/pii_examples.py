@@ -46,21 +46,21 @@ _PROSE = rf"(?<!\S)\p{{L}}[\p{{L}} ,.]{{8,{CONTEXT_CHARS}}}(?= )"
 
 
 def planted_examples(docs: DataFrame, count: int = 6_000, stretches: int = 200) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``, set in prose from at most ``stretches`` documents."""
+    """``count`` rows of ``text`` and its true ``spans``, in prose from the first ``stretches`` documents with any."""
     prose = docs.select(F.regexp_extract("text", _PROSE, 0).alias("prose")).where(F.col("prose") != "")
-    carriers = [row.prose for row in prose.orderBy(F.xxhash64("prose")).limit(stretches).collect()] or [""]
+    carriers = [row.prose for row in prose.take(stretches)] or [""]
 
-    cases = [(kind, format, CUES[kind]) for table in (PLAIN_FORMATS, AMBIGUOUS_FORMATS) for kind, format in _rows(table)]
-    cases += [(kind, format, ()) for kind, format in _rows(PLAIN_FORMATS)]
-    look_alikes = [*HARMLESS_FORMATS, *(format for _, format in _rows(AMBIGUOUS_FORMATS))]
-    cases += [("", format, cues) for format in look_alikes for cues in ((), COUNTER_CUES)]
+    cases = [(kind, mask, CUES[kind]) for kind, mask in _rows(PLAIN_FORMATS) + _rows(AMBIGUOUS_FORMATS)]
+    cases += [(kind, mask, ()) for kind, mask in _rows(PLAIN_FORMATS)]
+    look_alikes = [*HARMLESS_FORMATS, *(mask for _, mask in _rows(AMBIGUOUS_FORMATS))]
+    cases += [("", mask, cues) for mask in look_alikes for cues in ((), COUNTER_CUES)]
     case = (F.col("id") % len(cases)).cast("int")
-    kinds, formats, cues = zip(*((kind, format, "|".join(cues)) for kind, format, cues in cases), strict=True)
+    kinds, masks, cues = zip(*((kind, mask, "|".join(cues)) for kind, mask, cues in cases), strict=True)
 
     drawn = docs.sparkSession.range(count, numPartitions=4).select(
         "id",
         _strings(kinds)[case].alias("kind"),
-        _filled(_strings(formats)[case]).alias("value"),
+        _filled(_strings(masks)[case]).alias("value"),
         _pick(F.split(_strings(cues)[case], r"\|"), "cue").alias("cue"),
     )
     lead = F.when(F.col("cue") != "", F.concat("cue", _pick(_strings(_JOINERS), "joiner"))).otherwise("")
@@ -75,7 +75,7 @@ def planted_examples(docs: DataFrame, count: int = 6_000, stretches: int = 200)
 
 
 def _rows(formats: dict[str, tuple[str, ...]]) -> list[tuple[str, str]]:
-    return [(kind, format) for kind, of_kind in formats.items() for format in of_kind]
+    return [(kind, mask) for kind, of_kind in formats.items() for mask in of_kind]
 
 
 def _strings(values) -> Column:
@@ -86,7 +86,7 @@ def _pick(choices: Column, salt: Column | str) -> Column:
     return F.get(choices, F.pmod(F.hash("id", F.lit(salt)), F.size(choices)))
 
 
-def _filled(format: Column) -> Column:
+def _filled(mask: Column) -> Column:
     alphabets = F.create_map(*(F.lit(part) for entry in _ALPHABETS.items() for part in entry))
 
     def draw(sign: Column, place: Column) -> Column:
@@ -96,4 +96,4 @@ def _filled(format: Column) -> Column:
         check = F.pmod(-luhn_sum(digits_of(F.translate(value, "!", "0"))), F.lit(10))
         return F.replace(value, F.lit("!"), check.cast("string"))
 
-    return let(F.array_join(F.transform(F.split(format, ""), draw), ""), with_check_digit)
+    return let(F.array_join(F.transform(F.split(mask, ""), draw), ""), with_check_digit)

@@ -65,8 +65,8 @@ def mine_rules(
 ) -> DataFrame:
     """Rules ``tokens, verdict, support, confidence, anchor`` from all distinct ``url, verdict`` rows.
 
-    A rule has up to ``max_tokens`` tokens, and holds for ``min_support`` of the URLs and for ``min_urls`` at least. It is
-    pruned if some of its tokens alone are as confident. ``anchor`` is its rarest token. Rows with a null URL or
+    A rule has up to ``max_tokens`` tokens, and holds for ``min_support`` of the URLs and for ``min_urls`` at least.
+    It is pruned if some of its tokens alone are as confident. ``anchor`` is its rarest token. Rows with a null URL or
     an unknown verdict teach nothing, and without labels there are no rules.
 
     A window has 298 combinations of up to three tokens, so the defaults allow 29,800 rules however many URLs there are.

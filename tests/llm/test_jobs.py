@@ -109,9 +109,10 @@ def test_packed_sequences(spark, data_dir, docs):
 def test_url_verdicts(spark, data_dir):
     judged = jobs.url_verdicts(spark, data_dir).toPandas()
     by_site_rule = judged.dropna(subset="rule")
+    verdicts = {rule.host + rule.path: rule.verdict for rule in jobs.SITE_RULES}
 
     assert sorted(judged.page_id) == run_sql("SELECT page_id FROM pages ORDER BY 1", data_dir)[0].to_pylist()
-    assert list(by_site_rule.verdict) == list(by_site_rule.rule.map({r.host + r.path: r.verdict for r in jobs.SITE_RULES}))
+    assert list(by_site_rule.verdict) == list(by_site_rule.rule.map(verdicts))
     assert set(judged.dropna(subset="mined_rule").verdict) == {"allow", "block"} == set(judged.verdict)
 
 

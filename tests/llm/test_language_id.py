@@ -27,10 +27,8 @@ def identify_by_hand(training, texts):
     for lang, text in training:
         for order in range(4):
             counts[lang, order].update(feature for word in text.split() for feature in features(word, order))
-    scores = {
-        key: {f: math.log(2 * share / MIN_FREQUENCY) for f in seen if (share := seen[f] / seen.total()) >= MIN_FREQUENCY}
-        for key, seen in counts.items()
-    }
+    multiples = {key: {f: seen[f] / seen.total() / MIN_FREQUENCY for f in seen} for key, seen in counts.items()}
+    scores = {key: {f: math.log(2 * times) for f, times in of.items() if times >= 1} for key, of in multiples.items()}
 
     def word_score(word, lang):
         for order in (0, 3, 2, 1):

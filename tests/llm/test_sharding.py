@@ -15,7 +15,8 @@ def test_counts_are_even_and_only_a_group_larger_than_a_shard_is_split(spark):
     texts += [None, "", "x" * 3_000_000]
     random.Random(0).shuffle(texts)
     docs = with_clashing_columns(documents(spark, texts))
-    assigned = assign_shards(docs.union(docs.limit(5)).union(docs.limit(1).withColumn("doc_id", docs["doc_id"] + None)), 6)
+    nameless = docs.limit(1).withColumn("doc_id", docs["doc_id"] + None)
+    assigned = assign_shards(docs.union(docs.limit(5)).union(nameless), 6)
     rows = assigned.orderBy("doc_id").collect()
 
     contents = [(text or "").encode() for text in texts]
@@ -50,7 +51,8 @@ def test_shards_of_even_bytes_are_repeatable_and_can_be_written(spark, tmp_path)
     assert rows_of(first) == rows_of(second) and len(sizes) == 4 and max(sizes) - min(sizes) <= 2 * 908
     write_shards(docs, first, str(tmp_path / "shards"))
     columns = ("doc_id", "shard", "slot", "text")
-    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *columns) == rows_of(first.join(docs, "doc_id"), *columns)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, *columns) == rows_of(first.join(docs, "doc_id"), *columns)
 
 
 def test_fewer_documents_than_shards_and_impossible_settings(spark):

@@ -30,10 +30,11 @@ def distance(word, term):
 
 
 WORDS = st.text("abé", min_size=1, max_size=12)
+STEMS = WORDS.map(lambda word: word + STEM_MARK)
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(WORDS | WORDS.map(lambda stem: stem + STEM_MARK), max_size=8, unique=True), st.lists(WORDS), st.randoms())
+@given(st.lists(WORDS | STEMS, max_size=8, unique=True), st.lists(WORDS), st.randoms())
 def test_the_automaton_agrees_with_the_edit_distance(terms, words, chance):
     for term in terms * 5:
         letters = list(term.removesuffix(STEM_MARK))
@@ -45,7 +46,7 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, words, chance):
     found, edits = LexiconAutomaton(terms).match(chars, np.cumsum(lengths) - lengths, np.cumsum(lengths))
 
     for word, *outcome in zip(words, edits, found, strict=True):
-        near = [(distance(word, term), n) for n, term in enumerate(terms) if distance(word, term) <= allowed_edits(term)]
+        near = [(far, n) for n, term in enumerate(terms) if (far := distance(word, term)) <= allowed_edits(term)]
         assert tuple(outcome) == min(near, default=(0, -1)), word
 
 

@@ -68,12 +68,12 @@ def test_tokens_are_marked_with_their_part(spark):
 
 def test_the_mined_rules_equal_those_of_counting_every_combination(examples, mined):
     pairs = Counter((c, true_verdict(w)) for w in examples for n in (1, 2, 3) for c in combinations(tokens(w), n))
-    confidences = {(c, verdict): n / (pairs[c, ALLOW] + pairs[c, BLOCK]) for (c, verdict), n in pairs.items() if n >= 10}
+    sure = {(c, verdict): n / (pairs[c, ALLOW] + pairs[c, BLOCK]) for (c, verdict), n in pairs.items() if n >= 10}
     expected = {
         (combination, verdict, pairs[combination, verdict] / 500, confidence)
-        for (combination, verdict), confidence in confidences.items()
+        for (combination, verdict), confidence in sure.items()
         if confidence >= 0.9
-        and all(confidences[c, verdict] < confidence for n in range(1, len(combination)) for c in combinations(combination, n))
+        and all(sure[c, verdict] < confidence for n in range(1, len(combination)) for c in combinations(combination, n))
     }
 
     assert {(tuple(row.tokens), row.verdict, row.support, row.confidence) for row in mined.collect()} == expected
