@@ -178,11 +178,11 @@ def _join_continued_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
     """
     ends = spans.withColumn("line_no", F.explode(F.array("record_no", "last_line")))
     long_spans = spans.where("last_line > record_no + 1")
-    inner = materialize(long_spans.selectExpr("*", "explode(sequence(record_no + 1, last_line - 1)) AS line_no"))
     edges, ordinary = lines.where("is_edge"), lines.where("NOT is_edge")
 
     pieces = edges.join(ends, _LINE, "left")
-    if not inner.isEmpty():
+    if not long_spans.isEmpty():
+        inner = materialize(long_spans.selectExpr("*", "explode(sequence(record_no + 1, last_line - 1)) AS line_no"))
         pieces, ordinary = pieces.unionByName(ordinary.join(inner, _LINE)), ordinary.join(inner, _LINE, "left_anti")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     by_record = pieces.groupBy("file_name", F.coalesce("record_no", "line_no").alias("record_no"))
