@@ -1,12 +1,16 @@
 """Intermediate tables in the shared folder, which outlive any executor and keep little else on disk."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.runtime import scratch_path, scratch_scope
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works on a few megabytes of text at a time, so larger batches only take memory, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -27,10 +31,15 @@ def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    earlier = {name: spark.conf.get(name) for name in _WHILE_WRITING}
+    _configure(spark, _WHILE_WRITING)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+        _configure(spark, earlier)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
