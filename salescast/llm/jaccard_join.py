@@ -5,9 +5,11 @@
    so sets that differ in nothing else, such as pages from one template, become one *path*.
 3. Similar paths share an n-gram in their short prefixes (Bayardo, Ma and Srikant, 2007). Each such n-gram is owned by
    the first path that has it, its *leader*, and a path travels once to each of its few leaders.
-4. The paths at a leader go into a prefix tree (``prefix_tree``). A crowd is cut into blocks, with one task for each
-   two blocks. A pair counts only where its first common n-gram is owned, so it is found exactly once.
-5. Tasks return link counts and a spanning forest, never the pairs, and joins merge the forests.
+4. Where a crowd gathers, the paths close to its common text are all similar to each other, by the triangle
+   inequality. They form a *clique*, whose links are counted by arithmetic and need no comparison.
+5. The paths at a leader go into a prefix tree (``prefix_tree``). A crowd is cut into blocks, with one task for each
+   two blocks that are not both of its clique. A pair counts only where its first common n-gram is owned, so once.
+6. Tasks return link counts and a spanning forest, never the pairs, and joins merge the forests.
 
 N-grams are compared by 64-bit hash. Two sets of 10,000 have one chance in 10^11 of one false match.
 """
@@ -27,6 +29,7 @@ from salescast.llm.prefix_tree import OrderedSets, similar_sets
 from salescast.llm.staging import stage, stage_outcome
 
 BLOCK_PATHS, BLOCK_TOKENS = 512, 2**19
+_NO_CLIQUE = -1
 
 
 def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block_paths: int = BLOCK_PATHS) -> DataFrame:
@@ -34,9 +37,9 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block
 
     A document's set is its distinct runs of ``ngram`` words, with A-Z lower-cased; a shorter text is one run. Two
     documents link if their intersection is ``percent`` of their union or more, so a tie links. ``component_id`` is the
-    smallest id that links reach, and ``n_links`` counts the other rows that link directly; a repeated row links with its
-    repeats. Null texts and texts without words have an empty set and link with nothing. Rows without an id are left
-    out, and an empty table gives no rows. ``block_paths`` bounds the work of a task and has no effect on the result.
+    smallest id that links reach, and ``n_links`` counts the other rows that link directly, repeats of this one too.
+    Null texts and texts without words have an empty set and link with nothing. Rows without an id are left out, and
+    an empty table gives no rows. ``block_paths`` bounds the work of a task and has no effect on the result.
     """
     if ngram < 1 or not 0 < percent <= 100:
         raise ValueError("The join needs n-grams of one word or more, and a similarity above 0 and up to 100 percent")
@@ -47,7 +50,7 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block
         sets = stage(_distinct_sets(profiles, percent))
         ordered = stage(_in_global_order(texts, sets.where("may_link"), ngram, percent))
         paths = stage(_paths(ordered))
-        found = stage(_search(paths, _routes(paths, percent), percent, block_paths))
+        found = stage(_find_links(paths, _routes(paths, percent, block_paths), percent))
         by_set = _outcomes_by_set(sets, ordered, _outcomes_by_path(paths, found, percent))
         return profiles.join(by_set, "fingerprint", "left").select(
             "doc_id",
@@ -68,7 +71,7 @@ def drop_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80) -> Data
 
 
 def _shingle_set(ngram: int, share: float = 1.0) -> Column:
-    """The ``size`` and ``fingerprint`` of the text's set, and those of its ``tokens`` in a ``share`` of the hash range."""
+    """The ``size`` and ``fingerprint`` of the text's set, and its ``tokens`` in a ``share`` of the hash range."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -144,25 +147,71 @@ def _paths(ordered: DataFrame) -> DataFrame:
     return paths.withColumn("length", F.size("tokens").cast("long"))
 
 
-def _routes(paths: DataFrame, percent: int) -> DataFrame:
-    """Each path's leaders, and the tokens of its prefix that each has ``owned``."""
+def _routes(paths: DataFrame, percent: int, block_paths: int) -> DataFrame:
+    """Each path's leaders, the tokens of its prefix that each has ``owned``, and the ``load`` that it is to a block."""
     # The private tokens come first in the global order, and have used up a part of the prefix.
     prefix = F.slice("tokens", 1, (F.col("length") - _least_overlap(percent) + 1).cast("int"))
-    prefixes = paths.select("path_id", "length", F.explode(prefix).alias("token"))
+    load = F.least(F.greatest("length", F.lit(BLOCK_TOKENS // block_paths)), F.lit(BLOCK_TOKENS))
+    prefixes = paths.select("path_id", load.alias("load"), F.explode(prefix).alias("token"))
     holders = prefixes.groupBy("token").agg(F.min("path_id").alias("leader"), F.count("*").alias("paths"))
     led = prefixes.join(stage(holders.where(F.col("paths") > 1).drop("paths")), "token")
-    return stage(led.groupBy("leader", "path_id", "length").agg(F.collect_list("token").alias("owned")))
+    return stage(led.groupBy("leader", "path_id", "load").agg(F.collect_list("token").alias("owned")))
 
 
-def _search(paths: DataFrame, routes: DataFrame, percent: int, block_paths: int) -> DataFrame:
-    needed = F.ceil(F.greatest(F.count("*") / block_paths, F.sum("length") / BLOCK_TOKENS))
-    crowds = routes.groupBy("leader").agg(F.least(needed, F.count("*")).alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
+def _find_links(paths: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``path_id, doc_id, root, links``: a path has the sum of its links, and is connected to all its roots."""
+    loads = routes.groupBy("leader").agg(F.sum("load").alias("crowd_load"))
+    crowds = stage(loads.where(F.col("crowd_load") > BLOCK_TOKENS))
+    crowded = routes.join(crowds, "leader")
+    cliques = stage(_cliques(crowded.join(paths, "path_id"), percent))
+    layouts = stage(_block_layouts(crowded.join(cliques, "path_id", "left")))
+
+    arrivals = routes.join(layouts, "leader", "left").join(cliques, "path_id", "left")
+    searched = _search(arrivals, paths.select("path_id", "doc_id", "size", "documents", "tokens"), percent)
+    members = paths.join(cliques, "path_id")
+    totals = stage(members.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("documents").alias("total")))
+    counted = members.join(totals, "clique").withColumn("links", F.col("total") - F.col("documents"))
+    return searched.unionByName(counted.select(searched.columns))
+
+
+def _cliques(crowded: DataFrame, percent: int) -> DataFrame:
+    """The paths within half the allowed Jaccard distance of a crowd's centre: the tokens that most of it has.
+
+    A path joins only the ``clique`` of its largest such crowd, so that no link is counted twice.
+    """
+    votes = crowded.withColumn("token", F.explode("tokens")).groupBy("leader", "crowd_load", "token").sum("load")
+    majority = votes.where(2 * F.col("sum(load)") > F.col("crowd_load"))
+    centres = stage(majority.groupBy("leader").agg(F.collect_list("token").alias("centre")))
+    overlap = F.size(F.array_intersect("tokens", "centre")).cast("long")
+    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("centre"))
+    close = crowded.join(centres, "leader").where(is_close)
+    return close.groupBy("path_id").agg(F.max_by("leader", F.struct("crowd_load", "leader")).alias("clique"))
+
+
+def _block_layouts(crowded: DataFrame) -> DataFrame:
+    """Per crowd its largest clique, and how many blocks that and the other paths need."""
+    parts = crowded.groupBy("leader", "crowd_load", "clique").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    inner_load = F.coalesce(largest["load"], F.lit(0))
+    return parts.groupBy("leader", "crowd_load").agg(
+        largest["clique"].alias("inner_clique"),
+        F.ceil(inner_load / BLOCK_TOKENS).alias("inner_blocks"),
+        F.ceil((F.col("crowd_load") - inner_load) / BLOCK_TOKENS).alias("outer_blocks"),
+    )
+
+
+def _search(arrivals: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
+    """Run a prefix tree on each pair of blocks. A leader without a crowd has just one."""
+    is_inner, lot = F.col("clique") == F.col("inner_clique"), F.xxhash64("path_id")
+    inner, outer = F.coalesce("inner_blocks", F.lit(0)), F.coalesce("outer_blocks", F.lit(1))
     dealt = (
-        routes.join(stage(crowds), "leader", "left")
-        .join(paths.drop("path_key", "length"), "path_id")
-        .withColumn("block", F.pmod(F.xxhash64("path_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        arrivals.withColumn("block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("partners", F.when(is_inner, outer).otherwise(outer + inner))
+        .where(F.col("partners") > 0)
+        .select("path_id", "leader", "owned", "clique", "block", "partners")
+        .fillna({"clique": _NO_CLIQUE})
+        .join(paths, "path_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
@@ -175,9 +224,10 @@ def _search(paths: DataFrame, routes: DataFrame, percent: int, block_paths: int)
 
 
 def _search_cell(cell: pa.Table, percent: int) -> pa.Table:
-    """Join the two blocks of a cell. Each linked path gets its number of links and the ``root`` of its tree of links."""
+    """Join the two blocks of a cell. Each linked path gets its links outside its clique, and the ``root`` of those."""
     tokens = [row.values.to_numpy() for row in cell["tokens"]]
-    sizes, documents, blocks, doc_ids = (cell[name].to_numpy() for name in ("size", "documents", "block", "doc_id"))
+    sizes, documents, doc_ids = (cell[name].to_numpy() for name in ("size", "documents", "doc_id"))
+    blocks, cliques = cell["block"].to_numpy(), cell["clique"].to_numpy()
     low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     links, roots = np.zeros(len(cell), np.int64), doc_ids.copy()
@@ -187,6 +237,8 @@ def _search_cell(cell: pa.Table, percent: int) -> pa.Table:
         owned = cell["owned"].combine_chunks().flatten().to_numpy()
         for member, matches in similar_sets(indexed, probes, owned, percent):
             row, partners = left[member], right[matches[matches > member] if low == high else matches]
+            if cliques[row] != _NO_CLIQUE:
+                partners = partners[cliques[partners] != cliques[row]]
             links[row] += documents[partners].sum()
             links[partners] += documents[row]
             if (roots[partners] != roots[row]).any():

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from salescast.llm import jaccard_join
 from salescast.llm.components import connected_components
 from salescast.llm.jaccard_join import drop_near_copies, jaccard_components
 from salescast.llm.prefix_tree import OrderedSets, build_tree, similar_sets
@@ -58,6 +59,26 @@ def test_the_join_finds_exactly_the_links_of_comparing_all_pairs(spark, ngram, p
     assert rows_of(joined) == compare_all_pairs(texts, ngram, percent)
 
 
+def test_a_crowd_of_near_copies_is_counted_exactly_without_comparing_its_members(spark, monkeypatch):
+    chance = random.Random(3)
+    original = prose(chance, 400).split()
+
+    def edited(edits):
+        places = chance.sample(range(400), edits)
+        return " ".join("changed" if place in places else word for place, word in enumerate(original))
+
+    def counting(cell, percent, search=jaccard_join._search_cell):
+        searched_paths.add(len(cell))
+        return search(cell, percent)
+
+    texts, searched_paths = [edited(2) for _ in range(200)] + [edited(6), edited(7)], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(jaccard_join, "_search_cell", counting)
+
+    assert rows_of(jaccard_components(documents(spark, texts), block_paths=4)) == compare_all_pairs(texts, 5, 80)
+    # Pairing every two of the crowd's 50 blocks would send each path to 50 tasks.
+    assert 0 < searched_paths.value < 8 * len(texts)
+
+
 def test_one_document_of_each_group_stays_and_long_texts_are_compared_whole(spark):
     chance = random.Random(1)
     start, ten = prose(chance, 100_000), prose(chance, 14)
