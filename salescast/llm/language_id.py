@@ -5,7 +5,7 @@ longest character n-grams, and where none of those is known, over ever shorter o
 the highest sum over all its words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,7 +122,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if not model.languages:
         return as_struct(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
     words, owners = _letter_words(texts)
-    sums = _sum_rows(_word_scores(words.dictionary, model)[as_numpy(words.indices)], owners, len(texts))
+    by_language = (scores[as_numpy(words.indices)] for scores in _word_scores(words.dictionary, model).T)
+    sums = _sum_by_group(by_language, owners, len(texts))
     # Words are not independent evidence, so certainty grows only with the root of their number.
     evidence = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.bincount(owners, None, len(texts)) + 1)[:, None]
     has_letter = as_numpy(pc.match_substring_regex(texts, r"\pL"))
@@ -140,7 +141,7 @@ def _word_scores(words: pa.Array, model: LanguageModel) -> np.ndarray:
         ngrams, owners = _ngrams(words.take(unscored), order)
         known, known_scores = table.look_up(ngrams)
         found = np.bincount(owners[known], None, len(unscored))
-        scores[unscored] = _sum_rows(known_scores, owners[known], len(unscored)) / np.maximum(found, 1)[:, None]
+        scores[unscored] = _sum_by_group(known_scores.T, owners[known], len(unscored)) / np.maximum(found, 1)[:, None]
         unscored = unscored[found == 0]
     return scores
 
@@ -159,5 +160,5 @@ def _ngrams(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(ngrams), np.concatenate(owners)
 
 
-def _sum_rows(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in values.T])
+def _sum_by_group(columns: Iterable[np.ndarray], groups: np.ndarray, count: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, count) for column in columns])

@@ -31,7 +31,9 @@ MIN_RATE_RATIO, VOTES_PER_DOCUMENT = 20, 6
 # So that one repetitive document cannot make a term.
 MAX_COUNT_PER_DOCUMENT = 3
 
-CONTEXT_WORDS, PASSAGE_WORDS = 8, 200
+# The context of a hit reaches this many words to each side, within this many characters.
+CONTEXT_WORDS, CONTEXT_CHARS = 8, 200
+PASSAGE_WORDS = 200
 PER_EDIT, QUOTED, REPORTED, ADDRESSED = 0.75, 0.25, 0.4, 1.5
 # Words of English, German, French and Spanish that report or discuss speech, and that address the reader.
 _REPORTING = re.compile(
@@ -100,7 +102,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def context_weight(before: str, after: str) -> float:
     """How much a hit counts, given the lower-case text just before and after it."""
-    before, after = before.rpartition("\n")[2], after.partition("\n")[0]
+    before, after = before[-CONTEXT_CHARS:].rpartition("\n")[2], after[:CONTEXT_CHARS].partition("\n")[0]
     quoted = before.startswith(">") or (_OPEN_QUOTE.search(before) and _CLOSING_QUOTE.search(after))
     reported = _REPORTING.search(before) or (quoted and _REPORTING.search(after))
     if not quoted and not reported:

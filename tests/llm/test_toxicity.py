@@ -75,6 +75,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
         ("a « vrai ", " » alors", toxicity.QUOTED),
         ("\"you're a ", '," they said', toxicity.QUOTED * toxicity.REPORTED),
         ("they said so.\nyou ", "", toxicity.ADDRESSED),
+        pytest.param("«" * 1_000_000 + "» ", "", 1.0, id="endless quotes"),
     ],
 )
 def test_context_weights(before, after, weight):
