@@ -4,4 +4,4 @@
 and writing and ``models`` the forecasters. ``plans`` and ``streaming`` combine them into jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

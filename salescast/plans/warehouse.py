@@ -41,14 +41,19 @@ class Outcome:
     mart_rows: Mapping[str, int] = field(default_factory=dict)
 
 
-def set_up(store: TableStore, sales_path: str, population_path: str) -> Outcome:
-    """Create all tables, bulk-load both sources and build the marts. A loaded warehouse is left alone."""
+def set_up(store: TableStore, sales_path: str, population_path: str, allow_empty: bool = False) -> Outcome:
+    """Create all tables, bulk-load both sources and build the marts. A loaded warehouse is left alone.
+
+    It fails if no file of a source is accepted, unless ``allow_empty`` lets that table start without rows.
+    """
     if store.snapshot().exists(LOADED_FILES):
         return Outcome("unchanged")
     paths = {SALES_CSV: sales_path, POPULATION_CSV: population_path}
     with store.transaction() as changes:
         create_tables(changes)
         loads = _load_sources(changes, bulk_load, paths, _listing(store.spark, paths))
+        if not allow_empty:
+            _require_accepted_files(loads)
         return Outcome("loaded", loads, build_marts(changes))
 
 
@@ -70,9 +75,7 @@ def refresh(store: TableStore, sales_path: str, population_path: str) -> Outcome
 
     with store.transaction() as changes:
         loads = _load_sources(changes, reload, paths, listing)
-        for name, report in loads.items():
-            if not report.accepted_files:
-                raise UnusableSource(f"No {name} file was accepted. Rejected: {'; '.join(report.rejections) or 'none'}")
+        _require_accepted_files(loads)
         return Outcome("reloaded", loads, build_marts(changes))
 
 
@@ -100,7 +103,7 @@ def build_missing_marts(store: TableStore) -> Outcome:
 def warehouse_first_boot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set up a warehouse from the archived deliveries, and return its three marts."""
     store = TableStore(spark, store_dir)
-    set_up(store, *_restore_sources(spark, data_dir))
+    set_up(store, *_restore_sources(spark, data_dir), allow_empty=True)
     return stored_marts(store.snapshot())
 
 
@@ -177,3 +180,13 @@ def _load_sources(
     changes.replace(LOADED_FILES, listing)
     reports = map_concurrently(changes.spark, lambda source: load(changes, source, paths[source]), paths)
     return {source.table.name: report for source, report in zip(paths, reports, strict=True)}
+
+
+def _require_accepted_files(loads: Mapping[str, LoadReport]) -> None:
+    unusable = [
+        f"No {name} file was accepted. Rejected: {'; '.join(report.rejections) or 'none'}."
+        for name, report in loads.items()
+        if not report.accepted_files
+    ]
+    if unusable:
+        raise UnusableSource(" ".join(unusable))

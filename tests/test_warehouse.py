@@ -85,8 +85,9 @@ def test_refresh_builds_missing_marts_first_and_never_empties_the_warehouse(spar
     population = write_csv_file(tmp_path / "population" / "all.csv", POPULATION_COLUMNS, COUNTY_ESTIMATE)
 
     assert warehouse.refresh(store, sales, population).action == "built_marts"
-    with pytest.raises(warehouse.UnusableSource, match=r"sales.*wrong\.csv"):
-        warehouse.refresh(store, sales, population)
+    for load in (warehouse.refresh, warehouse.set_up):
+        with pytest.raises(warehouse.UnusableSource, match=r"sales.*wrong\.csv"):
+            load(store, sales, population)
     assert rows_of(store.read(STORE_SALES), "total_sales") == [(5.0,)]
     assert store.read(POPULATION).isEmpty()
 
