@@ -4,13 +4,15 @@ The first pass builds a Bloom filter of the text hashes that occur twice. In the
 are known to be unique and pass straight through. The others are grouped by SHA-256, which clears the false alarms.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.llm.bloom import MAX_BLOCKS, BloomFilter
 from salescast.llm.columns import or_empty
 from salescast.llm.staging import stage
 
+_SALTS = 256
+
 
 def mark_copies(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
@@ -23,8 +25,12 @@ def mark_copies(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     key = F.xxhash64("text_sha256")
     suspects, unique = BloomFilter.of_repeated_keys(digests, key, max_blocks).split(digests, key)
 
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = suspects.join(stage(groups), "text_sha256")
+    # Equal digests compress so well that Spark can overlook a huge group, so every group is split by a salt.
+    salted, part = suspects.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS))), ["text_sha256", "salt"]
+    parts = salted.groupBy(part).agg(F.max("doc_id").alias("last_id"), F.count("*").alias("rows"))
+    group = Window.partitionBy("text_sha256")
+    totals = parts.withColumns({"keep_id": F.max("last_id").over(group), "group_size": F.sum("rows").over(group)})
+    grouped = salted.join(totals, part).drop("salt", "last_id", "rows")
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return grouped.unionByName(alone).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")

@@ -52,7 +52,7 @@ def fit_language_model(
 
     A language keeps what has a relative frequency of ``min_frequency`` or more, which bounds each of its tables by the
     inverse of that. Rarer words are scored through their n-grams. A model above ``max_model_bytes`` is refused before
-    it reaches the driver. Without any labelled letters, the model knows no language.
+    it is collected. Without any labelled letters, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), arrow_text("text"))
     partial_counts = labelled.mapInArrow(_count_words, "lang string, feature string, count long")

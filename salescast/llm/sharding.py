@@ -2,7 +2,7 @@
 
 Linked documents start evenly spread. In each round, joins tell every one of them which shard pulls it most, and each
 shard admits the best applicants that fit in its quota. Documents without links cost nothing wherever they lie, so
-they take no part in the rounds and fill the room that is left at the end. Only per-shard totals reach the driver.
+they take no part in the rounds and fill the room that is left at the end. Only per-shard totals are collected.
 """
 
 from collections.abc import Sequence
