@@ -1,11 +1,13 @@
 """Sharding by balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations alone.
 
 Linked documents start evenly spread. In each round, joins tell every one of them which shard pulls it most, and each
-shard admits the best applicants that fit in its quota. Documents without links cost nothing wherever they lie, so
-they take no part in the rounds and fill the room that is left at the end. Only per-shard totals are collected.
+shard admits the best applicants that fit in its quota. Two full shards exchange equally many applicants instead.
+Documents without links cost nothing wherever they lie, so they take no part in the rounds and fill the room that is
+left at the end. Only per-shard totals are collected.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,7 @@ from salescast.llm.staging import stage
 
 ID_BYTES = 8
 _BANDS = 1024
+_TRADE = ["shard", "target", "load"]
 
 
 def assign_shards(
@@ -25,7 +28,7 @@ def assign_shards(
 
     ``links`` has ``doc_id, neighbour, weight`` and no direction; by default equal texts are linked. With ``balance``
     "rows" the shards' counts are at most one apart; with "bytes" their sizes differ by a document or two. Balance comes
-    first, so a group that is too large for one shard is split. The rounds end when no document can gain, or after
+    first, so a group that is too large for one shard is split. The rounds end when no move can gain, or after
     ``max_rounds``; every round leaves a valid sharding. ``slot`` numbers a shard's documents from 0 in shuffled order.
 
     ``size`` is the UTF-8 length plus 8 bytes for the id, and a null text counts as empty. Rows that share an id are one
@@ -45,9 +48,9 @@ def assign_shards(
     room = _room(placed, quotas)
     for round_number in range(max_rounds):
         wishes = stage(_wishes(placed, edges, room))
-        if wishes.isEmpty():
+        moves = _moves(wishes, room, _has_turn(round_number))
+        if moves is None:
             break
-        moves = _admit(wishes.where(_has_turn(round_number)), room)
         moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = stage(moved.drop("target"))
         room = _room(placed, quotas)
@@ -95,7 +98,10 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, room: Sequence[int]) -> DataFrame:
-    """The documents that would cut less link weight in a ``target`` shard that has room, and their ``gain``."""
+    """The documents that would cut less link weight in a ``target`` shard, with their ``gain``.
+
+    A shard in which the document ``fits`` is preferred to one that pulls more but is full.
+    """
     their_shards = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     pulls = (
         edges.join(their_shards, "neighbour")
@@ -104,14 +110,18 @@ def _wishes(placed: DataFrame, edges: DataFrame, room: Sequence[int]) -> DataFra
         .agg(F.sum("weight").cast("float").alias("pull"), F.min("neighbour").alias("first_neighbour"))
     )
     at_home = F.col("target") == F.col("shard")
-    offer = F.struct("pull", F.xxhash64("doc_id", "target").alias("lot"), "target")
-    best = F.max(F.when(~at_home & (F.col("load") <= _longs(room)[F.col("target")]), offer))
+    home_pull = F.sum(F.when(at_home, F.col("pull")).otherwise(0))
+    fits = F.col("load") <= _longs(room)[F.col("target")]
+    offer = F.struct("pull", F.xxhash64("doc_id", "target").alias("lot"), "target", fits.alias("fits"))
+    best_with_room = F.max(F.when(~at_home & fits, offer))
+    best = F.when(best_with_room["pull"] > home_pull, best_with_room).otherwise(F.max(offer))
     wishes = (
         pulls.join(placed, "doc_id")
-        .groupBy("doc_id", "load")
+        .groupBy("doc_id", "load", "shard")
         .agg(
             best["target"].alias("target"),
-            (best["pull"] - F.sum(F.when(at_home, F.col("pull")).otherwise(0))).alias("gain"),
+            best["fits"].alias("fits"),
+            (best["pull"] - home_pull).alias("gain"),
             F.min("first_neighbour").alias("first_neighbour"),
         )
     )
@@ -125,13 +135,40 @@ def _has_turn(round_number: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(-round_number)), F.lit(3)) > 0
 
 
+def _moves(wishes: DataFrame, room: Sequence[int], has_turn: Column) -> DataFrame | None:
+    """``doc_id, target`` of the wishes that are granted now; none if no turn would grant any."""
+    applicants, traders = wishes.where("fits"), wishes.where("NOT fits")
+    granted = []
+    if not applicants.isEmpty():
+        granted.append(_admit(applicants.where(has_turn), room))
+    if not traders.join(_counter_offers(traders), _TRADE).isEmpty():
+        granted.append(_exchange(traders.where(has_turn)))
+    return reduce(DataFrame.union, granted) if granted else None
+
+
 def _admit(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
-    """The wishes that fit in their target's room, larger gains first."""
-    ranked = wishes.withColumn("gain_class", -F.floor(4 * F.log2("gain")))
-    queued = _with_load_before(ranked, within=["target"], first_by=["gain_class"])
+    """The wishes that fit in their target's room."""
+    queued = _queue(wishes, ["target"])
     return queued.where(F.col("before") + F.col("load") <= _longs(room)[F.col("target")]).select("doc_id", "target")
 
 
+def _exchange(wishes: DataFrame) -> DataFrame:
+    """The wishes that a document of equal load meets by going the opposite way, so that no shard's load changes."""
+    matched = _queue(wishes, _TRADE).join(stage(_counter_offers(wishes)), _TRADE)
+    return matched.where(F.col("before") < F.col("offered")).select("doc_id", "target")
+
+
+def _counter_offers(wishes: DataFrame) -> DataFrame:
+    """For each kind of trade, the load that is ``offered`` for the way back."""
+    return wishes.groupBy("target", "shard", "load").agg(F.sum("load")).toDF(*_TRADE, "offered")
+
+
+def _queue(wishes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the load that waits ``before`` each wish of its group, with larger gains first."""
+    ranked = wishes.withColumn("gain_class", -F.floor(4 * F.log2("gain")))
+    return _with_load_before(ranked, within, first_by=["gain_class"])
+
+
 def _deal(nodes: DataFrame, portions: Sequence[int]) -> DataFrame:
     """Line the nodes up in shuffled order and cut the line into one portion of load per shard."""
     middle = F.col("before") + F.shiftright("load", 1)
@@ -147,8 +184,8 @@ def _with_load_before(rows: DataFrame, within: Sequence[str] = (), first_by: Seq
     """
     keys = [*within, *first_by, "band"]
     banded = rows.withColumn("band", F.pmod(F.xxhash64("doc_id", *within), F.lit(_BANDS)))
-    bands = banded.groupBy(keys).agg(F.sum("load").alias("load"))
-    earlier_bands = F.sum("load").over(Window.partitionBy(*within).orderBy(*first_by, "band")) - F.col("load")
+    bands = banded.groupBy(keys).agg(F.sum("load").alias("total"))
+    earlier_bands = F.sum("total").over(Window.partitionBy(*within).orderBy(*first_by, "band")) - F.col("total")
     earlier_rows = F.sum("load").over(Window.partitionBy(keys).orderBy("doc_id")) - F.col("load")
     offsets = bands.select(*keys, earlier_bands.alias("before"))
     return banded.join(offsets, keys).withColumn("before", F.col("before") + earlier_rows)

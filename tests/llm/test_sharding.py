@@ -42,6 +42,18 @@ def test_communities_are_found_from_given_links(spark):
     assert sum(shards[one] != shards[other] for one, other, _ in links) < 0.15 * len(links)
 
 
+@pytest.mark.parametrize("balance", ["rows", "bytes"])
+def test_full_shards_exchange_documents_and_keep_their_loads(spark, balance):
+    links = [(n, other, 1.0) for n in range(300) for other in range(n // 5 * 5, n)]
+    given = literal_frame(spark, links, "doc_id bigint, neighbour bigint, weight double")
+    docs = documents(spark, (f"{n:03d}" for n in range(300)))
+    shards = dict(rows_of(assign_shards(docs, 3, given, balance, max_rounds=3), "doc_id", "shard"))
+
+    assert Counter(shards.values()) == {0: 100, 1: 100, 2: 100}
+    # Every document is linked, so no shard ever has room. Dealing at random cuts two links in three.
+    assert sum(shards[one] != shards[other] for one, other, _ in links) < 0.25 * len(links)
+
+
 def test_shards_of_even_bytes_are_repeatable_and_can_be_written(spark, tmp_path):
     chance = random.Random(2)
     docs = documents(spark, ["x" * chance.randrange(900) for _ in range(400)])
