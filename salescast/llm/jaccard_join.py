@@ -6,7 +6,8 @@
 3. Similar paths share an n-gram in their short prefixes (Bayardo, Ma and Srikant, 2007). Each such n-gram is owned by
    the first path that has it, its *leader*, and a path travels once to each of its few leaders.
 4. Where a crowd gathers, the paths close to its common text are all similar to each other, by the triangle
-   inequality. They form a *clique*, whose links are counted by arithmetic and need no comparison.
+   inequality. They form a *clique*, whose links are counted by arithmetic and need no comparison. If links need not
+   be counted, all paths that one random block of the crowd connects serve as a clique, however loosely they link.
 5. The paths at a leader go into a prefix tree (``prefix_tree``). A crowd is cut into blocks, with one task for each
    two blocks that are not both of its clique. A pair counts only where its first common n-gram is owned, so once.
 6. Tasks return link counts and a spanning forest, never the pairs, and joins merge the forests.
@@ -32,7 +33,9 @@ BLOCK_PATHS, BLOCK_TOKENS = 512, 2**19
 _NO_CLIQUE = -1
 
 
-def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block_paths: int = BLOCK_PATHS) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, ngram: int = 5, percent: int = 80, block_paths: int = BLOCK_PATHS, count_links: bool = True
+) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, n_links``.
 
     A document's set is its distinct runs of ``ngram`` words, with A-Z lower-cased; a shorter text is one run. Two
@@ -40,6 +43,9 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block
     smallest id that links reach, and ``n_links`` counts the other rows that link directly, repeats of this one too.
     Null texts and texts without words have an empty set and link with nothing. Rows without an id are left out, and
     an empty table gives no rows. ``block_paths`` bounds the work of a task and has no effect on the result.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, but a crowd of near copies that is
+    known to be connected is not compared within itself, so it takes linear work.
     """
     if ngram < 1 or not 0 < percent <= 100:
         raise ValueError("The join needs n-grams of one word or more, and a similarity above 0 and up to 100 percent")
@@ -50,21 +56,23 @@ def jaccard_components(docs: DataFrame, ngram: int = 5, percent: int = 80, block
         sets = stage(_distinct_sets(profiles, percent))
         ordered = stage(_in_global_order(texts, sets.where("may_link"), ngram, percent))
         paths = stage(_paths(ordered))
-        found = stage(_find_links(paths, _routes(paths, percent, block_paths), percent))
+        found = stage(_find_links(paths, _routes(paths, percent, block_paths), percent, count_links))
         by_set = _outcomes_by_set(sets, ordered, _outcomes_by_path(paths, found, percent))
-        return profiles.join(by_set, "fingerprint", "left").select(
+        outcomes = profiles.join(by_set, "fingerprint", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component", "doc_id").alias("component_id"),
             F.coalesce("links", F.lit(0)).alias("n_links"),
         )
+        return outcomes if count_links else outcomes.drop("n_links")
 
     return stage_outcome(docs.sparkSession, join)
 
 
 def drop_near_copies(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id is the smallest of its component or null."""
-    surplus = jaccard_components(docs, ngram, percent).where(F.col("doc_id") != F.col("component_id"))
+    components = jaccard_components(docs, ngram, percent, count_links=False)
+    surplus = components.where(F.col("doc_id") != F.col("component_id"))
     key = F.xxhash64("doc_id")
     suspects, others = BloomFilter.of_keys(surplus, key).split(docs, key)
     return others.union(suspects.join(surplus, suspects["doc_id"] == surplus["doc_id"], "left_anti"))
@@ -158,36 +166,60 @@ def _routes(paths: DataFrame, percent: int, block_paths: int) -> DataFrame:
     return stage(led.groupBy("leader", "path_id", "load").agg(F.collect_list("token").alias("owned")))
 
 
-def _find_links(paths: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
+def _find_links(paths: DataFrame, routes: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Rows of ``path_id, doc_id, root, links``: a path has the sum of its links, and is connected to all its roots."""
     loads = routes.groupBy("leader").agg(F.sum("load").alias("crowd_load"))
     crowds = stage(loads.where(F.col("crowd_load") > BLOCK_TOKENS))
     crowded = routes.join(crowds, "leader")
-    cliques = stage(_cliques(crowded.join(paths, "path_id"), percent))
+    find_cliques = _cliques if count_links else _connected_cores
+    cliques = stage(find_cliques(crowded, paths, percent))
     layouts = stage(_block_layouts(crowded.join(cliques, "path_id", "left")))
 
     arrivals = routes.join(layouts, "leader", "left").join(cliques, "path_id", "left")
-    searched = _search(arrivals, paths.select("path_id", "doc_id", "size", "documents", "tokens"), percent)
+    searched = _search(arrivals, paths, percent)
     members = paths.join(cliques, "path_id")
     totals = stage(members.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("documents").alias("total")))
     counted = members.join(totals, "clique").withColumn("links", F.col("total") - F.col("documents"))
     return searched.unionByName(counted.select(searched.columns))
 
 
-def _cliques(crowded: DataFrame, percent: int) -> DataFrame:
+def _cliques(crowded: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
     """The paths within half the allowed Jaccard distance of a crowd's centre: the tokens that most of it has.
 
     A path joins only the ``clique`` of its largest such crowd, so that no link is counted twice.
     """
-    votes = crowded.withColumn("token", F.explode("tokens")).groupBy("leader", "crowd_load", "token").sum("load")
+    members = crowded.join(paths, "path_id")
+    votes = members.withColumn("token", F.explode("tokens")).groupBy("leader", "crowd_load", "token").sum("load")
     majority = votes.where(2 * F.col("sum(load)") > F.col("crowd_load"))
     centres = stage(majority.groupBy("leader").agg(F.collect_list("token").alias("centre")))
     overlap = F.size(F.array_intersect("tokens", "centre")).cast("long")
     is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size("centre"))
-    close = crowded.join(centres, "leader").where(is_close)
+    close = members.join(centres, "leader").where(is_close)
     return close.groupBy("path_id").agg(F.max_by("leader", F.struct("crowd_load", "leader")).alias("clique"))
 
 
+def _connected_cores(crowded: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
+    """The paths that are connected through the *scouts*, one random block of their largest crowd, by ``clique``.
+
+    A link within such a core changes no component. Whatever the scouts miss is left to the full search.
+    """
+    homes = crowded.groupBy("path_id").agg(F.max(F.struct("crowd_load", "leader")).alias("crowd"))
+    leader, blocks = F.col("crowd.leader"), F.ceil(F.col("crowd.crowd_load") / BLOCK_TOKENS)
+    is_scout = F.pmod(F.xxhash64(leader, "path_id"), blocks) == 0
+    arrivals = homes.select(
+        "path_id",
+        leader.alias("leader"),
+        F.lit(None).cast("array<long>").alias("owned"),
+        F.when(~is_scout, leader).alias("clique"),
+        leader.alias("inner_clique"),
+        blocks.alias("inner_blocks"),
+        F.lit(1).alias("outer_blocks"),
+    )
+    links = _search(arrivals, paths.withColumn("doc_id", F.col("path_id")), percent)
+    members = connected_components(links.select("path_id", "root")).toDF("path_id", "clique")
+    return members.union(members.select(F.col("clique").alias("path_id"), "clique").distinct())
+
+
 def _block_layouts(crowded: DataFrame) -> DataFrame:
     """Per crowd its largest clique, and how many blocks that and the other paths need."""
     parts = crowded.groupBy("leader", "crowd_load", "clique").agg(F.sum("load").alias("load"))
@@ -201,7 +233,7 @@ def _block_layouts(crowded: DataFrame) -> DataFrame:
 
 
 def _search(arrivals: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
-    """Run a prefix tree on each pair of blocks. A leader without a crowd has just one."""
+    """Run a prefix tree on each pair of blocks. A leader without a crowd has one; a null ``owned`` is all tokens."""
     is_inner, lot = F.col("clique") == F.col("inner_clique"), F.xxhash64("path_id")
     inner, outer = F.coalesce("inner_blocks", F.lit(0)), F.coalesce("outer_blocks", F.lit(1))
     dealt = (
@@ -210,7 +242,7 @@ def _search(arrivals: DataFrame, paths: DataFrame, percent: int) -> DataFrame:
         .where(F.col("partners") > 0)
         .select("path_id", "leader", "owned", "clique", "block", "partners")
         .fillna({"clique": _NO_CLIQUE})
-        .join(paths, "path_id")
+        .join(paths.select("path_id", "doc_id", "size", "documents", "tokens"), "path_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
@@ -234,7 +266,7 @@ def _search_cell(cell: pa.Table, percent: int) -> pa.Table:
 
     if len(left) and len(right):
         indexed, probes = (OrderedSets([tokens[row] for row in side], sizes[side]) for side in (left, right))
-        owned = cell["owned"].combine_chunks().flatten().to_numpy()
+        owned = cell["tokens" if cell["owned"].null_count else "owned"].combine_chunks().flatten().to_numpy()
         for member, matches in similar_sets(indexed, probes, owned, percent):
             row, partners = left[member], right[matches[matches > member] if low == high else matches]
             if cliques[row] != _NO_CLIQUE:

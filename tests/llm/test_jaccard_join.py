@@ -59,20 +59,46 @@ def test_the_join_finds_exactly_the_links_of_comparing_all_pairs(spark, ngram, p
     assert rows_of(joined) == compare_all_pairs(texts, ngram, percent)
 
 
-def test_a_crowd_of_near_copies_is_counted_exactly_without_comparing_its_members(spark, monkeypatch):
+def test_the_components_are_the_same_when_links_are_not_counted(spark):
+    texts = tangled_corpus(seed=7)
+    joined = jaccard_components(documents(spark, texts), ngram=2, percent=70, block_paths=3, count_links=False)
+
+    assert rows_of(joined) == [row[:3] for row in compare_all_pairs(texts, 2, 70)]
+
+
+def edited_copies(edit_counts):
+    """One text of 400 words, once for each of the counts with that many of its words changed."""
     chance = random.Random(3)
     original = prose(chance, 400).split()
+    edits = [chance.sample(range(400), count) for count in edit_counts]
+    return [" ".join("changed" if place in places else word for place, word in enumerate(original)) for places in edits]
 
-    def edited(edits):
-        places = chance.sample(range(400), edits)
-        return " ".join("changed" if place in places else word for place, word in enumerate(original))
 
-    def counting(cell, percent, search=jaccard_join._search_cell):
-        searched_paths.add(len(cell))
+@pytest.fixture
+def searched_paths(spark, monkeypatch):
+    """Counts the paths that all search tasks receive."""
+    total, search = spark.sparkContext.accumulator(0), jaccard_join._search_cell
+
+    def counting(cell, percent):
+        total.add(len(cell))
         return search(cell, percent)
 
-    texts, searched_paths = [edited(2) for _ in range(200)] + [edited(6), edited(7)], spark.sparkContext.accumulator(0)
     monkeypatch.setattr(jaccard_join, "_search_cell", counting)
+    return total
+
+
+def test_a_loose_crowd_is_connected_without_comparing_all_its_members(spark, searched_paths):
+    # Two texts with five edits each link only by chance, and one with twenty links with nothing.
+    texts = edited_copies([4] * 230 + [5] * 3 + [20] * 2)
+    joined = jaccard_components(documents(spark, texts), block_paths=8, count_links=False)
+
+    assert rows_of(joined) == [row[:3] for row in compare_all_pairs(texts, 5, 80)]
+    # Pairing every two of the crowd's 30 blocks would send each path to 30 tasks at each of its leaders.
+    assert 0 < searched_paths.value < 10 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_counted_exactly_without_comparing_its_members(spark, searched_paths):
+    texts = edited_copies([2] * 200 + [6, 7])
 
     assert rows_of(jaccard_components(documents(spark, texts), block_paths=4)) == compare_all_pairs(texts, 5, 80)
     # Pairing every two of the crowd's 50 blocks would send each path to 50 tasks.
