@@ -5,6 +5,12 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 
 STEM_MARK = "…"
+# What writers type to get a word past a filter, and the letters that it stands for. The mask stands for any letter.
+DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# Cyrillic letters that look like Latin ones.
+DISGUISES |= {"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x"}
+MASK = "*"
+
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 _MAX_STATES = 50_000
 
@@ -18,23 +24,31 @@ def allowed_edits(term: str) -> int:
     return 1 if len(term) < 9 else 2
 
 
+def reads_as(typed: str, letter: str) -> bool:
+    """Whether ``typed`` is the ``letter`` or a disguise of it. That costs no edit, so it catches short terms too."""
+    return typed in (letter, MASK) or letter in DISGUISES.get(typed, "")
+
+
 class LexiconAutomaton:
     """Matches words against all ``terms`` at once. A term that ends in ``STEM_MARK`` takes any ending.
 
-    A state is the set of trie nodes that the letters so far can reach, each with its least number of edits. States
-    are made when a word first needs them and kept in a table, so most letters cost one lookup for the whole lexicon.
+    An edit inserts, deletes or replaces a letter, or swaps two neighbours. A state is the set of trie nodes that the
+    letters so far can reach, each with its least number of edits; a negated node is half way through the swap that
+    leads to it. States are made when a word first needs them and kept in a table, so most letters cost one lookup for
+    the whole lexicon.
     """
 
     def __init__(self, terms: Sequence[str]):
         self._terms = list(terms)
         self._children: list[dict[str, int]] = [{}]
+        self._spellings = [""]
         self._edits_below = [0]
         self._term_at: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._term_at[self._insert(term)] = number
         self._endings = {children[STEM_MARK] for children in self._children if STEM_MARK in children}
         # The first symbol stands for every letter that is in no term.
-        self._alphabet = ["", *sorted(set("".join(terms)))]
+        self._alphabet = ["", *sorted({*"".join(terms), *DISGUISES, MASK})]
         self._forget_states()
 
     def match(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +68,18 @@ class LexiconAutomaton:
         edits, terms = np.array(self._outcomes, np.int32).T
         return terms[states], edits[states]
 
+    def match_stretched(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``match`` for the words of a text, but letters typed three times or more may stand for two or for one."""
+        terms, edits = self.match(chars, starts, ends)
+        thirds = np.flatnonzero((chars[2:] == chars[1:-1]) & (chars[2:] == chars[:-2])) + 2
+        stretched = np.setdiff1d(np.searchsorted(starts, thirds, "right") - 1, [-1])
+        for surplus in (thirds, np.union1d(thirds - 1, thirds)):
+            bounds = (places - np.searchsorted(surplus, places) for places in (starts[stretched], ends[stretched]))
+            found, cost = self.match(np.delete(chars, surplus), *bounds)
+            nearer = (found >= 0) & ((terms[stretched] < 0) | (cost < edits[stretched]))
+            terms[stretched[nearer]], edits[stretched[nearer]] = found[nearer], cost[nearer]
+        return terms, edits
+
     def _insert(self, term: str) -> int:
         path = [0]
         for letter in term:
@@ -61,6 +87,7 @@ class LexiconAutomaton:
             if letter not in children:
                 children[letter] = len(self._children)
                 self._children.append({})
+                self._spellings.append(term[: len(path)])
                 self._edits_below.append(0)
             path.append(children[letter])
         for node in path:
@@ -84,20 +111,28 @@ class LexiconAutomaton:
         return self._table.take(cells)
 
     def _read(self, state: State, letter: str) -> Iterable[tuple[int, int]]:
-        """The letter is an insertion, or it matches or replaces the next letter of a term."""
+        """The letter ends a swap, is an insertion, matches or replaces the next letter of a term, or begins a swap."""
         for node, edits in state:
+            if node < 0:
+                if reads_as(letter, self._spellings[-node][-2]):
+                    yield -node, edits
+                continue
             yield node, edits + (node not in self._endings)
             for expected, child in self._children[node].items():
-                yield child, edits + (expected != letter)
+                yield child, edits + (not reads_as(letter, expected))
+                if edits < self._edits_below[child]:
+                    beyond = self._children[child].items()
+                    yield from ((-swapped, edits + 1) for early, swapped in beyond if reads_as(letter, early))
 
     def _with_deletions(self, positions: Iterable[tuple[int, int]]) -> State:
         least: dict[int, int] = {}
         pending = list(positions)
         while pending:
             node, edits = pending.pop()
-            if edits < least.get(node, self._edits_below[node] + 1):
+            if edits < least.get(node, self._edits_below[abs(node)] + 1):
                 least[node] = edits
-                pending.extend((child, edits + (child not in self._endings)) for child in self._children[node].values())
+                children = self._children[node].values() if node >= 0 else ()
+                pending.extend((child, edits + (child not in self._endings)) for child in children)
         return frozenset(least.items())
 
     def _number(self, state: State) -> int:

@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspellings and reads each hit in its context.
 
 The lexicon is learned from labelled documents: the words and stems that are far more common in toxic ones. A
-Levenshtein automaton finds them (``lexicon``), and the words around a hit say how much it counts: little if it is
-quoted or reported, more if it is aimed at the reader. A logistic model turns the hits of a text into its score.
+Levenshtein automaton finds them even if they are mistyped, disguised or stretched (``lexicon``), and the words around
+a hit say how much it counts: little if it is quoted or reported, more if it is aimed at the reader. A logistic model
+turns the hits of a text into its score.
 """
 
 import re
@@ -87,8 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, a ``score`` from 0 to 1 and the ``hits`` behind it. Nothing is shuffled.
 
     A hit has its ``start`` in code points, the ``word``, its ``term``, the ``edits`` between them and its ``weight`` in
-    context; of two terms equally near, the earlier wins. Texts of any length are read whole. Null and empty texts have
-    no hits and the score of a clean text. An empty table gives no rows.
+    context; of two terms equally near, the earlier wins. A plain number is never a hit. Texts of any length are read
+    whole. Null and empty texts have no hits and the score of a clean text. An empty table gives no rows.
     """
     judged = docs.select("doc_id", _evidence(model).alias("evidence"))
     return judged.select("doc_id", _score(model).alias("score"), "evidence.hits")
@@ -120,14 +121,14 @@ def _evidence(model: ToxicityModel) -> Column:
         chars = np.frombuffer("\n".join(lowered).encode("utf-32-le"), np.uint32)
         starts, ends = _word_bounds(chars)
         first_words = np.searchsorted(starts, origins)
-        terms, edits = automaton.match(chars, starts, ends)
+        terms, edits = automaton.match_stretched(chars, starts, ends)
 
         hits, owners, places = [], [], []
         matched = np.flatnonzero(terms >= 0)
         for place, row in zip(matched.tolist(), (np.searchsorted(first_words, matched, "right") - 1).tolist()):
             text, origin = lowered[row], origins[row]
             start, end = starts[place] - origin, ends[place] - origin
-            if text[start:end] in model.ordinary_words:
+            if text[start:end] in model.ordinary_words or text[start:end].isdigit():
                 continue
             left = starts[place - CONTEXT_WORDS] - origin if place - CONTEXT_WORDS > first_words[row] else 0
             right = starts[place + CONTEXT_WORDS] - origin if place + CONTEXT_WORDS < first_words[row + 1] else None
@@ -235,7 +236,8 @@ def _significant_terms(sample: DataFrame, limit: int) -> DataFrame:
 def _ordinary_words(sample: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
     """Words near a term that several clean documents use, and more clean than toxic ones."""
     hits = sample.select("doc_id", "label", _evidence(model).alias("evidence"))
-    near = hits.select("doc_id", "label", F.inline("evidence.hits")).where(F.col("edits") > 0)
+    is_spelled_out = (F.col("edits") == 0) & F.col("word").startswith(F.replace("term", F.lit(STEM_MARK)))
+    near = hits.select("doc_id", "label", F.inline("evidence.hits")).where(~is_spelled_out)
     uses = near.select("doc_id", "label", "word").distinct().groupBy("word")
     counted = uses.agg(F.count_if(~F.col("label")).alias("clean"), F.count_if("label").alias("toxic"))
     ordinary = counted.where(F.col("clean") > F.greatest("toxic", F.lit(1)))

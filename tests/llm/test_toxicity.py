@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salescast.llm import toxicity
-from salescast.llm.lexicon import STEM_MARK, LexiconAutomaton, allowed_edits
+from salescast.llm.lexicon import STEM_MARK, LexiconAutomaton, allowed_edits, reads_as
 from salescast.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from salescast.runtime import literal_frame
 from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
@@ -20,12 +20,14 @@ LABELS = "doc_id bigint, toxic int"
 
 def distance(word, term):
     if term.endswith(STEM_MARK):
-        return int(not word.startswith(term[:-1]))
-    row = list(range(len(term) + 1))
-    for count, letter in enumerate(word, start=1):
-        above, row = row, [count]
+        return int(sum(map(reads_as, word, term[:-1])) < len(term) - 1)
+    above, row = [], list(range(len(term) + 1))
+    for read, letter in enumerate(word):
+        two_above, above, row = above, row, [read + 1]
         for place, expected in enumerate(term):
-            row.append(min(above[place] + (letter != expected), above[place + 1] + 1, row[-1] + 1))
+            row.append(min(above[place] + (not reads_as(letter, expected)), above[place + 1] + 1, row[-1] + 1))
+            if read and place and reads_as(letter, term[place - 1]) and reads_as(word[read - 1], expected):
+                row[-1] = min(row[-1], two_above[place - 1] + 1)
     return row[-1]
 
 
@@ -39,7 +41,10 @@ def test_the_automaton_agrees_with_the_edit_distance(terms, words, chance):
     for term in terms * 5:
         letters = list(term.removesuffix(STEM_MARK))
         for place in chance.choices(range(len(letters) + 1), k=chance.randrange(4)):
-            letters[place : place + chance.randrange(2)] = chance.choice(["", "a", "z"])
+            if chance.random() < 0.3:
+                letters[place : place + 2] = letters[place : place + 2][::-1]
+            else:
+                letters[place : place + chance.randrange(2)] = chance.choice(["", "a", "z", "4", "*"])
         words = [*words, "".join(letters)]
     lengths = np.array([len(word) for word in words], int)
     chars = np.array([ord(letter) for letter in "".join(words)], int)
@@ -62,10 +67,21 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
     rows = scored.orderBy("doc_id").collect()
 
     assert [row.score >= THRESHOLD for row in rows] == [True] * len(abuse) + [False] * len(harmless)
-    assert [tuple(hit) for hit in rows[0].hits] == [(6, "n1twit", "nitwit", 1, toxicity.PER_EDIT * toxicity.ADDRESSED)]
+    assert [tuple(hit) for hit in rows[0].hits] == [(6, "n1twit", "nitwit", 0, toxicity.ADDRESSED)]
+    assert tuple(rows[1].hits[1]) == (22, "nittwit", "nitwit", 1, toxicity.PER_EDIT * toxicity.ADDRESSED)
     assert "Exchange" not in plan_of(scored)
 
 
+def test_disguised_stretched_and_swapped_letters_are_seen_through(spark):
+    model = ToxicityModel(("oaf", "loon", "sot", "nitwit"))
+    caught = {"o*f": 0, "0@f": 0, "\u043eaf": 0, "oaaaaf": 0, "l" + "o" * 100_000 + "n": 0, "niiitwit": 0, "nitiwt": 1}
+    harmless = ["oak", "oaff", "lion", "507", "...", "ooo"]
+    scored = score_toxicity(documents(spark, (f"... {word}!!!" for word in [*caught, *harmless])), model)
+    hits = [[(hit.start, hit.word, hit.edits) for hit in row.hits] for row in scored.orderBy("doc_id").collect()]
+
+    assert hits == [[(4, word, edits)] for word, edits in caught.items()] + [[]] * len(harmless)
+
+
 @pytest.mark.parametrize(
     ("before", "after", "weight"),
     [
