@@ -6,6 +6,7 @@ Documents without links cost nothing wherever they lie, so they take no part in
 left at the end. Only per-shard totals are collected.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
@@ -17,7 +18,6 @@ from salescast.llm.columns import or_empty
 from salescast.llm.staging import stage
 
 ID_BYTES = 8
-_BANDS = 1024
 _TRADE = ["shard", "target", "load"]
 
 
@@ -42,21 +42,23 @@ def assign_shards(
     nodes = described.select("doc_id", "size", "text_crc32", load.alias("load"))
     edges = stage(_both_ways(_links_of_equal_texts(described) if links is None else _known_links(links, nodes)))
 
+    bands = math.isqrt(described.count()) + 1
     linked = stage(nodes.join(edges.select("doc_id").distinct(), "doc_id"))
-    placed = stage(_deal(linked, _even_parts(_total_load(linked), shards)))
+    placed = stage(_deal(linked, _even_parts(_total_load(linked), shards), bands))
     quotas = _even_parts(_total_load(nodes), shards)
     room = _room(placed, quotas)
     for round_number in range(max_rounds):
         wishes = stage(_wishes(placed, edges, room))
-        moves = _moves(wishes, room, _has_turn(round_number))
+        moves = _moves(wishes, room, _has_turn(round_number), bands)
         if moves is None:
             break
         moved = placed.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = stage(moved.drop("target"))
         room = _room(placed, quotas)
 
-    everything = stage(placed.unionByName(_deal(nodes.join(linked, "doc_id", "left_anti"), _without_debts(room))))
-    numbered = _with_load_before(everything.withColumn("load", F.lit(1)), within=["shard"])
+    unlinked = nodes.join(linked, "doc_id", "left_anti")
+    everything = stage(placed.unionByName(_deal(unlinked, _without_debts(room), bands)))
+    numbered = _with_load_before(everything.withColumn("load", F.lit(1)), bands, within=["shard"])
     return numbered.select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot"))
 
 
@@ -135,26 +137,26 @@ def _has_turn(round_number: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(-round_number)), F.lit(3)) > 0
 
 
-def _moves(wishes: DataFrame, room: Sequence[int], has_turn: Column) -> DataFrame | None:
+def _moves(wishes: DataFrame, room: Sequence[int], has_turn: Column, bands: int) -> DataFrame | None:
     """``doc_id, target`` of the wishes that are granted now; none if no turn would grant any."""
     applicants, traders = wishes.where("fits"), wishes.where("NOT fits")
     granted = []
     if not applicants.isEmpty():
-        granted.append(_admit(applicants.where(has_turn), room))
+        granted.append(_admit(applicants.where(has_turn), room, bands))
     if not traders.join(_counter_offers(traders), _TRADE).isEmpty():
-        granted.append(_exchange(traders.where(has_turn)))
+        granted.append(_exchange(traders.where(has_turn), bands))
     return reduce(DataFrame.union, granted) if granted else None
 
 
-def _admit(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
+def _admit(wishes: DataFrame, room: Sequence[int], bands: int) -> DataFrame:
     """The wishes that fit in their target's room."""
-    queued = _queue(wishes, ["target"])
+    queued = _queue(wishes, ["target"], bands)
     return queued.where(F.col("before") + F.col("load") <= _longs(room)[F.col("target")]).select("doc_id", "target")
 
 
-def _exchange(wishes: DataFrame) -> DataFrame:
+def _exchange(wishes: DataFrame, bands: int) -> DataFrame:
     """The wishes that a document of equal load meets by going the opposite way, so that no shard's load changes."""
-    matched = _queue(wishes, _TRADE).join(stage(_counter_offers(wishes)), _TRADE)
+    matched = _queue(wishes, _TRADE, bands).join(stage(_counter_offers(wishes)), _TRADE)
     return matched.where(F.col("before") < F.col("offered")).select("doc_id", "target")
 
 
@@ -163,31 +165,34 @@ def _counter_offers(wishes: DataFrame) -> DataFrame:
     return wishes.groupBy("target", "shard", "load").agg(F.sum("load")).toDF(*_TRADE, "offered")
 
 
-def _queue(wishes: DataFrame, within: Sequence[str]) -> DataFrame:
+def _queue(wishes: DataFrame, within: Sequence[str], bands: int) -> DataFrame:
     """Add the load that waits ``before`` each wish of its group, with larger gains first."""
     ranked = wishes.withColumn("gain_class", -F.floor(4 * F.log2("gain")))
-    return _with_load_before(ranked, within, first_by=["gain_class"])
+    return _with_load_before(ranked, bands, within, first_by=["gain_class"])
 
 
-def _deal(nodes: DataFrame, portions: Sequence[int]) -> DataFrame:
+def _deal(nodes: DataFrame, portions: Sequence[int], bands: int) -> DataFrame:
     """Line the nodes up in shuffled order and cut the line into one portion of load per shard."""
     middle = F.col("before") + F.shiftright("load", 1)
     cuts = _longs(list(accumulate(portions)))
     shard = F.least(F.size(F.filter(cuts, lambda cut: cut <= middle)), F.lit(len(portions) - 1))
-    return _with_load_before(nodes).select(*nodes.columns, shard.alias("shard"))
+    return _with_load_before(nodes, bands).select(*nodes.columns, shard.alias("shard"))
 
 
-def _with_load_before(rows: DataFrame, within: Sequence[str] = (), first_by: Sequence[str] = ()) -> DataFrame:
+def _with_load_before(
+    rows: DataFrame, bands: int, within: Sequence[str] = (), first_by: Sequence[str] = ()
+) -> DataFrame:
     """Add the load that comes ``before`` each row of its group, in the order of ``first_by`` and then of a hash.
 
-    A group is summed in many bands, so no task sees more than a thousandth of it.
+    A group is summed within ``bands`` and then across them. With the square root of the corpus as their number,
+    neither window has many more rows than that: 100,000 for ten billion documents.
     """
-    keys = [*within, *first_by, "band"]
-    banded = rows.withColumn("band", F.pmod(F.xxhash64("doc_id", *within), F.lit(_BANDS)))
-    bands = banded.groupBy(keys).agg(F.sum("load").alias("total"))
+    keys, lot = [*within, *first_by, "band"], F.xxhash64("doc_id", *within)
+    banded = rows.withColumn("band", F.pmod(lot, F.lit(bands)))
+    totals = banded.groupBy(keys).agg(F.sum("load").alias("total"))
     earlier_bands = F.sum("total").over(Window.partitionBy(*within).orderBy(*first_by, "band")) - F.col("total")
-    earlier_rows = F.sum("load").over(Window.partitionBy(keys).orderBy("doc_id")) - F.col("load")
-    offsets = bands.select(*keys, earlier_bands.alias("before"))
+    earlier_rows = F.sum("load").over(Window.partitionBy(keys).orderBy(lot, "doc_id")) - F.col("load")
+    offsets = totals.select(*keys, earlier_bands.alias("before"))
     return banded.join(offsets, keys).withColumn("before", F.col("before") + earlier_rows)
 
 

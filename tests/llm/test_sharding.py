@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -67,6 +68,13 @@ def test_shards_of_even_bytes_are_repeatable_and_can_be_written(spark, tmp_path)
     assert rows_of(written, *columns) == rows_of(first.join(docs, "doc_id"), *columns)
 
 
+def test_slots_are_shuffled_even_between_neighbours(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    in_order = [doc_id for _, doc_id in sorted(assign_shards(docs, 1).select("slot", "doc_id").collect())]
+
+    assert sum(one < other for one, other in pairwise(in_order)) == pytest.approx(10_000, rel=0.03)
+
+
 def test_fewer_documents_than_shards_and_impossible_settings(spark):
     assert rows_of(assign_shards(documents(spark, ["a", "a"]), 24), "shard", "slot") == [(0, 0), (1, 0)]
     assert assign_shards(documents(spark, []), 24).isEmpty()
