@@ -183,7 +183,7 @@ class Transaction(Snapshot):
     ) -> Written:
         self.create(table)
         entry = self._tables[table.name]
-        entry["schema"] = entry["schema"] or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        entry["schema"] = entry["schema"] or rows.schema.toNullable().toDDL()
         entry.pop("note", None)
         folder = f"{table.name}/{uuid.uuid4().hex}"
 
