@@ -94,7 +94,8 @@ def assemble_sequences(docs: DataFrame, placements: DataFrame, tokens: Column |
     ``tokens`` is the array whose size was packed, by default the words.
     """
     tokens = words("text") if tokens is None else tokens
-    content = docs.select(F.col("doc_id").alias("of_doc"), tokens.alias("tokens"), F.size(tokens).alias("of_size"))
+    tokenized = docs.select(F.col("doc_id").alias("of_doc"), tokens.alias("tokens"))
+    content = tokenized.withColumn("of_size", F.size("tokens"))
     same_document = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("size") == F.col("of_size"))
     pieces = placements.where(F.col("length") > 0).join(content.dropDuplicates(["of_doc", "of_size"]), same_document)
     part = F.slice("tokens", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
