@@ -4,11 +4,18 @@ A stage takes the session, the documents that the stage before it kept, and the
 return the columns that they were given.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.llm import exact_dedup, jaccard_join, jobs, mixing, packing, toxicity
-from salescast.llm.staging import stage
-from salescast.sources.inputs import read_input
+from salescast.llm.staging import stage_outcome
+from salescast.runtime import scratch_scope, session_builder
+from salescast.sources.filesystem import SharedPath
+from salescast.sources.inputs import input_path, read_input
+from salescast.sources.store import Table, TableStore
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +53,55 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    A result is freed as soon as the next is written, so the shared folder never holds more than two of them.
+    """
+
+    def result_after(count: int) -> DataFrame:
+        if count == 0:
+            return read_input(spark, sf_dir, "documents")
+        _, apply = STAGES[count - 1]
+        return stage_outcome(spark, lambda: apply(spark, result_after(count - 1), sf_dir))
+
+    return result_after(len(STAGES))
+
+
+def run_stored(spark: SparkSession, sf_dir: str, store_dir: str) -> list[DataFrame]:
+    """Like ``run``, but keep the result of every stage as a table of the store, and return them all.
+
+    Finished stages are skipped, so a run that was stopped resumes where it was. A store is refused if it was begun
+    from documents at another path or of another size.
+    """
+    store, source = TableStore(spark, store_dir), SharedPath(spark, input_path(sf_dir, "documents"))
+    origin = {"path": source.qualified(), "bytes": source.size_bytes()}
+    if store.snapshot().marks.get("corpus", origin) != origin:
+        raise ValueError(f"The store {store_dir} was begun from other documents; give this run a new one")
+
+    results = [read_input(spark, sf_dir, "documents")]
+    for name, apply in STAGES:
+        table = Table(f"after_{name}")
+        if not store.snapshot().exists(table):
+            with scratch_scope(spark), store.transaction() as changes:
+                changes.replace(table, apply(spark, results[-1], sf_dir))
+                changes.marks["corpus"] = origin
+        results.append(store.read(table))
+    return results[1:]
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the pipeline, and write the training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and labels")
+    parser.add_argument("--store", required=True, help="the folder that keeps the result of each stage")
+    parser.add_argument("--output", required=True, help="a new folder to write the sequences to, as Parquet")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("salescast").setLevel(logging.INFO)
+
+    *_, docs, placements = run_stored(spark or session_builder().getOrCreate(), args.data, args.store)
+    packing.assemble_sequences(docs, placements).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
