@@ -69,7 +69,7 @@ class LexiconAutomaton:
         return terms[states], edits[states]
 
     def match_stretched(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``match`` for the words of a text, but letters typed three times or more may stand for two or for one."""
+        """Like ``match`` for the words of a text, but letters typed three times or more may stand for two or one."""
         terms, edits = self.match(chars, starts, ends)
         thirds = np.flatnonzero((chars[2:] == chars[1:-1]) & (chars[2:] == chars[:-2])) + 2
         stretched = np.setdiff1d(np.searchsorted(starts, thirds, "right") - 1, [-1])
