@@ -10,6 +10,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescast.models import sparse_trees
+from salescast.models.sparse_trees import Growth, TreeEnsemble
 from salescast.operators.series import FEATURES
 from salescast.runtime import checkpoint
 
@@ -18,6 +20,9 @@ LABEL = "target_y"
 # MLlib samples per partition to place its splits, so their number is a setting of the model like its seed.
 PARTITIONS = 4
 
+# MLlib's trees hold a cell per row and county. With more counties than this, ``sparse_trees`` grows them instead.
+DENSE_COUNTIES = 256
+
 
 @dataclass(frozen=True)
 class Boosted:
@@ -42,6 +47,13 @@ class Boosted:
         )
         return [booster]
 
+    def growth(self, fold: int = 1) -> Growth:
+        return Growth(self.trees, self.depth, self.learning_rate, fold)
+
+    def fit_sparse(self, matrix: DataFrame, inputs: Sequence[str]) -> TreeEnsemble:
+        (booster,) = sparse_trees.boost(matrix, inputs, LABEL, [self.growth()], self.seed)
+        return booster
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -69,6 +81,9 @@ class Forest:
         )
         return [forest]
 
+    def fit_sparse(self, matrix: DataFrame, inputs: Sequence[str]) -> TreeEnsemble:
+        return sparse_trees.grow_forest(matrix, inputs, LABEL, self.trees, self.depth, self.leaf_rows, self.seed)
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -107,6 +122,9 @@ def fit(regressor: Regressor, training_rows: DataFrame, features: Sequence[str]
     if training_rows.isEmpty():
         return None
     encoder = Pipeline(stages=input_stages(features)).fit(training_rows)
+    if has_many_counties(encoder) and not isinstance(regressor, Linear):
+        matrix, inputs = sparse_matrix(encoder, training_rows.withColumn("block", F.lit(0)), regressor.partitions)
+        return PipelineModel([*_county_numbering(encoder).stages, regressor.fit_sparse(matrix, inputs)])
     matrix = input_matrix(encoder.transform(training_rows), regressor.partitions)
     return PipelineModel([*encoder.stages, *Pipeline(stages=regressor.stages()).fit(matrix).stages])
 
@@ -125,12 +143,25 @@ def input_matrix(encoded: DataFrame, partitions: int, *other_columns: str) -> Da
     It is checkpointed because MLlib pairs rows with their running predictions by position, so they have to
     come back in the same order after an executor is lost.
     """
-    placed = encoded.repartition(partitions, "county", "ds").sortWithinPartitions("county", "ds")
+    placed = _laid_out(encoded, partitions)
     # As numbers the indicators split just as categories do, and MLlib then asks for no least number of rows.
     all_numeric = {"ml_attr": {"num_attrs": encoded.schema["features"].metadata["ml_attr"]["num_attrs"]}}
     return checkpoint(placed.select(F.col("features").alias("features", metadata=all_numeric), LABEL, *other_columns))
 
 
+def has_many_counties(encoder: PipelineModel) -> bool:
+    """Whether the fitted ``input_stages`` know too many counties for MLlib's trees."""
+    return len(_county_numbering(encoder).stages[-1].labels) > DENSE_COUNTIES
+
+
+def sparse_matrix(encoder: PipelineModel, rows: DataFrame, partitions: int) -> tuple[DataFrame, list[str]]:
+    """Like ``input_matrix``, with a column per feature and the county's number; also the names of those inputs."""
+    *features, _ = encoder.stages[-1].getInputCols()
+    county = F.col("county_index").alias("county_index", metadata={})
+    numbered = _county_numbering(encoder).transform(rows).select("county", "ds", *features, county, LABEL, "block")
+    return checkpoint(_laid_out(numbered, partitions).drop("county", "ds")), [*features, "county_index"]
+
+
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add a ``prediction`` to rows that have a ``county`` and the features. It is null without a model."""
     if model is None:
@@ -152,3 +183,11 @@ def feature_importances(forest: Forest, training_rows: DataFrame, features: Sequ
     (estimator,) = forest.stages()
     shares = estimator.fit(input_matrix(encoded, forest.partitions)).featureImportances
     return dict(zip(features, shares.toArray().tolist(), strict=True))
+
+
+def _county_numbering(encoder: PipelineModel) -> PipelineModel:
+    return PipelineModel(encoder.stages[:2])
+
+
+def _laid_out(rows: DataFrame, partitions: int) -> DataFrame:
+    return rows.repartition(partitions, "county", "ds").sortWithinPartitions("county", "ds")

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.models.regressors import LABEL, Boosted, input_matrix, input_stages
+from salescast.models import sparse_trees
+from salescast.models.regressors import LABEL, Boosted, has_many_counties, input_matrix, input_stages, sparse_matrix
 from salescast.operators.series import FEATURES
 from salescast.operators.splits import TRAIN, expanding_folds, with_time_blocks
 from salescast.runtime import literal_frame, map_concurrently
@@ -17,6 +18,9 @@ from salescast.runtime import literal_frame, map_concurrently
 SEARCH_METRICS = ("rmse", "mae", "r2")
 _CONCURRENT_FITS = 10
 
+# Settings, and the fold to fit them on.
+FoldFit = tuple[Boosted, int]
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -52,14 +56,16 @@ def cross_validate(
     losses = []
     if blocked.select("block").distinct().count() > folds:
         encoder = Pipeline(stages=input_stages(features)).fit(blocked)
-        encoded = input_matrix(encoder.transform(blocked), candidates[0].partitions, "block")
-
         families: dict[Boosted, dict[int, Boosted]] = {}
         for trial, candidate in enumerate(candidates, start=1):
             families.setdefault(replace(candidate, trees=0), {})[trial] = candidate
         slowest_first = sorted(families, key=lambda family: -family.depth)
-        fits = product((families[family] for family in slowest_first), range(1, folds + 1))
-        for fold_losses in map_concurrently(spark, lambda fit: _fold_losses(encoded, *fit), fits, _CONCURRENT_FITS):
+        fits = list(product((families[family] for family in slowest_first), range(1, folds + 1)))
+        largest = [(max(trials.values(), key=lambda candidate: candidate.trees), fold) for trials, fold in fits]
+        fit_all = _fit_together if has_many_counties(encoder) else _fit_side_by_side
+        encoded, boosters = fit_all(encoder, blocked, candidates[0].partitions, largest)
+        fitted = [(boosters[key], *fit) for key, fit in zip(largest, fits, strict=True)]
+        for fold_losses in map_concurrently(spark, lambda fit: _fold_losses(encoded, *fit), fitted, _CONCURRENT_FITS):
             losses.extend(fold_losses)
 
     schema = "trial int, fold int, trees int, depth int, learning_rate double, mse double, mae double"
@@ -72,10 +78,36 @@ def cross_validate(
     )
 
 
-def _fold_losses(encoded: DataFrame, trials: dict[int, Boosted], fold: int) -> list[tuple]:
-    """Fit the largest of ``trials`` on one fold, and read the test losses of all of them off that model."""
-    (estimator,) = max(trials.values(), key=lambda candidate: candidate.trees).stages()
-    booster = estimator.fit(encoded.where(F.col("block") < fold))
+def _fit_side_by_side(
+    encoder: PipelineModel, blocked: DataFrame, partitions: int, fits: Sequence[FoldFit]
+) -> tuple[DataFrame, dict[FoldFit, Transformer]]:
+    """The encoded rows and the booster of each of ``fits``, each fitted by MLlib."""
+    encoded = input_matrix(encoder.transform(blocked), partitions, "block")
+
+    def fit_fold(fit: FoldFit) -> Transformer:
+        settings, fold = fit
+        (estimator,) = settings.stages()
+        return estimator.fit(encoded.where(F.col("block") < fold))
+
+    boosters = map_concurrently(blocked.sparkSession, fit_fold, fits, _CONCURRENT_FITS)
+    return encoded, dict(zip(fits, boosters, strict=True))
+
+
+def _fit_together(
+    encoder: PipelineModel, blocked: DataFrame, partitions: int, fits: Sequence[FoldFit]
+) -> tuple[DataFrame, dict[FoldFit, Transformer]]:
+    """The same for many counties. All folds and settings of one seed share their passes over the rows."""
+    encoded, inputs = sparse_matrix(encoder, blocked, partitions)
+    boosters = {}
+    for seed in {settings.seed for settings, _ in fits}:
+        growths = {(settings, fold): settings.growth(fold) for settings, fold in fits if settings.seed == seed}
+        grown = sparse_trees.boost(encoded, inputs, LABEL, list(growths.values()), seed)
+        boosters.update(zip(growths, grown, strict=True))
+    return encoded, boosters
+
+
+def _fold_losses(encoded: DataFrame, booster: Transformer, trials: dict[int, Boosted], fold: int) -> list[tuple]:
+    """Read the test losses of all ``trials`` off ``booster``, the largest of them as fitted on one fold."""
     test_rows = encoded.where(F.col("block") == fold)
     squared, absolute = (booster.evaluateEachIteration(test_rows, loss) for loss in ("squared", "absolute"))
     return [
