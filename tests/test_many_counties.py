@@ -59,3 +59,17 @@ def test_a_search_scores_as_with_mllib_and_grows_all_folds_in_the_same_passes(ro
 
     assert losses() == pytest.approx(expected)
     assert list(map(len, grown)) == [4, 4, 2]
+
+
+def test_a_booster_predicts_as_that_of_mllib_also_when_loaded(rows, monkeypatch, tmp_path):
+    method = Boosted(trees=4, depth=4)
+    asked = rows.union(rows.where("county = 'C7'").withColumn("county", F.explode(F.lit(["UNSEEN", None]))))
+    with monkeypatch.context() as patch:
+        patch.setattr(regressors, "DENSE_COUNTIES", COUNTIES)
+        expected = regressors.fit(method, rows, INPUTS)
+    forbid_dense_fits(monkeypatch)
+    regressors.fit(method, rows, INPUTS).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+
+    assert predictions(asked, loaded) == pytest.approx(predictions(asked, expected))
+    assert regressors.rmse_by_tree_count(loaded, rows) == pytest.approx(regressors.rmse_by_tree_count(expected, rows))
