@@ -60,3 +60,10 @@ def test_same_day_training(spark, data):
     fitted = training.train_boosted_same_day(spark, data, method=BOOSTER).toPandas()
 
     assert len(fitted) == 2 * 170 and rmse(fitted.y, fitted.prediction) < 0.2 * fitted.y.std()
+
+
+def test_enriched_training(spark, data):
+    search = model_selection.Search(2, 2, space=model_selection.SearchSpace((1,), ((4, 0.1),), BOOSTER))
+    fitted = enriched.train_enriched_forecaster(spark, data, search=search).toPandas()
+
+    assert len(fitted) == 2 * 140 and rmse(fitted.target_y, fitted.prediction) < 0.2 * fitted.target_y.std()
