@@ -5,7 +5,14 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+    VectorSlicer,
+)
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,6 +107,15 @@ class Linear:
             LinearRegression(featuresCol="centred_features", labelCol=LABEL, maxIter=2000, tol=1e-12),
         ]
 
+    def sparse_stages(self, feature_count: int) -> list[Estimator | Transformer]:
+        """The same regression with only the features centred. Centred indicators fill a cell per row and county."""
+        return [
+            VectorSlicer(inputCol="features", outputCol="measures", indices=list(range(feature_count))),
+            StandardScaler(inputCol="measures", outputCol="centred_measures", withMean=True),
+            VectorAssembler(inputCols=["centred_measures", "county_indicators"], outputCol="centred_features"),
+            self.stages()[-1],
+        ]
+
 
 Regressor = Boosted | Forest | Linear
 
@@ -122,11 +138,15 @@ def fit(regressor: Regressor, training_rows: DataFrame, features: Sequence[str]
     if training_rows.isEmpty():
         return None
     encoder = Pipeline(stages=input_stages(features)).fit(training_rows)
-    if has_many_counties(encoder) and not isinstance(regressor, Linear):
+    if not has_many_counties(encoder):
+        stages, other_columns = regressor.stages(), []
+    elif isinstance(regressor, Linear):
+        stages, other_columns = regressor.sparse_stages(len(features)), ["county_indicators"]
+    else:
         matrix, inputs = sparse_matrix(encoder, training_rows.withColumn("block", F.lit(0)), regressor.partitions)
         return PipelineModel([*_county_numbering(encoder).stages, regressor.fit_sparse(matrix, inputs)])
-    matrix = input_matrix(encoder.transform(training_rows), regressor.partitions)
-    return PipelineModel([*encoder.stages, *Pipeline(stages=regressor.stages()).fit(matrix).stages])
+    matrix = input_matrix(encoder.transform(training_rows), regressor.partitions, *other_columns)
+    return PipelineModel([*encoder.stages, *Pipeline(stages=stages).fit(matrix).stages])
 
 
 def has_converged(model: PipelineModel | None) -> bool | None:

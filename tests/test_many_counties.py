@@ -73,3 +73,13 @@ def test_a_booster_predicts_as_that_of_mllib_also_when_loaded(rows, monkeypatch,
 
     assert predictions(asked, loaded) == pytest.approx(predictions(asked, expected))
     assert regressors.rmse_by_tree_count(loaded, rows) == pytest.approx(regressors.rmse_by_tree_count(expected, rows))
+
+
+def test_the_linear_model_keeps_its_indicators_sparse_and_reaches_least_squares(rows):
+    model = regressors.fit(Linear(), rows, INPUTS)
+    fitted = regressors.predict(rows, model).toPandas()
+    inputs = np.column_stack([fitted[list(INPUTS)], *(fitted.county == f"C{n}" for n in range(COUNTIES))])
+    best = inputs @ np.linalg.lstsq(inputs, fitted[LABEL], rcond=None)[0]
+
+    assert model.transform(rows).first().centred_features.numNonzeros() <= len(INPUTS) + 1
+    assert fitted.prediction.to_numpy() == pytest.approx(best, abs=1e-4)

@@ -67,3 +67,10 @@ def test_enriched_training(spark, data):
     fitted = enriched.train_enriched_forecaster(spark, data, search=search).toPandas()
 
     assert len(fitted) == 2 * 140 and rmse(fitted.target_y, fitted.prediction) < 0.2 * fitted.target_y.std()
+
+
+def test_scoring_with_the_best_model(spark, data):
+    scored = forecasting.best_model_scoring(spark, data, None, CONTENDERS).toPandas().dropna()
+    errors = scored.iloc[0][["linear_rmse", "forest_rmse", "boosted_rmse"]]
+
+    assert rmse(scored.target_y, scored.forecast) == pytest.approx(errors.min())
