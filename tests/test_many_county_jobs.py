@@ -74,3 +74,10 @@ def test_scoring_with_the_best_model(spark, data):
     errors = scored.iloc[0][["linear_rmse", "forest_rmse", "boosted_rmse"]]
 
     assert rmse(scored.target_y, scored.forecast) == pytest.approx(errors.min())
+
+
+def test_a_learning_curve_that_passes_a_checkpoint(spark, data):
+    curve = model_selection.boosting_learning_curve(spark, data, Boosted(trees=23, depth=1))
+    errors = [error for _, error in rows_of(curve.where("split = 'train'"), "round_no", "rmse")]
+
+    assert len(set(errors)) == 24 and errors == sorted(errors, reverse=True)
