@@ -81,3 +81,9 @@ def test_a_learning_curve_that_passes_a_checkpoint(spark, data):
     errors = [error for _, error in rows_of(curve.where("split = 'train'"), "round_no", "rmse")]
 
     assert len(set(errors)) == 24 and errors == sorted(errors, reverse=True)
+
+
+def test_comparing_models(spark, data):
+    results = model_selection.model_comparison(spark, data, contenders=CONTENDERS).collect()
+
+    assert len(results) == 6 and all(row.rmse < row.baseline_rmse for row in results)
