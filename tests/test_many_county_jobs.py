@@ -87,3 +87,9 @@ def test_comparing_models(spark, data):
     results = model_selection.model_comparison(spark, data, contenders=CONTENDERS).collect()
 
     assert len(results) == 6 and all(row.rmse < row.baseline_rmse for row in results)
+
+
+def test_default_training(spark, data):
+    fitted = training.train_boosted_forecaster(spark, data, method=BOOSTER).toPandas()
+
+    assert len(fitted) == 2 * 140 and rmse(fitted.target_y, fitted.prediction) < 0.2 * fitted.target_y.std()
