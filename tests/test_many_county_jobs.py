@@ -93,3 +93,9 @@ def test_default_training(spark, data):
     fitted = training.train_boosted_forecaster(spark, data, method=BOOSTER).toPandas()
 
     assert len(fitted) == 2 * 140 and rmse(fitted.target_y, fitted.prediction) < 0.2 * fitted.target_y.std()
+
+
+def test_weeks_that_are_trained_side_by_side(spark, data):
+    weeks = training.weekly_retrain(spark, data, None, [day(160), day(170)], BOOSTER).collect()
+
+    assert len(weeks) == 2 and all(week.validation_rmse < 0.2 * week.baseline_rmse for week in weeks)
