@@ -75,6 +75,19 @@ def test_a_booster_predicts_as_that_of_mllib_also_when_loaded(rows, monkeypatch,
     assert regressors.rmse_by_tree_count(loaded, rows) == pytest.approx(regressors.rmse_by_tree_count(expected, rows))
 
 
+def test_a_forest_finds_the_counties_that_differ_however_its_rows_are_blocked(rows, monkeypatch):
+    forbid_dense_fits(monkeypatch)
+    model = regressors.fit(Forest(trees=10), rows, INPUTS)
+    scored = regressors.predict(rows, model).toPandas()
+    by_county = scored.groupby("county").prediction.mean()
+
+    assert (by_county.idxmax(), by_county.idxmin()) == ("C7", "C280")
+    assert rmse(scored[LABEL], scored.prediction) < 0.5 * scored[LABEL].std()
+    assert scored.prediction.between(scored[LABEL].min(), scored[LABEL].max()).all()
+    monkeypatch.setattr(sparse_trees, "BLOCK_ROWS", 1_600)
+    assert predictions(rows, regressors.fit(Forest(trees=10), rows, INPUTS)) == pytest.approx(predictions(rows, model))
+
+
 def test_the_linear_model_keeps_its_indicators_sparse_and_reaches_least_squares(rows):
     model = regressors.fit(Linear(), rows, INPUTS)
     fitted = regressors.predict(rows, model).toPandas()
