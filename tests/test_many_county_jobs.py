@@ -99,3 +99,9 @@ def test_weeks_that_are_trained_side_by_side(spark, data):
     weeks = training.weekly_retrain(spark, data, None, [day(160), day(170)], BOOSTER).collect()
 
     assert len(weeks) == 2 and all(week.validation_rmse < 0.2 * week.baseline_rmse for week in weeks)
+
+
+def test_answering_a_request(spark, data):
+    (answer,) = serving.request_forecasts(spark, data).collect()
+
+    assert len(answer.outlook) == 30 and answer.forecast_total == pytest.approx(30_000, rel=0.1)
