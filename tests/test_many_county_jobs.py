@@ -105,3 +105,9 @@ def test_answering_a_request(spark, data):
     (answer,) = serving.request_forecasts(spark, data).collect()
 
     assert len(answer.outlook) == 30 and answer.forecast_total == pytest.approx(30_000, rel=0.1)
+
+
+def test_scoring_the_latest_days(spark, data):
+    means = forecasting.score_latest_days(spark, data).groupBy("county").avg("forecast")
+
+    assert dict(means.collect()) == pytest.approx({"ALDER": 100, "BIRCH": 1000}, rel=0.1)
