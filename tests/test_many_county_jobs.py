@@ -111,3 +111,9 @@ def test_scoring_the_latest_days(spark, data):
     means = forecasting.score_latest_days(spark, data).groupBy("county").avg("forecast")
 
     assert dict(means.collect()) == pytest.approx({"ALDER": 100, "BIRCH": 1000}, rel=0.1)
+
+
+def test_scoring_a_message(spark, data):
+    small, large, refused = (row.forecast for row in serving.score_payloads(spark, data).sort("record_no").collect())
+
+    assert small < large and refused is None
