@@ -117,3 +117,9 @@ def test_scoring_a_message(spark, data):
     small, large, refused = (row.forecast for row in serving.score_payloads(spark, data).sort("record_no").collect())
 
     assert small < large and refused is None
+
+
+def test_scoring_a_stream_of_messages(spark, data, store):
+    streamed = rows_of(stream_payload_scoring(spark, data, str(store.root)))
+
+    assert len(streamed) == 3 and streamed == rows_of(serving.score_payloads(spark, data, str(store.root)))
