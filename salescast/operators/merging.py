@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from salescast.operators.conform import nullify_non_finite
 from salescast.schemas import SALES_COLUMNS
 
+# The 64-bit words of the filter in ``kept_lines``.
+_FILTER_WORDS = 2**20
+
 
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, columns: Sequence[str], incoming_rows: int, broadcast_rows: int = 2_000_000
@@ -34,11 +37,11 @@ def join_equal_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str],
 
 
 def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> DataFrame:
-    """One row per incoming ``invoice_id``, with what an upsert needs to know about it.
+    """One row per ``invoice_id``, with what an upsert needs to know about it.
 
-    ``outcome`` is ``replaced`` if the id is stored and ``inserted`` if not. ``stored_code`` is the county
-    code of its last stored line, and ``periods`` lists the periods of its lines on either side. ``stored_lines`` and
-    ``incoming_lines`` count those.
+    ``outcome`` is ``kept`` if the id is only stored, ``inserted`` if it is only incoming and ``replaced`` if both.
+    ``stored_code`` is the county code of its last stored line, and ``periods`` lists the periods of its lines on either
+    side. ``incoming_lines`` counts the lines that arrive, with their repeats.
 
     An upsert joins both sides to this table and never to each other. An id with very many lines then
     multiplies nothing, and Spark can split it over several tasks.
@@ -47,17 +50,39 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
     claims = stored.select("invoice_id", period, "id", "county_fips_code").unionByName(
         incoming.select("invoice_id", period, F.lit(True).alias("is_incoming")), allowMissingColumns=True
     )
-    matches = claims.groupBy("invoice_id").agg(
-        F.count("id").alias("stored_lines"),
+    outcome = F.when(F.count("is_incoming") == 0, "kept").when(F.count("id") > 0, "replaced").otherwise("inserted")
+    return claims.groupBy("invoice_id").agg(
         F.count("is_incoming").alias("incoming_lines"),
-        F.when(F.count("id") > 0, "replaced").otherwise("inserted").alias("outcome"),
+        outcome.alias("outcome"),
         F.max_by("county_fips_code", "id").alias("stored_code"),
         F.collect_set("period").alias("periods"),
     )
-    return matches.where(F.col("incoming_lines") > 0)
+
+
+def kept_lines(stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """The stored lines whose invoice is not incoming.
+
+    Each kept invoice sets a bit in a filter of fixed size. A line whose bit is not set is displaced for certain, and
+    stays out of the shuffle of the join that decides about the others.
+    """
+    is_kept, hashed = F.col("outcome") == "kept", F.xxhash64("invoice_id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(invoice_id) & 63))")
+    words = matches.where(is_kept).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    possible = stored.select("*", word).join(F.broadcast(words), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return possible.join(matches.where(~is_kept), "invoice_id", "left_anti").select(stored.columns)
 
 
 def replacement_lines(incoming: DataFrame, matches: DataFrame) -> DataFrame:
-    """The incoming lines. One without a county code inherits the stored one."""
-    matched = incoming.join(matches, "invoice_id")
+    """The distinct incoming lines of ``matches``. One without a county code inherits the stored one.
+
+    Lines stream past a hash table of their share of ``matches``. Only invoices with several can have repeats, so
+    only their lines are held in memory.
+    """
+
+    def lines_of(wanted: Column) -> DataFrame:
+        codes = matches.where(wanted).select("invoice_id", "stored_code")
+        return incoming.join(codes.hint("shuffle_hash"), "invoice_id")
+
+    matched = lines_of(F.col("incoming_lines") == 1).union(lines_of(F.col("incoming_lines") > 1).distinct())
     return matched.withColumn("county_fips_code", F.coalesce("county_fips_code", "stored_code")).select(SALES_COLUMNS)

@@ -14,7 +14,7 @@ from salescast.operators import marts, merging
 from salescast.operators.conform import nullify_non_finite, with_faults
 from salescast.plans.loads import SALES_CSV, append_new_sales
 from salescast.plans.marts import build_marts, has_marts, rebuild_mart_months, stored_marts
-from salescast.runtime import materialize
+from salescast.runtime import materialize, materialize_buckets
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 from salescast.sources.csv_files import list_files
 from salescast.sources.filesystem import literal_glob
@@ -28,6 +28,7 @@ REFUSED_LINES = Table("refused_lines")
 APPLIED_FILES = Table("applied_files", "path string, modified_at timestamp, size_bytes bigint")
 RETENTION_MONTHS = 24
 _CYCLE_STEP = "maintenance:next_step"
+_BUCKETED_INVOICE_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,35 +43,46 @@ def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
     """Merge lines into the sales table by invoice id. Those that break its rules go to ``refused_lines``.
 
     Archived lines give way like live ones. Only the months that lose or gain a line are rewritten, and if the store
-    has marts, so are their periods in those. ``incoming`` is read and validated once.
+    has marts, so are their periods in those. ``incoming`` is read and validated once, and kept in buckets of its
+    invoice ids. Matching then shuffles a few columns per invoice instead of whole lines.
     """
     checked = with_faults(nullify_non_finite(incoming.select(SALES_COLUMNS)), SALES_FIELDS)
-    distinct = materialize(checked.groupBy(checked.columns).agg(F.count("*").alias("copies")))
-    sound, faulty = distinct.where(F.col("faults") == ""), distinct.where(F.col("faults") != "")
+    checked = materialize_buckets(checked, "invoice_id")
+    sound, faulty = checked.where(F.col("faults") == ""), checked.where(F.col("faults") != "")
+    # Lines without an invoice id share a bucket, so the refused ones are dealt out anew.
+    faulty = faulty.repartition(*checked.columns).groupBy(checked.columns).agg(F.count("*").alias("copies"))
     refused = changes.replace(REFUSED_LINES, faulty.withColumn("lines", F.col("copies")), tally="lines").tally
 
-    stored, first_new_id = all_sales(changes), changes.next_id(SALES)
-    invoices = materialize(merging.match_invoices(stored, sound, F.expr(SALES.period)))
-    months = [row[0] for row in invoices.select(F.explode("periods")).distinct().collect()]
+    invoices = materialize(merging.match_invoices(all_sales(changes), sound, F.expr(SALES.period)))
+    touched = invoices.where(F.col("outcome") != "kept").select(F.explode("periods").alias("month"), "incoming_lines")
+    longest_invoices = dict(touched.groupBy("month").max("incoming_lines").collect())
+    months = list(longest_invoices)
+    if any(lines > _BUCKETED_INVOICE_LINES for lines in longest_invoices.values()):
+        # A bucket is read by one task, while a shuffle lets Spark split such an invoice.
+        sound = materialize(sound)
 
     def kept(table: Table) -> DataFrame:
-        return nullify_non_finite(changes.read(table, months)).join(invoices, "invoice_id", "left_anti")
+        return merging.kept_lines(nullify_non_finite(changes.read(table, months)), invoices)
 
-    arrived = merging.replacement_lines(sound, invoices)
-    changes.replace_periods(SALES, months, kept(SALES).unionByName(arrived, allowMissingColumns=True))
+    def arrived(outcome: str) -> DataFrame:
+        return merging.replacement_lines(sound, invoices.where(F.col("outcome") == outcome))
+
+    # Each write takes ids above all earlier ones, so a line's id tells its outcome.
+    first_replaced_id = changes.next_id(SALES)
+    changes.replace_periods(SALES, months, kept(SALES).unionByName(arrived("replaced"), allowMissingColumns=True))
+    first_inserted_id = changes.next_id(SALES)
+    changes.append(SALES, arrived("inserted"))
     if changes.exists(SALES_ARCHIVE):
         changes.replace_periods(SALES_ARCHIVE, months, kept(SALES_ARCHIVE))
     if has_marts(changes):
         rebuild_mart_months(changes, months)
 
-    counts = {"kept": stored.count(), "replaced": 0, "inserted": 0, "refused": refused}
-    for outcome, displaced, added in invoices.groupBy("outcome").sum("stored_lines", "incoming_lines").collect():
-        counts |= {"kept": counts["kept"] - displaced, outcome: added}
+    outcome = F.when(F.col("id") >= first_inserted_id, "inserted").when(F.col("id") >= first_replaced_id, "replaced")
+    merged = nullify_non_finite(all_sales(changes)).withColumn("outcome", outcome.otherwise("kept"))
+    counts = {"kept": 0, "replaced": 0, "inserted": 0, "refused": refused}
+    counts |= dict(merged.groupBy("outcome").count().collect())
     log.info("Merged into %s: %s", SALES.name, counts)
-
-    merged, is_new = nullify_non_finite(all_sales(changes)), F.col("id") >= first_new_id
-    labelled = merged.where(is_new).join(invoices.select("invoice_id", "outcome"), "invoice_id")
-    return MergeReport(merged.where(~is_new).withColumn("outcome", F.lit("kept")).unionByName(labelled), counts)
+    return MergeReport(merged, counts)
 
 
 def archive_old_months(changes: Transaction, months: int) -> int:
@@ -99,7 +111,7 @@ def add_to_store_mart(changes: Transaction, new_lines: DataFrame) -> DataFrame:
 
 def warehouse_ingest_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the public warehouse table into the stored sales table, and return the merged table."""
-    with TableStore(spark, store_dir).transaction() as changes:
+    with TableStore(spark, store_dir).transaction(bulk=True) as changes:
         changes.attach(SALES, input_path(data_dir, "invoice_lines"))
         return merge_lines(changes, read_warehouse_lines(spark, data_dir)).rows.select(*SALES_COLUMNS, "outcome")
 
