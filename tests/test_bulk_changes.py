@@ -33,3 +33,19 @@ def test_a_merge_shuffles_incoming_lines_only_to_split_a_huge_invoice(
     joined = "".join(plan for plan in plans if "ShuffledHashJoin" in plan)
     assert joined.count("Bucketed: true") == (4 if bucketed_invoice_lines > 1 else 0)
     assert "REBALANCE" not in "".join(plans) and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_bulk_archiving_shuffles_no_line_and_writes_each_month_in_one_sorted_file(spark, store, request, monkeypatch):
+    monkeypatch.setattr("salescast.sources.store._MIN_BULK_TASK_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    sold = [{"ordered_on": date(2024, month, day)} for day in (9, 3, 6) for month in (1, 2, 3)]
+    store.replace(SALES, sales_frame(spark, *sold))
+    expired = rows_of(store.read(SALES).where("month(ordered_on) < 3"))
+    plans = request.getfixturevalue("written_plans")
+    with store.transaction(bulk=True) as changes:
+        maintenance.archive_old_months(changes, 1)
+    archive = store.read(maintenance.SALES_ARCHIVE)
+    days = [[row.ordered_on.day for row in spark.read.parquet(file).collect()] for file in archive.inputFiles()]
+
+    assert "Exchange" not in "".join(plans) and rows_of(archive) == expired and days == [[3, 6, 9]] * 2
+    assert len({re.search(r"part-\d+", file)[0] for file in archive.inputFiles()}) == 2
