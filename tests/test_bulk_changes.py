@@ -49,3 +49,14 @@ def test_bulk_archiving_shuffles_no_line_and_writes_each_month_in_one_sorted_fil
 
     assert "Exchange" not in "".join(plans) and rows_of(archive) == expired and days == [[3, 6, 9]] * 2
     assert len({re.search(r"part-\d+", file)[0] for file in archive.inputFiles()}) == 2
+
+
+def test_compaction_gives_every_file_a_task_of_its_own(spark, store):
+    lines = sales_frame(spark, *({"ordered_on": date(2024, month, 1)} for month in range(1, 13))).drop("id")
+    with store.transaction() as changes:
+        changes.append(SALES, lines)
+        changes.append(SALES, lines)
+    compaction.compact(store, SALES)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+
+    assert rows_of(store.read(SALES).groupBy(task).count(), "count") == [(2,)] * 12
