@@ -1,4 +1,5 @@
 import os
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -99,11 +100,12 @@ def stop_before_publishing(monkeypatch):
 def written_plans(monkeypatch, set_conf) -> list[str]:
     """The physical plan of everything that is written as Parquet from now on."""
     set_conf("spark.sql.maxMetadataStringLength", 1000)
-    plans, write = [], DataFrameWriter.parquet
+    plans = []
 
-    def note_plan(writer, *arguments, **options):
+    def note_plan(writer, write, *arguments, **options):
         plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, partialmethod(note_plan, getattr(DataFrameWriter, name)))
     return plans
