@@ -1,6 +1,7 @@
 """Combining incoming rows with stored ones."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ from salescast.schemas import SALES_COLUMNS
 _FILTER_WORDS = 2**20
 
 
+@dataclass(frozen=True)
+class MatchSummary:
+    """The extent of an upsert. ``changed_periods`` lose or gain a line, and ``other_periods`` hold only kept ones."""
+
+    changed_periods: list[int]
+    other_periods: list[int]
+    kept_lines: int
+    mostly_kept: bool
+    longest_invoice: int
+
+
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, columns: Sequence[str], incoming_rows: int, broadcast_rows: int = 2_000_000
 ) -> DataFrame:
@@ -41,7 +53,8 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
 
     ``outcome`` is ``kept`` if the id is only stored, ``inserted`` if it is only incoming and ``replaced`` if both.
     ``stored_code`` is the county code of its last stored line, and ``periods`` lists the periods of its lines on either
-    side. ``incoming_lines`` counts the lines that arrive, with their repeats.
+    side. ``stored_lines`` counts those that it has in these periods, and ``incoming_lines`` those that arrive, both
+    with their repeats.
 
     An upsert joins both sides to this table and never to each other. An id with very many lines then
     multiplies nothing, and Spark can split it over several tasks.
@@ -52,6 +65,7 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
     )
     outcome = F.when(F.count("is_incoming") == 0, "kept").when(F.count("id") > 0, "replaced").otherwise("inserted")
     return claims.groupBy("invoice_id").agg(
+        F.count_if(F.isnotnull("id") & F.isnotnull("period")).alias("stored_lines"),
         F.count("is_incoming").alias("incoming_lines"),
         outcome.alias("outcome"),
         F.max_by("county_fips_code", "id").alias("stored_code"),
@@ -59,18 +73,49 @@ def match_invoices(stored: DataFrame, incoming: DataFrame, period: Column) -> Da
     )
 
 
-def kept_lines(stored: DataFrame, matches: DataFrame) -> DataFrame:
+def summarize_matches(matches: DataFrame) -> MatchSummary:
+    """Sum up the result of ``match_invoices`` in one pass."""
+    is_first = F.col("period_no") == 0
+    # At most two rows per period of the calendar. An invoice counts in the first of its periods.
+    totals = (
+        matches.select("*", F.posexplode("periods").alias("period_no", "period"))
+        .groupBy("period", (F.col("outcome") == "kept").alias("is_kept"))
+        .agg(
+            F.count_if(is_first).alias("invoices"),
+            F.sum(F.when(is_first, F.col("stored_lines")).otherwise(0)).alias("stored_lines"),
+            F.max("incoming_lines").alias("longest_invoice"),
+        )
+        .collect()
+    )
+    kept, incoming = [row for row in totals if row.is_kept], [row for row in totals if not row.is_kept]
+    changed = {row.period for row in incoming}
+    return MatchSummary(
+        changed_periods=sorted(changed),
+        other_periods=sorted({row.period for row in kept} - changed),
+        kept_lines=sum(row.stored_lines for row in kept),
+        mostly_kept=sum(row.invoices for row in kept) > sum(row.invoices for row in incoming),
+        longest_invoice=max((row.longest_invoice for row in incoming), default=0),
+    )
+
+
+def kept_lines(stored: DataFrame, matches: DataFrame, mostly_kept: bool = False) -> DataFrame:
     """The stored lines whose invoice is not incoming.
 
-    Each kept invoice sets a bit in a filter of fixed size. A line whose bit is not set is displaced for certain, and
-    stays out of the shuffle of the join that decides about the others.
+    They are looked up among the fewer invoices: the incoming ones if ``mostly_kept``, otherwise the kept ones. In that
+    case each kept invoice sets a bit in a filter of fixed size. A line whose bit is not set is displaced for certain,
+    and stays out of the shuffle of the join that decides about the others.
     """
     is_kept, hashed = F.col("outcome") == "kept", F.xxhash64("invoice_id")
+    if mostly_kept:
+        return stored.join(matches.where(~is_kept), "invoice_id", "left_anti").select(stored.columns)
+
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)).alias("word")
     bit = F.expr("shiftleft(1L, int(xxhash64(invoice_id) & 63))")
     words = matches.where(is_kept).groupBy(word).agg(F.bit_or(bit).alias("bits"))
     possible = stored.select("*", word).join(F.broadcast(words), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return possible.join(matches.where(~is_kept), "invoice_id", "left_anti").select(stored.columns)
+    # Each id is listed once, so an inner join repeats no line. Spark would run a semi or anti join before the filter.
+    kept_ids = matches.where(is_kept).select(F.col("invoice_id").alias("kept_id"))
+    return possible.join(kept_ids, F.col("invoice_id").eqNullSafe(F.col("kept_id"))).select(stored.columns)
 
 
 def replacement_lines(incoming: DataFrame, matches: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from salescast.operators import marts, merging
 from salescast.operators.conform import nullify_non_finite, with_faults
 from salescast.plans.loads import SALES_CSV, append_new_sales
 from salescast.plans.marts import build_marts, has_marts, rebuild_mart_months, stored_marts
-from salescast.runtime import materialize, materialize_buckets
+from salescast.runtime import materialize, materialize_buckets, materialize_groups
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS
 from salescast.sources.csv_files import list_files
 from salescast.sources.filesystem import literal_glob
@@ -53,34 +53,40 @@ def merge_lines(changes: Transaction, incoming: DataFrame) -> MergeReport:
     faulty = faulty.repartition(*checked.columns).groupBy(checked.columns).agg(F.count("*").alias("copies"))
     refused = changes.replace(REFUSED_LINES, faulty.withColumn("lines", F.col("copies")), tally="lines").tally
 
-    invoices = materialize(merging.match_invoices(all_sales(changes), sound, F.expr(SALES.period)))
-    touched = invoices.where(F.col("outcome") != "kept").select(F.explode("periods").alias("month"), "incoming_lines")
-    longest_invoices = dict(touched.groupBy("month").max("incoming_lines").collect())
-    months = list(longest_invoices)
-    if any(lines > _BUCKETED_INVOICE_LINES for lines in longest_invoices.values()):
+    matches = merging.match_invoices(all_sales(changes), sound, F.expr(SALES.period))
+    # Each join below wants one kind of invoice, and reads only the files of that kind.
+    invoices = materialize_groups(matches, "concat(outcome, if(incoming_lines > 1, '_several', ''))")
+    summary = merging.summarize_matches(invoices)
+    months = summary.changed_periods
+    if summary.longest_invoice > _BUCKETED_INVOICE_LINES:
         # A bucket is read by one task, while a shuffle lets Spark split such an invoice.
         sound = materialize(sound)
 
     def kept(table: Table) -> DataFrame:
-        return merging.kept_lines(nullify_non_finite(changes.read(table, months)), invoices)
+        return merging.kept_lines(nullify_non_finite(changes.read(table, months)), invoices, summary.mostly_kept)
 
     def arrived(outcome: str) -> DataFrame:
         return merging.replacement_lines(sound, invoices.where(F.col("outcome") == outcome))
 
+    kept_and_replaced = kept(SALES).unionByName(arrived("replaced"), allowMissingColumns=True)
+    if not summary.other_periods:
+        # Attached data would otherwise be searched for months to carry over.
+        changes.clear(SALES)
     # Each write takes ids above all earlier ones, so a line's id tells its outcome.
     first_replaced_id = changes.next_id(SALES)
-    changes.replace_periods(SALES, months, kept(SALES).unionByName(arrived("replaced"), allowMissingColumns=True))
+    rewritten = changes.replace_periods(SALES, months, kept_and_replaced).count
     first_inserted_id = changes.next_id(SALES)
-    changes.append(SALES, arrived("inserted"))
+    inserted = changes.append(SALES, arrived("inserted")).count
     if changes.exists(SALES_ARCHIVE):
-        changes.replace_periods(SALES_ARCHIVE, months, kept(SALES_ARCHIVE))
+        rewritten += changes.replace_periods(SALES_ARCHIVE, months, kept(SALES_ARCHIVE)).count
     if has_marts(changes):
         rebuild_mart_months(changes, months)
 
     outcome = F.when(F.col("id") >= first_inserted_id, "inserted").when(F.col("id") >= first_replaced_id, "replaced")
     merged = nullify_non_finite(all_sales(changes)).withColumn("outcome", outcome.otherwise("kept"))
-    counts = {"kept": 0, "replaced": 0, "inserted": 0, "refused": refused}
-    counts |= dict(merged.groupBy("outcome").count().collect())
+    untouched = all_sales(changes, summary.other_periods).count() if summary.other_periods else 0
+    replaced = rewritten + untouched - summary.kept_lines
+    counts = {"kept": summary.kept_lines, "replaced": replaced, "inserted": inserted, "refused": refused}
     log.info("Merged into %s: %s", SALES.name, counts)
     return MergeReport(merged, counts)
 

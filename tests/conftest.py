@@ -1,6 +1,8 @@
 import os
+import uuid
 from functools import partialmethod
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -96,6 +98,31 @@ def stop_before_publishing(monkeypatch):
     return run
 
 
+@pytest.fixture
+def cost_of(spark):
+    """Runs a job, and returns how many rows its tasks read from files and how many bytes they shuffled."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def run(job) -> SimpleNamespace:
+        tag = uuid.uuid4().hex
+        spark.sparkContext.addJobTag(tag)
+        try:
+            job()
+        finally:
+            spark.sparkContext.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        jobs = [tracker.getJobInfo(number) for number in context.statusTracker().getJobIdsForTag(tag)]
+        # In a long session, Spark soon forgets the stages that it skipped.
+        numbers = filter(tracker.getStageInfo, {number for info in jobs for number in info.stageIds})
+        stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+        return SimpleNamespace(
+            rows_read=sum(stage.inputRecords() for stage in stages),
+            bytes_shuffled=sum(stage.shuffleWriteBytes() for stage in stages),
+        )
+
+    return run
+
+
 @pytest.fixture
 def written_plans(monkeypatch, set_conf) -> list[str]:
     """The physical plan of everything that is written as Parquet from now on."""
