@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.dates import is_one_of
@@ -192,11 +192,15 @@ def _report(
     changes: Transaction, source: CsvSource, files: CheckedFiles, rows: DataFrame, count: int, repeats: int
 ) -> LoadReport:
     """Store the verdicts on the files and sum them up. Fails unless every accepted record is stored or a repeat."""
-    verdicts = changes.replace(source.verdicts, files.verdicts).rows
-    is_loaded = F.col("outcome") == "loaded"
-    accepted, rejected, records = verdicts.agg(
-        F.count_if(is_loaded), F.count_if(~is_loaded), F.sum(F.when(is_loaded, F.col("record_count")))
-    ).first()
+    is_loaded, totals = F.col("outcome") == "loaded", Observation()
+    counted = files.verdicts.observe(
+        totals,
+        F.count_if(is_loaded).alias("accepted"),
+        F.count_if(~is_loaded).alias("rejected"),
+        F.sum(F.when(is_loaded, F.col("record_count"))).alias("records"),
+    )
+    verdicts = changes.replace(source.verdicts, counted).rows
+    accepted, rejected, records = (totals.get[name] for name in ("accepted", "rejected", "records"))
     if count + repeats != (records or 0):
         raise LostRecords(f"{source.table.name}: of {records} records, {count} are stored and {repeats} repeated")
     refused = verdicts.where(~is_loaded).orderBy("file_name").take(_LOGGED_REJECTIONS) if rejected else []

@@ -170,8 +170,10 @@ def _listing(spark: SparkSession, paths: Mapping[CsvSource, str]) -> DataFrame:
 def _sources_changed(snapshot: Snapshot, listing: DataFrame) -> bool:
     if not snapshot.exists(LOADED_FILES):
         return True
-    loaded = snapshot.read(LOADED_FILES)
-    return not listing.subtract(loaded).unionByName(loaded.subtract(listing)).isEmpty()
+    loaded = snapshot.read(LOADED_FILES).withColumn("is_loaded", F.lit(True))
+    both = listing.withColumn("is_loaded", F.lit(False)).unionByName(loaded)
+    on_one_side = (F.min("is_loaded") == F.max("is_loaded")).alias("on_one_side")
+    return not both.groupBy(listing.columns).agg(on_one_side).where("on_one_side").isEmpty()
 
 
 def _load_sources(

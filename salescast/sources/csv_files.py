@@ -7,11 +7,11 @@ which they are archived. The record with the lowest number is the header.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.csv_text import ends_inside_quotes, has_unpaired_quote, starts_inside_quotes
-from salescast.runtime import materialize, scratch_path
+from salescast.runtime import materialize, materialize_groups, scratch_path
 from salescast.sources.filesystem import SharedPath, literal_glob
 from salescast.sources.inputs import ANY_FILE_AGE
 
@@ -52,8 +52,14 @@ def read_records(
         (has_unpaired_quote(line) & (ends_inside_quotes(line) | starts_inside_quotes(line))).alias("is_edge"),
     )
     file_name = _delivery_name(_percent_decoded(_folder_entry(spark, source, F.col("part"))))
-    numbered = _number_lines(materialize(lines), file_name)
-    records = _join_continued_lines(numbered, _quoted_spans(numbered.where("is_edge"), unread_header))
+    # Edges get files of their own, so pairing and joining them reads no other line.
+    totals = Observation()
+    stored = materialize_groups(lines.observe(totals, F.count_if("is_edge").alias("edges")), "is_edge")
+    numbered = _number_lines(stored, file_name)
+    if totals.get["edges"]:
+        records = _join_continued_lines(numbered, _quoted_spans(numbered.where("is_edge"), unread_header))
+    else:
+        records = _one_record_each(numbered)
 
     record = F.col("record_text")
     without_line_end = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -187,4 +193,8 @@ def _join_continued_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     by_record = pieces.groupBy("file_name", F.coalesce("record_no", "line_no").alias("record_no"))
     joined = materialize(by_record.agg(F.array_join(in_order["line"], "\n").alias("record_text")))
-    return ordinary.selectExpr("file_name", "line_no AS record_no", "line AS record_text").unionByName(joined)
+    return _one_record_each(ordinary).unionByName(joined)
+
+
+def _one_record_each(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("file_name", "line_no AS record_no", "line AS record_text")

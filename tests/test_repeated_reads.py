@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators import merging
-from salescast.plans import maintenance
-from salescast.runtime import materialize
+from salescast.operators.csv_checks import check_files, inspect_headers
+from salescast.plans import loads, maintenance, warehouse
+from salescast.runtime import literal_frame, materialize
+from salescast.schemas import SALES_COLUMNS, SALES_FIELDS, Field
+from salescast.sources.csv_files import read_records
 from salescast.sources.inputs import input_path
 from salescast.tables import SALES
-from tests.support import deliver, rows_of, sales_frame
+from tests.support import deliver, rows_of, sales_frame, sales_record, write_csv_file
 
 LINES = 3000
 
@@ -78,3 +81,57 @@ def test_merging_nothing_changes_nothing(spark, store, tmp_path, stored):
 
     assert report.counts == {"kept": stored, "replaced": 0, "inserted": 0, "refused": 0}
     assert rows_of(report.rows, "outcome") == [("kept",)] * stored
+
+
+@pytest.mark.parametrize("name", ["ONE LINE", '"TWO\nLINES"'], ids=["plain", "with a line break"])
+def test_checking_a_file_takes_four_passes_over_its_lines(spark, tmp_path, cost_of, name):
+    records = [sales_record(store_name=name), *[sales_record()] * LINES]
+    folder = write_csv_file(tmp_path / "sales.csv", SALES_COLUMNS, *records)
+    checked = []
+    cost = cost_of(lambda: checked.append(check_files(read_records(spark, folder), SALES_FIELDS)))
+
+    assert rows_of(checked[0].verdicts, "outcome", "record_count") == [("loaded", LINES + 1)]
+    assert cost.rows_read // LINES == 4
+
+
+@pytest.mark.parametrize(
+    ("others", "their_headers"),
+    [
+        ([], []),
+        ([(None, 0, "code"), (None, 1, "1")], []),
+        ([("b", 0, None), ("b", 1, "code")], [("b", 0, 1, False)]),
+        ([("b", 0, "code"), ("b", None, "1")], [("b", 0, 1, True)]),
+        ([("b", None, "code")], []),
+        ([("b", -1, "code"), ("b", 0, "1")], [("b", -1, 1, True)]),
+        ([("b", 0, "code"), ("b", 0, "code")], [("b", 0, 1, True)] * 2),
+    ],
+    ids=["usual", "no name", "no header", "one unnumbered", "all unnumbered", "from below 0", "header twice"],
+)
+def test_the_header_is_the_lowest_record_however_files_are_numbered(spark, others, their_headers):
+    rows = [("a", 0, "code"), ("a", 1, None), ("a", 2, ""), *others]
+    records = literal_frame(spark, rows, "file_name string, record_no bigint, record_text string")
+    headers = rows_of(inspect_headers(records, [Field("code")]), "file_name", "header_no", "record_count", "is_valid")
+
+    assert headers == [("a", 0, 2, True), *their_headers]
+
+
+@pytest.mark.parametrize("load", [loads.bulk_load, loads.reload])
+def test_an_empty_file_loads_nothing(store, tmp_path, load):
+    (tmp_path / "empty.csv").touch()
+    with store.transaction() as changes:
+        report = load(changes, loads.SALES_CSV, str(tmp_path / "empty.csv"))
+
+    assert (report.accepted_files, report.rejected_files, report.rows_written) == (0, 0, 0)
+
+
+def test_sources_have_changed_if_a_file_came_went_or_grew(spark, store):
+    def listing(*files):
+        return literal_frame(spark, [(path, None, size) for path, size in files], warehouse.LOADED_FILES.schema)
+
+    def changed(*files):
+        return warehouse._sources_changed(store.snapshot(), listing(*files))
+
+    store.replace(warehouse.LOADED_FILES, listing(("a", 1), ("b", 2)))
+
+    assert not changed(("b", 2), ("a", 1), ("a", 1))
+    assert changed(("a", 1), ("b", 2), ("c", 3)) and changed(("a", 1)) and changed(("a", 1), ("b", 3))
