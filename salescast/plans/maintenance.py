@@ -100,9 +100,7 @@ def archive_old_months(changes: Transaction, months: int) -> int:
     expired = [month for month in present if _months_between(month, present[-1]) >= months]
     if not expired:
         return 0
-    moved = changes.append(SALES_ARCHIVE, changes.read(SALES, expired))
-    changes.remove_periods(SALES, expired)
-    return moved.count
+    return changes.move_periods(SALES, SALES_ARCHIVE, expired).count
 
 
 def add_to_store_mart(changes: Transaction, new_lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from salescast.runtime import literal_frame, materialize
 from salescast.schemas import SALES_COLUMNS, SALES_FIELDS, Field
 from salescast.sources.csv_files import read_records
 from salescast.sources.inputs import input_path
-from salescast.tables import SALES
+from salescast.tables import SALES, SALES_ARCHIVE
 from tests.support import deliver, rows_of, sales_frame, sales_record, write_csv_file
 
 LINES = 3000
@@ -135,3 +135,29 @@ def test_sources_have_changed_if_a_file_came_went_or_grew(spark, store):
 
     assert not changed(("b", 2), ("a", 1), ("a", 1))
     assert changed(("a", 1), ("b", 2), ("c", 3)) and changed(("a", 1)) and changed(("a", 1), ("b", 3))
+
+
+def test_bulk_archiving_groups_attached_lines_once_and_stored_months_never(spark, store, tmp_path, cost_of):
+    attach(store, tmp_path, many_lines(spark))
+    with store.transaction(bulk=True) as changes:
+        from_attached = cost_of(lambda: maintenance.archive_old_months(changes, 2))
+        from_stored = cost_of(lambda: maintenance.archive_old_months(changes, 1))
+
+    assert (changes.periods(SALES_ARCHIVE), changes.periods(SALES)) == ([202401, 202402], [202403])
+    assert (from_attached.rows_read, from_stored.rows_read) == (3 * LINES, LINES // 3)
+
+
+def test_bulk_archiving_moves_attached_and_appended_lines_unchanged(spark, store, tmp_path, stop_before_publishing):
+    def archive():
+        with store.transaction(bulk=True) as changes:
+            return maintenance.archive_old_months(changes, 1)
+
+    lines = [{"id": 7, "invoice_id": None, "ordered_on": date(2024, month, 1)} for month in (1, 1, 2, 4, 4)]
+    attach(store, tmp_path, sales_frame(spark, *lines))
+    with store.transaction() as changes:
+        changes.append(SALES, sales_frame(spark, *({"ordered_on": date(2024, n, 2)} for n in (2, 3, 4))).drop("id"))
+    expired, recent = (rows_of(store.read(SALES).where(f"month(ordered_on) {sign} 4")) for sign in ("<", "="))
+    stop_before_publishing(archive, SALES_ARCHIVE.name)
+
+    assert (archive(), archive()) == (5, 0)
+    assert (rows_of(store.read(SALES_ARCHIVE)), rows_of(store.read(SALES))) == (expired, recent)
