Keep the tasks of a CSV reload at their earlier size

Symptom: Since lines with an open quote are stored apart, one task of single_file_refresh_cycle held 88 MB instead of 69 MB on 327,000 archived records.
Evidence: The peak was in the stage that removes repeats, whose tasks hold all the lines they read. The lines had a denser codec, and the small extra files counted when Spark dealt files to tasks.
Fix: Store the lines as partitions with the usual codec, so that the small files are dropped before tasks are planned.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1788 -> 1618 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.86 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 7344 -> 6579 s, shuffle 10.16 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 32.30 -> 22.42 GB, longest task 87 -> 84 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1776 -> 1689 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.86 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -150,6 +150,19 @@ def materialize_groups(frame: DataFrame, group: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(*map(str, group_folders(frame, group)))
 
 
+def materialize_partitions(frame: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, partitioned by a ``column`` with few values.
+
+    A filter on it drops the other files before they are dealt to tasks, and the codec is that of ``materialize``.
+    Unlike with ``materialize_groups``, a task therefore gets no more rows than from a plain copy.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark)
+    with grouping_by_files(spark):
+        frame.write.partitionBy(column).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_buckets(frame: DataFrame, key: str) -> DataFrame:
     """Like ``materialize``, in buckets of ``key``. Joining or grouping by it then shuffles none of these rows."""
     spark, name = frame.sparkSession, f"salescast_scratch_{uuid.uuid4().hex}"

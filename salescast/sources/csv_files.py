@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.csv_text import ends_inside_quotes, has_unpaired_quote, starts_inside_quotes
-from salescast.runtime import materialize, materialize_groups, scratch_path
+from salescast.runtime import materialize, materialize_partitions, scratch_path
 from salescast.sources.filesystem import SharedPath, literal_glob
 from salescast.sources.inputs import ANY_FILE_AGE
 
@@ -54,7 +54,7 @@ def read_records(
     file_name = _delivery_name(_percent_decoded(_folder_entry(spark, source, F.col("part"))))
     # Edges get files of their own, so pairing and joining them reads no other line.
     totals = Observation()
-    stored = materialize_groups(lines.observe(totals, F.count_if("is_edge").alias("edges")), "is_edge")
+    stored = materialize_partitions(lines.observe(totals, F.count_if("is_edge").alias("edges")), "is_edge")
     numbered = _number_lines(stored, file_name)
     if totals.get["edges"]:
         records = _join_continued_lines(numbered, _quoted_spans(numbered.where("is_edge"), unread_header))

@@ -1,5 +1,6 @@
 """Jobs pass over their rows few times. All lines and records, the faulty ones too, are made up for these tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -94,6 +95,13 @@ def test_checking_a_file_takes_four_passes_over_its_lines(spark, tmp_path, cost_
     assert cost.rows_read // LINES == 4
 
 
+def test_edges_are_left_out_before_ordinary_lines_are_dealt_to_tasks(spark, tmp_path, capsys):
+    folder = write_csv_file(tmp_path / "sales.csv", ["code"], '"two\nlines"', "one")
+    read_records(spark, folder).explain()
+
+    assert re.search(r"PartitionFilters: \[[^]]*NOT is_edge", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(
     ("others", "their_headers"),
     [
